@@ -16,22 +16,22 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    return [quote(name) for name in names]
+
+
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quote(name))
 
 
-def columns(names: Iterable[str]) -> list[Column]:
-    return [column(name) for name in names]
-
-
 def type_of(rows: DataFrame, name: str) -> DataType:
     """The type of a column, resolved by Spark's rules for upper and lower case."""
-    return rows.select(column(name)).schema[0].dataType
+    return rows.select(quote(name)).schema[0].dataType
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def all_present(names: Iterable[str]) -> Column:
@@ -39,6 +39,15 @@ def all_present(names: Iterable[str]) -> Column:
     return all_of(column(name).isNotNull() for name in names)
 
 
+def computed_once(value: Column) -> Column:
+    """A costly column that later filters must reuse.
+
+    Spark pushes a filter below a projection by repeating the projected expression at each
+    mention. It does not push one through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

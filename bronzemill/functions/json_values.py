@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzemill.errors import ConfigurationError
-from bronzemill.functions.columns import column
+from bronzemill.functions.columns import column, computed_once
 from bronzemill.functions.timestamps import parse_iso_timestamp
 
 DOCUMENT = "_document"
@@ -37,8 +37,7 @@ def with_document(lines: DataFrame, text_column: str) -> DataFrame:
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     pair = F.when(text.rlike(r"\A\s*\{"), F.try_parse_json(sealed))
-    # Filters are not pushed through a generator, which keeps them from parsing a second time.
-    parsed = lines.withColumn(DOCUMENT, F.explode(F.array(pair)))
+    parsed = lines.withColumn(DOCUMENT, computed_once(pair))
     is_whole = F.try_variant_get(DOCUMENT, "$[1]", "bigint") == seal
     return parsed.withColumn(DOCUMENT, F.when(is_whole, F.variant_get(DOCUMENT, "$[0]", "variant")))
 

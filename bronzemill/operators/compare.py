@@ -11,15 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzemill.functions.columns import column, columns, union_all
+from bronzemill.functions.columns import column, quoted, union_all
+from bronzemill.functions.fingerprints import row_fingerprint
+from bronzemill.operators.schema import stored_type
 from bronzemill.operators.upsert import matched
 
-# JSON spells out nulls, empty lists and nesting, so different rows never share a text.
-_LOSSLESS_JSON = {
-    "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 _MOVES = ("inserted", "updated", "moved_in", "moved_out")
 
 
@@ -29,7 +25,7 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     is_update = before.isNotNull() & after.isNotNull()
     changed = [F.when(is_update & ~before[n].eqNullSafe(after[n]), F.lit(n)) for n in old.columns]
     return _differing(old, new, keys).select(
-        *columns(keys),
+        *quoted(keys),
         _by_presence("insert", "delete", "update").alias("change_kind"),
         F.array_compact(F.array(*changed)).alias("changed_columns"),
     )
@@ -38,7 +34,7 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
 def reconcile(target: DataFrame, source: DataFrame, keys: Sequence[str], shown: str) -> DataFrame:
     """One row per key on which a table and its source disagree, with each side's ``shown``."""
     return _differing(target, source, keys).select(
-        *columns(keys),
+        *quoted(keys),
         _by_presence("missing_in_target", "deleted_at_source", "stale").alias("issue"),
         F.col("_old")[shown].alias(f"target_{shown}"),
         F.col("_new")[shown].alias(f"source_{shown}"),
@@ -50,7 +46,7 @@ def merge_actions(target: DataFrame, source: DataFrame, keys: Sequence[str], sho
     old, new = F.col("_old"), F.col("_new")
     action = F.when(old.isNull(), "insert").when(old == new, "unchanged").otherwise("update")
     return _side_by_side(matched(target, source, keys), source, keys, "right").select(
-        *columns(keys),
+        *quoted(keys),
         action.alias("merge_action"),
         old[shown].alias(f"old_{shown}"),
         new[shown].alias(f"new_{shown}"),
@@ -65,10 +61,10 @@ def partition_movements(
     partition_columns: Sequence[str],
 ) -> DataFrame:
     """Account for a merge in each partition: rows before, after, and every way in between."""
-    partition = F.struct(*columns(partition_columns))
+    partition = F.struct(*quoted(partition_columns))
     origin, destination = F.col("origin"), F.col("destination")
-    moves = source.select(*columns(keys), partition.alias("destination")).join(
-        matched(before, source, keys).select(*columns(keys), partition.alias("origin")),
+    moves = source.select(*quoted(keys), partition.alias("destination")).join(
+        matched(before, source, keys).select(*quoted(keys), partition.alias("origin")),
         list(keys),
         "left",
     )
@@ -101,20 +97,19 @@ def control_totals(
 ) -> DataFrame:
     """Each side's rows and sums per group, and whether the group is ``in_sync`` in every column.
 
-    Sums of 120 bits of each row's SHA-256 stand for the rows themselves, in any order and with
+    Sums of 128-bit row fingerprints stand for the rows themselves, in any order and with
     repeats. So each side is scanned once and no row is shuffled.
     """
-    text = F.to_json(F.struct(*columns(target.columns)), _LOSSLESS_JSON)
-    kept = columns(dict.fromkeys([*group_by, *summed]))
+    kept = quoted(dict.fromkeys([*group_by, *summed]))
+    halves = dict(zip(("_low", "_high"), row_fingerprint(target.schema)))
     signed = union_all(
-        rows.select(*kept, F.lit(sign).alias("_sign"), F.sha2(text, 256).alias("_digest"))
-        for rows, sign in ((target, 1), (source, -1))
+        rows.select(*kept, F.lit(sign).alias("_sign"), *[h.alias(name) for name, h in halves.items()])
+        for rows, sign in ((target, 1), (source.to(stored_type(target.schema)), -1))
     )
     sign = F.col("_sign")
-    halves = [F.conv(F.substring("_digest", start, 15), 16, 10).cast("bigint") for start in (1, 16)]
-    low, high = (F.sum((half * sign).cast("decimal(28,0)")) for half in halves)
+    low, high = (F.sum(F.col(half).cast("decimal(20,0)") * sign) for half in halves)
     sides = {"target": sign > 0, "source": sign < 0}
-    return signed.groupBy(*columns(group_by)).agg(
+    return signed.groupBy(*quoted(group_by)).agg(
         *[F.count_if(on_side).alias(f"{side}_rows") for side, on_side in sides.items()],
         *[
             F.sum(F.when(on_side, column(name))).alias(f"{side}_{name}")
@@ -126,9 +121,9 @@ def control_totals(
 
 
 def _side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    row = F.struct(*columns(old.columns))
-    return old.select(*columns(keys), row.alias("_old")).join(
-        new.select(*columns(keys), row.alias("_new")), list(keys), how
+    row = F.struct(*quoted(old.columns))
+    return old.select(*quoted(keys), row.alias("_old")).join(
+        new.select(*quoted(keys), row.alias("_new")), list(keys), how
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bronzemill.errors import ConfigurationError
-from bronzemill.functions.columns import column, columns
+from bronzemill.functions.columns import column, computed_once, quoted
 from bronzemill.functions.json_values import DOCUMENT, convert, member, with_document
 
 REASON = "_reason"
@@ -50,13 +50,15 @@ def screen_lines(lines: DataFrame, text_column: str, schema: DocumentSchema) ->
     for name, path in schema.paths.items():
         raw[name] = member(document, *path.split(".")) if path else document
 
-    reason = F.when(document.isNull(), "malformed")
+    faults = [F.when(document.isNull(), "malformed")]
     for label, name in schema.required.items():
-        reason = reason.when(raw[name].isNull() | F.is_variant_null(raw[name]), f"missing_{label}")
-        reason = reason.when(column(name).isNull(), f"bad_{label}")
+        faults.append(F.when(raw[name].isNull() | F.is_variant_null(raw[name]), f"missing_{label}"))
+        faults.append(F.when(column(name).isNull(), f"bad_{label}"))
+    # Unlike the branches of one CASE, these share the parts that they have in common.
+    first_fault = F.nullif(F.substring_index(F.concat_ws("\n", *faults), "\n", 1), F.lit(""))
     values = [convert(raw[f.name], f.dataType).alias(f.name) for f in declared]
-    typed = with_document(lines, text_column).select("*", *values)
-    return typed.withColumn(REASON, reason).drop(DOCUMENT)
+    typed = with_document(lines, text_column).select("*", *values).withColumn(REASON, first_fault)
+    return typed.withColumn(REASON, computed_once(F.col(REASON))).drop(DOCUMENT)
 
 
 def split_lines(
@@ -66,4 +68,4 @@ def split_lines(
     screened, reason = screen_lines(lines, text_column, schema), F.col(REASON)
     accepted = screened.where(reason.isNull()).drop(text_column, REASON)
     rejected = screened.where(reason.isNotNull())
-    return accepted, rejected.select(*columns(lines.columns), reason.alias("reason"))
+    return accepted, rejected.select(*quoted(lines.columns), reason.alias("reason"))

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzemill.functions.columns import column, columns
+from bronzemill.functions.columns import column, quoted
 
 # Sketch sizes, for typical errors of 0.8 % in distinct counts and 0.1 % in ranks.
 _DISTINCT_LOG_BUCKETS = 14
@@ -33,7 +33,7 @@ def group_profile(
         hashed = F.when(column(name).isNotNull(), F.xxhash64(column(name)))
         return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _DISTINCT_LOG_BUCKETS))
 
-    return rows.groupBy(*columns(group_by)).agg(
+    return rows.groupBy(*quoted(group_by)).agg(
         F.count("*").alias("n_rows"),
         *[distinct_count(name).alias(figure) for figure, name in distinct.items()],
         *[

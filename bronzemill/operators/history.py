@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bronzemill.functions.columns import column, columns
+from bronzemill.functions.columns import column, quoted
 from bronzemill.operators.keys import latest_per_key
 from bronzemill.operators.ordered import slice_hot_groups
 from bronzemill.scratch import materialize
@@ -25,9 +25,9 @@ def validity_periods(
     ``valid_to`` is the next period's ``valid_from``, and null for the last. Of versions with
     the same time, the greatest ``tie_break`` counts. Those without key or time are ignored.
     """
-    needed = versions.select(*columns([*keys, changed_at, *tracked, *tie_break]))
+    needed = versions.select(*quoted([*keys, changed_at, *tracked, *tie_break]))
     timeline = materialize(latest_per_key(needed, [*keys, changed_at], tie_break).drop(*tie_break))
-    state = F.struct(*columns(tracked))
+    state = F.struct(*quoted(tracked))
     periods = (
         slice_hot_groups(timeline, keys, [changed_at])
         .with_previous("_previous", state)
@@ -35,4 +35,4 @@ def validity_periods(
         .with_next("valid_to", column(changed_at))
     )
     valid_from = column(changed_at).alias("valid_from")
-    return periods.rows().select(*columns(keys), valid_from, "valid_to", *columns(tracked))
+    return periods.rows().select(*quoted(keys), valid_from, "valid_to", *quoted(tracked))

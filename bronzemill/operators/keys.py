@@ -1,4 +1,4 @@
-"""Merge keys: one row per key, repeated keys, and a source's keys as the small side of a join."""
+"""Merge keys: one row per key, repeated keys, and the size and range of a source's keys."""
 
 from __future__ import annotations
 
@@ -9,9 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bronzemill.functions.columns import all_of, all_present, column, columns, type_of
-
-N_SOURCE_ROWS = "_n_source_rows"
+from bronzemill.functions.columns import all_of, all_present, column, quoted, type_of
 
 # Types whose values come back unchanged from text, which is how key ranges are carried.
 _RANGED_TYPES = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampNTZType)
@@ -32,29 +30,28 @@ class KeySummary:
     in_range: Column
 
 
+def key_bytes(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A generous estimate of the memory that a row's key takes in a hash table."""
+    variable = [key for key in keys if not isinstance(type_of(rows, key), _RANGED_TYPES)]
+    text = F.concat_ws("", *[column(key).cast("string") for key in variable])
+    return F.octet_length(text) + _BYTES_PER_FIELD * (len(keys) + 1)
+
+
 def summarize_keys(source: DataFrame, keys: Sequence[str]) -> KeySummary:
     """Measure the keys in one scan of their columns."""
     types = {key: type_of(source, key) for key in keys}
     ranged = [key for key in keys if isinstance(types[key], _RANGED_TYPES)]
-    variable = [column(key).cast("string") for key in keys if key not in ranged]
-    n_rows, n_keyed, variable_bytes, *ranges = source.agg(
+    n_rows, n_keyed, n_bytes, *ranges = source.agg(
         F.count("*"),
         F.count_if(all_present(keys)),
-        F.sum(F.octet_length(F.concat_ws("", *variable))),
-        *[F.array(F.min(value), F.max(value)).cast("array<string>") for value in columns(ranged)],
+        F.sum(key_bytes(source, keys)),
+        *[F.array(F.min(key), F.max(key)).cast("array<string>") for key in quoted(ranged)],
     ).first()
     in_range = all_of(
         column(key).between(*[F.lit(bound).cast(types[key]) for bound in bounds])
         for key, bounds in zip(ranged, ranges)
     )
-    n_bytes = n_keyed * _BYTES_PER_FIELD * (len(keys) + 1) + (variable_bytes or 0)
-    return KeySummary(n_rows, n_rows - n_keyed, n_bytes, in_range)
-
-
-def count_per_key(source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key without nulls once, with its ``N_SOURCE_ROWS``."""
-    keyed = source.where(all_present(keys))
-    return keyed.groupBy(*columns(keys)).agg(F.count("*").alias(N_SOURCE_ROWS))
+    return KeySummary(n_rows, n_rows - n_keyed, n_bytes or 0, in_range)
 
 
 def latest_per_key(
@@ -70,12 +67,12 @@ def latest_per_key(
     """
     keyed = rows.where(all_present(keys))
     if totals:
-        newest = F.max_by(F.struct(*columns(rows.columns)), F.struct(*columns(order_by)))
+        newest = F.max_by(F.struct(*quoted(rows.columns)), F.struct(*quoted(order_by)))
         named = [total.alias(name) for name, total in totals.items()]
-        grouped = keyed.groupBy(*columns(keys)).agg(newest.alias("_newest"), *named)
-        return grouped.select("_newest.*", *columns(totals))
-    newest_first = [value.desc_nulls_last() for value in columns(order_by)]
-    place = F.row_number().over(Window.partitionBy(*columns(keys)).orderBy(*newest_first))
+        grouped = keyed.groupBy(*quoted(keys)).agg(newest.alias("_newest"), *named)
+        return grouped.select("_newest.*", *quoted(totals))
+    newest_first = [F.desc_nulls_last(name) for name in quoted(order_by)]
+    place = F.row_number().over(Window.partitionBy(*quoted(keys)).orderBy(*newest_first))
     return keyed.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
@@ -84,14 +81,14 @@ def drop_superseded(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str
 
     The source is read once: equal keyless rows are counted into one and then repeated.
     """
-    row = F.struct(*columns(rows.columns))
+    row = F.struct(*quoted(rows.columns))
     keyless = ~all_present(keys)
     # The input partition is part of a keyless group, which keeps every such group task-sized.
     identity = F.when(keyless, F.struct(row, F.spark_partition_id()))
     grouped = (
         rows.withColumn("_identity", identity)
-        .groupBy(*columns(keys), "_identity")
-        .agg(F.max_by(row, F.struct(*columns(order_by))).alias("_row"), F.count("*").alias("_n"))
+        .groupBy(*quoted(keys), "_identity")
+        .agg(F.max_by(row, F.struct(*quoted(order_by))).alias("_row"), F.count("*").alias("_n"))
     )
     copies = F.when(keyless, F.col("_n")).otherwise(1)
     return grouped.select("_row", F.explode(F.sequence(F.lit(1), copies))).select("_row.*")
@@ -110,9 +107,9 @@ def repeated_keys(
     named = [total.alias(name) for name, total in (totals or {}).items()]
     repeated = (
         source.where(all_present(keys))
-        .groupBy(*columns(keys))
+        .groupBy(*quoted(keys))
         .agg(F.count("*").alias("n_rows"), *named)
         .where("n_rows > 1")
     )
-    stored = target.select(*columns(keys)).distinct().withColumn("blocks_merge", F.lit(True))
+    stored = target.select(*quoted(keys)).distinct().withColumn("blocks_merge", F.lit(True))
     return repeated.join(stored, list(keys), "left").fillna({"blocks_merge": False})

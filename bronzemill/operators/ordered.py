@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bronzemill.functions.columns import columns
+from bronzemill.functions.columns import quoted
 from bronzemill.scratch import materialize
 
 _SLICE = "_slice"
@@ -49,22 +49,22 @@ class OrderedGroups:
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the value of the row before; null in a group's first row."""
         boxed = F.struct(value.alias("value"))
-        last = F.max_by(boxed, F.struct(*columns(self.order_by)))
+        last = F.max_by(boxed, F.struct(*quoted(self.order_by)))
         previous = F.coalesce(F.lag(boxed).over(self._within_slice()), _CARRY)["value"]
         return self._with_columns({name: previous}, carry=F.lag(last).over(self._across_slices()))
 
     def with_next(self, name: str, value: Column) -> OrderedGroups:
         """Add the value of the row after; null in a group's last row."""
         boxed = F.struct(value.alias("value"))
-        first = F.min_by(boxed, F.struct(*columns(self.order_by)))
+        first = F.min_by(boxed, F.struct(*quoted(self.order_by)))
         following = F.coalesce(F.lead(boxed).over(self._within_slice()), _CARRY)["value"]
         return self._with_columns({name: following}, carry=F.lead(first).over(self._across_slices()))
 
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*columns(self.keys), _SLICE).orderBy(*columns(self.order_by))
+        return Window.partitionBy(*quoted(self.keys), _SLICE).orderBy(*quoted(self.order_by))
 
     def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*columns(self.keys)).orderBy(_SLICE)
+        return Window.partitionBy(*quoted(self.keys)).orderBy(_SLICE)
 
     def _with_columns(self, added: Mapping[str, Column], carry: Column) -> OrderedGroups:
         """Add columns that may use ``_CARRY``, an aggregate per slice of a hot group.
@@ -72,10 +72,10 @@ class OrderedGroups:
         The carries are broadcast. With n shuffle partitions there are fewer than 2n of them:
         under n groups can be hot, and n - 1 cuts divide them.
         """
-        place = F.struct(*columns(self.keys), _SLICE)
+        place = F.struct(*quoted(self.keys), _SLICE)
         carries = (
             self.sliced.where(F.col(_SLICE).isNotNull())
-            .groupBy(*columns(self.keys), _SLICE)
+            .groupBy(*quoted(self.keys), _SLICE)
             .agg(carry.alias(_CARRY))
             .select(place.alias("_place"), _CARRY)
         )
@@ -87,7 +87,7 @@ def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order_by: Sequence[st
     """Cut every group with more than one task's share of the rows into ranges of ``order_by``."""
     spark = rows.sparkSession
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    group = F.xxhash64(*columns(keys))
+    group = F.xxhash64(*quoted(keys))
     sizes = rows.groupBy(group.alias("group")).count()
     fair_share = sizes.agg(F.sum("count") / n_tasks).scalar()
     hot = [size.group for size in sizes.where(F.col("count") > fair_share).collect()]
@@ -95,6 +95,6 @@ def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order_by: Sequence[st
     if not hot:
         return OrderedGroups(cold, keys, order_by)
     # Range bounds come from a random sample, so the slices are written down before being reused.
-    ranges = rows.where(group.isin(hot)).repartitionByRange(n_tasks, *columns([*keys, *order_by]))
+    ranges = rows.where(group.isin(hot)).repartitionByRange(n_tasks, *quoted([*keys, *order_by]))
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
     return OrderedGroups(cold.unionByName(sliced), keys, order_by)

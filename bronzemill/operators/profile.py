@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bronzemill.functions.columns import column, columns, union_all
+from bronzemill.functions.columns import column, quoted, union_all
 from bronzemill.functions.timestamps import utc_time
 
 SAMPLE_SIZE = 5
@@ -18,13 +18,13 @@ _NESTED_TYPES = (T.StructType, T.ArrayType, T.MapType, T.VariantType)
 
 def sample_lines(rows: DataFrame, size: int = SAMPLE_SIZE) -> list[str]:
     """A few rows as JSON lines for a job's log. The scan stops as soon as it has them."""
-    line = F.to_json(F.struct(*columns(rows.columns)), {"ignoreNullFields": "false"})
+    line = F.to_json(F.struct(*quoted(rows.columns)), {"ignoreNullFields": "false"})
     return [row[0] for row in rows.select(line).take(size)]
 
 
 def preview(rows: DataFrame, order_by: Sequence[str], size: int = SAMPLE_SIZE) -> DataFrame:
     """The first rows by ``order_by``: the same ones every time, found without a full sort."""
-    return rows.orderBy(*columns(order_by)).limit(size)
+    return rows.orderBy(*quoted(order_by)).limit(size)
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

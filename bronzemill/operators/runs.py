@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bronzemill.functions.columns import column, columns
+from bronzemill.functions.columns import column, quoted
 from bronzemill.functions.timestamps import utc_time
 from bronzemill.operators.upsert import unmatched
 from bronzemill.operators.watermark import Watermark, comparable
@@ -27,7 +27,7 @@ _BAND_BITS = 18
 def rows_taken(feed: DataFrame, start: Watermark, run_column: str) -> DataFrame:
     """The rows that pass their own run's watermark, if the first run's is ``start``."""
     marked = _with_run_watermark(feed, start, run_column)
-    return marked.where(_is_taken(feed, start)).select(*columns(feed.columns))
+    return marked.where(_is_taken(feed, start)).select(*quoted(feed.columns))
 
 
 def run_log(
@@ -39,9 +39,9 @@ def run_log(
     the first run that takes it, unless the target had it already.
     """
     run, taken = column(run_column), _is_taken(feed, start)
-    needed = feed.select(*columns([run_column, *keys, start.column]))
+    needed = feed.select(*quoted([run_column, *keys, start.column]))
     documents = _with_run_watermark(needed, start, run_column).distinct()
-    first_taken = documents.where(taken).groupBy(*columns(keys)).agg(F.min(run).alias(run_column))
+    first_taken = documents.where(taken).groupBy(*quoted(keys)).agg(F.min(run).alias(run_column))
     inserts = unmatched(first_taken, target, keys).groupBy(run).agg(F.count("*").alias("n_new"))
     runs = documents.groupBy(run, _MARK).agg(
         F.count("*").alias("n_docs"), F.count_if(taken).alias("n_taken")
@@ -65,7 +65,7 @@ def lateness(feed: DataFrame, keys: Sequence[str], time_column: str, run_column:
     run, lag, n = column(run_column), F.col("lag"), F.col("n")
     micros = F.timestamp_diff("MICROSECOND", utc_time(feed, time_column), utc_time(feed, run_column))
     seconds = F.floor(micros.cast("decimal(19,0)") / _MICROS_PER_SECOND).cast("bigint")
-    documents = feed.groupBy(run, *columns(keys)).agg(
+    documents = feed.groupBy(run, *quoted(keys)).agg(
         F.max(seconds).alias("lag"), F.count("*").alias("n_rows")
     )
     histogram = materialize(

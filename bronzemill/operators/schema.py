@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzemill.errors import SchemaMismatch
-from bronzemill.functions.columns import all_present, column, columns
+from bronzemill.functions.columns import all_present, column, quoted
 
 # Each type holds every value of those before it, and Spark reads old files as the later type.
 _WIDENINGS = (
@@ -74,6 +74,11 @@ def pair_columns(target: T.StructType, source: T.StructType) -> list[ColumnPair]
     return pairs + [ColumnPair(field.name, None, field.dataType) for field in unpaired.values()]
 
 
+def common_columns(target: T.StructType, source: T.StructType) -> list[str]:
+    """The target's names of the columns that both have."""
+    return [p.name for p in pair_columns(target, source) if p.difference in ("same", "retyped")]
+
+
 def wider_type(target: T.DataType, source: T.DataType) -> T.DataType | None:
     """The narrowest type that holds every value of both without loss, or None."""
     if target == source or isinstance(source, T.NullType):
@@ -133,7 +138,7 @@ def schema_change_report(target: DataFrame, source: DataFrame, keys: Sequence[st
     report = _count_at_risk(source, [pair for pair in pairs if pair not in missing])
     if not missing:
         return report
-    source_keys = source.select(*columns(keys)).distinct()
+    source_keys = source.select(*quoted(keys)).distinct()
     matched = target.where(all_present(keys)).join(source_keys, list(keys), "left_semi")
     return report.unionByName(_count_at_risk(matched, missing))
 

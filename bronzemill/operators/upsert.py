@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bronzemill.functions.columns import column, columns
+from bronzemill.functions.columns import column, quoted
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,14 +22,14 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 
 def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key ``other`` lacks."""
-    lacking = rows.join(other.select(*columns(keys)), list(keys), "left_anti")
-    return lacking.select(*columns(rows.columns))
+    lacking = rows.join(other.select(*quoted(keys)), list(keys), "left_anti")
+    return lacking.select(*quoted(rows.columns))
 
 
 def matched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key ``other`` has."""
-    having = rows.join(other.select(*columns(keys)), list(keys), "left_semi")
-    return having.select(*columns(rows.columns))
+    having = rows.join(other.select(*quoted(keys)), list(keys), "left_semi")
+    return having.select(*quoted(rows.columns))
 
 
 def incoming(
@@ -43,7 +43,7 @@ def incoming(
     """
     supplied = {name.lower() for name in source.columns}
     retained = [name for name in target.columns if name.lower() not in supplied]
-    updated = target.select(*columns([*keys, *retained])).join(source, list(keys))
+    updated = target.select(*quoted([*keys, *retained])).join(source, list(keys))
     inserted = unmatched(source, target if shared_keys is None else shared_keys, keys)
     return updated.unionByName(inserted, allowMissingColumns=True)
 
@@ -55,9 +55,9 @@ def newer_than_stored(
     version = column(version_column)
     stored = (
         matched(target.where(version.isNotNull()), source, keys)
-        .groupBy(*columns(keys))
+        .groupBy(*quoted(keys))
         .agg(F.max(version).alias("_stored_version"))
     )
     compared = source.join(stored, list(keys), "left")
     is_newer = F.col("_stored_version").isNull() | (version > F.col("_stored_version"))
-    return compared.where(is_newer).select(*columns(source.columns))
+    return compared.where(is_newer).select(*quoted(source.columns))

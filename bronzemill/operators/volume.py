@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bronzemill.functions.columns import column, columns
+from bronzemill.functions.columns import column, quoted
 from bronzemill.functions.timestamps import utc_time
 
 
@@ -17,7 +17,7 @@ def hourly_counts(
     """Rows per hour and group, with the first and last run that brought any. Works on streams."""
     time, run = utc_time(rows, time_column), column(run_column)
     hour_start = F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
-    return rows.groupBy(hour_start.alias("hour_start"), *columns(group_by)).agg(
+    return rows.groupBy(hour_start.alias("hour_start"), *quoted(group_by)).agg(
         F.count("*").alias("n_delivered"),
         F.min(run).alias(f"first_{run_column}"),
         F.max(run).alias(f"last_{run_column}"),

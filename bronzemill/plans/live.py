@@ -8,8 +8,9 @@ from typing import Any
 
 from pyspark.sql import functions as F
 
+from bronzemill.functions.columns import quoted
 from bronzemill.functions.timestamps import in_period
-from bronzemill.operators.keys import N_SOURCE_ROWS, count_per_key, latest_per_key
+from bronzemill.operators.keys import latest_per_key
 from bronzemill.operators.upsert import matched
 from bronzemill.plans.reporting import log_merge
 from bronzemill.scratch import materialize, scratch_folder
@@ -47,8 +48,8 @@ def load_live_collection(
     second_read = source.extract(spark, first_read.schema).rows
     recent = second_read.where(in_period(second_read, written_at, since, datetime.max))
     with scratch_folder(spark, "doubled-keys") as folder:
-        counts = count_per_key(scan.read(), keys)
-        doubled = materialize(counts.where(F.col(N_SOURCE_ROWS) > 1), folder)
+        counts = scan.read().groupBy(*quoted(keys)).agg(F.count("*").alias("_n_copies"))
+        doubled = materialize(counts.where("_n_copies > 1"), folder)
         candidates = matched(scan.read(), doubled, keys).withColumn("_read", F.lit(1))
         candidates = candidates.unionByName(layout.apply(recent).withColumn("_read", F.lit(2)))
         newest = latest_per_key(candidates, keys, ["_read", written_at])

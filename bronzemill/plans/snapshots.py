@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from bronzemill.functions.columns import column, columns
+from bronzemill.functions.columns import column, quoted
 from bronzemill.operators.keys import drop_superseded, repeated_keys
 from bronzemill.operators.schema import merged_schema
 from bronzemill.operators.upsert import matched, unmatched
@@ -79,7 +79,7 @@ def merge_setting_aside(
     with scratch_folder(spark, "source") as copy, scratch_folder(spark, "keys") as blocked:
         rows = materialize(extract(spark, source, base.source_schema).rows, copy)
         blocking = repeated_keys(rows, base.read(), keys).where("blocks_merge")
-        ambiguous = materialize(blocking.select(*columns(keys)), blocked)
+        ambiguous = materialize(blocking.select(*quoted(keys)), blocked)
         set_aside = quarantine.overwrite(matched(rows, ambiguous, keys).hint("rebalance"))
         merge = merge_into(table, unmatched(rows, ambiguous, keys), keys, base=base)
     log_merge(table.path, merge)

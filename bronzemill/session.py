@@ -14,6 +14,8 @@ Result = TypeVar("Result")
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording each expression's Python line takes a third of a small job's time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Rebalanced writes make one file per shuffle partition, so this sets the size of data files.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Unlike the legacy INT96 encoding, this one has the statistics that time filters skip by.

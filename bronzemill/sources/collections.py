@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bronzemill.errors import ConfigurationError
-from bronzemill.functions.columns import columns
+from bronzemill.functions.columns import quoted
 from bronzemill.functions.json_values import with_document
 from bronzemill.operators.documents import REASON, DocumentSchema, screen_lines
 from bronzemill.operators.inference import infer_schema
@@ -77,7 +77,7 @@ class Collection:
         reader = spark.read.options(**self.options)
         if self.format == "jsonl":
             return reader.text(self._path).toDF(self.text_column)
-        return reader.parquet(self._path).select(*columns([*self.line_columns, self.text_column]))
+        return reader.parquet(self._path).select(*quoted([*self.line_columns, self.text_column]))
 
     def connector_options(self) -> dict[str, str]:
         address_option, preference_option = _CONNECTORS[self.format]

@@ -7,18 +7,19 @@ files of any number of writes.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from bronzemill.functions.columns import columns
+from bronzemill.functions.columns import quoted
 from bronzemill.storage import FreshFolder, escape_glob, join_path
 
 FILE_URI = "_file_uri"
@@ -44,32 +45,46 @@ class FileSet:
     paths: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
-        return self._scan.select(*columns(self.schema.names))
+        return self._scan.select(*quoted(self.schema.names))
 
     def read_with_origin(self) -> DataFrame:
         """The rows, each with its ``FILE_URI`` and ``ROW_IN_FILE``."""
         origin = self._scan.metadataColumn("_metadata")
         return self._scan.select(
-            *columns(self.schema.names),
+            *quoted(self.schema.names),
             origin["file_path"].alias(FILE_URI),
             origin["row_index"].alias(ROW_IN_FILE),
         )
 
     @cached_property
     def files(self) -> frozenset[str]:
-        return frozenset(self.relative(uri) for uri in self._scan.inputFiles())
+        return frozenset(map(self.relative, self._uris))
 
     @cached_property
     def partitions(self) -> dict[tuple[str | None, ...], set[str]]:
         """The files under each tuple of partition values, which are given as text."""
         grouped = defaultdict(set)
         for file in self.files:
-            grouped[partition_of(file)].add(file)
+            grouped[_partition_of(file)].add(file)
         return dict(grouped)
 
     def relative(self, uri: str) -> str:
         """The name in ``files`` for a ``FILE_URI``."""
-        return unquote("/".join(uri.split("/")[-len(self.partition_columns) - 2 :]))
+        return unquote(self._tail(uri))
+
+    def file_id(self) -> Column:
+        """A number for ``FILE_URI`` that is cheap to shuffle. Rarely, two files share one."""
+        return F.crc32(F.substring_index(FILE_URI, "/", -self._depth))
+
+    def with_ids(self, ids: Container[int]) -> frozenset[str]:
+        """The files whose ``file_id`` is among ``ids``."""
+        tails = map(self._tail, self._uris)
+        return frozenset(unquote(tail) for tail in tails if zlib.crc32(tail.encode()) in ids)
+
+    def in_partitions_of(self, files: Iterable[str]) -> frozenset[str]:
+        """All files of the partitions that the given ones lie in."""
+        touched = set(map(_partition_of, files))
+        return frozenset(file for values in touched for file in self.partitions.get(values, ()))
 
     def only(self, files: Iterable[str]) -> FileSet:
         return self.without(self.files.difference(files))
@@ -95,6 +110,17 @@ class FileSet:
             for file in files
         }
 
+    @property
+    def _depth(self) -> int:
+        return len(self.partition_columns) + 2
+
+    def _tail(self, uri: str) -> str:
+        return "/".join(uri.split("/")[-self._depth :])
+
+    @cached_property
+    def _uris(self) -> list[str]:
+        return self._scan.inputFiles()
+
     @cached_property
     def _scan(self) -> DataFrame:
         schema = StructType([*self.schema, StructField(_WRITE_ID, StringType())])
@@ -121,19 +147,19 @@ class Draft:
         ``num_files`` asks for that many files of similar size instead; a partitioned table
         gets one more wherever a file would cross a partition boundary.
         """
-        partitions = columns(self._like.partition_columns)
+        partitions = quoted(self._like.partition_columns)
         if num_files and partitions:
-            content = F.xxhash64(F.struct(*columns(rows.columns)).cast("string"))
+            content = F.xxhash64(F.struct(*quoted(rows.columns)).cast("string"))
             rows = rows.repartitionByRange(num_files, *partitions, content)
         elif num_files:
             rows = rows.repartition(num_files)
         elif partitions:
-            rows = rows.hint("rebalance", *partitions)
+            rows = rows.hint("rebalance", *map(F.col, partitions))
         return self.write_as_is(rows)
 
     def write_as_is(self, rows: DataFrame, **options: str | int) -> FileSet:
         """Add the rows to the folder without a shuffle."""
-        ordered = rows.select(*columns(self._like.schema.names))
+        ordered = rows.select(*quoted(self._like.schema.names))
         writer = ordered.write.mode("append").options(**options)
         writer.partitionBy(*self._like.partition_columns).parquet(self._folder.path)
         return self.written()
@@ -146,7 +172,7 @@ def folder_of(file: str) -> str:
     return file.rpartition("/")[0]
 
 
-def partition_of(file: str) -> tuple[str | None, ...]:
+def _partition_of(file: str) -> tuple[str | None, ...]:
     """The partition values in a file's path, as text."""
     values = (unquote(folder.partition("=")[2]) for folder in file.split("/")[1:-1])
     return tuple(None if value == _NULL_PARTITION else value for value in values)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzemill.errors import ConfigurationError
-from bronzemill.functions.columns import columns
+from bronzemill.functions.columns import quoted
 from bronzemill.scratch import materialize, scratch_folder
 from bronzemill.tables.files import FILE_URI, ROW_IN_FILE, Draft, FileSet
 from bronzemill.tables.table import BronzeTable, Version
@@ -16,7 +16,7 @@ from bronzemill.tables.table import BronzeTable, Version
 
 def rows_per_file(data: FileSet) -> DataFrame:
     """One row per data file that holds rows: its partition values, ``FILE_URI`` and ``n_rows``."""
-    by_file = data.read_with_origin().groupBy(*columns(data.partition_columns), FILE_URI)
+    by_file = data.read_with_origin().groupBy(*quoted(data.partition_columns), FILE_URI)
     return by_file.agg(F.count("*").alias("n_rows"))
 
 
@@ -30,7 +30,7 @@ def compact(table: BronzeTable, max_rows_per_file: int) -> Version:
     if max_rows_per_file < 1:
         raise ConfigurationError("a file must be allowed at least one row")
     base = table.version()
-    data, partitions = base.data, columns(base.layout.partition_columns)
+    data, partitions = base.data, quoted(base.layout.partition_columns)
     with scratch_folder(table.spark, "file-offsets") as folder:
         offsets = materialize(_offsets_of_loose_files(data, max_rows_per_file), folder)
         loose = {data.relative(file[FILE_URI]) for file in offsets.collect()}
@@ -50,11 +50,11 @@ def compact(table: BronzeTable, max_rows_per_file: int) -> Version:
 def compaction_report(before: Version, after: Version, totals: Mapping[str, Column]) -> DataFrame:
     """One row per partition: its rows and ``totals`` now, and its files before and after."""
     names = after.layout.partition_columns
-    partition = F.struct(F.lit(0), *columns(names)).alias("_partition")
+    partition = F.struct(F.lit(0), *quoted(names)).alias("_partition")
     earlier = rows_per_file(before.data).groupBy(partition).agg(F.count("*").alias("n_files_before"))
     now = (
         after.data.read_with_origin()
-        .groupBy(*columns(names))
+        .groupBy(*quoted(names))
         .agg(
             partition,
             F.count("*").alias("n_rows"),
@@ -63,11 +63,11 @@ def compaction_report(before: Version, after: Version, totals: Mapping[str, Colu
         )
     )
     figures = [*names, "n_rows", *totals, "n_files_before", "n_files_after"]
-    return now.join(earlier, "_partition").select(*columns(figures))
+    return now.join(earlier, "_partition").select(*quoted(figures))
 
 
 def _offsets_of_loose_files(data: FileSet, max_rows: int) -> DataFrame:
-    partition, n_rows = Window.partitionBy(*columns(data.partition_columns)), F.col("n_rows")
+    partition, n_rows = Window.partitionBy(*quoted(data.partition_columns)), F.col("n_rows")
     too_many = (F.count("*").over(partition) - 1) * max_rows >= F.sum(n_rows).over(partition)
     too_large = F.max(n_rows).over(partition) > max_rows
     offset = F.sum(n_rows).over(partition.orderBy(FILE_URI)) - n_rows

@@ -2,29 +2,32 @@
 
 1. The source is read once and written as data files. Every later step reads those, so a source
    that keeps changing cannot give two steps two different answers.
-2. A join of the key columns alone finds the target files with a match, counts the matches and
-   detects ambiguous ones.
-3. The unmatched rows of those files are written beside the source's, and one commit swaps the
-   files. With a small source, no target row is shuffled.
+2. One aggregation over the key columns of both sides finds the keys they share, the target
+   files that hold those, and any ambiguous match.
+3. The other rows of those files are written beside the source's, and one commit swaps the files.
+
+Keys are broadcast only if their measured size is within ``BROADCAST_SETTING``, and then no target
+row is shuffled. Beyond it the join is a plain shuffle of two scans, which is the form in which
+adaptive execution splits hot and null keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzemill.errors import AmbiguousMatch, ConfigurationError
-from bronzemill.functions.columns import columns
-from bronzemill.operators.keys import N_SOURCE_ROWS, KeySummary, count_per_key, summarize_keys
+from bronzemill.functions.columns import all_present, quoted
+from bronzemill.operators.keys import KeySummary, key_bytes, summarize_keys
 from bronzemill.operators.profile import sample_lines
-from bronzemill.operators.schema import merged_schema, pair_columns
+from bronzemill.operators.schema import common_columns, merged_schema
 from bronzemill.operators.upsert import incoming, matched, unmatched
 from bronzemill.scratch import materialize, scratch_folder
-from bronzemill.tables.files import FILE_URI, Draft, FileSet, partition_of
+from bronzemill.storage import FreshFolder
+from bronzemill.tables.files import FILE_URI, Draft, FileSet
 from bronzemill.tables.table import BronzeTable, Version
 
 BROADCAST_SETTING = "spark.bronzemill.merge.maxBroadcastBytes"
@@ -46,9 +49,13 @@ class MergeResult:
 
 @dataclass(frozen=True)
 class _Overlap:
-    files: frozenset[str] = frozenset()
+    """The keys that source and target share, each once and ready to be joined."""
+
+    keys: DataFrame
+    is_broadcast: bool = True
     n_keys: int = 0
-    n_target_rows: int = 0
+    files: frozenset[str] = frozenset()
+    repeated_in_target: bool = False
 
 
 def merge_into(
@@ -74,18 +81,16 @@ def merge_into(
     source = base.layout.apply(source)
     _require_keys(base, source, keys)
     schema = merged_schema(base.schema, source.schema, evolve=evolve_schema)
-    supplied = [pair.name for pair in pair_columns(schema, source.schema) if _on_both_sides(pair)]
     target = base.data if schema == base.schema else replace(base.data, schema=schema)
 
-    with ExitStack() as cleanup:
-        draft = Draft(target)
-        staged = draft.write(source.to(schema))
-        changes = staged.read().select(*columns(supplied))
-        summary, sample = summarize_keys(changes, keys), sample_lines(changes)
-        join_side = _JoinSide(table, summary, cleanup)
-        source_keys = join_side.prepare(count_per_key(changes, keys))
+    draft = Draft(target)
+    staged = draft.write(source.to(schema))
+    changes = staged.read().select(*quoted(common_columns(schema, source.schema)))
+    summary, sample = summarize_keys(changes, keys), sample_lines(changes)
+
+    with scratch_folder(table.spark, "shared-keys") as folder:
         try:
-            overlap = _find_overlap(target, source_keys, keys, summary)
+            overlap = _find_overlap(target, changes, keys, summary, folder)
         except AmbiguousMatch:
             draft.discard()
             raise
@@ -93,21 +98,23 @@ def merge_into(
         if set_unmatched or num_files:
             replaced = target.files
         elif base.catalog_name and summary.n_rows:
-            replaced = _whole_partitions(target, overlap.files | staged.files)
+            # A catalog gives a partition one folder, so the partition is rewritten as a whole.
+            replaced = target.in_partitions_of(overlap.files | staged.files)
         else:
             replaced = overlap.files
         old_rows = target.only(replaced).read()
-        kept = unmatched(old_rows, source_keys, keys).withColumns(dict(set_unmatched or {}))
+        kept = unmatched(old_rows, overlap.keys, keys).withColumns(dict(set_unmatched or {}))
 
-        repeats_keys = overlap.n_target_rows > overlap.n_keys and not collapse_matches
-        if num_files or repeats_keys or len(supplied) < len(schema):
-            shared_keys = matched(old_rows.select(*columns(keys)), source_keys, keys).distinct()
-            new_rows = incoming(old_rows, changes, keys, join_side.prepare(shared_keys))
+        # The staged rows are final unless they need values or a number of copies from the target.
+        lacks_columns = len(changes.columns) < len(schema)
+        needs_target = lacks_columns or (overlap.repeated_in_target and not collapse_matches)
+        if needs_target or num_files:
+            new_rows = incoming(old_rows, changes, keys, overlap.keys) if needs_target else changes
             written = Draft(target).write(kept.unionByName(new_rows), num_files)
-            cleanup.callback(draft.discard)
+            draft.discard()
         elif not replaced:
             written = staged
-        elif join_side.is_broadcast:
+        elif overlap.is_broadcast:
             written = draft.write_as_is(kept)
         else:
             written = draft.write(kept)
@@ -120,72 +127,67 @@ def merge_into(
         "n_files_rewritten": len(replaced),
     }
     merged = base.with_data(target.without(replaced).plus(written))
+    if not summary.n_rows and not replaced:
+        merged = base.with_data(target)
     return MergeResult(table.commit(merged, "merge", **counts), sample=sample, **counts)
 
 
-class _JoinSide:
-    """Makes distinct source keys ready to be joined with a large table.
-
-    They are broadcast if their measured size allows it. Otherwise they are written out, which
-    makes each join a plain shuffle of two scans: the form in which adaptive execution splits
-    the large table's hot and null keys.
-    """
-
-    def __init__(self, table: BronzeTable, summary: KeySummary, cleanup: ExitStack):
-        limit = int(table.spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        self.is_broadcast = summary.n_bytes <= limit
-        self._cleanup = cleanup
-
-    def prepare(self, distinct_keys: DataFrame) -> DataFrame:
-        if self.is_broadcast:
-            return F.broadcast(distinct_keys)
-        folder = scratch_folder(distinct_keys.sparkSession, "merge-keys")
-        self._cleanup.callback(folder.remove)
-        return materialize(distinct_keys, folder)
-
-
 def _find_overlap(
-    target: FileSet, source_keys: DataFrame, keys: Sequence[str], summary: KeySummary
+    target: FileSet, source: DataFrame, keys: Sequence[str], summary: KeySummary, folder: FreshFolder
 ) -> _Overlap:
-    """Join the key columns; one row per file with a match and one with the totals come back."""
+    """Write the shared keys to ``folder``. Only one row of figures per file is collected."""
+    source_keys = source.select(*quoted(keys))
     if summary.n_rows == summary.n_null_keys or not target.paths:
-        return _Overlap()
-    stored_keys = target.read_with_origin().where(summary.in_range).select(*columns(keys), FILE_URI)
-    figures = (
-        stored_keys.join(source_keys, list(keys))
-        .rollup(FILE_URI)
+        return _Overlap(source_keys.where(F.lit(False)))
+    stored = target.read_with_origin().where(summary.in_range).select(*quoted(keys), FILE_URI)
+    if _may_broadcast(source, summary.n_bytes):
+        stored = matched(stored, F.broadcast(source_keys), keys)
+
+    in_target = F.count("_file_id")
+    shared = materialize(
+        stored.select(*quoted(keys), target.file_id().alias("_file_id"))
+        .unionByName(source_keys, allowMissingColumns=True)
+        .where(all_present(keys))
+        .groupBy(*quoted(keys))
         .agg(
-            F.count_distinct(*columns(keys)).alias("n_keys"),
-            F.count("*").alias("n_target_rows"),
-            F.count_if(F.col(N_SOURCE_ROWS) > 1).alias("n_ambiguous"),
+            in_target.alias("_n_target"),
+            (F.count("*") - in_target).alias("_n_source"),
+            F.min("_file_id").alias("_file_id"),
         )
+        .where("_n_target > 0 AND _n_source > 0"),
+        folder,
     )
-    by_file = {row[FILE_URI]: row for row in figures.collect()}
-    total = by_file.pop(None, None)
-    if total is None:
-        return _Overlap()
-    if total.n_ambiguous:
-        raise AmbiguousMatch(
-            f"{total.n_ambiguous} target rows match several source rows on {', '.join(keys)}"
-        )
-    return _Overlap(frozenset(map(target.relative, by_file)), total.n_keys, total.n_target_rows)
-
+    per_file = shared.groupBy("_file_id").agg(
+        F.count("*").alias("n_keys"),
+        F.sum(key_bytes(source, keys)).alias("n_bytes"),
+        F.expr("count_if(_n_source > 1) AS n_ambiguous"),
+        F.expr("max(_n_target) > 1 AS has_repeats"),
+    )
+    figures = per_file.collect()
+    if n_ambiguous := sum(file.n_ambiguous for file in figures):
+        raise AmbiguousMatch(f"{n_ambiguous} stored keys ({', '.join(keys)}) have several source rows")
 
-def _whole_partitions(target: FileSet, files: frozenset[str]) -> frozenset[str]:
-    """A catalog gives a partition one folder, so there a partition is rewritten as a whole."""
-    touched = {partition_of(file) for file in files}
-    return frozenset(file for values in touched for file in target.partitions.get(values, ()))
+    is_broadcast = _may_broadcast(source, sum(file.n_bytes for file in figures))
+    shared_keys = F.broadcast(shared) if is_broadcast else shared
+    repeated = any(file.has_repeats for file in figures)
+    if repeated:
+        holders = matched(stored, shared_keys, keys).select(FILE_URI).distinct().collect()
+        files = frozenset(target.relative(holder[FILE_URI]) for holder in holders)
+    else:
+        files = target.with_ids({file["_file_id"] for file in figures})
+    return _Overlap(shared_keys, is_broadcast, sum(file.n_keys for file in figures), files, repeated)
 
 
-def _on_both_sides(pair) -> bool:
-    return pair.difference in ("same", "retyped")
+def _may_broadcast(rows: DataFrame, n_bytes: int) -> bool:
+    limit = rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+    return n_bytes <= int(limit)
 
 
 def _require_keys(base: Version, source: DataFrame, keys: Sequence[str]) -> None:
     if not keys or isinstance(keys, str):
         raise ConfigurationError("a merge needs a list of key columns")
     base.layout.require_stored(keys)
-    shared = {p.name.lower() for p in pair_columns(base.schema, source.schema) if _on_both_sides(p)}
+    shared = {name.lower() for name in common_columns(base.schema, source.schema)}
     absent = [key for key in keys if key.lower() not in shared]
     if absent:
         raise ConfigurationError(f"source and table must both have the key {', '.join(absent)}")
