@@ -1 +1,64 @@
-"""Bronze-layer ingestion on PySpark."""
+"""Load relational tables and document collections into a lakehouse's bronze layer with PySpark.
+
+The names here are the batch jobs and what they take. Continuous loads are in
+``bronzemill.streaming``, and the checks and other DataFrame operators in ``bronzemill.operators``.
+"""
+
+from bronzemill.errors import (
+    AmbiguousMatch,
+    ConcurrentCommit,
+    ConfigurationError,
+    IngestionError,
+    SchemaMismatch,
+    TableNotFound,
+)
+from bronzemill.operators.documents import DocumentSchema
+from bronzemill.plans.daily import run_loads
+from bronzemill.plans.full_load import full_load, load_collection, load_relational_table
+from bronzemill.plans.incremental import apply_runs, incremental_append, incremental_load
+from bronzemill.plans.live import load_live_collection
+from bronzemill.plans.periods import backfill_months, load_in_quarters, repair_months
+from bronzemill.plans.snapshots import merge_marking_deleted, merge_setting_aside, merge_snapshot
+from bronzemill.plans.validation import load_with_quarantine
+from bronzemill.session import build_session
+from bronzemill.sources.collections import Collection
+from bronzemill.sources.relational import RelationalTable
+from bronzemill.tables.layout import Layout
+from bronzemill.tables.maintenance import compact, unused_files
+from bronzemill.tables.reads import changes_between, read_period, run_sql
+from bronzemill.tables.table import BronzeTable
+
+__all__ = [
+    "AmbiguousMatch",
+    "BronzeTable",
+    "Collection",
+    "ConcurrentCommit",
+    "ConfigurationError",
+    "DocumentSchema",
+    "IngestionError",
+    "Layout",
+    "RelationalTable",
+    "SchemaMismatch",
+    "TableNotFound",
+    "apply_runs",
+    "backfill_months",
+    "build_session",
+    "changes_between",
+    "compact",
+    "full_load",
+    "incremental_append",
+    "incremental_load",
+    "load_collection",
+    "load_in_quarters",
+    "load_live_collection",
+    "load_relational_table",
+    "load_with_quarantine",
+    "merge_marking_deleted",
+    "merge_setting_aside",
+    "merge_snapshot",
+    "read_period",
+    "repair_months",
+    "run_loads",
+    "run_sql",
+    "unused_files",
+]

@@ -21,9 +21,8 @@ from bronzemill.operators.history import validity_periods
 from bronzemill.operators.profile import preview, profile_columns
 from bronzemill.operators.references import Reference, orphans
 from bronzemill.operators.runs import lateness
-from bronzemill.operators.upsert import upsert
 from bronzemill.operators.volume import daily_anomalies
-from bronzemill.operators.watermark import high_watermark, rows_since
+from bronzemill.operators.watermark import high_watermark, is_since
 from bronzemill.plans.reporting import log
 
 REFERENCES = (
@@ -108,8 +107,8 @@ WHERE old IS DISTINCT FROM new
 def source_target_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an incremental upsert leaves different from the source: late rows and deletes."""
     target, source = _snapshots(spark, data_dir)
-    increment = rows_since(source, high_watermark(target, TXN_TIME))
-    return compare.reconcile(upsert(target, increment, TXN_KEY), source, TXN_KEY, shown=TXN_TIME)
+    in_increment = is_since(source, high_watermark(target, TXN_TIME))
+    return compare.reconcile(target, source, TXN_KEY, shown=TXN_TIME, merged=in_increment)
 
 
 MISSED_CHANGES_SQL = f"""
@@ -123,6 +122,30 @@ WHERE target IS DISTINCT FROM source
 """
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For lookbacks from none to a quarter: the rows re-read, and the changes caught and missed."""
+    target, source = _snapshots(spark, data_dir)
+    mark = high_watermark(target, TXN_TIME)
+    return compare.lookback_coverage(target, source, TXN_KEY, mark, hours=[0, 24, 168, 720, 2160])
+
+
+LOOKBACK_GAINS_SQL = """
+WITH judged AS (
+    SELECT unnest([0, 24, 168, 720, 2160]) AS lookback_hours, new.txn_date,
+           old IS DISTINCT FROM new AS is_change, (SELECT max(txn_date) FROM txn_first) AS mark
+    FROM txn_later AS new LEFT JOIN txn_first AS old ON old.txn_id = new.txn_id
+)
+SELECT lookback_hours, count(*) FILTER (is_read) AS n_read,
+       count(*) FILTER (is_change AND is_read) AS n_caught,
+       count(*) FILTER (is_change) - n_caught AS n_missed
+FROM (SELECT unnest([0, 24, 168, 720, 2160]) AS lookback_hours)
+LEFT JOIN (
+    SELECT *, mark IS NULL OR txn_date >= mark - to_hours(lookback_hours) AS is_read FROM judged
+) USING (lookback_hours)
+GROUP BY lookback_hours
+"""
+
+
 def partition_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rows and amount in the table and at the source, and whether they agree."""
     target, source = map(BY_MONTH.apply, _snapshots(spark, data_dir))

@@ -7,11 +7,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bronzemill.filmshop.audits import SNAPSHOT_CHANGES_SQL
+from bronzemill.filmshop.increments import INCREMENT_SQL
 from bronzemill.filmshop.lake import BY_MONTH, TXN_KEY, TXN_TIME, YEAR_MONTH_SQL, Lake, labelled
 from bronzemill.filmshop.merges import MERGED_SNAPSHOTS_SQL
-from bronzemill.plans.periods import backfill_months
+from bronzemill.plans.incremental import incremental_load
+from bronzemill.plans.periods import backfill_months, repair_months
 from bronzemill.plans.snapshots import merge_snapshot
-from bronzemill.tables.reads import read_period
+from bronzemill.tables.reads import changes_between, read_period
 
 
 def partition_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +36,29 @@ SELECT *, {YEAR_MONTH_SQL} FROM (
 """
 
 
+def repair_drifted_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table by month after each month that no longer equals the source's was reloaded."""
+    lake = Lake(spark, data_dir)
+    table = lake.load("txn_first", BY_MONTH)
+    repair_months(lake.source("txn_later"), table, TXN_KEY)
+    return table.read()
+
+
+REPAIRED_TRANSACTIONS_SQL = f"SELECT *, {YEAR_MONTH_SQL} FROM txn_later"
+
+
+def version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an incremental upsert changed in the stored table, read from the swapped files alone."""
+    lake = Lake(spark, data_dir)
+    table = lake.load("txn_first")
+    before = table.version()
+    incremental_load(lake.source("txn_later"), table, TXN_KEY, TXN_TIME)
+    return changes_between(before, table.version(), TXN_KEY)
+
+
+UPSERT_CHANGES_SQL = f"SELECT * FROM ({SNAPSHOT_CHANGES_SQL}) SEMI JOIN ({INCREMENT_SQL}) USING (txn_id)"
+
+
 def table_version_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of a table's three versions: a load, a merge, and the restore that undoes it."""
     lake = Lake(spark, data_dir)

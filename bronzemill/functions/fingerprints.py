@@ -1,4 +1,8 @@
-"""Hashes that tell apart any two rows that differ."""
+"""Hashes that stand in for wide values, so that comparing them moves few bytes.
+
+Spark's hashes skip nulls and the edges of lists, so ``[null, 'a']`` and ``['a']`` would be alike,
+and so would a value that moves to the next column. Here both are hashed too.
+"""
 
 from __future__ import annotations
 
@@ -8,17 +12,22 @@ from pyspark.sql import types as T
 
 from bronzemill.functions.columns import column
 
+_NARROW_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
-def row_fingerprint(schema: T.StructType) -> tuple[Column, Column]:
-    """Two independent 64-bit hashes of the schema's columns.
 
-    Spark's hashes skip nulls and the edges of lists, so ``[null, 'a']`` and ``['a']`` would be
-    alike, and so would a value that moves to the next column. Here both are hashed too.
-    """
+def row_fingerprint(schema: T.StructType) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of the schema's columns."""
     parts = [part for f in schema for part in _spelled_out(column(f.name), f.dataType)]
     return F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit(2), *parts)
 
 
+def column_fingerprint(field: T.StructField) -> Column:
+    """A column's 64-bit hash, or the column itself if it is no wider than that."""
+    if isinstance(field.dataType, _NARROW_TYPES):
+        return column(field.name)
+    return F.xxhash64(*_spelled_out(column(field.name), field.dataType))
+
+
 def _spelled_out(value: Column, data_type: T.DataType) -> list[Column]:
     if isinstance(data_type, T.StructType):
         members = [part for f in data_type for part in _spelled_out(value[f.name], f.dataType)]

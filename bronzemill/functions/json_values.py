@@ -52,6 +52,36 @@ def member(value: Column, *names: str) -> Column:
     return value
 
 
+def all_values(document: Column) -> Column:
+    """A document and every value in it, at any depth, as a list of ``path`` and ``value``.
+
+    A path lists member names, with null for a step into an array.
+    """
+
+    def node(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), value.alias("value"))
+
+    def children(parent: Column) -> Column:
+        path, value = parent["path"], parent["value"]
+        members = F.transform(
+            F.map_entries(value.try_cast("map<string,variant>")),
+            lambda entry: node(F.array_append(path, entry["key"]), entry["value"]),
+        )
+        elements = F.transform(
+            value.try_cast("array<variant>"),
+            lambda element: node(F.array_append(path, F.lit(None).cast("string")), element),
+        )
+        return F.coalesce(members, elements, F.array())
+
+    def with_next_level(levels: Column, _: Column) -> Column:
+        return F.array_append(levels, F.flatten(F.transform(F.element_at(levels, -1), children)))
+
+    top = F.array(F.array(node(F.array(), document)))
+    levels = top.cast("array<array<struct<path:array<string>,value:variant>>>")
+    max_depth = F.zeroifnull(F.regexp_count(F.schema_of_variant(document), F.lit("<")))
+    return F.flatten(F.aggregate(F.array_repeat(F.lit(0), max_depth), levels, with_next_level))
+
+
 def variant_tag(value: Column) -> Column:
     """How a value is held: VOID, BOOLEAN, BIGINT, DECIMAL, DOUBLE, STRING, ARRAY or OBJECT.
 

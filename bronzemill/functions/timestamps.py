@@ -6,7 +6,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType, TimestampType
 
 from bronzemill.errors import ConfigurationError
 from bronzemill.functions.columns import column, type_of
@@ -80,16 +80,19 @@ def as_utc(moment: date | datetime) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def time_literal(moment: date | datetime, like: DataType) -> Column:
+    """A moment in the form that a column of type ``like`` is compared with."""
+    text = as_utc(moment).isoformat()
+    if isinstance(like, TimestampType):
+        return F.lit(f"{text}Z").cast(like)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def in_period(rows: DataFrame, name: str, start: date | datetime, end: date | datetime) -> Column:
     """``start <= name < end``, in a form that Spark pushes down to the source.
 
     The bounds take the column's type, so the column itself is compared as it is stored.
     """
-    start_text, end_text = as_utc(start).isoformat(), as_utc(end).isoformat()
-    if isinstance(type_of(rows, name), TimestampType):
-        time = column(name)
-        low, high = (F.lit(f"{text}Z").cast("timestamp") for text in (start_text, end_text))
-    else:
-        time = utc_time(rows, name)
-        low, high = (F.lit(text).cast("timestamp_ntz") for text in (start_text, end_text))
-    return (time >= low) & (time < high)
+    data_type = type_of(rows, name)
+    time = column(name) if isinstance(data_type, TimestampType) else utc_time(rows, name)
+    return (time >= time_literal(start, data_type)) & (time < time_literal(end, data_type))

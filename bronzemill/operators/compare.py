@@ -1,20 +1,23 @@
 """Comparing two copies of a table, row by row or partition by partition.
 
-Values are compared exactly, nested ones and the order of lists included; null equals only
-null. Row comparisons expect each side to have a key at most once.
+Every difference counts, in nested values and the order of lists too; null equals only null. Row
+comparisons expect each side to have a key at most once. Whole tables meet as fingerprints, so
+text and lists stay out of the shuffle; a changed value keeps its fingerprint once in 2**64 times.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzemill.functions.columns import column, quoted, union_all
-from bronzemill.functions.fingerprints import row_fingerprint
+from bronzemill.functions.fingerprints import column_fingerprint, row_fingerprint
 from bronzemill.operators.schema import stored_type
 from bronzemill.operators.upsert import matched
+from bronzemill.operators.watermark import Watermark, is_since
 
 _MOVES = ("inserted", "updated", "moved_in", "moved_out")
 
@@ -24,32 +27,79 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     before, after = F.col("_old"), F.col("_new")
     is_update = before.isNotNull() & after.isNotNull()
     changed = [F.when(is_update & ~before[n].eqNullSafe(after[n]), F.lit(n)) for n in old.columns]
-    return _differing(old, new, keys).select(
-        *quoted(keys),
-        _by_presence("insert", "delete", "update").alias("change_kind"),
-        F.array_compact(F.array(*changed)).alias("changed_columns"),
+    digest = F.struct(*[column_fingerprint(field).alias(field.name) for field in old.schema])
+    return (
+        _side_by_side(old, new, keys, digest, "full")
+        .where(_differs())
+        .select(
+            *quoted(keys),
+            _by_presence("insert", "delete", "update").alias("change_kind"),
+            F.array_compact(F.array(*changed)).alias("changed_columns"),
+        )
     )
 
 
-def reconcile(target: DataFrame, source: DataFrame, keys: Sequence[str], shown: str) -> DataFrame:
-    """One row per key on which a table and its source disagree, with each side's ``shown``."""
-    return _differing(target, source, keys).select(
-        *quoted(keys),
-        _by_presence("missing_in_target", "deleted_at_source", "stale").alias("issue"),
-        F.col("_old")[shown].alias(f"target_{shown}"),
-        F.col("_new")[shown].alias(f"source_{shown}"),
+def reconcile(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    shown: str,
+    *,
+    merged: Column | None = None,
+) -> DataFrame:
+    """One row per key on which a table and its source disagree, with each side's ``shown``.
+
+    With ``merged``, a condition on source rows, the table is compared as it is once those rows
+    have been upserted. They would agree with themselves, so the upsert need not be carried out.
+    """
+    digest = F.struct(column(shown).alias("shown"), *row_fingerprint(target.schema))
+    is_merged = F.lit(False) if merged is None else merged
+    return (
+        _side_by_side(target, source, keys, digest, "full", is_merged.alias("_is_merged"))
+        .where(_differs() & ~F.col("_is_merged").eqNullSafe(True))
+        .select(
+            *quoted(keys),
+            _by_presence("missing_in_target", "deleted_at_source", "stale").alias("issue"),
+            F.col("_old.shown").alias(f"target_{shown}"),
+            F.col("_new.shown").alias(f"source_{shown}"),
+        )
     )
 
 
+def lookback_coverage(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], mark: Watermark, hours: Sequence[int]
+) -> DataFrame:
+    """What each lookback would cost and gain in the next incremental load.
+
+    One row per ``lookback_hours``: the source rows it reads, and of the new or changed rows,
+    those it catches and those it still misses. All candidates share one comparison.
+    """
+    reads = [is_since(source, mark, lookback=timedelta(hours=n)).eqNullSafe(True) for n in hours]
+    digest = F.struct(*row_fingerprint(target.schema))
+    compared = _side_by_side(target, source, keys, digest, "right", F.array(*reads).alias("_reads"))
+
+    def line(position: int) -> Column:
+        is_read = F.col("_reads")[position]
+        return F.struct(
+            F.lit(hours[position]).alias("lookback_hours"),
+            F.count_if(is_read).alias("n_read"),
+            F.count_if(is_read & _differs()).alias("n_caught"),
+            F.count_if(~is_read & _differs()).alias("n_missed"),
+        )
+
+    lines = F.array(*map(line, range(len(hours))))
+    return compared.agg(lines.alias("lines")).select(F.inline("lines"))
+
+
 def merge_actions(target: DataFrame, source: DataFrame, keys: Sequence[str], shown: str) -> DataFrame:
     """What a merge would do with each source row, with the old and the new ``shown``."""
-    old, new = F.col("_old"), F.col("_new")
-    action = F.when(old.isNull(), "insert").when(old == new, "unchanged").otherwise("update")
-    return _side_by_side(matched(target, source, keys), source, keys, "right").select(
+    digest = F.struct(column(shown).alias("shown"), *row_fingerprint(target.schema))
+    action = F.when(F.col("_old").isNull(), "insert").when(_differs(), "update").otherwise("unchanged")
+    return _side_by_side(target, source, keys, digest, "right").select(
         *quoted(keys),
         action.alias("merge_action"),
-        old[shown].alias(f"old_{shown}"),
-        new[shown].alias(f"new_{shown}"),
+        F.col("_old.shown").alias(f"old_{shown}"),
+        F.col("_new.shown").alias(f"new_{shown}"),
     )
 
 
@@ -120,15 +170,18 @@ def control_totals(
     )
 
 
-def _side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    row = F.struct(*quoted(old.columns))
-    return old.select(*quoted(keys), row.alias("_old")).join(
-        new.select(*quoted(keys), row.alias("_new")), list(keys), how
+def _side_by_side(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], digest: Column, how: str, *of_new: Column
+) -> DataFrame:
+    """Each key with the ``digest`` of its rows as ``_old`` and ``_new``, null where it has none."""
+    aligned = new.to(stored_type(old.schema))
+    return old.select(*quoted(keys), digest.alias("_old")).join(
+        aligned.select(*quoted(keys), digest.alias("_new"), *of_new), list(keys), how
     )
 
 
-def _differing(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _side_by_side(old, new, keys, "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
+def _differs() -> Column:
+    return ~F.col("_old").eqNullSafe(F.col("_new"))
 
 
 def _by_presence(only_new: str, only_old: str, both: str) -> Column:

@@ -1,40 +1,26 @@
-"""Working out the schema of a schema-less collection from its parsed documents.
-
-``parsed`` stands for lines with the ``DOCUMENT`` column of ``with_document``. Field names are
-case-sensitive, and a field whose values are of conflicting kinds is text.
-"""
+"""A table schema for a schema-less collection, inferred from all of its documents."""
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzemill.errors import ConfigurationError
-from bronzemill.functions.columns import all_of, column
-from bronzemill.functions.json_values import (
-    DOCUMENT,
-    convert,
-    json_kind,
-    member,
-    text_of,
-    variant_tag,
-    with_document,
-)
-from bronzemill.functions.timestamps import YEAR_MONTH, month_number, with_year_month
-from bronzemill.scratch import materialize, scratch_folder
-from bronzemill.storage import FreshFolder
+from bronzemill.functions.columns import column
+from bronzemill.functions.json_values import DOCUMENT, member, text_of
+from bronzemill.operators.census import documents, field_types, weighted_values
 
 # A collection with more fields keeps data in its names. It needs a declared map or variant.
 MAX_INFERRED_FIELDS = 10_000
 
-_USUAL_DEPTH = 4
-_SAMPLE_MARGIN = 1.2
-_LARGEST_EXACT_DOUBLE = 2**53
+# A double holds every whole number of up to this many digits.
+_DOUBLE_DIGITS = 15
 _SCALAR_TYPES = {"boolean": T.BooleanType(), "bigint": T.LongType(), "double": T.DoubleType()}
 
 
@@ -45,41 +31,35 @@ class InferredSchema:
     schema: T.StructType
     n_left_out: int
 
-    def apply(self, parsed: DataFrame) -> DataFrame:
+    def apply(self, lines: DataFrame, text_column: str) -> DataFrame:
         """The documents as typed rows.
 
         A table cannot hold names that differ only in case. The most common spelling keeps its
         name, and the others get a number: ``Date``, ``date_2``.
         """
         row = F.col(DOCUMENT).try_cast(self.schema).cast(_with_storable_names(self.schema))
-        return _documents(parsed).select(F.inline(F.array(row)))
+        return documents(lines, text_column).select(F.inline(F.array(row)))
+
 
+def infer_schema(lines: DataFrame, text_column: str) -> InferredSchema:
+    """Infer the schema in one pass over all documents, so that the rarest field gets a column.
 
-def infer_schema(parsed: DataFrame) -> InferredSchema:
-    """Infer the schema from all documents, so that even the rarest field gets a column."""
-    with scratch_folder(parsed.sparkSession, "fields") as folder:
-        fields = _field_types(_census(parsed, folder)).take(MAX_INFERRED_FIELDS + 1)
+    No value is lost to its type: a field is text if its kinds conflict, or if it mixes
+    fractions with whole numbers that are too long for a double.
+    """
+    size = F.abs(F.col("value").try_cast("double"))
+    is_long = F.col("tag").isin("BIGINT", "DECIMAL") & (size >= 10**_DOUBLE_DIGITS)
+    values = weighted_values(lines, text_column, _places_of_long_numbers(column(text_column)))
+    fields = field_types(values, F.bool_or(is_long).alias("is_long")).take(MAX_INFERRED_FIELDS + 1)
     if len(fields) > MAX_INFERRED_FIELDS:
         raise ConfigurationError(f"over {MAX_INFERRED_FIELDS} fields: declare a schema instead")
-    children = defaultdict(list)
+    children, n_left_out = defaultdict(list), 0
     for field in fields:
-        children[tuple(field.path[:-1]) if field.path else None].append(field)
-
-    def type_of(field) -> T.DataType:
-        below = children[tuple(field.path)]
-        if field.inferred_type == "array":
-            return T.ArrayType(type_of(below[0]) if below else T.StringType())
-        if field.inferred_type == "struct" and below:
-            return struct_of(below)
-        if field.inferred_type == "double" and field.has_long_number:
-            return T.StringType()
-        return _SCALAR_TYPES.get(field.inferred_type, T.StringType())
-
-    def struct_of(members) -> T.StructType:
-        ordered = sorted(members, key=lambda f: (f.path[-1].lower(), -f.n_present, f.path[-1]))
-        return T.StructType([T.StructField(field.path[-1], type_of(field)) for field in ordered])
-
-    return InferredSchema(struct_of(children[()]), sum(f.n_present for f in children[None]))
+        if field.path:
+            children[tuple(field.path[:-1])].append(field)
+        else:
+            n_left_out = field.n_present - field.n_values
+    return InferredSchema(_struct_at((), children), n_left_out)
 
 
 def field_as_text(stored: DataFrame, path: str) -> Column:
@@ -104,143 +84,27 @@ def field_as_text(stored: DataFrame, path: str) -> Column:
     return value.cast("string")
 
 
-def field_report(parsed: DataFrame) -> DataFrame:
-    """One row per dotted field path, through objects but not arrays: its type and frequency."""
-    census = _census(parsed, scratch_folder(parsed.sparkSession, "fields"))
-    is_field = (F.size("path") > 0) & ~F.exists("path", lambda name: name.isNull())
-    dotted = census.where(is_field).withColumn("path", F.array_join("path", "."))
-    return _field_types(dotted).select(
-        F.col("path").alias("field_path"), "inferred_type", "has_conflict", "n_present", "n_values"
-    )
-
-
-def monthly_drift(parsed: DataFrame, date_field: str) -> DataFrame:
-    """Documents per month, top-level field and kind, marking each pair's first and last month."""
-    time = convert(member(F.col(DOCUMENT), date_field), T.TimestampNTZType())
-    dated = with_year_month(_documents(parsed).withColumn("time", time), "time")
-    counts = (
-        _top_level_fields(dated, *YEAR_MONTH)
-        .where(F.col("field_name").isNotNull())
-        .groupBy(*YEAR_MONTH, "field_name", "json_kind")
-        .agg(F.count("*").alias("n_docs"))
-    )
-    month, all_months = month_number(), Window.partitionBy("field_name", "json_kind")
-    return counts.withColumns(
-        {
-            "is_first": F.coalesce(month == F.min(month).over(all_months), F.lit(False)),
-            "is_last": F.coalesce(month == F.max(month).over(all_months), F.lit(False)),
-        }
-    )
-
-
-def sampled_fields(
-    lines: DataFrame, text_column: str, share: float, *, min_documents: int = 1000, seed: int = 0
-) -> DataFrame:
-    """Estimate the share of documents that have each top-level field with each kind.
-
-    Lines are sampled from the whole input before they are parsed. The sample grows until it
-    holds ``min_documents`` documents or every line.
-    """
-    if not 0 < share <= 1:
-        raise ConfigurationError(f"the sampling share must be above 0 and at most 1, not {share}")
-    share = max(share, _SAMPLE_MARGIN * min_documents / max(lines.count(), 1))
-    while True:
-        sample = with_document(lines.sample(min(share, 1.0), seed), text_column)
-        counts = materialize(
-            _top_level_fields(_documents(sample))
-            .groupBy("field_name", "json_kind")
-            .agg(F.count("*").alias("n"), F.count_if(_is_first("position")).alias("n_first"))
-        )
-        n_documents = counts.agg(F.sum("n_first")).first()[0] or 0
-        if n_documents >= min_documents or share >= 1:
-            break
-        share *= max(2, _SAMPLE_MARGIN * min_documents / max(n_documents, 1))
-    approx_share = (F.col("n") / max(n_documents, 1)).alias("approx_share")
-    return counts.dropna(subset="field_name").select("field_name", "json_kind", approx_share)
-
-
-def _documents(parsed: DataFrame) -> DataFrame:
-    return parsed.select(DOCUMENT).where(F.col(DOCUMENT).isNotNull())
-
-
-def _with_members(rows: DataFrame, parent: str, position: str, name: str, value: str) -> DataFrame:
-    """One row per member or element of ``parent``, or one row of nulls if it has none."""
-    members = rows.sparkSession.tvf.variant_explode_outer(F.col(parent).outer())
-    return rows.lateralJoin(members.toDF(position, name, value)).drop(parent)
-
-
-def _top_level_fields(documents: DataFrame, *keep: str) -> DataFrame:
-    fields = _with_members(documents, DOCUMENT, "position", "field_name", "value")
-    tagged = fields.select(*keep, "position", "field_name", variant_tag(F.col("value")).alias("tag"))
-    return tagged.withColumn("json_kind", json_kind(F.col("tag")))
-
-
-def _is_first(position: str) -> Column:
-    return F.coalesce(position, F.lit(0)) == 0
-
-
-def _census(parsed: DataFrame, folder: FreshFolder) -> DataFrame:
-    """Values per path and tag. One pass covers the usual depth; deeper documents take more."""
-    for depth in (_USUAL_DEPTH * 4**step for step in count()):
-        census = materialize(_count_values(parsed, depth), folder)
-        unopened = census.where((F.size("path") == depth) & F.col("tag").isin("OBJECT", "ARRAY"))
-        if unopened.isEmpty():
-            return census
-        folder.remove()
-
-
-def _count_values(parsed: DataFrame, depth: int) -> DataFrame:
-    """In a path, null stands for an array's elements. The empty path counts the other lines.
-
-    Documents are flattened to one row per leaf, which names all its ancestors. An ancestor is
-    counted on the row of its first leaf only.
-    """
-    levels = range(1, depth + 1)
-    leaves = parsed.select(F.col(DOCUMENT).isNull().alias("left_out"), F.col(DOCUMENT).alias("v0"))
-    leaves = leaves.withColumn("is_long", F.lit(False))
-    for n in levels:
-        leaves = _with_members(leaves, f"v{n - 1}", f"position{n}", f"name{n}", f"v{n}")
-        leaves = leaves.withColumn(f"tag{n}", variant_tag(F.col(f"v{n}")))
-        size = F.abs(F.col(f"v{n}").try_cast("double"))
-        is_long = F.col(f"tag{n}").isin("BIGINT", "DECIMAL") & (size >= _LARGEST_EXACT_DOUBLE)
-        leaves = leaves.withColumn("is_long", F.when(is_long, True).otherwise(F.col("is_long")))
-
-    def first_leaves(n: int) -> Column:
-        return F.count_if(all_of(_is_first(f"position{m}") for m in levels[n:])).alias(f"n{n}")
+def _places_of_long_numbers(text: Column) -> Column:
+    """Tells apart lines of one shape that hold their long whole numbers in different fields."""
+    digits = rf"\d{{{_DOUBLE_DIGITS + 1},}}"
+    marked = F.regexp_replace(text, rf"(?<![\w.]){digits}(?![\w.])", "1e0")
+    return F.when(text.rlike(digits), F.schema_of_variant(F.try_parse_json(marked)))
 
-    def node(n: int, tag: Column) -> Column:
-        path = F.array(*[f"name{m}" for m in levels[:n]]).cast("array<string>")
-        return F.struct(path.alias("path"), tag.alias("tag"), F.col(f"n{n}").alias("n"))
 
-    steps = [f"{part}{n}" for n in levels for part in ("name", "tag")]
-    branches = leaves.groupBy("left_out", "is_long", *steps).agg(*map(first_leaves, [0, *levels]))
-    nodes = [node(0, F.when(F.col("left_out"), "VOID")), *[node(n, F.col(f"tag{n}")) for n in levels]]
-    return (
-        branches.select("is_long", F.inline(F.array(*nodes)))
-        .where(F.col("tag").isNotNull())
-        .groupBy("path", "tag")
-        .agg(F.sum("n").alias("n"), F.bool_or("is_long").alias("is_long"))
-    )
+def _struct_at(path: tuple, children: Mapping[tuple, list[Row]]) -> T.StructType:
+    ordered = sorted(children[path], key=lambda f: (f.path[-1].lower(), -f.n_present, f.path[-1]))
+    return T.StructType([T.StructField(f.path[-1], _type_of(f, children)) for f in ordered])
 
 
-def _field_types(census: DataFrame) -> DataFrame:
-    tag = F.col("tag")
-    kind = F.when(tag != "VOID", json_kind(tag))
-    has_conflict = F.coalesce(F.min(kind) != F.max(kind), F.lit(False))
-    has_fraction = F.bool_or(tag.isin("DECIMAL", "DOUBLE"))
-    inferred_type = (
-        F.when(has_conflict | F.max(kind).isNull(), "string")
-        .when(F.max(kind) == "object", "struct")
-        .when(F.max(kind) == "number", F.when(has_fraction, "double").otherwise("bigint"))
-        .otherwise(F.max(kind))
-    )
-    return census.groupBy("path").agg(
-        inferred_type.alias("inferred_type"),
-        has_conflict.alias("has_conflict"),
-        F.sum("n").alias("n_present"),
-        F.sum(F.when(tag == "VOID", 0).otherwise(F.col("n"))).alias("n_values"),
-        F.bool_or("is_long").alias("has_long_number"),
-    )
+def _type_of(field: Row, children: Mapping[tuple, list[Row]]) -> T.DataType:
+    below = children[tuple(field.path)]
+    if field.inferred_type == "array":
+        return T.ArrayType(_type_of(below[0], children) if below else T.StringType())
+    if field.inferred_type == "struct" and below:
+        return _struct_at(tuple(field.path), children)
+    if field.inferred_type == "double" and field.is_long:
+        return T.StringType()
+    return _SCALAR_TYPES.get(field.inferred_type, T.StringType())
 
 
 def _with_storable_names(data_type: T.DataType) -> T.DataType:

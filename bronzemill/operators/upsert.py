@@ -32,19 +32,16 @@ def matched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     return having.select(*quoted(rows.columns))
 
 
-def incoming(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], shared_keys: DataFrame | None = None
-) -> DataFrame:
+def incoming(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The updated and the inserted rows.
 
     Every matched target row is updated, also where the target repeats a key, and keeps its own
-    values in columns that the source lacks. ``shared_keys``, the keys of both sides, spares a
-    pass over the target if the caller has them.
+    values in columns that the source lacks.
     """
     supplied = {name.lower() for name in source.columns}
     retained = [name for name in target.columns if name.lower() not in supplied]
     updated = target.select(*quoted([*keys, *retained])).join(source, list(keys))
-    inserted = unmatched(source, target if shared_keys is None else shared_keys, keys)
+    inserted = unmatched(source, target.select(*quoted(keys)).distinct(), keys)
     return updated.unionByName(inserted, allowMissingColumns=True)
 
 

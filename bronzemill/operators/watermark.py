@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzemill.functions.columns import column, type_of
-from bronzemill.functions.timestamps import utc_time
+from bronzemill.functions.timestamps import time_literal, utc_time
 
 
 @dataclass(frozen=True)
@@ -29,14 +30,20 @@ class Watermark:
         return F.lit(self.text).cast(self.data_type)
 
 
-def high_watermark(rows: DataFrame, name: str) -> Watermark:
-    """Find the mark. It is collected because only a literal is pushed down to a database."""
-    greatest = rows.agg(F.max(comparable(rows, name)).alias("mark"))
+def high_watermark(rows: DataFrame, name: str, ceiling: datetime | None = None) -> Watermark:
+    """Find the mark, or ``ceiling`` if that is earlier.
+
+    It is collected because only a literal is pushed down to a database.
+    """
+    greatest, mark = rows.agg(F.max(comparable(rows, name)).alias("mark")), F.col("mark")
     data_type = greatest.schema["mark"].dataType
+    if ceiling:
+        latest = time_literal(ceiling, data_type).cast(data_type)
+        greatest = greatest.withColumn("mark", F.when(mark > latest, latest).otherwise(mark))
     if isinstance(data_type, T.TimestampType):
         text = F.concat(utc_time(greatest, "mark").cast("string"), F.lit("Z"))
     else:
-        text = F.col("mark").cast("string")
+        text = mark.cast("string")
     return Watermark(name, data_type, greatest.select(text).first()[0])
 
 
@@ -45,25 +52,30 @@ def comparable(rows: DataFrame, name: str) -> Column:
     return utc_time(rows, name) if isinstance(type_of(rows, name), T.StringType) else column(name)
 
 
-def rows_since(
+def is_since(
     source: DataFrame,
     watermark: Watermark,
     *,
     inclusive: bool = True,
     lookback: timedelta | int | None = None,
-) -> DataFrame:
-    """The source rows from the mark on, or all rows, undated ones too, if there is no mark.
+) -> Column:
+    """Holds for the source rows from the mark on, or for all rows if there is no mark.
 
     ``inclusive`` re-reads the rows on the mark, as more may have been stamped with that time
     since. ``lookback`` starts that much earlier, to catch rows that arrive late.
     """
     if watermark.text is None:
-        return source
+        return F.lit(True)
     start = watermark.literal
     if lookback:
         start = (start - F.lit(lookback)).cast(watermark.data_type)
     value = comparable(source, watermark.column)
-    return source.where(value >= start if inclusive else value > start)
+    return value >= start if inclusive else value > start
+
+
+def rows_since(source: DataFrame, watermark: Watermark, **boundary: Any) -> DataFrame:
+    """The increment: a filter that Spark hands to the source. ``boundary`` is as in ``is_since``."""
+    return source.where(is_since(source, watermark, **boundary))
 
 
 def watermark_summary(rows: DataFrame, name: str) -> DataFrame:

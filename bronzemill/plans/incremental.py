@@ -9,20 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from bronzemill.operators.keys import drop_superseded
 from bronzemill.operators.runs import rows_taken
+from bronzemill.operators.schema import require_same_schema
 from bronzemill.operators.watermark import Watermark, rows_since
 from bronzemill.plans.reporting import log, log_merge, log_rows
 from bronzemill.sources.base import Source, extract
+from bronzemill.tables.files import Draft
 from bronzemill.tables.layout import Layout
 from bronzemill.tables.merge import MergeResult, merge_into
 from bronzemill.tables.reads import stored_watermark
-from bronzemill.tables.table import BronzeTable
+from bronzemill.tables.table import BronzeTable, Version
+
+# The name under which a table's progress holds the ``read_at`` of the last incremental load.
+_LAST_READ = "last-read"
 
 
 @dataclass(frozen=True)
@@ -41,16 +46,20 @@ def incremental_load(
     *,
     inclusive: bool = True,
     lookback: timedelta | int | None = None,
+    read_at: datetime | None = None,
     newest_by: Sequence[str] = (),
     layout: Layout | None = None,
     evolve_schema: bool = False,
     num_files: int | None = None,
 ) -> IncrementReport:
-    """Upsert the source rows from the table's mark on; see ``rows_since`` for the boundary.
+    """Upsert the source rows from the table's mark on; see ``is_since`` for the boundary.
 
     If the source may hold several versions of a key, ``newest_by`` orders them and the last
     one counts. The increment is shaped as the table was loaded, and a schema-less source is
     read with the table's types. A first run creates the table, with ``layout``.
+
+    One row stamped in the future would hide every change until its time has come. So a run may
+    record when it reads the source, ``read_at``, and the next run's mark is never later than that.
     """
     if layout:
         layout.require_stored([*keys, watermark_column])
@@ -60,7 +69,9 @@ def incremental_load(
     base = table.open(read.rows, layout)
     base.layout.require_stored([*keys, watermark_column])
 
-    watermark = stored_watermark(base, watermark_column)
+    last_read = base.progress.get(_LAST_READ)
+    watermark = stored_watermark(base, watermark_column, last_read and datetime.fromisoformat(last_read))
+    base = base.with_progress(_LAST_READ, read_at and read_at.isoformat())
     log.info("%s has the watermark %s = %s", table.path, watermark_column, watermark.text)
     increment = rows_since(read.rows, watermark, inclusive=inclusive, lookback=lookback)
     if newest_by:
@@ -77,6 +88,33 @@ def incremental_load(
     return report
 
 
+def incremental_append(
+    source: Source | DataFrame,
+    table: BronzeTable,
+    watermark_column: str,
+    *,
+    lookback: timedelta | int | None = None,
+) -> Version:
+    """Add the new rows of a log that has no key, and whose rows never change.
+
+    The rows from the mark on are read again, and those that the table has are taken away copy
+    for copy. So a row that the source holds twice is stored twice, and a rerun adds nothing.
+    """
+    base = table.version()
+    base.layout.require_stored([watermark_column])
+    rows = base.layout.apply(extract(table.spark, source, base.source_schema).rows)
+    require_same_schema(base.schema, rows.schema, "an append cannot change columns")
+    watermark = stored_watermark(base, watermark_column)
+    offered, stored = (
+        rows_since(side, watermark, lookback=lookback) for side in (rows.to(base.schema), base.read())
+    )
+    written = Draft(base.data).write(offered.exceptAll(stored))
+    n_rows = written.read().count()
+    version = table.commit(base.with_data(base.data.plus(written)), "append", n_inserted=n_rows)
+    log.info("%s: %d new rows from the watermark %s on", table.path, n_rows, watermark.text)
+    return version
+
+
 def apply_runs(
     feed: DataFrame, table: BronzeTable, keys: Sequence[str], watermark_column: str, run_column: str
 ) -> IncrementReport:

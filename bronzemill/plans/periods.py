@@ -6,16 +6,17 @@ import json
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzemill.errors import ConfigurationError
-from bronzemill.functions.timestamps import add_months, in_period, quarter_start, utc_time
+from bronzemill.functions.timestamps import YEAR_MONTH, add_months, in_period, quarter_start, utc_time
+from bronzemill.operators.compare import control_totals
 from bronzemill.plans.reporting import log, log_merge
 from bronzemill.sources.base import Source, extract
 from bronzemill.tables.layout import Layout
 from bronzemill.tables.merge import MergeResult, merge_into
-from bronzemill.tables.reads import files_by_month
+from bronzemill.tables.reads import UNDATED, Month, files_by_month
 from bronzemill.tables.table import BronzeTable, Version
 
 # The chunked load's name in a table's progress, where it lists [quarter, rows so far] pairs.
@@ -30,23 +31,59 @@ def backfill_months(
     The source is asked only for that period, and the period's old files are dropped unread.
     A row that has moved into the period leaves the month it was stored in.
     """
-    start, end = add_months(first, 0), add_months(last, 1)
-    if start >= end:
+    n_months = (last.year - first.year) * 12 + last.month - first.month + 1
+    if n_months < 1:
         raise ConfigurationError(f"the period {first:%Y-%m} to {last:%Y-%m} runs backwards")
-    base = table.version()
-    outdated = [
-        file
-        for month, files in files_by_month(base).items()
-        if (start.year, start.month) <= month < (end.year, end.month)
-        for file in files
-    ]
+    base = _partitioned_by_month(table)
+    starts = [add_months(first, n) for n in range(n_months)]
     rows = extract(table.spark, source, base.source_schema).rows
-    reload = rows.where(in_period(rows, base.layout.month_of, start, end))
-    merge = merge_into(table, reload, keys, base=base.with_data(base.data.without(outdated)))
+    return _reload(rows, table, base, keys, {(day.year, day.month) for day in starts})
+
+
+def repair_months(source: Source | DataFrame, table: BronzeTable, keys: Sequence[str]) -> set[Month]:
+    """Reload the months whose ``control_totals`` differ from the source's, and return them.
+
+    This makes up for all that a watermark has missed, and writes no month that is in order.
+    """
+    base = _partitioned_by_month(table)
+    rows = extract(table.spark, source, base.source_schema).rows
+    totals = control_totals(base.read(), base.layout.apply(rows), YEAR_MONTH)
+    drifted = set(map(tuple, totals.where(~F.col("in_sync")).select(*YEAR_MONTH).collect()))
+    log.info("%s differs from its source in %d months", table.path, len(drifted))
+    if drifted:
+        _reload(rows, table, base, keys, drifted)
+    return drifted
+
+
+def _partitioned_by_month(table: BronzeTable) -> Version:
+    version = table.version()
+    if not version.layout.month_of:
+        raise ConfigurationError(f"{table.path} is not partitioned by year and month")
+    return version
+
+
+def _reload(
+    rows: DataFrame, table: BronzeTable, base: Version, keys: Sequence[str], months: set[Month]
+) -> MergeResult:
+    stored = files_by_month(base)
+    others = base.data.without(file for month in months for file in stored.get(month, ()))
+    reload = rows.where(_in_months(rows, base.layout.month_of, months))
+    merge = merge_into(table, reload, keys, base=base.with_data(others))
     log_merge(table.path, merge)
     return merge
 
 
+def _in_months(rows: DataFrame, name: str, months: set[Month]) -> Column:
+    """Holds in the given months. The source is handed the span from the first to the last."""
+    time = utc_time(rows, name)
+    is_wanted = time.isNull() & F.lit(UNDATED in months)
+    starts = sorted(date(*month, 1) for month in months - {UNDATED})
+    if starts:
+        in_span = in_period(rows, name, starts[0], add_months(starts[-1], 1))
+        is_wanted |= in_span & F.trunc(time.cast("date"), "month").isin([*map(str, starts)])
+    return is_wanted
+
+
 def load_in_quarters(
     source: Source | DataFrame, table: BronzeTable, time_column: str, layout: Layout | None = None
 ) -> Version:

@@ -2,34 +2,46 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording each expression's Python line takes a third of a small job's time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
     # Rebalanced writes make one file per shuffle partition, so this sets the size of data files.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Unlike the legacy INT96 encoding, this one has the statistics that time filters skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` override spark-submit's, which override ``DEFAULTS``."""
-    conf = SparkConf().setAppName(app_name)
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    conf.setAll(list((settings or {}).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session. ``settings`` override spark-submit's, which override the SQL defaults."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** _BYTE_UNITS.index(unit)
 
 
 def run_together(

@@ -1,4 +1,4 @@
-"""Document collections: live in a document store, dumped as Parquet, or exported as JSON lines."""
+"""Document collections: live in a document store, as a typed dump, or exported as JSON lines."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from bronzemill.errors import ConfigurationError
 from bronzemill.functions.columns import quoted
-from bronzemill.functions.json_values import with_document
 from bronzemill.operators.documents import REASON, DocumentSchema, screen_lines
 from bronzemill.operators.inference import infer_schema
 from bronzemill.sources.base import Extract
@@ -26,7 +25,8 @@ _CONNECTORS = {
     "mongo": _CONNECTOR_3,
     "com.mongodb.spark.sql.DefaultSource": _CONNECTOR_3,
 }
-_FILE_SUFFIXES = {"parquet": "parquet", "jsonl": "jsonl", "parquet-lines": "parquet"}
+# The formats that hold raw JSON lines, with their file suffixes.
+_LINE_FORMATS = {"jsonl": "jsonl", "jsonl.gz": "jsonl.gz", "parquet-lines": "parquet"}
 # Parquet needs a column, so a collection without any field is stored with the one all have.
 _FIELDLESS = "_id string"
 
@@ -39,10 +39,13 @@ class Collection:
 
     - ``mongodb``, or ``mongo`` for the 3.x connector: a connection string. The connector's jar
       must be on Spark's class path. Reads prefer a secondary, to spare the one that takes writes.
-    - ``parquet``: a folder with the typed dump ``<database>/<collection>.parquet``.
-    - ``jsonl``: a folder with the export ``<database>/<collection>.jsonl``, a document per line.
-    - ``parquet-lines``: like ``parquet``, but each row holds a raw line in ``text_column``.
-      With a declared schema, its ``line_columns``, such as a line number, are loaded too.
+    - ``jsonl`` or ``jsonl.gz``: a folder with the export ``<database>/<collection>.<format>``,
+      a document per line.
+    - ``parquet-lines``: a folder with ``<database>/<collection>.parquet``, whose rows each hold a
+      raw line in ``text_column``. With a declared schema, their ``line_columns``, such as a line
+      number, are loaded too.
+    - ``parquet`` or any other of Spark's file formats: a folder with the typed dump
+      ``<database>/<collection>.<format>``.
 
     For files, ``database`` may be None. Lines that are not one JSON object are left out.
     """
@@ -58,26 +61,33 @@ class Collection:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
-        known = [*_CONNECTORS, *_FILE_SUFFIXES]
-        if self.format not in known:
-            raise ConfigurationError(f"the format {self.format} is none of {', '.join(known)}")
+        picks_fields = self.schema and (self.schema.paths or self.schema.required)
+        if picks_fields and self.format not in _LINE_FORMATS:
+            raise ConfigurationError("field paths and required fields apply to JSON lines only")
 
     def extract(self, spark: SparkSession, like: StructType | None = None) -> Extract:
         schema = self._declared(like)
         if self.format in _CONNECTORS:
             reader = spark.read.format(self.format).options(**self.connector_options())
             return Extract((reader.schema(schema.struct()) if schema else reader).load())
-        if self.format == "parquet":
-            rows = spark.read.options(**self.options).parquet(self._path)
-            return Extract(rows.to(schema.struct()) if self.schema else rows)
-        return self._read_declared(spark, schema) if schema else self._read_inferred(spark)
+        if self.format in _LINE_FORMATS:
+            return self._read_declared(spark, schema) if schema else self._read_inferred(spark)
+        rows = spark.read.format(self.format).options(**self.options).load(self._path)
+        return Extract(rows.to(schema.struct()) if self.schema else rows)
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        """An export's raw lines."""
+        """An export's raw lines.
+
+        Parsing costs far more than a shuffle, so an export that does not split into a piece
+        for each core, such as one gzip file, is spread over the cluster first.
+        """
         reader = spark.read.options(**self.options)
-        if self.format == "jsonl":
-            return reader.text(self._path).toDF(self.text_column)
-        return reader.parquet(self._path).select(*quoted([*self.line_columns, self.text_column]))
+        if self.format == "parquet-lines":
+            lines = reader.parquet(self._path).select(*quoted([*self.line_columns, self.text_column]))
+        else:
+            lines = reader.text(self._path).toDF(self.text_column)
+        leaves_cores_idle = lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+        return lines.hint("rebalance") if leaves_cores_idle else lines
 
     def connector_options(self) -> dict[str, str]:
         address_option, preference_option = _CONNECTORS[self.format]
@@ -94,7 +104,7 @@ class Collection:
 
     @property
     def _path(self) -> str:
-        name = f"{self.collection}.{_FILE_SUFFIXES[self.format]}"
+        name = f"{self.collection}.{_LINE_FORMATS.get(self.format, self.format)}"
         return join_path(self.address, *filter(None, [self.database, name]))
 
     def _declared(self, like: StructType | None) -> DocumentSchema | None:
@@ -104,11 +114,11 @@ class Collection:
         return replace(self.schema or DocumentSchema(), columns=from_documents)
 
     def _read_inferred(self, spark: SparkSession) -> Extract:
-        parsed = with_document(self.lines(spark), self.text_column)
-        inferred = infer_schema(parsed)
+        lines = self.lines(spark)
+        inferred = infer_schema(lines, self.text_column)
         if not inferred.schema.fields:
             inferred = replace(inferred, schema=StructType.fromDDL(_FIELDLESS))
-        return Extract(inferred.apply(parsed), lambda: inferred.n_left_out)
+        return Extract(inferred.apply(lines, self.text_column), lambda: inferred.n_left_out)
 
     def _read_declared(self, spark: SparkSession, schema: DocumentSchema) -> Extract:
         screened = screen_lines(self.lines(spark), self.text_column, schema).drop(self.text_column)

@@ -6,8 +6,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from bronzemill.errors import ConfigurationError
+from bronzemill.functions.columns import column, quote
 from bronzemill.functions.timestamps import YEAR_MONTH, with_year_month
 
 
@@ -17,7 +20,7 @@ class Layout:
 
     ``month_of`` names a time column whose ``year`` and ``month`` are added and partitioned by.
     ``partition_by`` names source columns to partition by as they are; an empty string in one
-    reads back as null. ``drop`` names top-level columns that are not stored, and may include
+    is stored as null. ``drop`` names top-level columns that are not stored, and may include
     ``month_of`` and names that the source lacks.
     """
 
@@ -38,6 +41,10 @@ class Layout:
         """Derive the partition columns first and drop afterwards."""
         if self.month_of:
             rows = with_year_month(rows, self.month_of)
+        for name in self.partition_by:
+            field = rows.select(quote(name)).schema[0]
+            if isinstance(field.dataType, StringType):
+                rows = rows.withColumn(field.name, F.nullif(column(name), F.lit("")))
         return rows.drop(*self.drop)
 
     def gather(self, sparse_rows: DataFrame) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzemill.errors import ConfigurationError
 from bronzemill.functions.columns import quoted
+from bronzemill.operators.upsert import unmatched
 from bronzemill.scratch import materialize, scratch_folder
+from bronzemill.storage import escape_glob, join_path
 from bronzemill.tables.files import FILE_URI, ROW_IN_FILE, Draft, FileSet
 from bronzemill.tables.table import BronzeTable, Version
 
@@ -66,6 +68,27 @@ def compaction_report(before: Version, after: Version, totals: Mapping[str, Colu
     return now.join(earlier, "_partition").select(*quoted(figures))
 
 
+def unused_files(table: BronzeTable, keep_versions: int) -> DataFrame:
+    """The ``path`` and ``n_bytes`` of each data file that none of the last versions needs.
+
+    These were replaced by a later commit, or left by a job that stopped. Files newer than the
+    last commit may belong to a running job and are not listed. Nothing is deleted here.
+    """
+    if keep_versions < 1:
+        raise ConfigurationError("at least the current version must be kept")
+    current = table.version()
+    kept = map(table.version, range(current.number, max(current.number - keep_versions, 0), -1))
+    needed = sorted({path for version in kept for path in version.data.paths})
+
+    def listing(paths: Sequence[str]) -> DataFrame:
+        reader = table.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load([escape_glob(join_path(current.data.data_dir, path)) for path in paths])
+
+    is_settled = F.col("modificationTime") <= F.lit(current.committed_at).cast("timestamp")
+    unused = unmatched(listing([""]).where(is_settled), listing(needed), ["path"])
+    return unused.select("path", F.col("length").alias("n_bytes"))
+
+
 def _offsets_of_loose_files(data: FileSet, max_rows: int) -> DataFrame:
     partition, n_rows = Window.partitionBy(*quoted(data.partition_columns)), F.col("n_rows")
     too_many = (F.count("*").over(partition) - 1) * max_rows >= F.sum(n_rows).over(partition)

@@ -2,13 +2,9 @@
 
 1. The source is read once and written as data files. Every later step reads those, so a source
    that keeps changing cannot give two steps two different answers.
-2. One aggregation over the key columns of both sides finds the keys they share, the target
-   files that hold those, and any ambiguous match.
+2. The key columns of both sides tell which target files hold a matched key, and whether any
+   match is ambiguous.
 3. The other rows of those files are written beside the source's, and one commit swaps the files.
-
-Keys are broadcast only if their measured size is within ``BROADCAST_SETTING``, and then no target
-row is shuffled. Beyond it the join is a plain shuffle of two scans, which is the form in which
-adaptive execution splits hot and null keys.
 """
 
 from __future__ import annotations
@@ -17,22 +13,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from bronzemill.errors import AmbiguousMatch, ConfigurationError
-from bronzemill.functions.columns import all_present, quoted
-from bronzemill.operators.keys import KeySummary, key_bytes, summarize_keys
+from bronzemill.functions.columns import quoted
+from bronzemill.operators.keys import summarize_keys
 from bronzemill.operators.profile import sample_lines
 from bronzemill.operators.schema import common_columns, merged_schema
-from bronzemill.operators.upsert import incoming, matched, unmatched
-from bronzemill.scratch import materialize, scratch_folder
-from bronzemill.storage import FreshFolder
-from bronzemill.tables.files import FILE_URI, Draft, FileSet
+from bronzemill.operators.upsert import incoming, unmatched
+from bronzemill.scratch import scratch_folder
+from bronzemill.tables.files import Draft
+from bronzemill.tables.overlap import find_overlap
 from bronzemill.tables.table import BronzeTable, Version
 
-BROADCAST_SETTING = "spark.bronzemill.merge.maxBroadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class MergeResult:
@@ -47,17 +39,6 @@ class MergeResult:
     sample: Sequence[str]
 
 
-@dataclass(frozen=True)
-class _Overlap:
-    """The keys that source and target share, each once and ready to be joined."""
-
-    keys: DataFrame
-    is_broadcast: bool = True
-    n_keys: int = 0
-    files: frozenset[str] = frozenset()
-    repeated_in_target: bool = False
-
-
 def merge_into(
     table: BronzeTable,
     source: DataFrame,
@@ -89,11 +70,12 @@ def merge_into(
     summary, sample = summarize_keys(changes, keys), sample_lines(changes)
 
     with scratch_folder(table.spark, "shared-keys") as folder:
-        try:
-            overlap = _find_overlap(target, changes, keys, summary, folder)
-        except AmbiguousMatch:
+        overlap = find_overlap(target, changes, keys, summary, folder)
+        if overlap.n_ambiguous:
             draft.discard()
-            raise
+            raise AmbiguousMatch(
+                f"{overlap.n_ambiguous} stored keys ({', '.join(keys)}) have several source rows"
+            )
 
         if set_unmatched or num_files:
             replaced = target.files
@@ -109,15 +91,17 @@ def merge_into(
         lacks_columns = len(changes.columns) < len(schema)
         needs_target = lacks_columns or (overlap.repeated_in_target and not collapse_matches)
         if needs_target or num_files:
-            new_rows = incoming(old_rows, changes, keys, overlap.keys) if needs_target else changes
+            new_rows = incoming(old_rows, changes, keys) if needs_target else changes
             written = Draft(target).write(kept.unionByName(new_rows), num_files)
             draft.discard()
-        elif not replaced:
+        elif replaced:
+            # A broadcast join leaves the rows of each partition together, as they were read.
+            written = draft.write_as_is(kept) if overlap.is_broadcast else draft.write(kept)
+        elif summary.n_rows:
             written = staged
-        elif overlap.is_broadcast:
-            written = draft.write_as_is(kept)
         else:
-            written = draft.write(kept)
+            written = target.only([])
+            draft.discard()
 
     counts = {
         "n_source_rows": summary.n_rows,
@@ -127,62 +111,9 @@ def merge_into(
         "n_files_rewritten": len(replaced),
     }
     merged = base.with_data(target.without(replaced).plus(written))
-    if not summary.n_rows and not replaced:
-        merged = base.with_data(target)
     return MergeResult(table.commit(merged, "merge", **counts), sample=sample, **counts)
 
 
-def _find_overlap(
-    target: FileSet, source: DataFrame, keys: Sequence[str], summary: KeySummary, folder: FreshFolder
-) -> _Overlap:
-    """Write the shared keys to ``folder``. Only one row of figures per file is collected."""
-    source_keys = source.select(*quoted(keys))
-    if summary.n_rows == summary.n_null_keys or not target.paths:
-        return _Overlap(source_keys.where(F.lit(False)))
-    stored = target.read_with_origin().where(summary.in_range).select(*quoted(keys), FILE_URI)
-    if _may_broadcast(source, summary.n_bytes):
-        stored = matched(stored, F.broadcast(source_keys), keys)
-
-    in_target = F.count("_file_id")
-    shared = materialize(
-        stored.select(*quoted(keys), target.file_id().alias("_file_id"))
-        .unionByName(source_keys, allowMissingColumns=True)
-        .where(all_present(keys))
-        .groupBy(*quoted(keys))
-        .agg(
-            in_target.alias("_n_target"),
-            (F.count("*") - in_target).alias("_n_source"),
-            F.min("_file_id").alias("_file_id"),
-        )
-        .where("_n_target > 0 AND _n_source > 0"),
-        folder,
-    )
-    per_file = shared.groupBy("_file_id").agg(
-        F.count("*").alias("n_keys"),
-        F.sum(key_bytes(source, keys)).alias("n_bytes"),
-        F.expr("count_if(_n_source > 1) AS n_ambiguous"),
-        F.expr("max(_n_target) > 1 AS has_repeats"),
-    )
-    figures = per_file.collect()
-    if n_ambiguous := sum(file.n_ambiguous for file in figures):
-        raise AmbiguousMatch(f"{n_ambiguous} stored keys ({', '.join(keys)}) have several source rows")
-
-    is_broadcast = _may_broadcast(source, sum(file.n_bytes for file in figures))
-    shared_keys = F.broadcast(shared) if is_broadcast else shared
-    repeated = any(file.has_repeats for file in figures)
-    if repeated:
-        holders = matched(stored, shared_keys, keys).select(FILE_URI).distinct().collect()
-        files = frozenset(target.relative(holder[FILE_URI]) for holder in holders)
-    else:
-        files = target.with_ids({file["_file_id"] for file in figures})
-    return _Overlap(shared_keys, is_broadcast, sum(file.n_keys for file in figures), files, repeated)
-
-
-def _may_broadcast(rows: DataFrame, n_bytes: int) -> bool:
-    limit = rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-    return n_bytes <= int(limit)
-
-
 def _require_keys(base: Version, source: DataFrame, keys: Sequence[str]) -> None:
     if not keys or isinstance(keys, str):
         raise ConfigurationError("a merge needs a list of key columns")

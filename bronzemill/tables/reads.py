@@ -1,4 +1,4 @@
-"""Reads that use a table's layout to skip partitions, and SQL over tables."""
+"""Reads that skip the files they do not need, and SQL over tables."""
 
 from __future__ import annotations
 
@@ -11,28 +11,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bronzemill.errors import ConfigurationError
 from bronzemill.functions.timestamps import as_utc, in_period, month_number
+from bronzemill.operators.compare import snapshot_diff
 from bronzemill.operators.watermark import Watermark, high_watermark
 from bronzemill.tables.table import BronzeTable, Version
 
+# A year and a month; both are None for undated rows.
+Month = tuple[int | None, int | None]
+UNDATED: Month = (None, None)
 
-def files_by_month(version: Version) -> dict[tuple[int, int], set[str]]:
-    """The files of each dated (year, month) of a table that is partitioned by month."""
+
+def files_by_month(version: Version) -> dict[Month, set[str]]:
+    """The files of each month of a table that is partitioned by month."""
     if not version.layout.month_of:
         raise ConfigurationError("the table is not partitioned by year and month")
-    months: dict[tuple[int, int], set[str]] = {}
+    months: dict[Month, set[str]] = {}
     for (year, month, *_), files in version.data.partitions.items():
-        if year is not None:
-            months.setdefault((int(year), int(month)), set()).update(files)
+        months.setdefault(UNDATED if year is None else (int(year), int(month)), set()).update(files)
     return months
 
 
-def stored_watermark(version: Version, name: str) -> Watermark:
-    """The table's high-water mark. If it is partitioned by that column, one month is read."""
+def stored_watermark(version: Version, name: str, ceiling: datetime | None = None) -> Watermark:
+    """The table's ``high_watermark``. If it is partitioned by that column, one month is read."""
     data = version.data
     if version.layout.month_of == name:
-        months = files_by_month(version)
-        data = data.only(months[max(months)] if months else ())
-    return high_watermark(data.read(), name)
+        dated = files_by_month(version)
+        dated.pop(UNDATED, None)
+        data = data.only(dated[max(dated)] if dated else ())
+    return high_watermark(data.read(), name, ceiling)
+
+
+def changes_between(old: Version, new: Version, keys: Sequence[str]) -> DataFrame:
+    """The ``snapshot_diff`` of two versions of one table, for the jobs that are fed by it.
+
+    Files never change, so those that both versions share are not read.
+    """
+    shared = old.data.files & new.data.files
+    removed, added = (version.data.without(shared).read() for version in (old, new))
+    return snapshot_diff(removed.to(new.schema), added, keys)
 
 
 def read_period(
