@@ -54,7 +54,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Each transaction column's type, and the six figures that apply to it.
-_NUMBER = "count(DISTINCT {0}), TRY_CAST(min({0}) AS DECIMAL(22,2)), TRY_CAST(max({0}) AS DECIMAL(22,2)), NULL, NULL, NULL"
+_NUMBER = "count(DISTINCT {0}), min({0})::DECIMAL(22,2), max({0})::DECIMAL(22,2), NULL, NULL, NULL"
 _TIME = "count(DISTINCT {0}), NULL, NULL, min({0}), max({0}), NULL"
 _TEXT = "count(DISTINCT {0}), NULL, NULL, NULL, NULL, max(length({0}))::INT"
 _LIST = "NULL, NULL, NULL, NULL, NULL, max(len({0}))::INT"
@@ -154,7 +154,8 @@ def partition_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONTROL_TOTALS_SQL = f"""
 WITH copies AS (
-    SELECT * EXCLUDE (side), count(*) FILTER (side = 't') AS n_target, count(*) FILTER (side = 's') AS n_source
+    SELECT * EXCLUDE (side), count(*) FILTER (side = 't') AS n_target,
+           count(*) FILTER (side = 's') AS n_source
     FROM (SELECT *, 't' AS side FROM txn_first UNION ALL SELECT *, 's' FROM txn_later) GROUP BY ALL
 )
 SELECT {YEAR_MONTH_SQL}, sum(n_target)::BIGINT AS target_rows, sum(n_source)::BIGINT AS source_rows,

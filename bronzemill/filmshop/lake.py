@@ -5,12 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzemill.functions.columns import union_all
 from bronzemill.functions.timestamps import YEAR_MONTH
+from bronzemill.plans.full_load import load_collection
 from bronzemill.scratch import scratch_folder
 from bronzemill.session import run_together
 from bronzemill.storage import join_path
@@ -41,12 +43,9 @@ class Lake:
     def table(self, name: str) -> BronzeTable:
         return BronzeTable.under(self.spark, self.root, name)
 
-    def unique(self, name: str) -> str:
-        """A table name for the catalog, which all lakes share."""
-        return f"{name}_{self._suffix}"
-
     def catalog_name(self, name: str) -> str:
-        return f"{LAYER}.{self.unique(name)}"
+        """All lakes share one catalog, so a table's name there ends in its lake's suffix."""
+        return f"{LAYER}.{name}_{self._suffix}"
 
     def load(self, name: str, layout: Layout = Layout(), *, register: bool = False) -> BronzeTable:
         """A bronze table that holds the source ``name``."""
@@ -55,6 +54,13 @@ class Lake:
         table.overwrite(self.source(name), layout, catalog_name=catalog_name)
         return table
 
+    def load_collection(self, collection: str, format: str = "parquet", **options: Any) -> DataFrame:
+        """Run the full load of a collection, and read the table back by its catalog name."""
+        name = self.catalog_name(options.get("name", collection))
+        source = {"format": format, "address": self.data_dir, "collection": collection}
+        load_collection(self.spark, **source, root=self.root, register=name, **options)
+        return self.spark.table(name)
+
     def publish(self, layouts: Mapping[str, Layout]) -> dict[str, str]:
         """Load several sources as catalog tables, side by side, and return each one's name."""
         loads = [partial(self.load, name, layout, register=True) for name, layout in layouts.items()]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from bronzemill.filmshop.lake import (
     monthly_totals,
 )
 from bronzemill.plans.daily import outcome_report, run_loads
-from bronzemill.plans.full_load import load_collection, load_relational_table
+from bronzemill.plans.full_load import load_relational_table
 from bronzemill.plans.reporting import log
 from bronzemill.scratch import materialize
 
@@ -29,20 +30,6 @@ def _copy_table(lake: Lake, table: str, **options: Any) -> DataFrame:
     return lake.table(options.get("name", table)).read()
 
 
-def _load_transactions(lake: Lake, collection: str, **options: Any) -> DataFrame:
-    """Load a dump of the transaction collection and read it back by its catalog name."""
-    load_collection(
-        lake.spark,
-        format="parquet",
-        address=lake.data_dir,
-        collection=collection,
-        root=lake.root,
-        name=lake.unique("transactions"),
-        **options,
-    )
-    return lake.spark.table(lake.catalog_name("transactions"))
-
-
 def relational_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie links, copied unchanged into an unpartitioned table."""
     return _copy_table(Lake(spark, data_dir), "movie_links")
@@ -69,7 +56,7 @@ RATINGS_SQL = "SELECT * FROM ratings"
 
 def document_full_load_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions, partitioned by year and month. Undated ones have null for both."""
-    return _load_transactions(Lake(spark, data_dir), "txn_later", month_of=TXN_TIME)
+    return Lake(spark, data_dir).load_collection("txn_later", month_of=TXN_TIME)
 
 
 TRANSACTIONS_BY_MONTH_SQL = f"SELECT *, {YEAR_MONTH_SQL} FROM txn_later"
@@ -78,7 +65,7 @@ TRANSACTIONS_BY_MONTH_SQL = f"SELECT *, {YEAR_MONTH_SQL} FROM txn_later"
 def document_full_load_drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions without payment details and notes. An unknown name in the list is ignored."""
     unwanted = ["payment", "note", "no_such_column"]
-    return _load_transactions(Lake(spark, data_dir), "txn_later", drop_columns=unwanted)
+    return Lake(spark, data_dir).load_collection("txn_later", drop_columns=unwanted)
 
 
 SLIM_TRANSACTIONS_SQL = "SELECT * EXCLUDE (payment, note) FROM txn_later"
@@ -87,7 +74,7 @@ SLIM_TRANSACTIONS_SQL = "SELECT * EXCLUDE (payment, note) FROM txn_later"
 def document_full_load_year_month_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions by year and month, without the very time that those came from."""
     lake, unwanted = Lake(spark, data_dir), [TXN_TIME, "payment", "note"]
-    return _load_transactions(lake, "txn_later", month_of=TXN_TIME, drop_columns=unwanted)
+    return lake.load_collection("txn_later", month_of=TXN_TIME, drop_columns=unwanted)
 
 
 SLIM_TRANSACTIONS_BY_MONTH_SQL = f"""
@@ -97,9 +84,9 @@ SELECT * EXCLUDE (txn_date, payment, note), {YEAR_MONTH_SQL} FROM txn_later
 
 def full_load_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of one catalog table after each of two loads; the second leaves no old month."""
-    lake = Lake(spark, data_dir)
-    first = materialize(monthly_totals(_load_transactions(lake, "txn_first", month_of=TXN_TIME)))
-    second = monthly_totals(_load_transactions(lake, "txn_later", month_of=TXN_TIME))
+    load = partial(Lake(spark, data_dir).load_collection, name="transactions", month_of=TXN_TIME)
+    first = materialize(monthly_totals(load("txn_first")))
+    second = monthly_totals(load("txn_later"))
     return labelled("load_no", {1: first, 2: second})
 
 
@@ -134,7 +121,7 @@ SELECT 'replaced' AS phase, * FROM accounts_migrated
 def daily_bronze_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the morning's six full loads, of which one names a table that is gone."""
     database = {"kind": "relational", "address": data_dir}
-    store = {"kind": "collection", "format": "parquet", "address": data_dir}
+    store = {"kind": "collection", "format": "parquet", "address": data_dir, "month_of": TXN_TIME}
     lake = Lake(spark, data_dir)
     loads = [
         {**database, "table": "movie_links"},
@@ -142,7 +129,7 @@ def daily_bronze_run(spark: SparkSession, data_dir: str) -> DataFrame:
         {**database, "table": "movies", "partition_by": ["genre"]},
         {**database, "table": "ratings"},
         {**database, "table": "accounts"},
-        {**store, "collection": "txn_later", "name": lake.unique("txn_later"), "month_of": TXN_TIME},
+        {**store, "collection": "txn_later", "register": lake.catalog_name("txn_later")},
     ]
     outcomes = run_loads(spark, loads, lake.root, retry_wait=timedelta(0), max_at_once=4)
     return outcome_report(spark, outcomes)

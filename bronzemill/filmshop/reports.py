@@ -90,7 +90,7 @@ _BUYER_OPINIONS_QUERY = """
 WITH purchases AS (
     SELECT account_id, movie_id, count(*) AS n_txns FROM IDENTIFIER(:txn_later) GROUP BY ALL
 ),
-opinions AS (SELECT account_id, movie_id, max(stars) AS stars FROM ratings GROUP BY ALL),
+opinions AS (SELECT account_id, movie_id, max(stars) AS stars FROM {ratings} GROUP BY ALL),
 per_movie AS (
     SELECT movie_id, tier, sum(n_txns) AS n_txns, count(stars) AS n_rated, sum(stars) AS stars
     FROM purchases
@@ -100,7 +100,7 @@ per_movie AS (
 )
 SELECT genre, tier, sum(n_txns) AS n_txns, count(catalog_ref) AS n_linked_movies,
        sum(n_rated) AS n_rated, try_divide(CAST(sum(stars) AS DOUBLE), sum(n_rated)) AS mean_stars
-FROM per_movie JOIN IDENTIFIER(:movies) USING (movie_id) LEFT JOIN movie_links USING (movie_id)
+FROM per_movie JOIN IDENTIFIER(:movies) USING (movie_id) LEFT JOIN {movie_links} USING (movie_id)
 GROUP BY ALL
 """
 
@@ -146,7 +146,8 @@ def top_movies_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_MOVIES_SQL = f"""
-SELECT year, month, (row_number() OVER (PARTITION BY year, month ORDER BY n_txns DESC, movie_id))::INT AS place,
+SELECT year, month,
+       (row_number() OVER (PARTITION BY year, month ORDER BY n_txns DESC, movie_id))::INT AS place,
        movie_id, title, n_txns
 FROM (
     SELECT {YEAR_MONTH_SQL}, movie_id, count(*) AS n_txns FROM txn_later
@@ -219,13 +220,11 @@ GROUP BY ALL
 def ad_hoc_sql(spark: SparkSession, data_dir: str, statement: str = _BUYER_OPINIONS_QUERY) -> DataFrame:
     """Any statement over five bronze tables; by default, how buyers rate what they bought.
 
-    ``IDENTIFIER(:txn_later)``, ``IDENTIFIER(:accounts)`` and ``IDENTIFIER(:movies)`` are catalog
-    tables, while ``ratings`` and ``movie_links`` are read by path.
+    A statement reads a table by its catalog name as ``IDENTIFIER(:movies)``, or by path as ``{movies}``.
     """
-    lake = Lake(spark, data_dir)
-    names = lake.publish(dict.fromkeys(["txn_later", "accounts", "movies"], Layout()))
-    paths = {name: lake.load(name).path for name in ("ratings", "movie_links")}
-    return run_sql(spark, statement, paths, names)
+    lake, sources = Lake(spark, data_dir), ["txn_later", "accounts", "movies", "movie_links", "ratings"]
+    names = lake.publish(dict.fromkeys(sources, Layout()))
+    return run_sql(spark, statement, {name: lake.table(name).path for name in sources}, names)
 
 
 BUYER_OPINIONS_SQL = """

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from bronzemill.errors import ConfigurationError
 from bronzemill.functions.columns import column, computed_once
-from bronzemill.functions.timestamps import parse_iso_timestamp
+from bronzemill.functions.timestamps import from_utc_time, parse_iso_timestamp
 
 DOCUMENT = "_document"
 
@@ -133,10 +133,8 @@ def convert(value: Column, data_type: T.DataType) -> Column:
 def _convert_text(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return text
-    if isinstance(data_type, (T.TimestampNTZType, T.DateType)):
-        return parse_iso_timestamp(text).cast(data_type)
-    if isinstance(data_type, T.TimestampType):
-        return F.concat(parse_iso_timestamp(text).cast("string"), F.lit("Z")).cast(data_type)
+    if isinstance(data_type, (T.TimestampNTZType, T.TimestampType, T.DateType)):
+        return from_utc_time(parse_iso_timestamp(text), data_type)
     for family, spelling in _SPELLINGS:
         if isinstance(data_type, family):
             return F.regexp_extract(text, rf"\A{spelling}\z", 0).try_cast(data_type)

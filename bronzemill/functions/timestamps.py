@@ -48,6 +48,14 @@ def utc_time(rows: DataFrame, name: str) -> Column:
     raise ConfigurationError(f"{name} is {data_type.simpleString()}, which holds no time")
 
 
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """The seconds from one ``utc_time`` to another, rounded down.
+
+    ``timestamp_diff`` would read both in the session's zone, and be off in a daylight saving gap.
+    """
+    return F.floor((later - earlier).cast("decimal(20,6)")).cast("bigint")
+
+
 def with_year_month(rows: DataFrame, name: str) -> DataFrame:
     """Add ``year`` and ``month`` of a time column, replacing columns of those names.
 
@@ -67,10 +75,9 @@ def month_number() -> Column:
     return F.col("year") * 12 + F.col("month")
 
 
-def add_months(day: date, months: int) -> date:
-    """The first day of the month that lies ``months`` after the month of ``day``."""
-    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
-    return date(year, month + 1, 1)
+def months_spanned(first: date, last: date) -> int:
+    """The number of calendar months from that of ``first`` to that of ``last``, both included."""
+    return (last.year - first.year) * 12 + last.month - first.month + 1
 
 
 def as_utc(moment: date | datetime) -> datetime:
@@ -80,19 +87,34 @@ def as_utc(moment: date | datetime) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-def time_literal(moment: date | datetime, like: DataType) -> Column:
-    """A moment in the form that a column of type ``like`` is compared with."""
-    text = as_utc(moment).isoformat()
-    if isinstance(like, TimestampType):
-        return F.lit(f"{text}Z").cast(like)
-    return F.lit(text).cast("timestamp_ntz")
+def time_literal(moment: date | datetime) -> Column:
+    """A moment as a ``utc_time``. A plain literal would pass through the machine's time zone."""
+    return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
+
+
+def from_utc_time(time: Column, data_type: DataType) -> Column:
+    """A ``utc_time`` as a date or as either kind of timestamp."""
+    if isinstance(data_type, TimestampType):
+        time = F.concat(time.cast("string"), F.lit("Z"))
+    return time.cast(data_type)
 
 
 def in_period(rows: DataFrame, name: str, start: date | datetime, end: date | datetime) -> Column:
-    """``start <= name < end``, in a form that Spark pushes down to the source.
+    """``start <= name < end``, in a form that Spark pushes down to the source."""
+    return _between(rows, name, time_literal(start), time_literal(end))
 
-    The bounds take the column's type, so the column itself is compared as it is stored.
-    """
+
+def in_months(rows: DataFrame, name: str, first_day: date, n_months: int) -> Column:
+    """``in_period`` for whole months. Spark works out their end, which may lie after year 9999."""
+    start = time_literal(first_day)
+    return _between(rows, name, start, F.timestamp_add("MONTH", F.lit(n_months), start))
+
+
+def _between(rows: DataFrame, name: str, start: Column, end: Column) -> Column:
+    """The bounds take the column's type, so the column itself is compared as it is stored."""
     data_type = type_of(rows, name)
-    time = column(name) if isinstance(data_type, TimestampType) else utc_time(rows, name)
-    return (time >= time_literal(start, data_type)) & (time < time_literal(end, data_type))
+    if isinstance(data_type, TimestampType):
+        time, start, end = column(name), from_utc_time(start, data_type), from_utc_time(end, data_type)
+    else:
+        time = utc_time(rows, name)
+    return (time >= start) & (time < end)

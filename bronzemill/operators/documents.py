@@ -14,6 +14,7 @@ from bronzemill.functions.columns import column, computed_once, quoted
 from bronzemill.functions.json_values import DOCUMENT, convert, member, with_document
 
 REASON = "_reason"
+RAW_LINE = "_raw_line"
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ def screen_lines(lines: DataFrame, text_column: str, schema: DocumentSchema) ->
     """Every line with the declared columns and a ``REASON`` to reject it, null if there is none.
 
     The reason is ``malformed`` unless the line is exactly one JSON object, and otherwise comes
-    from the first required column without a usable value.
+    from the first required column without a usable value. The line's text becomes ``RAW_LINE``.
     """
     declared, document = schema.struct(), F.col(DOCUMENT)
     unknown = sorted({*schema.paths, *schema.required.values()} - set(declared.names))
@@ -57,7 +58,8 @@ def screen_lines(lines: DataFrame, text_column: str, schema: DocumentSchema) ->
     # Unlike the branches of one CASE, these share the parts that they have in common.
     first_fault = F.nullif(F.substring_index(F.concat_ws("\n", *faults), "\n", 1), F.lit(""))
     values = [convert(raw[f.name], f.dataType).alias(f.name) for f in declared]
-    typed = with_document(lines, text_column).select("*", *values).withColumn(REASON, first_fault)
+    parsed = with_document(lines.withColumnRenamed(text_column, RAW_LINE), RAW_LINE)
+    typed = parsed.select("*", *values).withColumn(REASON, first_fault)
     return typed.withColumn(REASON, computed_once(F.col(REASON))).drop(DOCUMENT)
 
 
@@ -66,6 +68,6 @@ def split_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """The accepted documents as typed rows, and the rejected lines unchanged with a ``reason``."""
     screened, reason = screen_lines(lines, text_column, schema), F.col(REASON)
-    accepted = screened.where(reason.isNull()).drop(text_column, REASON)
-    rejected = screened.where(reason.isNotNull())
-    return accepted, rejected.select(*quoted(lines.columns), reason.alias("reason"))
+    as_given = [column(RAW_LINE if name == text_column else name).alias(name) for name in lines.columns]
+    accepted = screened.where(reason.isNull()).drop(RAW_LINE, REASON)
+    return accepted, screened.where(reason.isNotNull()).select(*as_given, reason.alias("reason"))

@@ -84,7 +84,7 @@ def _count_distinct_values(rows: DataFrame) -> DataFrame | None:
     if not by_type:
         return None
     values = union_all(
-        rows.select(F.inline(F.array(*cells))).dropna().distinct().select("column_no")
+        rows.select(F.inline(F.array(*cells))).where("value IS NOT NULL").distinct().select("column_no")
         for cells in by_type.values()
     )
     return values.groupBy("column_no").agg(F.count("*").alias("counted"))

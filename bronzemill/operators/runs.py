@@ -13,13 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzemill.functions.columns import column, quoted
-from bronzemill.functions.timestamps import utc_time
+from bronzemill.functions.timestamps import seconds_between, utc_time
 from bronzemill.operators.upsert import unmatched
 from bronzemill.operators.watermark import Watermark, comparable
 from bronzemill.scratch import materialize
 
 _MARK = "_watermark"
-_MICROS_PER_SECOND = 1_000_000
 # Lags are ranked within bands of 2**18 seconds (three days), and the bands among themselves.
 _BAND_BITS = 18
 
@@ -63,8 +62,7 @@ def lateness(feed: DataFrame, keys: Sequence[str], time_column: str, run_column:
     Quantiles are read off a histogram that is cumulated band by band, so no task holds a run.
     """
     run, lag, n = column(run_column), F.col("lag"), F.col("n")
-    micros = F.timestamp_diff("MICROSECOND", utc_time(feed, time_column), utc_time(feed, run_column))
-    seconds = F.floor(micros.cast("decimal(19,0)") / _MICROS_PER_SECOND).cast("bigint")
+    seconds = seconds_between(utc_time(feed, time_column), utc_time(feed, run_column))
     documents = feed.groupBy(run, *quoted(keys)).agg(
         F.max(seconds).alias("lag"), F.count("*").alias("n_rows")
     )

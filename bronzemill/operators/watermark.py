@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzemill.functions.columns import column, type_of
-from bronzemill.functions.timestamps import time_literal, utc_time
+from bronzemill.functions.timestamps import from_utc_time, time_literal, utc_time
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ def high_watermark(rows: DataFrame, name: str, ceiling: datetime | None = None)
     greatest, mark = rows.agg(F.max(comparable(rows, name)).alias("mark")), F.col("mark")
     data_type = greatest.schema["mark"].dataType
     if ceiling:
-        latest = time_literal(ceiling, data_type).cast(data_type)
+        latest = from_utc_time(time_literal(ceiling), data_type)
         greatest = greatest.withColumn("mark", F.when(mark > latest, latest).otherwise(mark))
     if isinstance(data_type, T.TimestampType):
         text = F.concat(utc_time(greatest, "mark").cast("string"), F.lit("Z"))

@@ -6,12 +6,12 @@ Starting it at the right time is left to whatever scheduler calls ``spark-submit
 from __future__ import annotations
 
 import inspect
-import time
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, fields
 from datetime import timedelta
 from functools import partial
+from time import sleep
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,5 +116,5 @@ def _attempt(load: _Load, retries: int, retry_wait: timedelta) -> LoadOutcome:
             error = redact(str(failure), load.password)
             log.warning("attempt %d to load %s failed: %s", attempt, load.source_name, error)
         if attempt <= retries:
-            time.sleep(retry_wait.total_seconds())
+            sleep(retry_wait.total_seconds())
     return LoadOutcome(load.source_name, attempt, error=error)

@@ -67,22 +67,22 @@ def load_relational_table(
     name: str | None = None,
     partition_by: Sequence[str] = (),
     drop_columns: Sequence[str] = (),
-    register: bool = False,
+    register: bool | str = False,
     overwrite_schema: bool = False,
     num_files: int | None = None,
     **reading: Any,
 ) -> LoadReport:
     """Copy a relational table to ``<root>/bronze/<name>``, by default under its own name.
 
-    ``register`` also makes it the catalog table ``bronze.<name>``. ``reading`` takes the further
-    fields of ``RelationalTable``, such as ``split_column`` and ``num_ranges``.
+    ``register`` also makes it a catalog table: ``bronze.<name>``, or the name that is given.
+    ``reading`` takes the further fields of ``RelationalTable``, such as ``split_column``.
     """
     name = name or table
     return full_load(
         RelationalTable(address, table, user, password, **reading),
         BronzeTable.under(spark, root, name),
         Layout(partition_by=partition_by, drop=drop_columns),
-        catalog_name=f"{LAYER}.{name}" if register else None,
+        catalog_name=_catalog_name(name, register),
         overwrite_schema=overwrite_schema,
         num_files=num_files,
     )
@@ -100,15 +100,16 @@ def load_collection(
     schema: DocumentSchema | StructType | str | None = None,
     month_of: str | None = None,
     drop_columns: Sequence[str] = (),
-    register: bool = True,
+    register: bool | str = True,
     overwrite_schema: bool = False,
     num_files: int | None = None,
     **reading: Any,
 ) -> LoadReport:
     """Load a collection as the catalog table ``bronze.<name>`` at ``<root>/bronze/<name>``.
 
-    ``name`` defaults to the collection's. ``month_of`` partitions by the year and month of that
-    time field. ``reading`` takes the further fields of ``Collection``.
+    ``name`` defaults to the collection's, and ``register`` may give another catalog name or be
+    false. ``month_of`` partitions by the year and month of that time field. ``reading`` takes
+    the further fields of ``Collection``.
     """
     name = name or collection
     if isinstance(schema, (StructType, str)):
@@ -117,7 +118,11 @@ def load_collection(
         Collection(format, address, database, collection, schema, **reading),
         BronzeTable.under(spark, root, name),
         Layout(month_of=month_of, drop=drop_columns),
-        catalog_name=f"{LAYER}.{name}" if register else None,
+        catalog_name=_catalog_name(name, register),
         overwrite_schema=overwrite_schema,
         num_files=num_files,
     )
+
+
+def _catalog_name(name: str, register: bool | str) -> str | None:
+    return f"{LAYER}.{name}" if register is True else register or None

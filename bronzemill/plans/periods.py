@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzemill.errors import ConfigurationError
-from bronzemill.functions.timestamps import YEAR_MONTH, add_months, in_period, quarter_start, utc_time
+from bronzemill.functions.timestamps import YEAR_MONTH, in_months, months_spanned, quarter_start, utc_time
 from bronzemill.operators.compare import control_totals
 from bronzemill.plans.reporting import log, log_merge
 from bronzemill.sources.base import Source, extract
@@ -31,13 +31,14 @@ def backfill_months(
     The source is asked only for that period, and the period's old files are dropped unread.
     A row that has moved into the period leaves the month it was stored in.
     """
-    n_months = (last.year - first.year) * 12 + last.month - first.month + 1
+    n_months = months_spanned(first, last)
     if n_months < 1:
         raise ConfigurationError(f"the period {first:%Y-%m} to {last:%Y-%m} runs backwards")
     base = _partitioned_by_month(table)
-    starts = [add_months(first, n) for n in range(n_months)]
+    steps = (divmod(first.month - 1 + n, 12) for n in range(n_months))
+    months = {(first.year + years, month + 1) for years, month in steps}
     rows = extract(table.spark, source, base.source_schema).rows
-    return _reload(rows, table, base, keys, {(day.year, day.month) for day in starts})
+    return _reload(rows, table, base, keys, months)
 
 
 def repair_months(source: Source | DataFrame, table: BronzeTable, keys: Sequence[str]) -> set[Month]:
@@ -67,19 +68,19 @@ def _reload(
 ) -> MergeResult:
     stored = files_by_month(base)
     others = base.data.without(file for month in months for file in stored.get(month, ()))
-    reload = rows.where(_in_months(rows, base.layout.month_of, months))
+    reload = rows.where(_in_any_of(rows, base.layout.month_of, months))
     merge = merge_into(table, reload, keys, base=base.with_data(others))
     log_merge(table.path, merge)
     return merge
 
 
-def _in_months(rows: DataFrame, name: str, months: set[Month]) -> Column:
+def _in_any_of(rows: DataFrame, name: str, months: set[Month]) -> Column:
     """Holds in the given months. The source is handed the span from the first to the last."""
     time = utc_time(rows, name)
     is_wanted = time.isNull() & F.lit(UNDATED in months)
     starts = sorted(date(*month, 1) for month in months - {UNDATED})
     if starts:
-        in_span = in_period(rows, name, starts[0], add_months(starts[-1], 1))
+        in_span = in_months(rows, name, starts[0], months_spanned(starts[0], starts[-1]))
         is_wanted |= in_span & F.trunc(time.cast("date"), "month").isin([*map(str, starts)])
     return is_wanted
 
@@ -107,8 +108,7 @@ def load_in_quarters(
         if quarter is None:
             chunk = rows.where(utc_time(rows, time_column).isNull())
         else:
-            start = date.fromisoformat(quarter)
-            chunk = rows.where(in_period(rows, time_column, start, add_months(start, 3)))
+            chunk = rows.where(in_months(rows, time_column, date.fromisoformat(quarter), 3))
         written = version.write(version.layout.gather(chunk))
         finished[quarter] = max(finished.values(), default=0) + written.read().count()
         grown = version.with_data(version.data.plus(written))

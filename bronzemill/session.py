@@ -21,6 +21,8 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Rebalanced writes make one file per shuffle partition, so this sets the size of data files.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Lets a large merge look its keys up in hash tables instead of sorting whole rows.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "256m",
     # Unlike the legacy INT96 encoding, this one has the statistics that time filters skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

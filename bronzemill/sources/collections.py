@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from bronzemill.errors import ConfigurationError
 from bronzemill.functions.columns import quoted
-from bronzemill.operators.documents import REASON, DocumentSchema, screen_lines
+from bronzemill.operators.documents import RAW_LINE, REASON, DocumentSchema, screen_lines
 from bronzemill.operators.inference import infer_schema
 from bronzemill.sources.base import Extract
 from bronzemill.storage import join_path
@@ -121,7 +121,7 @@ class Collection:
         return Extract(inferred.apply(lines, self.text_column), lambda: inferred.n_left_out)
 
     def _read_declared(self, spark: SparkSession, schema: DocumentSchema) -> Extract:
-        screened = screen_lines(self.lines(spark), self.text_column, schema).drop(self.text_column)
+        screened = screen_lines(self.lines(spark), self.text_column, schema).drop(RAW_LINE)
         is_rejected, seen = F.col(REASON).isNotNull(), Observation()
 
         def count_left_out() -> int:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from bronzemill.errors import ConfigurationError
-from bronzemill.functions.columns import column, quote, union_all
+from bronzemill.functions.columns import quote, union_all
 from bronzemill.sources.base import Extract
 from bronzemill.storage import join_path
 
@@ -59,27 +60,33 @@ class RelationalTable:
         return {key: value for key, value in properties.items() if value is not None}
 
     def _read_database(self, spark: SparkSession) -> DataFrame:
-        properties, predicates = self.jdbc_properties(), None
-        if self.split_column:
-            mark = "`" if self.address.startswith(_BACKTICK_DIALECTS) else '"'
-            name = mark + self.split_column.replace(mark, mark * 2) + mark
-            query = f"(SELECT MIN({name}) AS low, MAX({name}) AS high FROM {self.table}) extremes"
-            extremes = spark.read.jdbc(self.address, query, properties=properties)
-            predicates = range_predicates(name, self._cuts(extremes))
-        return spark.read.jdbc(self.address, self.table, predicates=predicates, properties=properties)
+        read = partial(spark.read.jdbc, self.address, properties=self.jdbc_properties())
+        rows = read(self.table)
+        if not self.split_column:
+            return rows
+        mark = "`" if self.address.startswith(_BACKTICK_DIALECTS) else '"'
+        name = mark + self._split_name(rows).replace(mark, mark * 2) + mark
+        extremes = read(f"(SELECT MIN({name}) AS low, MAX({name}) AS high FROM {self.table}) extremes")
+        return read(self.table, predicates=range_predicates(name, self._cuts(extremes)))
 
     def _read_dump(self, spark: SparkSession) -> DataFrame:
         path = join_path(self.address, f"{self.table}.parquet")
         rows = spark.read.options(**self.options).parquet(path)
         if not self.split_column:
             return rows
-        value = column(self.split_column)
-        cuts = self._cuts(rows.agg(F.min(value), F.max(value)))
-        return union_all(map(rows.where, range_predicates(quote(self.split_column), cuts)))
+        name = quote(self._split_name(rows))
+        extremes = rows.agg(F.min(name), F.max(name))
+        return union_all(map(rows.where, range_predicates(name, self._cuts(extremes))))
+
+    def _split_name(self, rows: DataFrame) -> str:
+        """The split column as the table spells it."""
+        for candidate in rows.schema:
+            is_named = candidate.name.lower() == self.split_column.lower()
+            if is_named and isinstance(candidate.dataType, NumericType):
+                return candidate.name
+        raise ConfigurationError(f"the split column {self.split_column} is missing or not numeric")
 
     def _cuts(self, extremes: DataFrame) -> Sequence[int]:
-        if not isinstance(extremes.schema[0].dataType, NumericType):
-            raise ConfigurationError(f"the split column {self.split_column} is not numeric")
         if self.cut_points is not None:
             return self.cut_points
         low, high = extremes.first()

@@ -7,10 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from bronzemill.errors import ConfigurationError
-from bronzemill.functions.columns import column, quote
+from bronzemill.functions.columns import column
 from bronzemill.functions.timestamps import YEAR_MONTH, with_year_month
 
 
@@ -41,10 +40,10 @@ class Layout:
         """Derive the partition columns first and drop afterwards."""
         if self.month_of:
             rows = with_year_month(rows, self.month_of)
-        for name in self.partition_by:
-            field = rows.select(quote(name)).schema[0]
-            if isinstance(field.dataType, StringType):
-                rows = rows.withColumn(field.name, F.nullif(column(name), F.lit("")))
+        partitioned_by = {name.lower() for name in self.partition_by}
+        for name, data_type in rows.dtypes:
+            if name.lower() in partitioned_by and data_type == "string":
+                rows = rows.withColumn(name, F.nullif(column(name), F.lit("")))
         return rows.drop(*self.drop)
 
     def gather(self, sparse_rows: DataFrame) -> DataFrame:

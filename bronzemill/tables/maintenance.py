@@ -27,26 +27,27 @@ def compact(table: BronzeTable, max_rows_per_file: int) -> Version:
 
     A row's place in its partition is its file's offset plus its place in that file. That
     assigns it to an output file without any sort, so a hot partition is written by many tasks.
-    Partitions that are compact already are not rewritten.
+    Partitions that are compact already are not rewritten, and files without rows are let go.
     """
     if max_rows_per_file < 1:
         raise ConfigurationError("a file must be allowed at least one row")
     base = table.version()
     data, partitions = base.data, quoted(base.layout.partition_columns)
     with scratch_folder(table.spark, "file-offsets") as folder:
-        offsets = materialize(_offsets_of_loose_files(data, max_rows_per_file), folder)
-        loose = {data.relative(file[FILE_URI]) for file in offsets.collect()}
+        offsets = materialize(_file_offsets(data, max_rows_per_file), folder)
+        in_order = offsets.where(~F.col("_is_loose")).select(FILE_URI).collect()
+        loose = data.files - {data.relative(file[FILE_URI]) for file in in_order}
         if not loose:
             return base
         output_file = F.expr(f"(_offset + {ROW_IN_FILE}) div {int(max_rows_per_file)}")
         placed = data.only(loose).read_with_origin().join(offsets, FILE_URI)
-        # All but one of a partition's output files are full, so a task that gets several of
-        # them and cuts at the limit still writes the same number.
-        written = Draft(data).write_as_is(
-            placed.repartition(*partitions, output_file), maxRecordsPerFile=max_rows_per_file
-        )
-    compacted = base.with_data(data.without(loose).plus(written))
-    return table.commit(compacted, "compact", n_files_rewritten=len(loose))
+        compacted = data.without(loose)
+        if not offsets.where("_is_loose").isEmpty():
+            # All but one of a partition's output files are full, so a task that gets several of
+            # them and cuts at the limit still writes the same number.
+            by_file = placed.repartition(*partitions, output_file)
+            compacted = compacted.plus(Draft(data).write_as_is(by_file, maxRecordsPerFile=max_rows_per_file))
+    return table.commit(base.with_data(compacted), "compact", n_files_rewritten=len(loose))
 
 
 def compaction_report(before: Version, after: Version, totals: Mapping[str, Column]) -> DataFrame:
@@ -89,12 +90,11 @@ def unused_files(table: BronzeTable, keep_versions: int) -> DataFrame:
     return unused.select("path", F.col("length").alias("n_bytes"))
 
 
-def _offsets_of_loose_files(data: FileSet, max_rows: int) -> DataFrame:
+def _file_offsets(data: FileSet, max_rows: int) -> DataFrame:
+    """For each file with rows: its partition's rows before it, and whether those need compacting."""
     partition, n_rows = Window.partitionBy(*quoted(data.partition_columns)), F.col("n_rows")
     too_many = (F.count("*").over(partition) - 1) * max_rows >= F.sum(n_rows).over(partition)
     too_large = F.max(n_rows).over(partition) > max_rows
     offset = F.sum(n_rows).over(partition.orderBy(FILE_URI)) - n_rows
-    files = rows_per_file(data).select(
-        FILE_URI, offset.alias("_offset"), (too_many | too_large).alias("is_loose")
-    )
-    return files.where("is_loose").drop("is_loose")
+    is_loose = too_many | too_large
+    return rows_per_file(data).select(FILE_URI, offset.alias("_offset"), is_loose.alias("_is_loose"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from contextlib import ExitStack
 from datetime import date, datetime, timedelta
 from typing import Any
 
@@ -77,11 +76,8 @@ def run_sql(
 ) -> DataFrame:
     """Run an analyst's statement. Registered tables go by their catalog names.
 
-    ``paths`` gives other bronze tables a name for this one statement, and ``parameters`` fills
-    its ``:name`` markers. Tables are changed through the jobs, not through SQL.
+    The statement reads a table of ``paths`` as ``{name}``, and must then double other braces.
+    ``parameters`` fills its ``:name`` markers. Tables are changed through the jobs, not through SQL.
     """
-    with ExitStack() as views:
-        for name, path in (paths or {}).items():
-            BronzeTable(spark, path).read().createTempView(name)
-            views.callback(spark.catalog.dropTempView, name)
-        return spark.sql(statement, dict(parameters or {}))
+    by_path = {name: BronzeTable(spark, path).read() for name, path in (paths or {}).items()}
+    return spark.sql(statement, dict(parameters or {}), **by_path)

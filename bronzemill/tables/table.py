@@ -142,7 +142,7 @@ class BronzeTable:
             _require_same_shape(current.data, new.data)
         if current:
             data = new.data if overwrite_schema else current.data
-            new = replace(current, data=data, layout=layout)
+            new = replace(current, data=data, layout=layout, progress={})
         if catalog_name:
             catalog.require_available(catalog_name, new.data)
         written = Draft(new.data).write(layout.apply(rows).to(new.schema), num_files)

@@ -1,46 +1,28 @@
-"""Helpers shared by the tests: a session, DuckDB over the same tables, and result comparison."""
+"""Helpers shared by the tests: small frames, DuckDB over the same tables, and result comparison."""
 
 from __future__ import annotations
 
-import os
+import io
 from collections import Counter
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import redirect_stdout
+from functools import partial
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from bronzemill.session import build_session
-
-
-def start_session(scratch: Path) -> SparkSession:
-    """A local session in a zone with daylight saving and a half-hour offset, which no result may show."""
-    spark = build_session(
-        "bronzemill-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(scratch / "checkpoints"),
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        },
-    )
-    spark.sparkContext.setLogLevel("OFF")
-    return spark
-
-
-def data_folder(name: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], name))
+from bronzemill.session import run_together
 
 
-def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory connection with a view for each Parquet table in the folder."""
-    connection = duckdb.connect()
-    for table in Path(data_dir).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
-    return connection
+def arrow_table(ddl: str, rows: Iterable[tuple | dict]) -> pa.Table:
+    """Rows as tuples, or as dictionaries that leave out their nulls."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def plain(value):
@@ -57,17 +39,50 @@ def bag(rows) -> Counter:
     return Counter(map(plain, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def assert_rows(actual, expected) -> None:
+def assert_rows(actual, expected, label: str = "") -> None:
     found, wanted = bag(actual), bag(expected)
     surplus, lacking = list((found - wanted).items()), list((wanted - found).items())
     assert not surplus and not lacking, (
-        f"{len(surplus)} unexpected rows, such as {surplus[:3]}; "
+        f"{label} {len(surplus)} unexpected rows, such as {surplus[:3]}; "
         f"{len(lacking)} missing rows, such as {lacking[:3]}"
     )
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
-    with duckdb_over(data_dir) as connection:
-        expected = connection.sql(statement)
-        assert actual.columns == expected.columns
-        assert_rows(actual, expected.fetchall())
+def run_duckdb(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
+    """A statement's columns and rows, with a view for each Parquet table in the folder."""
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
+        result = connection.sql(statement)
+        return result.columns, result.fetchall()
+
+
+def assert_job_matches_sql(
+    spark: SparkSession,
+    folders: Mapping[str, str],
+    job: Callable[[SparkSession, str], DataFrame],
+    statement: str,
+) -> None:
+    """Run a job on each folder of tables, side by side, and compare it with DuckDB's answer."""
+
+    def run(data_dir: str) -> tuple[list[str], list[Row]]:
+        result = job(spark, data_dir)
+        return result.columns, result.collect()
+
+    results = run_together(spark, [partial(run, data_dir) for data_dir in folders.values()])
+    for (label, data_dir), (columns, rows) in zip(folders.items(), results):
+        expected_columns, expected_rows = run_duckdb(data_dir, statement)
+        assert columns == expected_columns
+        assert_rows(rows, expected_rows, f"On the {label} tables:")
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(table) -> set[Path]:
+    """Every Parquet file under a table's path, whether or not a version lists it."""
+    return set(Path(table.path.removeprefix("file:")).rglob("*.parquet"))
