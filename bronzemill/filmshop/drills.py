@@ -1,4 +1,7 @@
-"""Jobs that are stopped after they wrote data, and then run again."""
+"""Recovery drills: a job is stopped at its worst moment, with its data written, and run again.
+
+Readers must see the old table in between, and the retry must need no cleaning up.
+"""
 
 from __future__ import annotations
 
@@ -42,9 +45,9 @@ def _stop_and_retry(table: BronzeTable, job: Callable[[BronzeTable], object]) ->
     return seen.select("phase", "txn_id", TXN_TIME, "txn_status", "amount")
 
 
-def full_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
+def full_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a reader sees after a full load stopped, and after its retry."""
-    lake = Lake(spark, sf_dir)
+    lake = Lake(spark, data_dir)
     source = lake.source("txn_later")
     return _stop_and_retry(lake.load("txn_first"), lambda table: full_load(source, table))
 
@@ -56,9 +59,9 @@ SELECT 'after_retry', txn_id, txn_date, txn_status, amount FROM txn_later
 """
 
 
-def incremental_upsert_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
+def incremental_upsert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a reader sees after an incremental upsert stopped, and after its retry."""
-    lake = Lake(spark, sf_dir)
+    lake = Lake(spark, data_dir)
     source = lake.source("txn_later")
     return _stop_and_retry(
         lake.load("txn_first"), lambda table: incremental_load(source, table, TXN_KEY, TXN_TIME)
@@ -72,9 +75,9 @@ SELECT 'after_retry', txn_id, txn_date, txn_status, amount FROM ({UPSERTED_TRANS
 """
 
 
-def chunked_initial_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def chunked_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks of a load by quarter that stopped in its third (or last) chunk and resumed."""
-    lake = Lake(spark, sf_dir)
+    lake = Lake(spark, data_dir)
     source, table = lake.source("txn_later"), lake.table("transactions")
     n_chunks = source.select(quarter_start(source, TXN_TIME)).distinct().count()
     empty = table.commit(table.blank(source), "create")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,7 @@ from bronzemill.functions.columns import union_all
 from bronzemill.functions.timestamps import YEAR_MONTH
 from bronzemill.plans.full_load import load_collection
 from bronzemill.scratch import scratch_folder
-from bronzemill.session import run_together
-from bronzemill.storage import join_path
+from bronzemill.storage import join_path, qualified
 from bronzemill.tables.layout import Layout
 from bronzemill.tables.table import LAYER, BronzeTable
 
@@ -33,7 +31,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.data_dir = data_dir
+        self.data_dir = qualified(spark, data_dir)
         self.root = scratch_folder(spark, "lake").path
         self._suffix = uuid.uuid4().hex[:12]
 
@@ -61,15 +59,20 @@ class Lake:
         load_collection(self.spark, **source, root=self.root, register=name, **options)
         return self.spark.table(name)
 
-    def publish(self, layouts: Mapping[str, Layout]) -> dict[str, str]:
-        """Load several sources as catalog tables, side by side, and return each one's name."""
-        loads = [partial(self.load, name, layout, register=True) for name, layout in layouts.items()]
-        run_together(self.spark, loads)
-        return {name: self.catalog_name(name) for name in layouts}
+    def attach(self, *sources: str) -> dict[str, str]:
+        """Put sources into the catalog where they lie, without a copy, and return their names there."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {LAYER}")
+        for name in sources:
+            self.spark.catalog.createTable(self.catalog_name(name), _path(self.data_dir, name), "parquet")
+        return {name: self.catalog_name(name) for name in sources}
+
+
+def _path(data_dir: str, name: str) -> str:
+    return join_path(data_dir, f"{name}.parquet")
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
+    return spark.read.parquet(_path(data_dir, name))
 
 
 def labelled(label_column: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:

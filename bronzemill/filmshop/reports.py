@@ -24,7 +24,6 @@ from bronzemill.functions.columns import all_present
 from bronzemill.operators.ordered import slice_hot_groups
 from bronzemill.plans.incremental import incremental_load
 from bronzemill.session import run_together
-from bronzemill.tables.layout import Layout
 from bronzemill.tables.reads import run_sql
 
 _MONTHLY_REVENUE_QUERY = """
@@ -90,7 +89,7 @@ _BUYER_OPINIONS_QUERY = """
 WITH purchases AS (
     SELECT account_id, movie_id, count(*) AS n_txns FROM IDENTIFIER(:txn_later) GROUP BY ALL
 ),
-opinions AS (SELECT account_id, movie_id, max(stars) AS stars FROM {ratings} GROUP BY ALL),
+opinions AS (SELECT account_id, movie_id, max(stars) AS stars FROM IDENTIFIER(:ratings) GROUP BY ALL),
 per_movie AS (
     SELECT movie_id, tier, sum(n_txns) AS n_txns, count(stars) AS n_rated, sum(stars) AS stars
     FROM purchases
@@ -100,19 +99,16 @@ per_movie AS (
 )
 SELECT genre, tier, sum(n_txns) AS n_txns, count(catalog_ref) AS n_linked_movies,
        sum(n_rated) AS n_rated, try_divide(CAST(sum(stars) AS DOUBLE), sum(n_rated)) AS mean_stars
-FROM per_movie JOIN IDENTIFIER(:movies) USING (movie_id) LEFT JOIN {movie_links} USING (movie_id)
+FROM per_movie JOIN {movies} USING (movie_id) LEFT JOIN {movie_links} USING (movie_id)
 GROUP BY ALL
 """
 
 
-def _publish(spark: SparkSession, data_dir: str, *sources: str) -> dict[str, str]:
-    return Lake(spark, data_dir).publish(dict.fromkeys(sources, Layout()))
-
-
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, buyers and revenue per currency and month, year and overall."""
-    names = Lake(spark, data_dir).publish({"txn_later": BY_MONTH})
-    return run_sql(spark, _MONTHLY_REVENUE_QUERY, parameters=names)
+    lake = Lake(spark, data_dir)
+    lake.load("txn_later", BY_MONTH, register=True)
+    return run_sql(spark, _MONTHLY_REVENUE_QUERY, parameters={"txn_later": lake.catalog_name("txn_later")})
 
 
 MONTHLY_REVENUE_SQL = f"""
@@ -126,7 +122,7 @@ GROUP BY GROUPING SETS ((currency, year, month), (currency, year), (currency))
 
 def movie_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's revenue per currency, with its title, outside reference and mean rating."""
-    names = _publish(spark, data_dir, "txn_later", "movies", "movie_links", "ratings")
+    names = Lake(spark, data_dir).attach("txn_later", "movies", "movie_links", "ratings")
     return run_sql(spark, _MOVIE_REVENUE_QUERY, parameters=names)
 
 
@@ -142,7 +138,8 @@ WHERE sale.movie_id IS NOT NULL GROUP BY sale.movie_id, currency
 
 def top_movies_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten movies with the most transactions in each month; the lower id wins a tie."""
-    return run_sql(spark, _TOP_MOVIES_QUERY, parameters=_publish(spark, data_dir, "txn_later", "movies"))
+    names = Lake(spark, data_dir).attach("txn_later", "movies")
+    return run_sql(spark, _TOP_MOVIES_QUERY, parameters=names)
 
 
 TOP_MOVIES_SQL = f"""
@@ -159,7 +156,7 @@ QUALIFY place <= 10
 
 def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's transactions per currency in order, with the total after every one."""
-    transactions = spark.table(_publish(spark, data_dir, "txn_later")["txn_later"])
+    transactions = spark.table(Lake(spark, data_dir).attach("txn_later")["txn_later"])
     entries = transactions.where(all_present(["account_id", TXN_TIME])).select(
         "txn_id", "account_id", "currency", TXN_TIME, "amount"
     )
@@ -178,7 +175,7 @@ WINDOW statement AS (PARTITION BY account_id, currency ORDER BY txn_date, txn_id
 
 def extras_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales of ticket add-ons, from the nested lists, by article, currency and means of payment."""
-    return run_sql(spark, _EXTRAS_QUERY, parameters=_publish(spark, data_dir, "txn_later"))
+    return run_sql(spark, _EXTRAS_QUERY, parameters=Lake(spark, data_dir).attach("txn_later"))
 
 
 EXTRAS_SALES_SQL = """
@@ -220,11 +217,12 @@ GROUP BY ALL
 def ad_hoc_sql(spark: SparkSession, data_dir: str, statement: str = _BUYER_OPINIONS_QUERY) -> DataFrame:
     """Any statement over five bronze tables; by default, how buyers rate what they bought.
 
-    A statement reads a table by its catalog name as ``IDENTIFIER(:movies)``, or by path as ``{movies}``.
+    A statement reads a table by its catalog name as ``IDENTIFIER(:ratings)``. ``{movies}`` and
+    ``{movie_links}`` have no such name, and are read by path.
     """
-    lake, sources = Lake(spark, data_dir), ["txn_later", "accounts", "movies", "movie_links", "ratings"]
-    names = lake.publish(dict.fromkeys(sources, Layout()))
-    return run_sql(spark, statement, {name: lake.table(name).path for name in sources}, names)
+    lake = Lake(spark, data_dir)
+    paths = {name: lake.load(name).path for name in ("movies", "movie_links")}
+    return run_sql(spark, statement, paths, lake.attach("txn_later", "accounts", "ratings"))
 
 
 BUYER_OPINIONS_SQL = """

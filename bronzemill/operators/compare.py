@@ -174,10 +174,10 @@ def _side_by_side(
     old: DataFrame, new: DataFrame, keys: Sequence[str], digest: Column, how: str, *of_new: Column
 ) -> DataFrame:
     """Each key with the ``digest`` of its rows as ``_old`` and ``_new``, null where it has none."""
-    aligned = new.to(stored_type(old.schema))
-    return old.select(*quoted(keys), digest.alias("_old")).join(
-        aligned.select(*quoted(keys), digest.alias("_new"), *of_new), list(keys), how
-    )
+    before = old.select(*quoted(keys), digest.alias("_old"))
+    after = new.to(stored_type(old.schema)).select(*quoted(keys), digest.alias("_new"), *of_new)
+    # Spark takes digests for a sliver of the compressed files, and would broadcast large tables.
+    return before.hint("merge").join(after, list(keys), how)
 
 
 def _differs() -> Column:

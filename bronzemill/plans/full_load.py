@@ -75,12 +75,16 @@ def load_relational_table(
     """Copy a relational table to ``<root>/bronze/<name>``, by default under its own name.
 
     ``register`` also makes it a catalog table: ``bronze.<name>``, or the name that is given.
-    ``reading`` takes the further fields of ``RelationalTable``, such as ``split_column``.
+    ``reading`` takes the further fields of ``RelationalTable``, such as ``split_column``, whose
+    ranges are cut where they would have divided the last load evenly.
     """
     name = name or table
+    source = RelationalTable(address, table, user, password, **reading)
+    target = BronzeTable.under(spark, root, name)
+    last_load = target.latest() if source.split_column else None
     return full_load(
-        RelationalTable(address, table, user, password, **reading),
-        BronzeTable.under(spark, root, name),
+        source.balanced_for(last_load.read()) if last_load else source,
+        target,
         Layout(partition_by=partition_by, drop=drop_columns),
         catalog_name=_catalog_name(name, register),
         overwrite_schema=overwrite_schema,

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from bronzemill.errors import ConfigurationError
-from bronzemill.functions.columns import quote, union_all
+from bronzemill.functions.columns import column, quote, union_all
+from bronzemill.operators.estimates import scan_bounds
 from bronzemill.sources.base import Extract
 from bronzemill.storage import join_path
 
@@ -31,8 +31,8 @@ class RelationalTable:
     """A table with its own schema. ``address`` is a JDBC URL, or the folder of ``<table>.parquet``.
 
     With ``split_column``, a numeric column, the table is read as ``num_ranges`` ranges at once,
-    each over its own connection. They are of equal width unless ``cut_points`` are given; for a
-    column with gaps or hot values, take those from ``scan_bounds`` of the last load.
+    each over its own connection. Without ``cut_points`` a database's ranges are of equal width,
+    which fills them unevenly if the column has gaps or hot values; see ``balanced_for``.
     Nothing that may hold a credential shows in this object's ``repr``.
     """
 
@@ -53,6 +53,15 @@ class RelationalTable:
         read = self._read_database if self.address.startswith("jdbc:") else self._read_dump
         return Extract(read(spark))
 
+    def balanced_for(self, rows: DataFrame) -> RelationalTable:
+        """This table with ranges that ``rows``, such as its last load, would fill evenly."""
+        name = self._numeric_split_column(rows)
+        if name is None or self.cut_points is not None:
+            return self
+        values = rows.select(column(name).try_cast("bigint").alias("value"))
+        bounds = scan_bounds(values, ["value"], self.num_ranges).collect()
+        return replace(self, cut_points=[bound.bound_value for bound in bounds] or None)
+
     def jdbc_properties(self) -> dict[str, str]:
         known = (name for start, name in _CLIENT_CLASSES.items() if self.address.startswith(start))
         login = {"driver": next(known, None), "user": self.user, "password": self.password}
@@ -74,17 +83,19 @@ class RelationalTable:
         rows = spark.read.options(**self.options).parquet(path)
         if not self.split_column:
             return rows
-        name = quote(self._split_name(rows))
-        extremes = rows.agg(F.min(name), F.max(name))
-        return union_all(map(rows.where, range_predicates(name, self._cuts(extremes))))
+        predicates = range_predicates(quote(self._split_name(rows)), self.balanced_for(rows).cut_points or ())
+        return union_all(map(rows.where, predicates))
+
+    def _numeric_split_column(self, rows: DataFrame) -> str | None:
+        numeric = {f.name.lower(): f.name for f in rows.schema if isinstance(f.dataType, NumericType)}
+        return numeric.get(self.split_column.lower()) if self.split_column else None
 
     def _split_name(self, rows: DataFrame) -> str:
         """The split column as the table spells it."""
-        for candidate in rows.schema:
-            is_named = candidate.name.lower() == self.split_column.lower()
-            if is_named and isinstance(candidate.dataType, NumericType):
-                return candidate.name
-        raise ConfigurationError(f"the split column {self.split_column} is missing or not numeric")
+        name = self._numeric_split_column(rows)
+        if name is None:
+            raise ConfigurationError(f"the split column {self.split_column} is missing or not numeric")
+        return name
 
     def _cuts(self, extremes: DataFrame) -> Sequence[int]:
         if self.cut_points is not None:

@@ -17,7 +17,7 @@ from bronzemill.operators.volume import hourly_counts
 from bronzemill.streaming.batches import Batch, start
 from bronzemill.tables.layout import Layout
 from bronzemill.tables.merge import merge_into
-from bronzemill.tables.table import BronzeTable
+from bronzemill.tables.table import BronzeTable, Version
 
 
 def append_stream(
@@ -47,7 +47,7 @@ def upsert_stream(
     def store(batch: Batch) -> None:
         if base := batch.claim(table, batch.rows, layout):
             newest = drop_superseded(batch.rows, keys, [version_column])
-            newer = newer_than_stored(newest, base.read(), keys, version_column)
+            newer = newer_than_stored(newest, _stored_near(batch, base, keys), keys, version_column)
             merge_into(table, newer, keys, base=base)
 
     return start(stream, store, checkpoint, interval)
@@ -70,7 +70,7 @@ def append_first_deliveries(
 
     def store(batch: Batch) -> None:
         if base := batch.claim(table, batch.rows, layout):
-            stored = base.read().where(summarize_keys(batch.rows, keys).in_range)
+            stored = _stored_near(batch, base, keys)
             table.append(unmatched(drop_superseded(batch.rows, keys, keys), stored, keys), base)
 
     return start(stream, store, checkpoint, interval)
@@ -120,3 +120,8 @@ def watch_hourly_volume(
         table.overwrite(batch.rows.hint("rebalance"))
 
     return start(counts, store, checkpoint, interval, "complete")
+
+
+def _stored_near(batch: Batch, base: Version, keys: Sequence[str]) -> DataFrame:
+    """The stored rows within the batch's range of keys. The scan skips row groups outside it."""
+    return base.read().where(summarize_keys(batch.rows, keys).in_range)

@@ -1,3 +1,87 @@
-from tests.fixtures import data_dir, folders, frame, log_text, new_table, setting, spark, table
+"""The session, tables and data folders that tests ask for by name."""
 
-__all__ = ["data_dir", "folders", "frame", "log_text", "new_table", "setting", "spark", "table"]
+from __future__ import annotations
+
+import logging
+import os
+from pathlib import Path
+
+import pytest
+
+from bronzemill import BronzeTable, build_session
+from tests.odd_tables import write_tables
+from tests.support import arrow_table
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    """Its zone has daylight saving and a half-hour offset, which no result may show."""
+    scratch = tmp_path_factory.mktemp("spark")
+    session = build_session(
+        "bronzemill-tests",
+        {
+            "spark.master": "local[*,2]",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(scratch / "checkpoints"),
+            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        },
+    )
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def folders(spark, tmp_path_factory) -> dict[str, str]:
+    """The film shop's tables: an ordinary sample, a few very odd rows, and no rows at all."""
+    return {
+        "sample": str(Path(os.environ["TEST_DATA_DIR"], "sf0.001")),
+        "odd": write_tables(tmp_path_factory.mktemp("odd")),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), empty=True),
+    }
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request, folders) -> str:
+    return folders[request.param]
+
+
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Builds a DataFrame from DDL and rows."""
+    return lambda ddl, rows=(): spark.createDataFrame(arrow_table(ddl, rows), ddl)
+
+
+@pytest.fixture
+def new_table(spark, tmp_path):
+    return lambda name: BronzeTable.under(spark, str(tmp_path / "lake"), name)
+
+
+@pytest.fixture
+def table(new_table) -> BronzeTable:
+    return new_table("target")
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes Spark settings for one test."""
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def log_text(caplog):
+    """Returns what the library has logged so far."""
+    caplog.set_level(logging.INFO, "bronzemill")
+    return lambda: "\n".join(caplog.messages)

@@ -25,6 +25,7 @@ from bronzemill import (
 from bronzemill.operators.watermark import high_watermark, rows_since
 from bronzemill.sources.base import redact
 from bronzemill.sources.relational import range_predicates
+from bronzemill.tables.maintenance import rows_per_file
 from tests.support import assert_rows, plan_of
 
 PASSWORD = "made-up-password"
@@ -63,6 +64,20 @@ def test_each_range_is_a_task_and_the_mark_reaches_the_database(spark, database)
     assert_rows(increment, LINK_ROWS[-1:])
 
 
+def test_ranges_follow_the_values_of_the_last_load(spark, frame, database, tmp_path):
+    ids = frame("id bigint", [*[(n,) for n in range(99)], (10**15,)])
+    ids.coalesce(1).write.jdbc(database, "gapped")
+    ranged = {"address": database, "table": "gapped", "root": str(tmp_path), "split_column": "id"}
+
+    def rows_per_range(num_ranges):
+        loaded = load_relational_table(spark, **ranged, num_ranges=num_ranges).version
+        return sorted(file.n_rows for file in rows_per_file(loaded.data).collect())
+
+    assert rows_per_range(4) == [1, 99]
+    assert rows_per_range(4) == pytest.approx([25] * 4, abs=1)
+    assert rows_per_range(1) == [100]
+
+
 def test_only_a_number_can_be_split_by(spark, database):
     with pytest.raises(ConfigurationError, match="not numeric"):
         RelationalTable(database, "links", "loader", PASSWORD, split_column="code").extract(spark)
