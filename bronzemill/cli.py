@@ -10,8 +10,9 @@ import json
 import logging
 import os
 import traceback
-from argparse import SUPPRESS, ArgumentParser, BooleanOptionalAction
+from argparse import SUPPRESS, Action, ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields
 from datetime import date, datetime, timedelta, timezone
 from typing import Any
 
@@ -29,6 +30,7 @@ from bronzemill.sources.base import redact
 from bronzemill.sources.collections import Collection
 from bronzemill.sources.relational import RelationalTable
 from bronzemill.storage import read_text
+from bronzemill.tables.layout import Layout
 from bronzemill.tables.maintenance import compact, unused_files
 from bronzemill.tables.reads import run_sql
 from bronzemill.tables.table import BronzeTable
@@ -40,7 +42,7 @@ _FROM_ENVIRONMENT = "env:"
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status: 0, or 1 if the job failed or was refused."""
     options = vars(_parser().parse_args(arguments))
-    name, job, settings = options.pop("command"), options.pop("job"), dict(options.pop("conf", []))
+    name, job, settings = options.pop("command"), options.pop("job"), options.pop("conf", {})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
@@ -72,20 +74,25 @@ def _on_table(job: Callable[..., object]) -> Callable[..., object]:
 def _from_source(job: Callable[..., object]) -> Callable[..., object]:
     """A command for a job that takes a source and a stored table first."""
 
-    def run(spark: SparkSession, path: str, address: str, **options: Any) -> object:
-        table, user, password = (options.pop(name, None) for name in ("table", "user", "password"))
-        format, database, collection = (options.pop(n, None) for n in ("format", "database", "collection"))
-        if table and not collection:
-            source = RelationalTable(address, table, user, password)
-        elif collection and format and not table:
-            source = Collection(format, address, database, collection)
-        else:
+    def run(spark: SparkSession, path: str, **options: Any) -> object:
+        is_collection = "collection" in options and "format" in options
+        if is_collection == ("table" in options):
             raise ConfigurationError("name either a --table, or a --collection and its --format")
+        if is_collection:
+            source = Collection(**{"database": None, **_take_fields(options, Collection)})
+        else:
+            source = RelationalTable(**_take_fields(options, RelationalTable))
+        if shape := _take_fields(options, Layout):
+            options["layout"] = Layout(**shape)
         return job(source, BronzeTable(spark, path), **options)
 
     return run
 
 
+def _take_fields(options: dict[str, Any], record: type) -> dict[str, Any]:
+    return {field.name: options.pop(field.name) for field in fields(record) if field.name in options}
+
+
 def _daily(spark: SparkSession, loads: str, root: str, **options: Any) -> None:
     configured = [_with_secrets(load) for load in json.loads(read_text(spark, loads))]
     failed = [load.source_name for load in run_loads(spark, configured, root, **options) if not load.report]
@@ -93,10 +100,8 @@ def _daily(spark: SparkSession, loads: str, root: str, **options: Any) -> None:
         raise IngestionError(f"{', '.join(failed)} could not be loaded")
 
 
-def _sql(
-    spark: SparkSession, statement: str, path_table: Sequence = (), rows: int = 20, output: str = ""
-) -> None:
-    result = run_sql(spark, statement, dict(path_table))
+def _sql(spark: SparkSession, statement: str, rows: int = 20, output: str = "", **tables: Any) -> None:
+    result = run_sql(spark, statement, **tables)
     if output:
         result.write.parquet(output)
     else:
@@ -118,7 +123,7 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, job: Callable[..., object], summary: str) -> ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary, argument_default=SUPPRESS)
-        added.add_argument("--conf", action="append", type=_pair, metavar="KEY=VALUE", help="Spark setting")
+        added.add_argument("--conf", action=_AddPair, metavar="KEY=VALUE", help="Spark setting")
         added.set_defaults(job=job)
         return added
 
@@ -130,14 +135,12 @@ def _parser() -> ArgumentParser:
 
 def _add_full_loads(command: Callable[..., ArgumentParser]) -> None:
     table = command("load-table", load_relational_table, "replace a bronze table with a relational table")
-    table.add_argument("--address", required=True, help="JDBC URL, or the folder of a Parquet dump")
+    _add_address(table, "JDBC URL, or the folder of a Parquet dump")
     _add_table_arguments(table, required=True)
     table.add_argument("--partition-by", nargs="+", metavar="COLUMN")
-    table.add_argument("--split-column", help="numeric column whose ranges are read side by side")
-    table.add_argument("--num-ranges", type=int)
 
     collection = command("load-collection", load_collection, "replace a bronze table with a collection")
-    collection.add_argument("--address", required=True, help="connection string, or the folder of an export")
+    _add_address(collection, "connection string, or the folder of an export")
     _add_collection_arguments(collection, required=True)
     collection.add_argument("--schema", metavar="DDL", help="columns to take instead of inferring them")
     collection.add_argument("--month-of", metavar="FIELD", help="partition by this time's year and month")
@@ -167,7 +170,7 @@ def _add_updates(command: Callable[..., ArgumentParser]) -> None:
 
     for job in (upsert, append, merge, backfill, repair):
         job.add_argument("--path", required=True, help="the bronze table")
-        job.add_argument("--address", required=True, help="JDBC URL, connection string or folder")
+        _add_address(job, "JDBC URL, connection string or folder")
         _add_table_arguments(job, required=False)
         _add_collection_arguments(job, required=False)
     for job in (upsert, merge, backfill, repair):
@@ -181,6 +184,10 @@ def _add_updates(command: Callable[..., ArgumentParser]) -> None:
         job.add_argument("--num-files", type=int)
     upsert.add_argument("--strict", dest="inclusive", action="store_false", help="skip rows on the mark")
     upsert.add_argument("--read-at", type=_moment, metavar="TIME", help="'now' or ISO; caps the next mark")
+    layout = upsert.add_argument_group("the layout of a table that this run creates")
+    layout.add_argument("--month-of", metavar="COLUMN")
+    layout.add_argument("--partition-by", nargs="+", metavar="COLUMN")
+    layout.add_argument("--drop-columns", dest="drop", nargs="+", metavar="COLUMN")
     backfill.add_argument("--first", required=True, type=_month, metavar="YYYY-MM")
     backfill.add_argument("--last", required=True, type=_month, metavar="YYYY-MM")
 
@@ -188,7 +195,7 @@ def _add_updates(command: Callable[..., ArgumentParser]) -> None:
 def _add_upkeep(command: Callable[..., ArgumentParser]) -> None:
     sql = command("sql", _sql, "run a statement over bronze tables")
     sql.add_argument("statement")
-    sql.add_argument("--path-table", action="append", type=_pair, metavar="NAME=PATH", help="read as {NAME}")
+    sql.add_argument("--path-table", dest="paths", action=_AddPair, metavar="NAME=PATH", help="read as {NAME}")
     sql.add_argument("--rows", type=int, help="rows to show")
     sql.add_argument("--output", metavar="FOLDER", help="write the whole result as Parquet instead")
 
@@ -207,10 +214,19 @@ def _add_upkeep(command: Callable[..., ArgumentParser]) -> None:
         job.add_argument("--path", required=True, help="the bronze table")
 
 
+def _add_address(parser: ArgumentParser, meaning: str) -> None:
+    parser.add_argument("--address", required=True, help=meaning)
+    parser.add_argument(
+        "--option", dest="options", action=_AddPair, metavar="KEY=VALUE", help="option of Spark's reader"
+    )
+
+
 def _add_table_arguments(parser: ArgumentParser, required: bool) -> None:
     parser.add_argument("--table", required=required, help="the relational source table")
     parser.add_argument("--user")
     parser.add_argument("--password", metavar="env:NAME")
+    parser.add_argument("--split-column", help="numeric column whose ranges are read side by side")
+    parser.add_argument("--num-ranges", type=int)
 
 
 def _add_collection_arguments(parser: ArgumentParser, required: bool) -> None:
@@ -219,9 +235,14 @@ def _add_collection_arguments(parser: ArgumentParser, required: bool) -> None:
     parser.add_argument("--database")
 
 
-def _pair(text: str) -> tuple[str, str]:
-    name, value = text.split("=", 1)
-    return name, value
+class _AddPair(Action):
+    """Gathers repeated ``KEY=VALUE`` arguments in one dictionary."""
+
+    def __call__(self, parser, namespace, text, option_string=None):
+        key, equals, value = text.partition("=")
+        if not equals:
+            parser.error(f"{option_string} takes {self.metavar}")
+        setattr(namespace, self.dest, {**getattr(namespace, self.dest, {}), key: value})
 
 
 def _month(text: str) -> date:

@@ -72,6 +72,7 @@ def _path(data_dir: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the shop's source tables."""
     return spark.read.parquet(_path(data_dir, name))
 
 
@@ -81,6 +82,7 @@ def labelled(label_column: str, frames: Mapping[str | int, DataFrame]) -> DataFr
 
 
 def monthly_totals(transactions: DataFrame) -> DataFrame:
+    """The rows and the amount of each year and month."""
     return transactions.groupBy(*YEAR_MONTH).agg(
         F.count("*").alias("n_rows"), F.sum("amount").alias("total_amount")
     )

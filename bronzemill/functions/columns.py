@@ -17,6 +17,7 @@ def quote(name: str) -> str:
 
 
 def quoted(names: Iterable[str]) -> list[str]:
+    """Column names as ``select`` and ``groupBy`` need them."""
     return [quote(name) for name in names]
 
 
@@ -31,6 +32,7 @@ def type_of(rows: DataFrame, name: str) -> DataType:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND; true if there are none."""
     return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 

@@ -103,12 +103,11 @@ def json_kind(tag: Column) -> Column:
 def text_of(value: Column) -> Column:
     """A string's characters, otherwise compact JSON with sorted members; null for null.
 
-    A number written with a fraction or an exponent keeps one, so ``5.0`` never passes for ``5``.
+    A number written with a fraction keeps one, so ``5.0`` never passes for ``5``.
     """
-    text, held_as = F.try_variant_get(value, "$", "string"), F.schema_of_variant(value)
-    lost_fraction = held_as.endswith(",0)") & text.try_cast("bigint").isNotNull()
-    lost_exponent = (held_as == "DOUBLE") & ~text.contains("E")
-    return F.concat(text, F.when(lost_fraction, ".0").when(lost_exponent, "E0").otherwise(""))
+    text = F.try_variant_get(value, "$", "string")
+    lost_fraction = F.schema_of_variant(value).endswith(",0)") & text.try_cast("bigint").isNotNull()
+    return F.concat(text, F.when(lost_fraction, ".0").otherwise(""))
 
 
 def convert(value: Column, data_type: T.DataType) -> Column:
@@ -127,7 +126,11 @@ def convert(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.MapType) and isinstance(data_type.keyType, T.StringType):
         entries = value.try_cast("map<string,variant>")
         return F.transform_values(entries, lambda _, entry: convert(entry, data_type.valueType))
-    return _convert_text(text_of(value), data_type)
+    converted = _convert_text(text_of(value), data_type)
+    if isinstance(data_type, T.DecimalType):
+        # A number with an exponent has been rounded to a double, and its text no longer shows that.
+        return F.when(variant_tag(value) != "DOUBLE", converted)
+    return converted
 
 
 def _convert_text(text: Column, data_type: T.DataType) -> Column:

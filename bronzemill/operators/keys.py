@@ -10,48 +10,54 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzemill.functions.columns import all_of, all_present, column, quoted, type_of
+from bronzemill.operators.upsert import matched
+from bronzemill.session import broadcast_limit
 
 # Types whose values come back unchanged from text, which is how key ranges are carried.
 _RANGED_TYPES = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampNTZType)
+# A generous allowance for each field of a key in a hash table, and for the entry itself.
 _BYTES_PER_FIELD = 16
 
 
 @dataclass(frozen=True)
-class KeySummary:
-    """A source's keys in brief.
+class SourceKeys:
+    """The key columns of a source, measured and ready to be joined with a large table.
 
-    ``n_bytes`` is their size in memory, repeats included. ``in_range`` holds for every row
-    that could match one of them, and lets a Parquet scan skip row groups.
+    ``rows`` is marked for broadcast if, and only if, its size is within the session's limit.
+    ``in_range`` holds for every row that could match, and lets a Parquet scan skip row groups.
     """
 
+    rows: DataFrame
     n_rows: int
-    n_null_keys: int
-    n_bytes: int
+    n_null: int
+    is_broadcast: bool
     in_range: Column
 
+    def candidates(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that may have one of these keys, as few as is possible without a shuffle."""
+        near = stored.where(self.in_range)
+        return matched(near, self.rows, self.rows.columns) if self.is_broadcast else near
 
-def key_bytes(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A generous estimate of the memory that a row's key takes in a hash table."""
-    variable = [key for key in keys if not isinstance(type_of(rows, key), _RANGED_TYPES)]
-    text = F.concat_ws("", *[column(key).cast("string") for key in variable])
-    return F.octet_length(text) + _BYTES_PER_FIELD * (len(keys) + 1)
 
-
-def summarize_keys(source: DataFrame, keys: Sequence[str]) -> KeySummary:
-    """Measure the keys in one scan of their columns."""
+def measure_keys(source: DataFrame, keys: Sequence[str]) -> SourceKeys:
+    """Count the keys and find their size and range, in one scan of their columns."""
     types = {key: type_of(source, key) for key in keys}
     ranged = [key for key in keys if isinstance(types[key], _RANGED_TYPES)]
-    n_rows, n_keyed, n_bytes, *ranges = source.agg(
+    as_text = F.concat_ws("", *[column(key).cast("string") for key in keys if key not in ranged])
+    n_rows, n_keyed, n_text_bytes, *ranges = source.agg(
         F.count("*"),
         F.count_if(all_present(keys)),
-        F.sum(key_bytes(source, keys)),
+        F.zeroifnull(F.sum(F.octet_length(as_text))),
         *[F.array(F.min(key), F.max(key)).cast("array<string>") for key in quoted(ranged)],
     ).first()
     in_range = all_of(
         column(key).between(*[F.lit(bound).cast(types[key]) for bound in bounds])
         for key, bounds in zip(ranged, ranges)
     )
-    return KeySummary(n_rows, n_rows - n_keyed, n_bytes or 0, in_range)
+    n_bytes = n_text_bytes + n_rows * _BYTES_PER_FIELD * (len(keys) + 1)
+    is_broadcast, rows = n_bytes <= broadcast_limit(source.sparkSession), source.select(*quoted(keys))
+    rows = F.broadcast(rows) if is_broadcast else rows
+    return SourceKeys(rows, n_rows, n_rows - n_keyed, is_broadcast, in_range)
 
 
 def latest_per_key(

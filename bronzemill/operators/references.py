@@ -14,6 +14,8 @@ from bronzemill.operators.upsert import unmatched
 
 @dataclass(frozen=True)
 class Reference:
+    """A foreign key: each value of the child column should occur in the parent column."""
+
     child_table: str
     child_column: str
     parent_table: str

@@ -51,7 +51,7 @@ def newer_than_stored(
     """The source rows that no stored row of their key equals or beats in ``version_column``."""
     version = column(version_column)
     stored = (
-        matched(target.where(version.isNotNull()), source, keys)
+        target.where(version.isNotNull())
         .groupBy(*quoted(keys))
         .agg(F.max(version).alias("_stored_version"))
     )

@@ -24,6 +24,8 @@ from bronzemill.tables.table import LAYER, BronzeTable, Version
 
 @dataclass(frozen=True)
 class LoadReport:
+    """A committed full load, a few of its rows as JSON, and the source lines that gave no row."""
+
     table: BronzeTable
     version: Version
     sample: Sequence[str]

@@ -32,6 +32,8 @@ _LAST_READ = "last-read"
 
 @dataclass(frozen=True)
 class IncrementReport:
+    """The mark that a run started from, the schema of what it read, and its merge."""
+
     watermark: Watermark
     schema: StructType
     merge: MergeResult

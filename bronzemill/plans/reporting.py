@@ -21,6 +21,7 @@ def log_rows(subject: str, schema: StructType, sample: Sequence[str], n_left_out
 
 
 def log_merge(path: str, merge: MergeResult) -> None:
+    """Show what a merge did."""
     log.info(
         "%s (version %d): of %d rows, %d updated and %d inserted, %d of them with a null key;"
         " %d files rewritten",

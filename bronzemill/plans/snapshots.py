@@ -22,6 +22,8 @@ from bronzemill.tables.table import BronzeTable
 
 @dataclass(frozen=True)
 class DeletionReport:
+    """A merge, and the rows that are marked deleted after it, by this run or an earlier one."""
+
     merge: MergeResult
     n_marked_deleted: int
 

@@ -24,6 +24,8 @@ class Extract:
 
 
 class Source(Protocol):
+    """Anything that a job can read from."""
+
     def extract(self, spark: SparkSession, like: StructType | None = None) -> Extract:
         """Declare a read. A source without a schema of its own takes the one in ``like``."""
 
@@ -31,6 +33,7 @@ class Source(Protocol):
 def extract(
     spark: SparkSession, source: Source | DataFrame, like: StructType | None = None
 ) -> Extract:
+    """Declare a read of either kind of source."""
     return Extract(source) if isinstance(source, DataFrame) else source.extract(spark, like)
 
 

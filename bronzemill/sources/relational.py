@@ -72,7 +72,8 @@ class RelationalTable:
         read = partial(spark.read.jdbc, self.address, properties=self.jdbc_properties())
         rows = read(self.table)
         if not self.split_column:
-            return rows
+            # One connection is one task, which would otherwise write the whole table as one file.
+            return rows.hint("rebalance")
         mark = "`" if self.address.startswith(_BACKTICK_DIALECTS) else '"'
         name = mark + self._split_name(rows).replace(mark, mark * 2) + mark
         extremes = read(f"(SELECT MIN({name}) AS low, MAX({name}) AS high FROM {self.table}) extremes")

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from bronzemill.operators.documents import DocumentSchema, split_lines
-from bronzemill.operators.keys import drop_superseded, summarize_keys
+from bronzemill.operators.keys import drop_superseded, measure_keys
 from bronzemill.operators.upsert import newer_than_stored, unmatched
 from bronzemill.operators.volume import hourly_counts
 from bronzemill.streaming.batches import Batch, start
 from bronzemill.tables.layout import Layout
 from bronzemill.tables.merge import merge_into
-from bronzemill.tables.table import BronzeTable, Version
+from bronzemill.tables.table import BronzeTable
 
 
 def append_stream(
@@ -47,8 +47,8 @@ def upsert_stream(
     def store(batch: Batch) -> None:
         if base := batch.claim(table, batch.rows, layout):
             newest = drop_superseded(batch.rows, keys, [version_column])
-            newer = newer_than_stored(newest, _stored_near(batch, base, keys), keys, version_column)
-            merge_into(table, newer, keys, base=base)
+            stored = measure_keys(batch.rows, keys).candidates(base.read())
+            merge_into(table, newer_than_stored(newest, stored, keys, version_column), keys, base=base)
 
     return start(stream, store, checkpoint, interval)
 
@@ -70,7 +70,7 @@ def append_first_deliveries(
 
     def store(batch: Batch) -> None:
         if base := batch.claim(table, batch.rows, layout):
-            stored = _stored_near(batch, base, keys)
+            stored = measure_keys(batch.rows, keys).candidates(base.read())
             table.append(unmatched(drop_superseded(batch.rows, keys, keys), stored, keys), base)
 
     return start(stream, store, checkpoint, interval)
@@ -120,8 +120,3 @@ def watch_hourly_volume(
         table.overwrite(batch.rows.hint("rebalance"))
 
     return start(counts, store, checkpoint, interval, "complete")
-
-
-def _stored_near(batch: Batch, base: Version, keys: Sequence[str]) -> DataFrame:
-    """The stored rows within the batch's range of keys. The scan skips row groups outside it."""
-    return base.read().where(summarize_keys(batch.rows, keys).in_range)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Container, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import accumulate
@@ -58,7 +58,7 @@ class FileSet:
 
     @cached_property
     def files(self) -> frozenset[str]:
-        return frozenset(map(self.relative, self._uris))
+        return frozenset(self._by_tail.values())
 
     @cached_property
     def partitions(self) -> dict[tuple[str | None, ...], set[str]]:
@@ -70,16 +70,18 @@ class FileSet:
 
     def relative(self, uri: str) -> str:
         """The name in ``files`` for a ``FILE_URI``."""
-        return unquote(self._tail(uri))
+        return self._by_tail[self._tail(uri)]
 
     def file_id(self) -> Column:
         """A number for ``FILE_URI`` that is cheap to shuffle. Rarely, two files share one."""
         return F.crc32(F.substring_index(FILE_URI, "/", -self._depth))
 
-    def with_ids(self, ids: Container[int]) -> frozenset[str]:
-        """The files whose ``file_id`` is among ``ids``."""
-        tails = map(self._tail, self._uris)
-        return frozenset(unquote(tail) for tail in tails if zlib.crc32(tail.encode()) in ids)
+    def with_ids(self, ids: Iterable[int]) -> frozenset[str]:
+        """The files whose ``file_id`` is among ``ids``. An id of no file is an error."""
+        by_id: dict[int, list[str]] = {}
+        for tail, file in self._by_tail.items():
+            by_id.setdefault(zlib.crc32(tail.encode()), []).append(file)
+        return frozenset(file for file_id in ids for file in by_id[file_id])
 
     def in_partitions_of(self, files: Iterable[str]) -> frozenset[str]:
         """All files of the partitions that the given ones lie in."""
@@ -90,6 +92,7 @@ class FileSet:
         return self.without(self.files.difference(files))
 
     def without(self, files: Iterable[str]) -> FileSet:
+        """The other files, each listed under its widest folder that is still complete."""
         incomplete = {prefix for file in files for prefix in _prefixes(file)}
         if not incomplete:
             return self
@@ -118,8 +121,9 @@ class FileSet:
         return "/".join(uri.split("/")[-self._depth :])
 
     @cached_property
-    def _uris(self) -> list[str]:
-        return self._scan.inputFiles()
+    def _by_tail(self) -> dict[str, str]:
+        """Each file under the part of its URI that follows ``data_dir``."""
+        return {tail: unquote(tail) for tail in map(self._tail, self._scan.inputFiles())}
 
     @cached_property
     def _scan(self) -> DataFrame:
@@ -169,6 +173,7 @@ class Draft:
 
 
 def folder_of(file: str) -> str:
+    """A file's path without its name."""
     return file.rpartition("/")[0]
 
 

@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 
 from bronzemill.errors import AmbiguousMatch, ConfigurationError
 from bronzemill.functions.columns import quoted
-from bronzemill.operators.keys import summarize_keys
+from bronzemill.operators.keys import SourceKeys, measure_keys
 from bronzemill.operators.profile import sample_lines
 from bronzemill.operators.schema import common_columns, merged_schema
 from bronzemill.operators.upsert import incoming, unmatched
 from bronzemill.scratch import scratch_folder
-from bronzemill.tables.files import Draft
-from bronzemill.tables.overlap import find_overlap
+from bronzemill.tables.files import Draft, FileSet
+from bronzemill.tables.overlap import Overlap, find_overlap
 from bronzemill.tables.table import BronzeTable, Version
 
 
@@ -39,6 +39,16 @@ class MergeResult:
     sample: Sequence[str]
 
 
+@dataclass(frozen=True)
+class _Staged:
+    """The source, written to ``draft``. ``rows`` has the columns that it shares with the table."""
+
+    draft: Draft
+    data: FileSet
+    rows: DataFrame
+    keys: SourceKeys
+
+
 def merge_into(
     table: BronzeTable,
     source: DataFrame,
@@ -63,57 +73,68 @@ def merge_into(
     _require_keys(base, source, keys)
     schema = merged_schema(base.schema, source.schema, evolve=evolve_schema)
     target = base.data if schema == base.schema else replace(base.data, schema=schema)
-
-    draft = Draft(target)
-    staged = draft.write(source.to(schema))
-    changes = staged.read().select(*quoted(common_columns(schema, source.schema)))
-    summary, sample = summarize_keys(changes, keys), sample_lines(changes)
+    staged = _stage(source, target, keys)
+    sample = sample_lines(staged.rows)
 
     with scratch_folder(table.spark, "shared-keys") as folder:
-        overlap = find_overlap(target, changes, keys, summary, folder)
+        overlap = find_overlap(target, staged.keys, folder)
         if overlap.n_ambiguous:
-            draft.discard()
+            staged.draft.discard()
             raise AmbiguousMatch(
                 f"{overlap.n_ambiguous} stored keys ({', '.join(keys)}) have several source rows"
             )
-
         if set_unmatched or num_files:
             replaced = target.files
-        elif base.catalog_name and summary.n_rows:
+        elif base.catalog_name and staged.keys.n_rows:
             # A catalog gives a partition one folder, so the partition is rewritten as a whole.
-            replaced = target.in_partitions_of(overlap.files | staged.files)
+            replaced = target.in_partitions_of(overlap.files | staged.data.files)
         else:
             replaced = overlap.files
-        old_rows = target.only(replaced).read()
-        kept = unmatched(old_rows, overlap.keys, keys).withColumns(dict(set_unmatched or {}))
-
-        # The staged rows are final unless they need values or a number of copies from the target.
-        lacks_columns = len(changes.columns) < len(schema)
-        needs_target = lacks_columns or (overlap.repeated_in_target and not collapse_matches)
-        if needs_target or num_files:
-            new_rows = incoming(old_rows, changes, keys) if needs_target else changes
-            written = Draft(target).write(kept.unionByName(new_rows), num_files)
-            draft.discard()
-        elif replaced:
-            # A broadcast join leaves the rows of each partition together, as they were read.
-            written = draft.write_as_is(kept) if overlap.is_broadcast else draft.write(kept)
-        elif summary.n_rows:
-            written = staged
-        else:
-            written = target.only([])
-            draft.discard()
+        if collapse_matches:
+            overlap = replace(overlap, repeated_in_target=False)
+        written = _rewrite(target.only(replaced), staged, overlap, set_unmatched or {}, num_files)
 
     counts = {
-        "n_source_rows": summary.n_rows,
+        "n_source_rows": staged.keys.n_rows,
         "n_updated": overlap.n_keys,
-        "n_inserted": summary.n_rows - overlap.n_keys,
-        "n_null_keys": summary.n_null_keys,
+        "n_inserted": staged.keys.n_rows - overlap.n_keys,
+        "n_null_keys": staged.keys.n_null,
         "n_files_rewritten": len(replaced),
     }
     merged = base.with_data(target.without(replaced).plus(written))
     return MergeResult(table.commit(merged, "merge", **counts), sample=sample, **counts)
 
 
+def _stage(source: DataFrame, target: FileSet, keys: Sequence[str]) -> _Staged:
+    draft = Draft(target)
+    data = draft.write(source.to(target.schema))
+    rows = data.read().select(*quoted(common_columns(target.schema, source.schema)))
+    return _Staged(draft, data, rows, measure_keys(rows, keys))
+
+
+def _rewrite(
+    old: FileSet, staged: _Staged, overlap: Overlap, assigned: Mapping[str, Column], num_files: int | None
+) -> FileSet:
+    """The files that take the place of ``old``: its unmatched rows, and the source's."""
+    keys, old_rows = staged.keys.rows.columns, old.read()
+    kept = unmatched(old_rows, overlap.keys, keys).withColumns(dict(assigned))
+
+    # The staged rows are final unless they need values or a number of copies from the target.
+    needs_target = len(staged.rows.columns) < len(old.schema) or overlap.repeated_in_target
+    if needs_target or num_files:
+        new_rows = incoming(old_rows, staged.rows, keys) if needs_target else staged.rows
+        written = Draft(old).write(kept.unionByName(new_rows), num_files)
+        staged.draft.discard()
+        return written
+    if old.paths:
+        # A broadcast join leaves the rows of each partition together, as they were read.
+        return staged.draft.write_as_is(kept) if staged.keys.is_broadcast else staged.draft.write(kept)
+    if staged.keys.n_rows:
+        return staged.data
+    staged.draft.discard()
+    return old
+
+
 def _require_keys(base: Version, source: DataFrame, keys: Sequence[str]) -> None:
     if not keys or isinstance(keys, str):
         raise ConfigurationError("a merge needs a list of key columns")

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzemill.functions.columns import all_present, quoted
-from bronzemill.operators.keys import KeySummary
+from bronzemill.operators.keys import SourceKeys
 from bronzemill.operators.upsert import matched
 from bronzemill.scratch import materialize
-from bronzemill.session import broadcast_limit
 from bronzemill.storage import FreshFolder
 from bronzemill.tables.files import FILE_URI, FileSet
 
@@ -31,29 +30,22 @@ class Overlap:
     """
 
     keys: DataFrame
-    is_broadcast: bool = True
     files: frozenset[str] = frozenset()
     n_keys: int = 0
     n_ambiguous: int = 0
     repeated_in_target: bool = False
 
 
-def find_overlap(
-    target: FileSet, source: DataFrame, keys: Sequence[str], summary: KeySummary, folder: FreshFolder
-) -> Overlap:
+def find_overlap(target: FileSet, source: SourceKeys, folder: FreshFolder) -> Overlap:
     """Compare the keys. ``folder`` must outlive the result; one row per file is collected."""
-    source_keys = source.select(*quoted(keys))
-    if summary.n_rows == summary.n_null_keys or not target.paths:
-        return Overlap(source_keys.where(F.lit(False)))
+    if source.n_rows == source.n_null or not target.paths:
+        return Overlap(source.rows.where(F.lit(False)))
 
-    stored = target.read_with_origin().where(summary.in_range)
-    stored = stored.select(*quoted(keys), FILE_URI, target.file_id().alias("_file_id"))
-    is_broadcast = summary.n_bytes <= broadcast_limit(source.sparkSession)
-    if is_broadcast:
-        join_keys = F.broadcast(source_keys)
-        shared = _shared_keys(matched(stored, join_keys, keys), source_keys, keys)
-    else:
-        join_keys = shared = materialize(_shared_keys(stored, source_keys, keys), folder)
+    keys, candidates = source.rows.columns, source.candidates(target.read_with_origin())
+    stored = candidates.select(*quoted(keys), FILE_URI, target.file_id().alias("_file_id"))
+    shared, join_keys = _shared_keys(stored, source.rows, keys), source.rows
+    if not source.is_broadcast:
+        shared = join_keys = materialize(shared, folder)
 
     figures = (
         shared.groupBy("_file_id")
@@ -73,7 +65,6 @@ def find_overlap(
         files = target.with_ids({file["_file_id"] for file in figures})
     return Overlap(
         join_keys,
-        is_broadcast,
         files,
         n_keys=sum(file.n_keys for file in figures),
         n_ambiguous=sum(file.n_ambiguous for file in figures),

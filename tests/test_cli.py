@@ -62,6 +62,14 @@ def test_a_table_is_loaded_extended_compacted_and_queried(spark, run, stored, tm
     assert "1003" in capsys.readouterr().out
 
 
+def test_a_first_upsert_creates_the_table_with_its_layout_and_reader_options(spark, run, tmp_path):
+    (tmp_path / "log.csv").write_text("k;at;v\n1;2024-02-10;x\n")
+    source = "--format csv --address HERE --collection log --option header=true --option sep=;"
+    layout = "--month-of at --drop-columns v"
+    assert run(f"upsert --path HERE/log {source} --keys k --watermark-column at --strict {layout}") == 0
+    assert_rows(BronzeTable(spark, str(tmp_path / "log")).read(), [("1", "2024-02-10", 2024, 2)])
+
+
 def test_the_daily_run_fails_if_a_load_does_but_loads_the_rest(run, stored, tmp_path, log_text):
     loads = [{"kind": "relational", "address": "env:DUMPS", "table": name} for name in ("absent", "first")]
     (tmp_path / "loads.json").write_text(json.dumps(loads))

@@ -1,5 +1,7 @@
 """Reading JSON lines with a declared schema. The broken lines are made up for these tests."""
 
+import json
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -32,7 +34,7 @@ CONVERSIONS = {
     "string": {
         **{'"\\u00e9\\"\\n"': 'é"\n', '" x "': " x ", '"null"': "null", "null": None, "12": "12"},
         **{"12.5": "12.5", "12.0": "12.0", "true": "true", '{"b": [1, null]}': '{"b":[1,null]}'},
-        **{str(10**30): str(10**30), '"\\ud83c\\udfac"': "\U0001f3ac"},
+        **{"1e3": "1000.0", str(10**30): str(10**30), '"\\ud83c\\udfac"': "\U0001f3ac"},
     },
     "date": {'"2024-01-01T00:30:00+01:00"': date(2023, 12, 31), "20240101": None},
     "timestamp_ntz": {'"2024-03-10T02:30:00Z"': datetime(2024, 3, 10, 2, 30), '"2023-02-29"': None},
@@ -53,6 +55,29 @@ def test_a_line_is_a_document_only_if_it_is_one_standard_object(lines):
     assert_rows(rejected.select("doc", "reason"), [(text, "malformed") for text in MALFORMED])
 
 
+def test_damaged_lines_are_judged_as_a_standard_parser_judges_them(lines):
+    chance = random.Random(11)
+    sound = json.dumps({"a": [-1.5e-30, 0, {"b": None}], "c": 'é"\n', "d": {}, "e": True})
+    pieces = ["", *'{}[]",:\\/-+.e01 \t\n\x00\x7f\xa0\u2028']
+
+    def damaged():
+        text = sound
+        for _ in range(chance.randint(1, 2)):
+            place = chance.randint(0, len(text))
+            text = text[:place] + chance.choice(pieces) + text[place + chance.randint(0, 1) :]
+        return text
+
+    def is_document(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    texts = [damaged() for _ in range(20_000)]
+    _, rejected = split_lines(lines(texts), "doc", DocumentSchema("a array<string>, c string"))
+    assert_rows(rejected.select("doc"), [(text,) for text in texts if not is_document(text)])
+
+
 @pytest.mark.parametrize("data_type", CONVERSIONS)
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_an_unfit_value_becomes_null_and_spares_its_row(lines, setting, data_type, ansi):

@@ -71,6 +71,33 @@ def test_rare_nested_and_conflicting_fields_all_get_a_column(lines):
     )
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_no_value_of_random_documents_is_lost(lines, seed):
+    chance = random.Random(seed)
+
+    def value(depth):
+        kind = chance.choice(["scalar", "number", "list", "object"] if depth < 3 else ["scalar", "number"])
+        if kind == "list":
+            return [value(depth + 1) for _ in range(chance.randint(0, 2))]
+        if kind == "object":
+            return {name: value(depth + 1) for name in chance.sample("xyz", chance.randint(0, 2))}
+        return chance.choice([None, False, "text"] if kind == "scalar" else [3, 0.25, 2**62 + 1, 10**25 + 1])
+
+    def holds(stored, written):
+        if isinstance(stored, str) and not isinstance(written, str):
+            return json.loads(stored) == written
+        if isinstance(written, dict):
+            return written.keys() <= stored.keys() and all(holds(stored[n], written.get(n)) for n in stored)
+        if isinstance(written, list):
+            return len(stored) == len(written) and all(map(holds, stored, written))
+        return stored == written
+
+    documents = [{"id": n, **{f"field{field}": value(0) for field in range(40)}} for n in range(2)]
+    for row in load(lines(*documents)).collect():
+        for name, stored in row.asDict(recursive=True).items():
+            assert holds(stored, documents[row.id][name])
+
+
 def test_any_depth_is_reached(lines):
     document = 7
     for _ in range(12):

@@ -1,6 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
-from bronzemill.operators.keys import drop_superseded, latest_per_key, repeated_keys, summarize_keys
+from bronzemill.operators.keys import drop_superseded, latest_per_key, measure_keys, repeated_keys
 from bronzemill.operators.upsert import newer_than_stored, upsert
 from tests.support import assert_rows, plan_of
 
@@ -32,13 +33,16 @@ def test_only_a_repeated_key_that_the_target_has_blocks_a_merge(frame):
     assert_rows(repeated_keys(frame(VERSIONS, KEYED + KEYLESS), target, ["k"]), [(1, 3, True), (2, 2, False)])
 
 
-def test_a_summary_measures_keys_and_bounds_them(frame):
-    source = frame("n bigint, name string", [(2**63 - 1, "x" * 1000), (5, None), (None, "y")])
-    summary = summarize_keys(source, ["n", "name"])
-    assert (summary.n_rows, summary.n_null_keys) == (3, 2)
-    assert summary.n_bytes > 1000
-    stored = frame("n bigint", [(4,), (5,), (2**63 - 1,)])
-    assert_rows(stored.where(summary.in_range), [(5,), (2**63 - 1,)])
+@pytest.mark.parametrize("limit, candidates", [("2k", [2**63 - 1]), ("1k", [5, 6, 2**63 - 1])])
+def test_keys_are_broadcast_only_within_the_limit_and_else_bound_a_range(frame, setting, limit, candidates):
+    setting("spark.sql.autoBroadcastJoinThreshold", limit)
+    columns, long_name = "n bigint, name string", "x" * 1000
+    stored = frame(columns, [(n, long_name) for n in (4, 5, 6, 2**63 - 1)])
+
+    keys = measure_keys(frame(columns, [(2**63 - 1, long_name), (5, None), (None, "y")]), ["n", "name"])
+
+    assert (keys.n_rows, keys.n_null, keys.is_broadcast) == (3, 2, limit == "2k")
+    assert_rows(keys.candidates(stored), [(n, long_name) for n in candidates])
 
 
 def test_upsert_matches_by_plain_equality_and_by_column_name(frame):
