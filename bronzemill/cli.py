@@ -195,7 +195,9 @@ def _add_updates(command: Callable[..., ArgumentParser]) -> None:
 def _add_upkeep(command: Callable[..., ArgumentParser]) -> None:
     sql = command("sql", _sql, "run a statement over bronze tables")
     sql.add_argument("statement")
-    sql.add_argument("--path-table", dest="paths", action=_AddPair, metavar="NAME=PATH", help="read as {NAME}")
+    sql.add_argument(
+        "--path-table", dest="paths", action=_AddPair, metavar="NAME=PATH", help="a table to read as {NAME}"
+    )
     sql.add_argument("--rows", type=int, help="rows to show")
     sql.add_argument("--output", metavar="FOLDER", help="write the whole result as Parquet instead")
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -70,8 +71,8 @@ def field_as_text(stored: DataFrame, path: str) -> Column:
     names = path.split(".")
     value, data_type = None, stored.schema
     while names and isinstance(data_type, T.StructType):
-        name = names.pop(0)
-        if name not in data_type.names:
+        name = _stored_name(names.pop(0), data_type.names)
+        if name is None:
             return F.lit(None).cast("string")
         value, data_type = column(name) if value is None else value[name], data_type[name].dataType
     if names:
@@ -107,6 +108,15 @@ def _type_of(field: Row, children: Mapping[tuple, list[Row]]) -> T.DataType:
     return _SCALAR_TYPES.get(field.inferred_type, T.StringType())
 
 
+def _stored_name(name: str, stored: Sequence[str]) -> str | None:
+    """The column of a field, which has a number if another spelling has taken its name."""
+    if name in stored:
+        return name
+    is_taken = name.lower() in map(str.lower, stored)
+    numbered = (other for other in stored if is_taken and re.fullmatch(rf"{re.escape(name)}_\d+", other))
+    return next(numbered, None)
+
+
 def _with_storable_names(data_type: T.DataType) -> T.DataType:
     if isinstance(data_type, T.ArrayType):
         return T.ArrayType(_with_storable_names(data_type.elementType))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bronzemill.functions.columns import quoted
 from bronzemill.scratch import materialize
+from bronzemill.session import shuffle_partitions
 
 _SLICE = "_slice"
 _CARRY = "_carry"
@@ -85,8 +86,7 @@ class OrderedGroups:
 
 def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> OrderedGroups:
     """Cut every group with more than one task's share of the rows into ranges of ``order_by``."""
-    spark = rows.sparkSession
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(rows.sparkSession)
     group = F.xxhash64(*quoted(keys))
     sizes = rows.groupBy(group.alias("group")).count()
     fair_share = sizes.agg(F.sum("count") / n_tasks).scalar()

@@ -16,7 +16,7 @@ from bronzemill.functions.columns import column, quoted
 from bronzemill.functions.timestamps import seconds_between, utc_time
 from bronzemill.operators.upsert import unmatched
 from bronzemill.operators.watermark import Watermark, comparable
-from bronzemill.scratch import materialize
+from bronzemill.scratch import lookup_table, materialize
 
 _MARK = "_watermark"
 # Lags are ranked within bands of 2**18 seconds (three days), and the bands among themselves.
@@ -104,8 +104,7 @@ def _with_run_watermark(feed: DataFrame, start: Watermark, run_column: str) -> D
     earlier_runs = Window.orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
     seen_before = F.max(F.max(comparable(feed, start.column))).over(earlier_runs)
     marks = feed.groupBy(run).agg(F.greatest(start.literal, seen_before).alias(_MARK))
-    # One row per run. Written out, its true size is known and Spark joins it without a shuffle.
-    return feed.join(materialize(marks), [run_column])
+    return feed.join(lookup_table(marks), [run_column])
 
 
 def _is_taken(feed: DataFrame, start: Watermark) -> Column:

@@ -7,10 +7,13 @@ import tempfile
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bronzemill.errors import ConfigurationError
 from bronzemill.storage import FreshFolder, escape_glob
 
+MAX_LOOKUP_ROWS = 100_000
+
 
 def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
     """A new folder under ``spark.checkpoint.dir``, which every executor can reach."""
@@ -29,6 +32,12 @@ def materialize(rows: DataFrame, folder: FreshFolder | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(escape_glob(folder.path))
 
 
+def lookup_table(rows: DataFrame, folder: FreshFolder | None = None) -> DataFrame:
+    """``materialize`` short rows that are usually few, and mark them for broadcast if they are."""
+    written = materialize(rows, folder)
+    return F.broadcast(written) if written.count() <= MAX_LOOKUP_ROWS else written
+
+
 @functools.cache
 def _single_machine_folder() -> str:
     return f"file:{Path(tempfile.mkdtemp(prefix='bronzemill-')).as_posix()}"

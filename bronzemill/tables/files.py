@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from bronzemill.functions.columns import quoted
+from bronzemill.session import shuffle_partitions
 from bronzemill.storage import FreshFolder, escape_glob, join_path
 
 FILE_URI = "_file_uri"
@@ -28,6 +29,8 @@ ROW_IN_FILE = "_row_in_file"
 _WRITE_ID = "bronze_write"
 # Spark's folder name for a null or empty partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# With fewer hash buckets, large partitions often share one. Spark joins up those that stay small.
+_MIN_BUCKETS = 256
 
 
 @dataclass(frozen=True)
@@ -158,7 +161,8 @@ class Draft:
         elif num_files:
             rows = rows.repartition(num_files)
         elif partitions:
-            rows = rows.hint("rebalance", *map(F.col, partitions))
+            n_buckets = max(shuffle_partitions(rows.sparkSession), _MIN_BUCKETS)
+            rows = rows.hint("rebalance", n_buckets, *map(F.col, partitions))
         return self.write_as_is(rows)
 
     def write_as_is(self, rows: DataFrame, **options: str | int) -> FileSet:

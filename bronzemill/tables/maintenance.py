@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bronzemill.errors import ConfigurationError
 from bronzemill.functions.columns import quoted
 from bronzemill.operators.upsert import unmatched
-from bronzemill.scratch import materialize, scratch_folder
+from bronzemill.scratch import lookup_table, scratch_folder
 from bronzemill.storage import escape_glob, join_path
 from bronzemill.tables.files import FILE_URI, ROW_IN_FILE, Draft, FileSet
 from bronzemill.tables.table import BronzeTable, Version
@@ -34,7 +34,7 @@ def compact(table: BronzeTable, max_rows_per_file: int) -> Version:
     base = table.version()
     data, partitions = base.data, quoted(base.layout.partition_columns)
     with scratch_folder(table.spark, "file-offsets") as folder:
-        offsets = materialize(_file_offsets(data, max_rows_per_file), folder)
+        offsets = lookup_table(_file_offsets(data, max_rows_per_file), folder)
         in_order = offsets.where(~F.col("_is_loose")).select(FILE_URI).collect()
         loose = data.files - {data.relative(file[FILE_URI]) for file in in_order}
         if not loose:

@@ -115,6 +115,7 @@ def test_names_that_differ_only_in_case_get_their_own_columns(lines):
     stored = load(lines({"Date": 1, "date": 2, "": 4}, {"Date": 3}))
     assert stored.columns == ["_2", "Date", "date_2"]
     assert_rows(stored, [(4, 1, 2), (None, 3, None)])
+    assert_rows(stored.select(field_as_text(stored, "date")), [("2",), (None,)])
 
 
 def test_fields_are_read_as_text_whatever_type_they_got(lines):

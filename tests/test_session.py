@@ -3,9 +3,10 @@ from types import SimpleNamespace
 import pytest
 
 from bronzemill import ConfigurationError
-from bronzemill.scratch import materialize, scratch_folder
+from bronzemill.scratch import MAX_LOOKUP_ROWS, lookup_table, materialize, scratch_folder
 from bronzemill.session import broadcast_limit
 from bronzemill.storage import FreshFolder, publish_text, read_text
+from tests.support import plan_of
 
 
 def test_given_settings_override_the_defaults(spark):
@@ -26,6 +27,13 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+@pytest.mark.parametrize("n_rows, is_broadcast", [(MAX_LOOKUP_ROWS, True), (MAX_LOOKUP_ROWS + 1, False)])
+def test_a_lookup_table_is_broadcast_only_if_it_is_small(spark, setting, n_rows, is_broadcast):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = spark.range(10).join(lookup_table(spark.range(n_rows)), "id")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
