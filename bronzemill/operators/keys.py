@@ -79,25 +79,24 @@ def latest_per_key(
         return grouped.select("_newest.*", *quoted(totals))
     newest_first = [F.desc_nulls_last(name) for name in quoted(order_by)]
     place = F.row_number().over(Window.partitionBy(*quoted(keys)).orderBy(*newest_first))
-    return keyed.withColumn("_place", place).where("_place = 1").drop("_place")
+    return keyed.withColumn("_version_place", place).where("_version_place = 1").drop("_version_place")
 
 
 def drop_superseded(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """``latest_per_key``, but rows with a null in the key are versions of nothing and all stay.
 
-    The source is read once: equal keyless rows are counted into one and then repeated.
+    Both kinds pass through one window, so that the source is read once. Keyless rows tie for
+    first place, and are grouped by their input partition, which keeps those groups task-sized.
     """
-    row = F.struct(*quoted(rows.columns))
-    keyless = ~all_present(keys)
-    # The input partition is part of a keyless group, which keeps every such group task-sized.
-    identity = F.when(keyless, F.struct(row, F.spark_partition_id()))
-    grouped = (
-        rows.withColumn("_identity", identity)
-        .groupBy(*quoted(keys), "_identity")
-        .agg(F.max_by(row, F.struct(*quoted(order_by))).alias("_row"), F.count("*").alias("_n"))
+    is_keyed = all_present(keys)
+    marked = rows.withColumns(
+        {
+            "_keyless_group": F.when(~is_keyed, F.spark_partition_id()),
+            "_version_order": F.when(is_keyed, F.struct(*quoted(order_by), F.monotonically_increasing_id())),
+        }
     )
-    copies = F.when(keyless, F.col("_n")).otherwise(1)
-    return grouped.select("_row", F.explode(F.sequence(F.lit(1), copies))).select("_row.*")
+    place = F.rank().over(Window.partitionBy(*quoted(keys), "_keyless_group").orderBy(F.desc("_version_order")))
+    return marked.withColumn("_version_place", place).where("_version_place = 1").select(*quoted(rows.columns))
 
 
 def repeated_keys(

@@ -24,6 +24,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The name in ``folder`` that matches ``pattern`` and sorts last, if there is one."""
     file_system, location = _locate(spark, join_path(escape_glob(folder), pattern))

@@ -17,8 +17,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType, TimestampType
 
+from bronzemill.errors import ConfigurationError
 from bronzemill.functions.columns import quoted
 from bronzemill.session import shuffle_partitions
 from bronzemill.storage import FreshFolder, escape_glob, join_path
@@ -29,6 +30,8 @@ ROW_IN_FILE = "_row_in_file"
 _WRITE_ID = "bronze_write"
 # Spark's folder name for a null or empty partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark would spell bytes as text, and an instant in the zone of whichever session writes it.
+_UNFIT_FOR_FOLDER_NAMES = (BinaryType, TimestampType)
 # With fewer hash buckets, large partitions often share one. Spark joins up those that stay small.
 _MIN_BUCKETS = 256
 
@@ -47,6 +50,14 @@ class FileSet:
     partition_columns: tuple[str, ...]
     paths: tuple[str, ...] = ()
 
+    def __post_init__(self):
+        partitioned_by = {name.lower() for name in self.partition_columns}
+        for field in self.schema:
+            if field.name.lower() in (_WRITE_ID, FILE_URI, ROW_IN_FILE):
+                raise ConfigurationError(f"the column name {field.name} is reserved; rename or drop it")
+            if field.name.lower() in partitioned_by and isinstance(field.dataType, _UNFIT_FOR_FOLDER_NAMES):
+                raise ConfigurationError(f"the values of {field.name} would not survive as folder names")
+
     def read(self) -> DataFrame:
         return self._scan.select(*quoted(self.schema.names))
 

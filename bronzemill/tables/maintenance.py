@@ -11,7 +11,7 @@ from bronzemill.errors import ConfigurationError
 from bronzemill.functions.columns import quoted
 from bronzemill.operators.upsert import unmatched
 from bronzemill.scratch import lookup_table, scratch_folder
-from bronzemill.storage import escape_glob, join_path
+from bronzemill.storage import escape_glob, exists, join_path
 from bronzemill.tables.files import FILE_URI, ROW_IN_FILE, Draft, FileSet
 from bronzemill.tables.table import BronzeTable, Version
 
@@ -86,7 +86,8 @@ def unused_files(table: BronzeTable, keep_versions: int) -> DataFrame:
         return reader.load([escape_glob(join_path(current.data.data_dir, path)) for path in paths])
 
     is_settled = F.col("modificationTime") <= F.lit(current.committed_at).cast("timestamp")
-    unused = unmatched(listing([""]).where(is_settled), listing(needed), ["path"])
+    present = listing([""] if exists(table.spark, current.data.data_dir) else [])
+    unused = unmatched(present.where(is_settled), listing(needed), ["path"])
     return unused.select("path", F.col("length").alias("n_bytes"))
 
 

@@ -22,10 +22,15 @@ def test_keyless_rows_supersede_nothing(frame):
     assert_rows(kept, [(1, 2, None), (2, None, "only"), *KEYLESS])
 
 
+def test_rows_need_not_be_comparable_to_be_reduced(frame):
+    rows = frame(VERSIONS, KEYED + KEYLESS).withColumn("document", F.parse_json(F.lit("{}")))
+    assert len(drop_superseded(rows, ["k"], ["at"]).collect()) == 2 + len(KEYLESS)
+
+
 def test_versions_are_reduced_before_the_shuffle(frame):
     rows = frame(VERSIONS, KEYED)
     assert "Partial" in plan_of(latest_per_key(rows, ["k"], ["at"]))
-    assert "partial_max_by" in plan_of(drop_superseded(rows, ["k"], ["at"]))
+    assert "Partial" in plan_of(drop_superseded(rows, ["k"], ["at"]))
 
 
 def test_only_a_repeated_key_that_the_target_has_blocks_a_merge(frame):

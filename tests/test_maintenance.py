@@ -42,6 +42,8 @@ def test_unused_files_are_those_of_old_versions_and_stopped_jobs(spark, table):
         return {Path(file.path.removeprefix("file:")) for file in files}
 
     rows = spark.range(3, numPartitions=1)
+    table.commit(table.blank(rows), "create")
+    assert not listed(keep_versions=1)
     table.replacement(rows)
     of_stopped_job = data_files(table)
     table.overwrite(rows)
@@ -51,4 +53,4 @@ def test_unused_files_are_those_of_old_versions_and_stopped_jobs(spark, table):
 
     assert listed(keep_versions=5) == of_stopped_job
     assert listed(keep_versions=1) == outdated
-    assert still_running.read().count() == table.read(1).count() == 3
+    assert still_running.read().count() == table.read(2).count() == 3

@@ -119,6 +119,12 @@ def test_any_column_can_be_partitioned_by(table, frame, name):
     assert_rows(table.read(), [("x", 1)])
 
 
+@pytest.mark.parametrize("columns", ["p int, Bronze_Write int", "p timestamp, n int", "p binary, n int"])
+def test_columns_that_would_not_read_back_are_refused(table, frame, columns):
+    with pytest.raises(ConfigurationError):
+        table.overwrite(frame(columns), Layout(partition_by=["p"]))
+
+
 def test_dropped_columns_are_not_in_the_files(spark, table, frame):
     rows = frame("k int, at timestamp_ntz, card string", [(1, datetime(2024, 2, 29), "x"), (2, None, "y")])
     table.overwrite(rows, Layout(month_of="at", drop=["at", "card", "unknown"]))
