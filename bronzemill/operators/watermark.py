@@ -78,6 +78,22 @@ def rows_since(source: DataFrame, watermark: Watermark, **boundary: Any) -> Data
     return source.where(is_since(source, watermark, **boundary))
 
 
+def rows_not_yet_stored(
+    source: DataFrame, stored: DataFrame, watermark: Watermark, lookback: timedelta | int | None = None
+) -> DataFrame:
+    """The increment of a log without a key.
+
+    Rows beyond the mark are new. From those that are read again, the stored ones are taken away
+    copy for copy. The source is asked for the two stretches separately.
+    """
+    if watermark.text is None:
+        return source.exceptAll(stored)
+    beyond = is_since(source, watermark, inclusive=False)
+    read_again = rows_since(source, watermark, lookback=lookback).where(~beyond)
+    late = read_again.exceptAll(rows_since(stored, watermark, lookback=lookback))
+    return source.where(beyond).unionByName(late)
+
+
 def watermark_summary(rows: DataFrame, name: str) -> DataFrame:
     """One row: the mark, all rows, those on the mark, and the undated ones it can never see."""
     values = rows.select(comparable(rows, name).alias("value"))

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from bronzemill.operators.keys import drop_superseded
 from bronzemill.operators.runs import rows_taken
 from bronzemill.operators.schema import require_same_schema
-from bronzemill.operators.watermark import Watermark, rows_since
+from bronzemill.operators.watermark import Watermark, rows_not_yet_stored, rows_since
 from bronzemill.plans.reporting import log, log_merge, log_rows
 from bronzemill.sources.base import Source, extract
 from bronzemill.tables.files import Draft
@@ -71,9 +71,8 @@ def incremental_load(
     base = table.open(read.rows, layout)
     base.layout.require_stored([*keys, watermark_column])
 
-    last_read = base.progress.get(_LAST_READ)
-    watermark = stored_watermark(base, watermark_column, last_read and datetime.fromisoformat(last_read))
-    base = base.with_progress(_LAST_READ, read_at and read_at.isoformat())
+    watermark = stored_watermark(base, watermark_column, ceiling=_last_read(base))
+    base = base.with_progress(_LAST_READ, read_at.isoformat() if read_at else None)
     log.info("%s has the watermark %s = %s", table.path, watermark_column, watermark.text)
     increment = rows_since(read.rows, watermark, inclusive=inclusive, lookback=lookback)
     if newest_by:
@@ -99,18 +98,15 @@ def incremental_append(
 ) -> Version:
     """Add the new rows of a log that has no key, and whose rows never change.
 
-    The rows from the mark on are read again, and those that the table has are taken away copy
-    for copy. So a row that the source holds twice is stored twice, and a rerun adds nothing.
+    A row that the source holds twice is stored twice, and a rerun adds nothing.
     """
     base = table.version()
     base.layout.require_stored([watermark_column])
     rows = base.layout.apply(extract(table.spark, source, base.source_schema).rows)
     require_same_schema(base.schema, rows.schema, "an append cannot change columns")
     watermark = stored_watermark(base, watermark_column)
-    offered, stored = (
-        rows_since(side, watermark, lookback=lookback) for side in (rows.to(base.schema), base.read())
-    )
-    written = Draft(base.data).write(offered.exceptAll(stored))
+    unseen = rows_not_yet_stored(rows.to(base.schema), base.read(), watermark, lookback)
+    written = Draft(base.data).write(base.layout.gather(unseen))
     n_rows = written.read().count()
     version = table.commit(base.with_data(base.data.plus(written)), "append", n_inserted=n_rows)
     log.info("%s: %d new rows from the watermark %s on", table.path, n_rows, watermark.text)
@@ -131,3 +127,8 @@ def apply_runs(
     merge = merge_into(table, last_taken, keys, base=base)
     log_merge(table.path, merge)
     return IncrementReport(watermark, last_taken.schema, merge)
+
+
+def _last_read(version: Version) -> datetime | None:
+    recorded = version.progress.get(_LAST_READ)
+    return datetime.fromisoformat(recorded) if recorded else None

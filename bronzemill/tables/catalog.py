@@ -7,6 +7,7 @@ current version. Changing it copies and deletes no data.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import SparkSession
@@ -22,7 +23,7 @@ _VERSION = "bronzemill.version"
 
 
 def require_available(name: str, data: FileSet) -> None:
-    """Refuse a name that belongs to another table: replacing a managed one would delete it."""
+    """Refuse an invalid name, and that of another table: replacing a managed one would delete it."""
     properties = _properties(data.spark, name)
     if properties is not None and properties.get(_OWNER) != _owner(data):
         raise ConfigurationError(f"the catalog name {name} belongs to another table")
@@ -104,10 +105,9 @@ def _owner(data: FileSet) -> str:
 
 
 def _identifier(name: str) -> str:
-    database, _, table = name.partition(".")
-    if not database or not table:
-        raise ConfigurationError(f"{name!r} is not of the form database.table")
-    return f"{quote(database)}.{quote(table)}"
+    if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
+        raise ConfigurationError(f"{name!r} is not database.table in letters, digits and underscores")
+    return ".".join(map(quote, name.split(".")))
 
 
 def _literal(value: str | None) -> str:

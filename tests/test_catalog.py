@@ -67,6 +67,13 @@ def test_the_name_of_another_table_is_refused(spark, table, name):
     assert spark.table(name).count() == 3 and table.latest() is None
 
 
+@pytest.mark.parametrize("invalid", ["orders", "bronze.order-items", "bronze.public.orders"])
+def test_an_invalid_name_is_refused_before_anything_is_written(spark, table, invalid):
+    with pytest.raises(ConfigurationError, match="database.table"):
+        table.overwrite(spark.range(1), catalog_name=invalid)
+    assert not data_files(table)
+
+
 def test_an_interrupted_update_is_made_good_by_the_next_commit(spark, table, frame, name, monkeypatch):
     def lose_connection(*_):
         raise ConnectionError

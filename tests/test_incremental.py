@@ -96,9 +96,10 @@ def test_runs_worked_out_together_equal_one_load_after_another(new_table, frame,
     assert_rows(run_log(feed, target, start, ["txn_id"], "extracted_at"), log)
 
 
-def test_a_log_without_a_key_gains_each_copy_of_a_row_once(table, frame):
-    table.overwrite(frame(ROWS, [ON, UNDATED]), Layout(month_of="at"))
+@pytest.mark.parametrize("stored", [[ON, UNDATED], [UNDATED]], ids=["with a mark", "without"])
+def test_a_log_without_a_key_gains_each_copy_of_a_row_once(table, frame, stored):
+    table.overwrite(frame(ROWS, stored), Layout(month_of="at"))
     log = [BEFORE, ON, ON, ON, AFTER, AFTER, UNDATED]
-    for n_new in (5, 0):
+    for n_new in (len(log) - len(stored), 0):
         assert incremental_append(frame(ROWS, log), table, "at", lookback=TICK).notes == {"n_inserted": n_new}
         assert_rows(table.read().drop("year", "month"), log)
