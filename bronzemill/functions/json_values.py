@@ -16,6 +16,14 @@ from bronzemill.functions.timestamps import from_utc_time, parse_iso_timestamp
 
 DOCUMENT = "_document"
 
+_TAGS_BY_KIND = {
+    "string": ["STRING"],
+    "number": ["BIGINT", "DECIMAL", "DOUBLE"],
+    "object": ["OBJECT"],
+    "array": ["ARRAY"],
+    "boolean": ["BOOLEAN"],
+    "null": ["VOID"],
+}
 # How a value must be written to be stored in a column of each type.
 _SPELLINGS = (
     (T.IntegralType, r"-?\d+"),
@@ -92,12 +100,8 @@ def variant_tag(value: Column) -> Column:
 
 
 def json_kind(tag: Column) -> Column:
-    """JSON's name for a ``variant_tag``: null, boolean, number, string, array or object."""
-    return (
-        F.when(tag == "VOID", "null")
-        .when(tag.isin("BIGINT", "DECIMAL", "DOUBLE"), "number")
-        .otherwise(F.lower(tag))
-    )
+    """JSON's name for a ``variant_tag``."""
+    return F.coalesce(*[F.when(tag.isin(tags), kind) for kind, tags in _TAGS_BY_KIND.items()])
 
 
 def text_of(value: Column) -> Column:

@@ -27,12 +27,12 @@ from bronzemill.scratch import materialize
 _SAMPLE_MARGIN = 1.2
 
 
-def weighted_values(lines: DataFrame, text_column: str, *traits: Column) -> DataFrame:
-    """Every ``path``, ``value`` and ``tag`` of one document per shape, which stands for ``n``.
+def count_values(lines: DataFrame, text_column: str, *traits: Column) -> DataFrame:
+    """The number ``n`` of values for each ``path`` and ``tag``; lines that are no document have no tag.
 
     Documents have the same shape if they agree in their fields, the kinds of those, and any
-    further ``traits`` of the line. Shapes are few and are counted before the shuffle, so only a
-    sliver of the collection is taken apart. Lines that are no document have a null ``tag``.
+    further ``traits`` of the line. Shapes are few and are counted before the shuffle, and one
+    example of each is taken apart. ``largest`` is the greatest size of a number in the examples.
     """
     shape = F.xxhash64(F.schema_of_variant(DOCUMENT), *traits)
     examples = (
@@ -40,12 +40,18 @@ def weighted_values(lines: DataFrame, text_column: str, *traits: Column) -> Data
         .groupBy(shape.alias("shape"))
         .agg(F.count("*").alias("n"), F.any_value(DOCUMENT).alias("example"))
     )
-    values = examples.select("n", F.inline(all_values(F.col("example"))))
-    return values.withColumn("tag", variant_tag(F.col("value")))
+    value = F.col("value")
+    size = F.when(F.col("tag").isin("BIGINT", "DECIMAL"), F.abs(value.cast("double")))
+    return (
+        examples.select("n", F.inline(all_values(F.col("example"))))
+        .withColumn("tag", variant_tag(value))
+        .groupBy("path", "tag")
+        .agg(F.sum("n").alias("n"), F.max(size).alias("largest"))
+    )
 
 
-def field_types(values: DataFrame, *figures: Column) -> DataFrame:
-    """Sum up ``weighted_values`` by path. A field of conflicting kinds, or of none, is text."""
+def field_types(counts: DataFrame) -> DataFrame:
+    """Sum up ``count_values`` by path. A field of conflicting kinds, or of none, is text."""
     tag = F.col("tag")
     kind = F.when(tag != "VOID", json_kind(tag))
     has_conflict = F.coalesce(F.min(kind) != F.max(kind), F.lit(False))
@@ -56,21 +62,21 @@ def field_types(values: DataFrame, *figures: Column) -> DataFrame:
         .when(F.max(kind) == "number", F.when(has_fraction, "double").otherwise("bigint"))
         .otherwise(F.max(kind))
     )
-    return values.groupBy("path").agg(
+    return counts.groupBy("path").agg(
         inferred_type.alias("inferred_type"),
         has_conflict.alias("has_conflict"),
         F.sum("n").alias("n_present"),
         F.sum(F.when(kind.isNull(), 0).otherwise(F.col("n"))).alias("n_values"),
-        *figures,
+        F.zeroifnull(F.max("largest")).alias("largest"),
     )
 
 
 def field_report(lines: DataFrame, text_column: str) -> DataFrame:
     """One row per dotted field path, through objects but not arrays: its type and frequency."""
     is_field = (F.size("path") > 0) & ~F.exists("path", lambda name: name.isNull())
-    values = weighted_values(lines, text_column).where(is_field)
-    dotted = values.withColumn("path", F.array_join("path", "."))
-    return field_types(dotted).withColumnRenamed("path", "field_path")
+    counts = count_values(lines, text_column).where(is_field)
+    dotted = counts.withColumn("path", F.array_join("path", "."))
+    return field_types(dotted).withColumnRenamed("path", "field_path").drop("largest")
 
 
 def monthly_drift(lines: DataFrame, text_column: str, date_field: str) -> DataFrame:

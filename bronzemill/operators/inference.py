@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from bronzemill.errors import ConfigurationError
 from bronzemill.functions.columns import column
 from bronzemill.functions.json_values import DOCUMENT, member, text_of
-from bronzemill.operators.census import documents, field_types, weighted_values
+from bronzemill.operators.census import count_values, documents, field_types
 
 # A collection with more fields keeps data in its names. It needs a declared map or variant.
 MAX_INFERRED_FIELDS = 10_000
@@ -48,10 +48,8 @@ def infer_schema(lines: DataFrame, text_column: str) -> InferredSchema:
     No value is lost to its type: a field is text if its kinds conflict, or if it mixes
     fractions with whole numbers that are too long for a double.
     """
-    size = F.abs(F.col("value").try_cast("double"))
-    is_long = F.col("tag").isin("BIGINT", "DECIMAL") & (size >= 10**_DOUBLE_DIGITS)
-    values = weighted_values(lines, text_column, _places_of_long_numbers(column(text_column)))
-    fields = field_types(values, F.bool_or(is_long).alias("is_long")).take(MAX_INFERRED_FIELDS + 1)
+    counts = count_values(lines, text_column, _places_of_long_numbers(column(text_column)))
+    fields = field_types(counts).take(MAX_INFERRED_FIELDS + 1)
     if len(fields) > MAX_INFERRED_FIELDS:
         raise ConfigurationError(f"over {MAX_INFERRED_FIELDS} fields: declare a schema instead")
     children, n_left_out = defaultdict(list), 0
@@ -103,7 +101,7 @@ def _type_of(field: Row, children: Mapping[tuple, list[Row]]) -> T.DataType:
         return T.ArrayType(_type_of(below[0], children) if below else T.StringType())
     if field.inferred_type == "struct" and below:
         return _struct_at(tuple(field.path), children)
-    if field.inferred_type == "double" and field.is_long:
+    if field.inferred_type == "double" and field.largest >= 10**_DOUBLE_DIGITS:
         return T.StringType()
     return _SCALAR_TYPES.get(field.inferred_type, T.StringType())
 
