@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,8 +78,7 @@ def latest_per_key(
         grouped = keyed.groupBy(*quoted(keys)).agg(newest.alias("_newest"), *named)
         return grouped.select("_newest.*", *quoted(totals))
     newest_first = [F.desc_nulls_last(name) for name in quoted(order_by)]
-    place = F.row_number().over(Window.partitionBy(*quoted(keys)).orderBy(*newest_first))
-    return keyed.withColumn("_version_place", place).where("_version_place = 1").drop("_version_place")
+    return _in_first_place(keyed, F.row_number(), Window.partitionBy(*quoted(keys)).orderBy(*newest_first))
 
 
 def drop_superseded(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -95,8 +94,8 @@ def drop_superseded(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str
             "_version_order": F.when(is_keyed, F.struct(*quoted(order_by), F.monotonically_increasing_id())),
         }
     )
-    place = F.rank().over(Window.partitionBy(*quoted(keys), "_keyless_group").orderBy(F.desc("_version_order")))
-    return marked.withColumn("_version_place", place).where("_version_place = 1").select(*quoted(rows.columns))
+    versions = Window.partitionBy(*quoted(keys), "_keyless_group").orderBy(F.desc("_version_order"))
+    return _in_first_place(marked, F.rank(), versions).select(*quoted(rows.columns))
 
 
 def repeated_keys(
@@ -118,3 +117,9 @@ def repeated_keys(
     )
     stored = target.select(*quoted(keys)).distinct().withColumn("blocks_merge", F.lit(True))
     return repeated.join(stored, list(keys), "left").fillna({"blocks_merge": False})
+
+
+def _in_first_place(rows: DataFrame, place: Column, window: WindowSpec) -> DataFrame:
+    """A filter of this form lets Spark drop each task's other rows before the shuffle."""
+    placed = rows.withColumn("_version_place", place.over(window))
+    return placed.where("_version_place = 1").drop("_version_place")

@@ -95,6 +95,9 @@ def wider_type(target: T.DataType, source: T.DataType) -> T.DataType | None:
     if isinstance(target, T.ArrayType):
         element = wider_type(target.elementType, source.elementType)
         return None if element is None else T.ArrayType(element)
+    if isinstance(target, T.MapType) and target.keyType == source.keyType:
+        value = wider_type(target.valueType, source.valueType)
+        return None if value is None else T.MapType(target.keyType, value)
     if isinstance(target, T.StructType):
         pairs = pair_columns(target, source)
         if all(pair.widened is not None for pair in pairs):

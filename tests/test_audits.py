@@ -63,6 +63,7 @@ def test_a_profile_counts_code_points_and_takes_empty_values_as_values(frame):
     rows = frame("t string, l array<int>, n double", [("\U0001f3ac", [], float("nan")), ("", None, 1.0)])
     figures = profile_columns(rows).select("column_name", "n_null", "n_distinct", "max_length")
     assert_rows(figures, [("t", 0, 2, 1), ("l", 1, None, 0), ("n", 0, 2, None)])
+    assert_rows(profile_columns(rows.select("l")).select(figures.columns), [("l", 1, None, 0)])
 
 
 def test_a_hot_group_is_sliced_and_gives_the_results_of_a_plain_window(spark):

@@ -60,6 +60,8 @@ def test_a_table_is_loaded_extended_compacted_and_queried(spark, run, stored, tm
     statement = "SELECT 1000 + count(*) FROM shop.from_cli JOIN {same} USING (k)"
     assert run("sql --path-table same=HERE/bronze/first", statement) == 0
     assert "1003" in capsys.readouterr().out
+    assert run("sql --output HERE/result", "SELECT * FROM shop.from_cli") == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), stored())
 
 
 def test_a_first_upsert_creates_the_table_with_its_layout_and_reader_options(spark, run, tmp_path):
@@ -85,3 +87,10 @@ def test_failures_are_explained_without_the_password(run, log_text):
     assert run("load-table --address HERE/sesame --table t --root HERE --password sesame") == 1
     assert "NOT_SET is not set" in log_text() and "name either a --table" in log_text()
     assert "sesame" not in log_text()
+
+
+@pytest.mark.parametrize("argument", ["--retry-wait 4", "--conf spark.master"])
+def test_a_malformed_argument_ends_with_the_usage(run, capsys, argument):
+    with pytest.raises(SystemExit):
+        run(f"daily --loads HERE/loads.json --root HERE {argument}")
+    assert "usage:" in capsys.readouterr().err

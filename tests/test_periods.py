@@ -90,6 +90,13 @@ def test_a_period_is_read_from_its_own_months(table, frame):
     assert_rows(read_period(table, DECEMBER, FEBRUARY).drop("year", "month"), STORED[1:3])
 
 
+def test_a_period_of_an_unpartitioned_table_needs_its_time_column(table, frame):
+    table.overwrite(frame(ROWS, STORED))
+    assert_rows(read_period(table, DECEMBER, FEBRUARY, "at"), STORED[1:3])
+    with pytest.raises(ConfigurationError, match="name a time column"):
+        read_period(table, DECEMBER, FEBRUARY)
+
+
 def test_the_mark_is_read_from_the_last_month(table, frame):
     version = table.overwrite(frame(ROWS, STORED), BY_MONTH)
     spoil(file for file in data_files(table) if file.parent.name != "month=2")

@@ -15,6 +15,7 @@ schema = StructType.fromDDL
         ("a int", "a bigint", "a bigint"),
         ("a float", "a double", "a double"),
         ("a decimal(4,2)", "a decimal(4,1)", "a decimal(5,2)"),
+        ("a map<string,int>", "a map<string,bigint>", "a map<string,bigint>"),
         ("a int, b int", "c int, B int", "a int, b int, c int"),
         ("a array<struct<x:int>>", "a array<struct<y:date,x:bigint>>", "a array<struct<x:bigint,y:date>>"),
     ],
@@ -28,7 +29,12 @@ def test_a_schema_evolves_only_when_asked(target, source, evolved):
 
 @pytest.mark.parametrize(
     "target, source",
-    [("a int", "a string"), ("a bigint", "a double"), ("a decimal(38,0)", "a decimal(2,1)")],
+    [
+        ("a int", "a string"),
+        ("a bigint", "a double"),
+        ("a decimal(38,0)", "a decimal(2,1)"),
+        ("a struct<x:int>", "a struct<x:date>"),
+    ],
 )
 def test_no_evolution_may_lose_values(target, source):
     with pytest.raises(SchemaMismatch, match="no type holds both"):
@@ -55,3 +61,9 @@ def test_values_at_risk_are_counted(frame):
             ("new", None, "int", "added", 1),
         ],
     )
+
+
+def test_every_value_is_at_risk_if_its_type_cannot_be_cast(frame):
+    source = frame("k int, n array<int>", [(1, [1]), (2, None)])
+    report = schema_change_report(frame("k int, n int"), source, ["k"])
+    assert_rows(report.select("column_name", "n_at_risk"), [("k", 0), ("n", 1)])

@@ -34,10 +34,14 @@ def test_a_lookup_table_is_broadcast_only_if_it_is_small(spark, setting, n_rows,
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_without_a_shared_folder_only_a_single_machine_takes_a_local_one():
+    def session_on(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={}, sparkContext=context)
+
+    assert scratch_folder(session_on("local[2]"), "rows").path.startswith("file:")
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+        scratch_folder(session_on("yarn"), "rows")
 
 
 def test_a_fresh_folder_removes_itself_and_nothing_beside_it(spark, tmp_path):

@@ -46,7 +46,11 @@ def database(frame):
     return address
 
 
-@pytest.mark.parametrize("reading", [{}, {"split_column": "ID", "num_ranges": 4}], ids=["whole", "in ranges"])
+@pytest.mark.parametrize(
+    "reading",
+    [{}, {"split_column": "ID", "num_ranges": 4}, {"split_column": "price", "cut_points": [0, 1]}],
+    ids=["whole", "in ranges", "at given cuts"],
+)
 def test_a_jdbc_table_is_copied_unchanged(spark, database, tmp_path, log_text, reading):
     login = {"address": database, "user": "loader", "password": PASSWORD}
     report = load_relational_table(spark, table="links", root=str(tmp_path), **login, **reading)
@@ -78,6 +82,11 @@ def test_ranges_follow_the_values_of_the_last_load(spark, frame, database, tmp_p
     assert rows_per_range(1) == [100]
 
 
+def test_an_empty_table_has_nothing_to_split(spark, frame, database):
+    frame("id int").write.jdbc(database, "vacant")
+    assert RelationalTable(database, "vacant", split_column="id").extract(spark).rows.isEmpty()
+
+
 def test_only_a_number_can_be_split_by(spark, database):
     with pytest.raises(ConfigurationError, match="not numeric"):
         RelationalTable(database, "links", "loader", PASSWORD, split_column="code").extract(spark)
@@ -141,8 +150,10 @@ def test_a_document_store_is_asked_for_a_secondary(spark, table):
 def test_the_older_connector_and_a_preference_in_the_address_are_respected():
     older = Collection("mongo", "mongodb://db.example", "shop", "orders").connector_options()
     assert (older["uri"], older["readPreference.name"]) == ("mongodb://db.example", "secondaryPreferred")
-    address = "mongodb://db.example/?readPreference=primary"
-    assert Collection("mongodb", address, "shop", "orders").connector_options()["connection.uri"] == address
+    for given, added in [("readPreference=primary", ""), ("tls=true", "&readPreference=secondaryPreferred")]:
+        address = f"mongodb://db.example/?{given}"
+        options = Collection("mongodb", address, "shop", "orders").connector_options()
+        assert options["connection.uri"] == address + added
 
 
 def write_export(folder, documents, format="jsonl"):
@@ -161,6 +172,12 @@ def test_lines_that_are_no_document_are_counted(spark, tmp_path, schema, n_docum
     assert_rows(report.table.read(), [(1,)] * n_documents)
 
 
+def test_left_out_lines_are_counted_even_if_nothing_reaches_the_shuffle(spark, tmp_path):
+    export = write_export(tmp_path, ["text", []])
+    shape = {"schema": "id int, at date", "month_of": "at", "register": False}
+    assert load_collection(spark, **export, root=str(tmp_path), **shape).n_left_out == 2
+
+
 def test_a_collection_becomes_a_catalog_table_and_increments_take_its_types(spark, tmp_path):
     export = write_export(tmp_path, [{"_id": {"oid": "a"}, "Date": "2024-01-31", "n": 1.5, "year": "1999"}])
     table = load_collection(spark, **export, root=str(tmp_path), month_of="Date").table

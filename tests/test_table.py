@@ -143,3 +143,10 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_cold_one_by_one(spark
     rows = spark.range(100_000, numPartitions=8).withColumn("g", group)
     files = table.overwrite(rows, Layout(partition_by=["g"])).data.partitions
     assert len(files[("cold",)]) == 1 < len(files[("hot",)])
+
+
+def test_a_file_count_holds_across_partitions_of_any_size(spark, table):
+    rows = spark.range(3000).withColumn("g", F.when(F.col("id") < 10, "cold").otherwise("hot"))
+    files = table.overwrite(rows, Layout(partition_by=["g"]), num_files=4).data.partitions
+    assert {group: len(names) for (group,), names in files.items()} == {"cold": 1, "hot": 4}
+    assert_rows(table.read(), rows)
