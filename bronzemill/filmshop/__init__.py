@@ -1,6 +1,6 @@
 """A film shop's jobs: the library applied to its transactions, accounts, movies and ratings.
 
 Every job takes ``(spark, data_dir)``, where ``data_dir`` holds one Parquet table per source, and
-returns a DataFrame. Jobs that write do so in a lake of their own. Next to each job stands a
-DuckDB statement, named ``..._SQL``, that says independently what it must return.
+returns a DataFrame. Jobs that write do so in a lake of their own. Next to each job with an exact
+result stands a DuckDB statement, named ``..._SQL``, that says independently what it must return.
 """

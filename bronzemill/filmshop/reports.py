@@ -1,7 +1,7 @@
-"""Analysts' queries, which know the bronze tables only by their catalog names.
+"""Analysts' queries, which know the tables only by their catalog names or paths.
 
-The ``_..._QUERY`` statements are Spark SQL. Each sums the transactions per key before it joins
-or counts distinct values, so the reseller's account and the best-selling movie never skew a task.
+The ``_..._QUERY`` statements are Spark SQL. Those that join sum the transactions per key
+first, so the reseller's account and the best-selling movie never skew a task.
 """
 
 from __future__ import annotations
