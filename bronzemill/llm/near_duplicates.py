@@ -101,7 +101,7 @@ def _find_groups(docs: DataFrame, matcher: _Matcher, block_shingles: int) -> Dat
         nodes = stored(_distinct_sets(sketched, matcher))
         members = stored(_shared_buckets(nodes, block_shingles))
         candidates = stored(
-            nodes.join(members.select("node").distinct(), "node")
+            nodes.join(members.select(F.explode(F.array("hub", "node")).alias("node")).distinct(), "node")
             .select("node", "n_shingles", "registers", "leader.key")
             .join(texts.drop("doc_id"), "key")
             .dropDuplicates(["key"])
