@@ -71,11 +71,11 @@ def format_conversations(
         F.regexp_replace(whole_text(), r"<(?=\|im_(?:start|end)\|>)", "< ").alias("text"),
     )
     long = checkpointed(rows.groupBy("conversation").count().where(F.col("count") > turns_per_part))
-    parts = _gathered(rows.join(long, "conversation", "left_anti"), "conversation").withColumns(
-        {"part": F.lit(0).cast("long"), "entry": F.lit(START), "exit": F.lit(END)}
-    )
-    if not long.isEmpty():
-        parts = parts.unionByName(_cut(rows.join(long, "conversation", "left_semi"), costs, turns_per_part))
+    if long.isEmpty():
+        parts = _uncut(rows)
+    else:
+        ordinary, oversized = (rows.join(long, "conversation", how) for how in ("left_anti", "left_semi"))
+        parts = _uncut(ordinary).unionByName(_cut(oversized, costs, turns_per_part))
     render = _for_each(lambda part: _render(**part, costs=costs), _RENDERED)
     rendered = parts.withColumn("rendered", render(F.struct("roles", "texts", "entry", "exit")))
     return rendered.select("conversation.conv_id", "part", "rendered.*")
@@ -95,6 +95,11 @@ def _gathered(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(ordered["role"].alias("roles"), ordered["text"].alias("texts"))
 
 
+def _uncut(rows: DataFrame) -> DataFrame:
+    only_part = {"part": F.lit(0).cast("long"), "entry": F.lit(START), "exit": F.lit(END)}
+    return _gathered(rows, "conversation").withColumns(only_part)
+
+
 def _cut(rows: DataFrame, costs: RepairCosts, turns_per_part: int) -> DataFrame:
     """The parts of long conversations, each with the states in which the best repair enters and leaves it."""
 
