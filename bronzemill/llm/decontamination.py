@@ -41,6 +41,7 @@ _SENTENCE_OPENERS = """
 """.split()
 
 _MIN_FIXED_SHARE = 0.25
+_BYTES_PER_WINDOW, _BYTES_PER_SLOT = 100, 50
 
 
 def mark_contaminated(
@@ -72,7 +73,8 @@ def mark_contaminated(
     if not 1 <= min_item_tokens <= window <= min_overlap:
         raise ValueError("1 <= min_item_tokens <= window <= min_overlap must hold")
     index = checkpointed(_item_windows(benchmark, window, min_item_tokens))
-    row_bytes = 100 + 50 * F.size("slots") + F.octet_length(F.concat_ws("", F.col("item_id").cast("string"), "slots.value"))
+    text_bytes = F.octet_length(F.concat_ws("", F.col("item_id").cast("string"), "slots.value"))
+    row_bytes = _BYTES_PER_WINDOW + _BYTES_PER_SLOT * F.size("slots") + text_bytes
     widths, index_bytes = index.agg(F.collect_set("width"), F.zeroifnull(F.sum(row_bytes))).first()
     shapes = index.select("shape")
     if index_bytes <= max_broadcast_bytes:

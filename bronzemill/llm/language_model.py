@@ -70,7 +70,8 @@ def fit_language_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12
     spark, texts = docs.sparkSession, docs.select("text")
     ship_package(spark)
     n_shards = max(_MIN_SHARDS, order * _size_of(texts) // _TEXT_BYTES_PER_SHARD)
-    counted = texts.mapInArrow(partial(_count, order=order, n_shards=n_shards), "shard long, keys binary, counts binary")
+    count = partial(_count, order=order, n_shards=n_shards)
+    counted = texts.mapInArrow(count, "shard long, keys binary, counts binary")
     every_shard = spark.range(n_shards).select("id", F.lit(b""), F.lit(b""))
     shards = checkpointed(
         counted.union(every_shard)
@@ -208,8 +209,8 @@ def _build_shard(partial_counts: pa.Table, bits_per_entry: int) -> pa.Table:
     keys, which = np.unique(unpacked(partial_counts["keys"], np.uint64), return_inverse=True)
     counts = np.bincount(which, unpacked(partial_counts["counts"], np.uint32)).astype(np.int64)
     single = keys & 1 == 1
-    parts = {"filter": bloom.build_filter(keys, counts, bits_per_entry), "tokens": keys[single], "counts": counts[single]}
-    row = {name: values.tobytes() for name, values in parts.items()}
+    words = bloom.build_filter(keys, counts, bits_per_entry)
+    row = {"filter": words.tobytes(), "tokens": keys[single].tobytes(), "counts": counts[single].tobytes()}
     sizes = {"n_tokens": counts[single].sum(), "n_types": single.sum(), "n_bytes": sum(map(len, row.values()))}
     return pa.Table.from_pylist([{"shard": partial_counts["shard"][0].as_py(), **row, **sizes}])
 

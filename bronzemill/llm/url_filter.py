@@ -123,7 +123,8 @@ def _resolved(base: Column, link: Column) -> Column:
     origin = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0)
     own_path, rest = F.regexp_extract(link, r"^[^?#]*", 0), F.regexp_extract(link, r"(?s)[?#].*", 0)
     folder = F.regexp_extract(F.concat(F.lit("/"), F.substring(_path(base), 2, 2**31 - 1)), r"(?s)^.*/", 0)
-    path = F.when(link.startswith("/"), own_path).when(own_path == "", _path(base)).otherwise(F.concat(folder, own_path))
+    relative = F.when(own_path == "", _path(base)).otherwise(F.concat(folder, own_path))
+    path = F.when(link.startswith("/"), own_path).otherwise(relative)
     return (
         F.when(link.rlike(r"^[A-Za-z][\w+.-]*://"), link)
         .when(link.startswith("//"), F.concat(F.lit("https:"), link))
