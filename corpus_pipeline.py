@@ -22,8 +22,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and empty texts go. A null source is a source of its own, and repeated rows share one verdict.
     """
-    kept = judge_quality(_boxed(docs), host="source").where("kept")
-    return _with_length(kept.select(F.col("row").withField("text", F.col("clean_text")).alias("row")).select("row.*"))
+    renamed = _with_neutral_names(docs)
+    kept = judge_quality(renamed, host="source").where("kept").withColumn("text", F.col("clean_text"))
+    return _with_length(kept.select(renamed.columns).toDF(*docs.columns))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +38,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage. Null texts stay, and repeated rows share one verdict."""
-    marked = mark_contaminated(_boxed(docs), read_table(spark, sf_dir, "benchmark"))
-    return marked.where(~F.col("contaminated")).select("row.*")
+    renamed = _with_neutral_names(docs)
+    marked = mark_contaminated(renamed, read_table(spark, sf_dir, "benchmark"))
+    return marked.where(~F.col("contaminated")).select(renamed.columns).toDF(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,10 +78,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _boxed(docs: DataFrame) -> DataFrame:
-    """What the operators read, beside the whole ``row``, where their results cannot replace a column."""
-    return docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+def _with_neutral_names(docs: DataFrame) -> DataFrame:
+    """Number the columns that the operators do not read, so that no result can replace one."""
+    read = ("doc_id", "text", "source")
+    return docs.toDF(*(name if name in read else f"column_{place}" for place, name in enumerate(docs.columns)))
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("long"))
+    """Keep ``n_chars``, if the documents have it, true to a text that may have been shortened."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
