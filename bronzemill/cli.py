@@ -20,6 +20,8 @@ from pyspark.sql import SparkSession
 
 from bronzemill.errors import ConfigurationError, IngestionError
 from bronzemill.plans.daily import run_loads
+from bronzemill.plans.erasure import erase
+from bronzemill.plans.flat_tables import load_flat_tables
 from bronzemill.plans.full_load import load_collection, load_relational_table
 from bronzemill.plans.incremental import incremental_append, incremental_load
 from bronzemill.plans.periods import backfill_months, repair_months
@@ -30,9 +32,9 @@ from bronzemill.sources.base import redact
 from bronzemill.sources.collections import Collection
 from bronzemill.sources.relational import RelationalTable
 from bronzemill.storage import read_text
-from bronzemill.tables.layout import Layout
+from bronzemill.tables.layout import TABLE_FORMATS, Layout
 from bronzemill.tables.maintenance import compact, unused_files
-from bronzemill.tables.reads import run_sql
+from bronzemill.tables.sql import run_sql
 from bronzemill.tables.table import BronzeTable
 
 _SECRETS = ("address", "user", "password")
@@ -117,6 +119,16 @@ def _unused_files(table: BronzeTable, keep_versions: int, output: str) -> None:
     unused_files(table, keep_versions).write.csv(output, header=True)
 
 
+def _erase(table: BronzeTable, id_column: str, ids: str) -> None:
+    n_left = erase(table, id_column, table.spark.read.text(ids)).n_left
+    if n_left:
+        raise IngestionError(f"the rows are gone from the table, but unused files still hold {n_left} of them")
+
+
+def _flatten(table: BronzeTable, **options: Any) -> None:
+    load_flat_tables(table.read(), **options)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("bronzemill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -143,6 +155,7 @@ def _add_full_loads(command: Callable[..., ArgumentParser]) -> None:
     _add_address(collection, "connection string, or the folder of an export")
     _add_collection_arguments(collection, required=True)
     collection.add_argument("--schema", metavar="DDL", help="columns to take instead of inferring them")
+    collection.add_argument("--keep-whole", nargs="+", metavar="FIELD", help="store as variant, without inference")
     collection.add_argument("--month-of", metavar="FIELD", help="partition by this time's year and month")
 
     daily = command("daily", _daily, "run a list of full loads, retrying those that fail")
@@ -159,6 +172,7 @@ def _add_full_loads(command: Callable[..., ArgumentParser]) -> None:
         load.add_argument("--register", action=BooleanOptionalAction, help="keep bronze.NAME in the catalog")
         load.add_argument("--overwrite-schema", action="store_true", help="accept changed columns")
         load.add_argument("--num-files", type=int)
+        _add_storage_arguments(load)
 
 
 def _add_updates(command: Callable[..., ArgumentParser]) -> None:
@@ -188,15 +202,16 @@ def _add_updates(command: Callable[..., ArgumentParser]) -> None:
     layout.add_argument("--month-of", metavar="COLUMN")
     layout.add_argument("--partition-by", nargs="+", metavar="COLUMN")
     layout.add_argument("--drop-columns", dest="drop", nargs="+", metavar="COLUMN")
+    _add_storage_arguments(layout)
     backfill.add_argument("--first", required=True, type=_month, metavar="YYYY-MM")
     backfill.add_argument("--last", required=True, type=_month, metavar="YYYY-MM")
 
 
 def _add_upkeep(command: Callable[..., ArgumentParser]) -> None:
-    sql = command("sql", _sql, "run a statement over bronze tables")
+    sql = command("sql", _sql, "run a query over bronze tables")
     sql.add_argument("statement")
     sql.add_argument(
-        "--path-table", dest="paths", action=_AddPair, metavar="NAME=PATH", help="a table to read as {NAME}"
+        "--path-table", dest="paths", action=_AddPair, metavar="NAME=PATH", help="a table to read as NAME"
     )
     sql.add_argument("--rows", type=int, help="rows to show")
     sql.add_argument("--output", metavar="FOLDER", help="write the whole result as Parquet instead")
@@ -211,11 +226,23 @@ def _add_upkeep(command: Callable[..., ArgumentParser]) -> None:
     unused = command("unused-files", _on_table(_unused_files), "list the files no recent version needs")
     unused.add_argument("--keep-versions", required=True, type=int)
     unused.add_argument("--output", required=True, metavar="FOLDER", help="where to write the list as CSV")
-
-    for job in (history, restore, register, compaction, unused):
+    erasure = command("erase", _on_table(_erase), "remove the rows of listed ids and give up earlier versions")
+    erasure.add_argument("--id-column", required=True, metavar="COLUMN")
+    erasure.add_argument("--ids", required=True, metavar="FILE", help="text with one id per line")
+    flat = command("flatten", _on_table(_flatten), "store a nested table as flat ones, one for each list")
+    flat.add_argument("--keys", required=True, nargs="+", metavar="COLUMN")
+    flat.add_argument("--root", required=True)
+    flat.add_argument("--name", required=True, help="tables are stored at ROOT/bronze/NAME_PART")
+
+    for job in (history, restore, register, compaction, unused, erasure, flat):
         job.add_argument("--path", required=True, help="the bronze table")
 
 
+def _add_storage_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--table-format", choices=TABLE_FORMATS)
+    parser.add_argument("--mirror", action="store_true", help="keep a plain copy in the table's folder 'current'")
+
+
 def _add_address(parser: ArgumentParser, meaning: str) -> None:
     parser.add_argument("--address", required=True, help=meaning)
     parser.add_argument(

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bronzemill.filmshop.increments import UPSERTED_TRANSACTIONS_SQL
 from bronzemill.filmshop.lake import TXN_KEY, TXN_TIME, Lake, labelled
-from bronzemill.functions.timestamps import quarter_start
 from bronzemill.plans.full_load import full_load
 from bronzemill.plans.incremental import incremental_load
-from bronzemill.plans.periods import chunk_report, load_in_quarters
+from bronzemill.plans.periods import chunk_progress, chunk_report, load_in_quarters
 from bronzemill.tables.table import BronzeTable, Version
 
 
@@ -24,21 +23,21 @@ class Stopped(Exception):
 
 
 class StoppingTable(BronzeTable):
-    """A table whose writer dies with the files of version ``stop_at`` written but not committed."""
+    """A table whose writer dies at the first version that ``is_fatal``, with its files written."""
 
-    def __init__(self, table: BronzeTable, stop_at: int):
+    def __init__(self, table: BronzeTable, is_fatal: Callable[[Version], bool] = lambda _: True):
         super().__init__(table.spark, table.path)
-        self._stop_at = stop_at
+        self._is_fatal = is_fatal
 
     def commit(self, changed: Version, operation: str, **notes) -> Version:
-        if changed.number + 1 == self._stop_at:
+        if self._is_fatal(changed):
             raise Stopped
         return super().commit(changed, operation, **notes)
 
 
 def _stop_and_retry(table: BronzeTable, job: Callable[[BronzeTable], object]) -> DataFrame:
     with suppress(Stopped):
-        job(StoppingTable(table, stop_at=2))
+        job(StoppingTable(table))
     after_stop = table.read()
     job(table)
     seen = labelled("phase", {"after_stop": after_stop, "after_retry": table.read()})
@@ -77,13 +76,16 @@ SELECT 'after_retry', txn_id, txn_date, txn_status, amount FROM ({UPSERTED_TRANS
 
 def chunked_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks of a load by quarter that stopped in its third (or last) chunk and resumed."""
+
+    def is_third_chunk(version: Version) -> bool:
+        n_finished, n_chunks = chunk_progress(version)
+        return n_finished == min(3, n_chunks)
+
     lake = Lake(spark, data_dir)
     source, table = lake.source("txn_later"), lake.table("transactions")
-    n_chunks = source.select(quarter_start(source, TXN_TIME)).distinct().count()
-    empty = table.commit(table.blank(source), "create")
     with suppress(Stopped):
-        load_in_quarters(source, StoppingTable(table, empty.number + min(3, n_chunks)), TXN_TIME)
-    load_in_quarters(source, table, TXN_TIME)
+        load_in_quarters(source, StoppingTable(table, is_third_chunk), TXN_TIME, stage=True)
+    load_in_quarters(source, table, TXN_TIME, stage=True)
     return chunk_report(table, TXN_TIME)
 
 

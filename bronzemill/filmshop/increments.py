@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +25,9 @@ from bronzemill.filmshop.lake import (
 from bronzemill.operators.compare import merge_actions, partition_movements
 from bronzemill.operators.runs import run_log
 from bronzemill.operators.watermark import high_watermark, rows_since, watermark_summary
-from bronzemill.plans.incremental import apply_runs, incremental_load
+from bronzemill.plans.incremental import apply_guarded_runs, apply_runs, incremental_append, incremental_load
 from bronzemill.plans.reporting import log
+from bronzemill.sources.relational import RelationalTable
 from bronzemill.tables.layout import Layout
 
 
@@ -145,6 +146,21 @@ SELECT * FROM accounts ANTI JOIN increment USING (id) UNION ALL BY NAME SELECT *
 """
 
 
+def keyless_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of ratings, which has no key, after its later state was read from a week before the mark."""
+    table = Lake(spark, data_dir).load("ratings")
+    incremental_append(RelationalTable(data_dir, "ratings_later"), table, "rated_at", lookback=timedelta(days=7))
+    return table.read()
+
+
+EXTENDED_RATINGS_SQL = """
+SELECT * FROM ratings
+UNION ALL
+SELECT * FROM (SELECT * FROM ratings_later EXCEPT ALL SELECT * FROM ratings)
+WHERE coalesce(rated_at >= (SELECT max(rated_at) - INTERVAL 7 DAY FROM ratings), true)
+"""
+
+
 def incremental_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of three runs: one into an empty table, one that continues, and its repeat."""
     lake = Lake(spark, data_dir)
@@ -278,6 +294,42 @@ SELECT * FROM last_taken UNION ALL SELECT * FROM txn_later ANTI JOIN last_taken
 """
 
 
+def scheduled_runs_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same runs with marks that never pass the previous read time, so a future date hides nothing."""
+    lake = Lake(spark, data_dir)
+    table, loaded_at = lake.load("txn_later"), datetime(2024, 7, 20, 6, 1)
+    apply_guarded_runs(lake.source("txn_feed"), table, TXN_KEY, TXN_TIME, RUN_TIME, loaded_at=loaded_at)
+    return table.read()
+
+
+TRANSACTIONS_AFTER_GUARDED_RUNS_SQL = """
+WITH RECURSIVE runs AS (
+    SELECT extracted_at, row_number() OVER by_time AS run_no,
+           lag(extracted_at, 1, TIMESTAMP '2024-07-20 06:01:00') OVER by_time AS last_read
+    FROM (SELECT DISTINCT extracted_at FROM txn_feed) WINDOW by_time AS (ORDER BY extracted_at)
+),
+deliveries AS (SELECT DISTINCT txn_id, txn_date, runs.* FROM txn_feed JOIN runs USING (extracted_at)),
+states AS (
+    SELECT 0::BIGINT AS run_no, txn_id, txn_date, NULL::TIMESTAMP AS taken_at
+    FROM (SELECT txn_id FROM txn_later UNION SELECT txn_id FROM txn_feed) LEFT JOIN txn_later USING (txn_id)
+    UNION ALL
+    SELECT old.run_no + 1, old.txn_id, if(new.txn_id IS NULL, old.txn_date, new.txn_date),
+           coalesce(new.extracted_at, old.taken_at)
+    FROM (SELECT *, max(txn_date) OVER () AS mark FROM states) AS old
+    LEFT JOIN deliveries AS new ON new.txn_id = old.txn_id AND new.run_no = old.run_no + 1
+        AND (mark IS NULL OR new.txn_date >= least(mark, last_read))
+    WHERE old.run_no < (SELECT count(*) FROM runs)
+),
+taken AS (
+    SELECT txn_id, taken_at AS extracted_at FROM states
+    WHERE run_no = (SELECT count(*) FROM runs) AND taken_at IS NOT NULL
+)
+SELECT DISTINCT * EXCLUDE (extracted_at) FROM txn_feed SEMI JOIN taken USING (txn_id, extracted_at)
+UNION ALL
+SELECT * FROM txn_later ANTI JOIN taken USING (txn_id)
+"""
+
+
 def scheduled_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each morning's mark, and how many of its documents are skipped, updated and inserted."""
     target, feed = (read_source(spark, data_dir, name) for name in ("txn_later", "txn_feed"))

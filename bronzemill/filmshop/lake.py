@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bronzemill.functions.columns import union_all
+from bronzemill.functions.columns import quote, union_all
 from bronzemill.functions.timestamps import YEAR_MONTH
 from bronzemill.plans.full_load import load_collection
 from bronzemill.scratch import scratch_folder
@@ -25,6 +27,8 @@ ACCOUNT_TIME = "updated_at"
 NEWEST_ACCOUNT = (ACCOUNT_TIME, "change_id")
 RUN_TIME = "extracted_at"
 
+_plain_names_lock = threading.Lock()
+
 
 class Lake:
     """A new lake in the shared scratch folder, so that a job never meets another's tables."""
@@ -60,12 +64,25 @@ class Lake:
         return self.spark.table(name)
 
     def attach(self, *sources: str) -> dict[str, str]:
-        """Put sources into the catalog where they lie, without a copy, and return their names there."""
+        """Give sources read-only catalog names where they lie, without a copy, and return the names."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {LAYER}")
         for name in sources:
-            self.spark.catalog.createTable(self.catalog_name(name), _path(self.data_dir, name), "parquet")
+            files = quote(_path(self.data_dir, name))
+            self.spark.sql(f"CREATE VIEW {self.catalog_name(name)} AS SELECT * FROM parquet.{files}")
         return {name: self.catalog_name(name) for name in sources}
 
+    @contextmanager
+    def plain_names(self, *tables: str) -> Iterator[None]:
+        """Within the block, this lake's registered tables also go by ``bronze.<name>``.
+
+        Lakes take turns at these names. A query that was declared in the block stays valid after it.
+        """
+        with _plain_names_lock, ExitStack() as aliases:
+            for name in tables:
+                self.spark.sql(f"CREATE VIEW {LAYER}.{name} AS TABLE {self.catalog_name(name)}")
+                aliases.callback(self.spark.sql, f"DROP VIEW {LAYER}.{name}")
+            yield
+
 
 def _path(data_dir: str, name: str) -> str:
     return join_path(data_dir, f"{name}.parquet")

@@ -73,7 +73,7 @@ def upsert_file_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, files and fullest file of the merged table when eight files are asked for."""
     lake = Lake(spark, data_dir)
     table = lake.load("txn_first")
-    merge_snapshot(lake.source("txn_later"), table, TXN_KEY, num_files=8)
+    merge_snapshot(lake.source("txn_later"), table, TXN_KEY, num_files=8, stable_source=True)
     return rows_per_file(table.version().data).agg(
         F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
         F.count("*").cast("int").alias("n_files"),

@@ -6,6 +6,8 @@ first, so the reseller's account and the best-selling movie never skew a task.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,11 @@ from bronzemill.filmshop.lake import (
     Lake,
 )
 from bronzemill.functions.columns import all_present
+from bronzemill.operators.history import as_of_join
 from bronzemill.operators.ordered import slice_hot_groups
 from bronzemill.plans.incremental import incremental_load
 from bronzemill.session import run_together
-from bronzemill.tables.reads import run_sql
+from bronzemill.tables.sql import run_sql
 
 _MONTHLY_REVENUE_QUERY = """
 WITH per_account AS (
@@ -87,19 +90,19 @@ GROUP BY ALL
 
 _BUYER_OPINIONS_QUERY = """
 WITH purchases AS (
-    SELECT account_id, movie_id, count(*) AS n_txns FROM IDENTIFIER(:txn_later) GROUP BY ALL
+    SELECT account_id, movie_id, count(*) AS n_txns FROM bronze.txn_later GROUP BY ALL
 ),
-opinions AS (SELECT account_id, movie_id, max(stars) AS stars FROM IDENTIFIER(:ratings) GROUP BY ALL),
+opinions AS (SELECT account_id, movie_id, max(stars) AS stars FROM bronze.ratings GROUP BY ALL),
 per_movie AS (
     SELECT movie_id, tier, sum(n_txns) AS n_txns, count(stars) AS n_rated, sum(stars) AS stars
     FROM purchases
     LEFT JOIN opinions USING (account_id, movie_id)
-    JOIN IDENTIFIER(:accounts) ON id = account_id
+    JOIN bronze.accounts ON id = account_id
     GROUP BY ALL
 )
 SELECT genre, tier, sum(n_txns) AS n_txns, count(catalog_ref) AS n_linked_movies,
        sum(n_rated) AS n_rated, try_divide(CAST(sum(stars) AS DOUBLE), sum(n_rated)) AS mean_stars
-FROM per_movie JOIN {movies} USING (movie_id) LEFT JOIN {movie_links} USING (movie_id)
+FROM per_movie JOIN movies USING (movie_id) LEFT JOIN movie_links USING (movie_id)
 GROUP BY ALL
 """
 
@@ -173,6 +176,29 @@ WINDOW statement AS (PARTITION BY account_id, currency ORDER BY txn_date, txn_id
 """
 
 
+def accounts_as_of_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction with the tier and the country that its account had at that moment."""
+    names = Lake(spark, data_dir).attach("txn_later", "accounts", "account_updates")
+    transactions, accounts, updates = map(spark.table, names.values())
+    versions = accounts.unionByName(updates, allowMissingColumns=True).withColumns(
+        {"account_id": F.col("id"), TXN_TIME: F.col(ACCOUNT_TIME), "account_updated_at": F.col(ACCOUNT_TIME)}
+    )
+    events = transactions.select("txn_id", "account_id", TXN_TIME, "amount", "currency")
+    state = ["account_updated_at", "tier", "country"]
+    return as_of_join(events, versions, ["account_id"], TXN_TIME, state, tie_break=["change_id"])
+
+
+ACCOUNTS_AT_THE_TIME_SQL = """
+WITH versions AS (
+    SELECT * FROM (SELECT * FROM accounts UNION ALL BY NAME SELECT * FROM account_updates)
+    WHERE id IS NOT NULL AND updated_at IS NOT NULL
+)
+SELECT txn_id, account_id, txn_date, amount, currency, updated_at AS account_updated_at, tier, country
+FROM txn_later LEFT JOIN versions ON id = account_id AND updated_at <= txn_date
+QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY updated_at DESC, change_id DESC NULLS LAST) = 1
+"""
+
+
 def extras_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales of ticket add-ons, from the nested lists, by article, currency and means of payment."""
     return run_sql(spark, _EXTRAS_QUERY, parameters=Lake(spark, data_dir).attach("txn_later"))
@@ -215,14 +241,14 @@ GROUP BY ALL
 
 
 def ad_hoc_sql(spark: SparkSession, data_dir: str, statement: str = _BUYER_OPINIONS_QUERY) -> DataFrame:
-    """Any statement over five bronze tables; by default, how buyers rate what they bought.
+    """Any query over five bronze tables; by default, how buyers rate what they bought.
 
-    A statement reads a table by its catalog name as ``IDENTIFIER(:ratings)``. ``{movies}`` and
-    ``{movie_links}`` have no such name, and are read by path.
+    ``bronze.ratings`` reads a table by its catalog name, and ``ratings`` reads it by its path.
     """
-    lake = Lake(spark, data_dir)
-    paths = {name: lake.load(name).path for name in ("movies", "movie_links")}
-    return run_sql(spark, statement, paths, lake.attach("txn_later", "accounts", "ratings"))
+    lake, names = Lake(spark, data_dir), ("txn_later", "accounts", "movies", "movie_links", "ratings")
+    tables = run_together(spark, [partial(lake.load, name, register=True) for name in names])
+    with lake.plain_names(*names):
+        return run_sql(spark, statement, {name: table.path for name, table in zip(names, tables)})
 
 
 BUYER_OPINIONS_SQL = """

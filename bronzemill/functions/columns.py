@@ -21,6 +21,13 @@ def quoted(names: Iterable[str]) -> list[str]:
     return [quote(name) for name in names]
 
 
+def sql_literal(value: str | None) -> str:
+    """Text as an SQL literal. Spark would expand ${...} in a statement, so the dollar sign is escaped too."""
+    if value is None:
+        return "NULL"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quote(name))

@@ -6,16 +6,21 @@ one, so that a bad value costs that value and never the row or the job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzemill.errors import ConfigurationError
 from bronzemill.functions.columns import column, computed_once
+from bronzemill.functions.json_fallback import MAX_DECIMAL_DIGITS, parse_strictly
 from bronzemill.functions.timestamps import from_utc_time, parse_iso_timestamp
+from bronzemill.shipping import ship_package
 
 DOCUMENT = "_document"
 
+_LONG_NUMBER = rf"[0-9][0-9.]{{{MAX_DECIMAL_DIGITS}}}"
 _TAGS_BY_KIND = {
     "string": ["STRING"],
     "number": ["BIGINT", "DECIMAL", "DOUBLE"],
@@ -33,21 +38,26 @@ _SPELLINGS = (
 )
 
 
-def with_document(lines: DataFrame, text_column: str) -> DataFrame:
+def with_document(lines: DataFrame, text_column: str, *, keep_digits: bool = True) -> DataFrame:
     """Add ``DOCUMENT``: the parsed line if it is exactly one standard JSON object, else null.
 
-    Standard JSON lets an object repeat a name, so the session is told to accept that.
+    Ordinary lines stay in the JVM. Those that look whole but are beyond its parser go to
+    ``parse_strictly``, and with ``keep_digits`` so do those with a number that it would round.
     """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = column(text_column)
+    ship_package(lines.sparkSession)
+    text, document = column(text_column), F.col(DOCUMENT)
+    is_ordinary = text.rlike(r"\A\s*\{")
+    if keep_digits:
+        is_ordinary &= ~text.rlike(_LONG_NUMBER)
     # Spark's parser stops after the first value and overlooks whatever follows. In an array
     # that ends with the line's own hash, the hash comes second only if nothing follows.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    pair = F.when(text.rlike(r"\A\s*\{"), F.try_parse_json(sealed))
-    parsed = lines.withColumn(DOCUMENT, computed_once(pair))
+    parsed = lines.withColumn(DOCUMENT, computed_once(F.when(is_ordinary, F.try_parse_json(sealed))))
     is_whole = F.try_variant_get(DOCUMENT, "$[1]", "bigint") == seal
-    return parsed.withColumn(DOCUMENT, F.when(is_whole, F.variant_get(DOCUMENT, "$[0]", "variant")))
+    unread = F.when(document.isNull() & text.rlike(r"(?s)\A\s*\{.*\}\s*\z"), F.make_valid_utf8(text))
+    either = F.when(is_whole, F.variant_get(DOCUMENT, "$[0]", "variant")).otherwise(parse_strictly(unread, keep_digits))
+    return parsed.withColumn(DOCUMENT, computed_once(either))
 
 
 def member(value: Column, *names: str) -> Column:
@@ -114,22 +124,35 @@ def text_of(value: Column) -> Column:
     return F.concat(text, F.when(lost_fraction, ".0").otherwise(""))
 
 
-def convert(value: Column, data_type: T.DataType) -> Column:
+def convert(
+    value: Column,
+    data_type: T.DataType,
+    scalar: Callable[[Column, T.DataType], Column] | None = None,
+    field: Callable[[Column, str], Column] = member,
+) -> Column:
     """A JSON value as ``data_type``; null if it is written otherwise or out of range.
 
-    Numbers may come as strings. Nothing is trimmed, and decimals round half away from zero.
+    A dialect of JSON may bring its own ways to convert a ``scalar`` and to find a struct's ``field``.
     """
+
+    def inner(part: Column, part_type: T.DataType) -> Column:
+        return convert(part, part_type, scalar, field)
+
     if isinstance(data_type, T.VariantType):
         return value
     if isinstance(data_type, T.StructType):
-        fields = [convert(member(value, f.name), f.dataType).alias(f.name) for f in data_type]
+        fields = [inner(field(value, f.name), f.dataType).alias(f.name) for f in data_type]
         return F.when(value.try_cast("map<string,variant>").isNotNull(), F.struct(*fields))
     if isinstance(data_type, T.ArrayType):
-        elements = value.try_cast("array<variant>")
-        return F.transform(elements, lambda element: convert(element, data_type.elementType))
+        return F.transform(value.try_cast("array<variant>"), lambda element: inner(element, data_type.elementType))
     if isinstance(data_type, T.MapType) and isinstance(data_type.keyType, T.StringType):
         entries = value.try_cast("map<string,variant>")
-        return F.transform_values(entries, lambda _, entry: convert(entry, data_type.valueType))
+        return F.transform_values(entries, lambda _, entry: inner(entry, data_type.valueType))
+    return (scalar or convert_scalar)(value, data_type)
+
+
+def convert_scalar(value: Column, data_type: T.DataType) -> Column:
+    """Numbers may come as strings. Nothing is trimmed, and decimals round half away from zero."""
     converted = _convert_text(text_of(value), data_type)
     if isinstance(data_type, T.DecimalType):
         # A number with an exponent has been rounded to a double, and its text no longer shows that.

@@ -6,7 +6,7 @@ and lines that are not exactly one JSON object have no fields.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -27,27 +27,19 @@ from bronzemill.scratch import materialize
 _SAMPLE_MARGIN = 1.2
 
 
-def count_values(lines: DataFrame, text_column: str, *traits: Column) -> DataFrame:
-    """The number ``n`` of values for each ``path`` and ``tag``; lines that are no document have no tag.
+def count_values(lines: DataFrame, text_column: str) -> DataFrame:
+    """For each ``shape`` of document, ``n`` values of a ``path`` and ``tag``; other lines have no tag.
 
-    Documents have the same shape if they agree in their fields, the kinds of those, and any
-    further ``traits`` of the line. Shapes are few and are counted before the shuffle, and one
-    example of each is taken apart. ``largest`` is the greatest size of a number in the examples.
+    Documents have the same shape if they agree in their fields and the kinds of those. Shapes are
+    few and are counted before the shuffle, and one example of each is taken apart.
     """
-    shape = F.xxhash64(F.schema_of_variant(DOCUMENT), *traits)
     examples = (
-        with_document(lines, text_column)
-        .groupBy(shape.alias("shape"))
+        with_document(lines, text_column, keep_digits=False)
+        .groupBy(F.xxhash64(F.schema_of_variant(DOCUMENT)).alias("shape"))
         .agg(F.count("*").alias("n"), F.any_value(DOCUMENT).alias("example"))
     )
-    value = F.col("value")
-    size = F.when(F.col("tag").isin("BIGINT", "DECIMAL"), F.abs(value.cast("double")))
-    return (
-        examples.select("n", F.inline(all_values(F.col("example"))))
-        .withColumn("tag", variant_tag(value))
-        .groupBy("path", "tag")
-        .agg(F.sum("n").alias("n"), F.max(size).alias("largest"))
-    )
+    values = examples.select("shape", "n", F.inline(all_values(F.col("example"))))
+    return values.withColumn("tag", variant_tag(F.col("value"))).drop("value")
 
 
 def field_types(counts: DataFrame) -> DataFrame:
@@ -67,22 +59,25 @@ def field_types(counts: DataFrame) -> DataFrame:
         has_conflict.alias("has_conflict"),
         F.sum("n").alias("n_present"),
         F.sum(F.when(kind.isNull(), 0).otherwise(F.col("n"))).alias("n_values"),
-        F.zeroifnull(F.max("largest")).alias("largest"),
     )
 
 
 def field_report(lines: DataFrame, text_column: str) -> DataFrame:
-    """One row per dotted field path, through objects but not arrays: its type and frequency."""
+    """One row per dotted field path, through objects but not arrays: its type and frequency.
+
+    A name with a dot can spell the same path as nested names. A document counts once for it all the same.
+    """
     is_field = (F.size("path") > 0) & ~F.exists("path", lambda name: name.isNull())
-    counts = count_values(lines, text_column).where(is_field)
-    dotted = counts.withColumn("path", F.array_join("path", "."))
-    return field_types(dotted).withColumnRenamed("path", "field_path").drop("largest")
+    dotted = count_values(lines, text_column).where(is_field).withColumn("path", F.array_join("path", "."))
+    values_first = Window.partitionBy("shape", "path").orderBy(F.col("tag") == "VOID")
+    once = dotted.withColumn("n", F.when(F.row_number().over(values_first) == 1, F.col("n")).otherwise(0))
+    return field_types(once).withColumnRenamed("path", "field_path")
 
 
 def monthly_drift(lines: DataFrame, text_column: str, date_field: str) -> DataFrame:
     """Documents per month, top-level field and kind, marking each pair's first and last month."""
     time = convert(member(F.col(DOCUMENT), date_field), TimestampNTZType())
-    dated = with_year_month(documents(lines, text_column).withColumn("time", time), "time")
+    dated = with_year_month(_documents(lines, text_column).withColumn("time", time), "time")
     counts = (
         _top_level_fields(dated, *YEAR_MONTH)
         .where(F.col("field_name").isNotNull())
@@ -111,7 +106,7 @@ def sampled_fields(
     starts_document = F.zeroifnull("position") == 0
     while True:
         counts = materialize(
-            _top_level_fields(documents(lines.sample(float(share), seed), text_column))
+            _top_level_fields(_documents(lines.sample(float(share), seed), text_column))
             .groupBy("field_name", "json_kind")
             .agg(F.count("*").alias("n"), F.count_if(starts_document).alias("n_documents"))
         )
@@ -123,9 +118,10 @@ def sampled_fields(
     return counts.dropna(subset="field_name").select("field_name", "json_kind", approx_share)
 
 
-def documents(lines: DataFrame, text_column: str) -> DataFrame:
-    """The ``DOCUMENT`` of each line that is one."""
-    return with_document(lines, text_column).select(DOCUMENT).where(F.col(DOCUMENT).isNotNull())
+def _documents(lines: DataFrame, text_column: str) -> DataFrame:
+    """The ``DOCUMENT`` of each line that is one, with every number still a number."""
+    parsed = with_document(lines, text_column, keep_digits=False)
+    return parsed.select(DOCUMENT).where(F.col(DOCUMENT).isNotNull())
 
 
 def _top_level_fields(rows: DataFrame, *keep: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Comparing two copies of a table, row by row or partition by partition.
 
 Every difference counts, in nested values and the order of lists too; null equals only null. Row
-comparisons expect each side to have a key at most once. Whole tables meet as fingerprints, so
-text and lists stay out of the shuffle; a changed value keeps its fingerprint once in 2**64 times.
+comparisons other than ``row_changes`` expect each side to have a key at most once. Whole tables
+meet as fingerprints, so text and lists stay out of the shuffle; a changed value keeps its fingerprint
+once in 2**64 times.
 """
 
 from __future__ import annotations
@@ -10,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bronzemill.functions.columns import column, quoted, union_all
+from bronzemill.functions.columns import all_present, column, quoted, union_all
 from bronzemill.functions.fingerprints import column_fingerprint, row_fingerprint
+from bronzemill.operators.keys import measure_keys
 from bronzemill.operators.schema import stored_type
 from bronzemill.operators.upsert import matched
 from bronzemill.operators.watermark import Watermark, is_since
@@ -24,19 +26,31 @@ _MOVES = ("inserted", "updated", "moved_in", "moved_out")
 
 def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key that differs: its ``change_kind`` and an update's ``changed_columns``."""
-    before, after = F.col("_old"), F.col("_new")
-    is_update = before.isNotNull() & after.isNotNull()
-    changed = [F.when(is_update & ~before[n].eqNullSafe(after[n]), F.lit(n)) for n in old.columns]
-    digest = F.struct(*[column_fingerprint(field).alias(field.name) for field in old.schema])
-    return (
-        _side_by_side(old, new, keys, digest, "full")
-        .where(_differs())
-        .select(
-            *quoted(keys),
-            _by_presence("insert", "delete", "update").alias("change_kind"),
-            F.array_compact(F.array(*changed)).alias("changed_columns"),
-        )
+    pairs = _side_by_side(old, new, keys, _column_digests(old), "full")
+    return _describe_changes(pairs.where(_differs()), keys, old.columns)
+
+
+def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``snapshot_diff`` for tables whose keys may be null or repeated.
+
+    Equal rows cancel copy for copy. What then remains of a key is paired one to one as updates, and
+    the surplus of either side was deleted or inserted. Rows with a null in the key are never paired.
+    """
+    sides = ((old, -1), (new.to(stored_type(old.schema)), 1))
+    signed = union_all(
+        rows.select(*quoted(keys), _column_digests(old).alias("_digest"), F.lit(sign).alias("_sign"))
+        for rows, sign in sides
     )
+    surplus, digest = F.col("_surplus"), F.col("_digest")
+    unequal = signed.groupBy(*quoted(keys), digest).agg(F.sum("_sign").alias("_surplus")).where(surplus != 0)
+    copies = unequal.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.abs(surplus))))
+
+    sided = {"_old": F.when(surplus < 0, digest), "_new": F.when(surplus > 0, digest)}
+    place = F.row_number().over(Window.partitionBy(*quoted(keys), surplus > 0).orderBy(digest))
+    placed = copies.where(all_present(keys)).repartition(*quoted(keys)).withColumn("_place", place)
+    paired = placed.groupBy(*quoted(keys), "_place").agg(*(F.max(side).alias(name) for name, side in sided.items()))
+    keyless = copies.where(~all_present(keys)).withColumns(sided)
+    return _describe_changes(paired.unionByName(keyless, allowMissingColumns=True), keys, old.columns)
 
 
 def reconcile(
@@ -92,7 +106,11 @@ def lookback_coverage(
 
 
 def merge_actions(target: DataFrame, source: DataFrame, keys: Sequence[str], shown: str) -> DataFrame:
-    """What a merge would do with each source row, with the old and the new ``shown``."""
+    """What a merge would do with each source row, with the old and the new ``shown``.
+
+    The target is narrowed to the source's keys first, so that only rows that may match are hashed.
+    """
+    target = measure_keys(source, keys).candidates(target)
     digest = F.struct(column(shown).alias("shown"), *row_fingerprint(target.schema))
     action = F.when(F.col("_old").isNull(), "insert").when(_differs(), "update").otherwise("unchanged")
     return _side_by_side(target, source, keys, digest, "right").select(
@@ -170,6 +188,21 @@ def control_totals(
     )
 
 
+def _column_digests(rows: DataFrame) -> Column:
+    return F.struct(*[column_fingerprint(field).alias(field.name) for field in rows.schema])
+
+
+def _describe_changes(pairs: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    before, after = F.col("_old"), F.col("_new")
+    is_update = before.isNotNull() & after.isNotNull()
+    changed = [F.when(is_update & ~before[name].eqNullSafe(after[name]), F.lit(name)) for name in names]
+    return pairs.select(
+        *quoted(keys),
+        _by_presence("insert", "delete", "update").alias("change_kind"),
+        F.array_compact(F.array(*changed)).alias("changed_columns"),
+    )
+
+
 def _side_by_side(
     old: DataFrame, new: DataFrame, keys: Sequence[str], digest: Column, how: str, *of_new: Column
 ) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bronzemill.errors import ConfigurationError
 from bronzemill.functions.columns import column, computed_once
+from bronzemill.functions.extended_json import convert_extended
 from bronzemill.functions.json_values import DOCUMENT, convert, member, with_document
 
 REASON = "_reason"
@@ -25,11 +28,13 @@ class DocumentSchema:
     ``paths`` gives the dotted field path of each column that is not a top-level field of the
     same name; the empty path is the whole document. ``required`` names, under a label, each
     column that a document must fill: ``{"key": "id"}`` rejects as ``missing_key`` or ``bad_key``.
+    With ``extended``, ids, dates and numbers may come in the type wrappers of extended JSON.
     """
 
     columns: StructType | str | None = None
     paths: Mapping[str, str] = field(default_factory=dict)
     required: Mapping[str, str] = field(default_factory=dict)
+    extended: bool = False
 
     def struct(self) -> StructType:
         if self.columns is None:
@@ -57,7 +62,8 @@ def screen_lines(lines: DataFrame, text_column: str, schema: DocumentSchema) ->
         faults.append(F.when(column(name).isNull(), f"bad_{label}"))
     # Unlike the branches of one CASE, these share the parts that they have in common.
     first_fault = F.nullif(F.substring_index(F.concat_ws("\n", *faults), "\n", 1), F.lit(""))
-    values = [convert(raw[f.name], f.dataType).alias(f.name) for f in declared]
+    typed_value = convert_extended if schema.extended else convert
+    values = [typed_value(raw[f.name], f.dataType).alias(f.name) for f in declared]
     parsed = with_document(lines.withColumnRenamed(text_column, RAW_LINE), RAW_LINE)
     typed = parsed.select("*", *values).withColumn(REASON, first_fault)
     return typed.withColumn(REASON, computed_once(F.col(REASON))).drop(DOCUMENT)
@@ -67,7 +73,24 @@ def split_lines(
     lines: DataFrame, text_column: str, schema: DocumentSchema
 ) -> tuple[DataFrame, DataFrame]:
     """The accepted documents as typed rows, and the rejected lines unchanged with a ``reason``."""
-    screened, reason = screen_lines(lines, text_column, schema), F.col(REASON)
+    return _split(screen_lines(lines, text_column, schema), lines, text_column)
+
+
+@contextmanager
+def lines_split_once(
+    lines: DataFrame, text_column: str, schema: DocumentSchema
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """``split_lines`` for a job that stores both parts. Within the block, each line is parsed once."""
+    only_if_rejected = F.when(F.col(REASON).isNotNull(), F.col(RAW_LINE))
+    screened = screen_lines(lines, text_column, schema).withColumn(RAW_LINE, only_if_rejected)
+    try:
+        yield _split(screened.persist(StorageLevel.DISK_ONLY), lines, text_column)
+    finally:
+        screened.unpersist()
+
+
+def _split(screened: DataFrame, lines: DataFrame, text_column: str) -> tuple[DataFrame, DataFrame]:
+    reason = F.col(REASON)
     as_given = [column(RAW_LINE if name == text_column else name).alias(name) for name in lines.columns]
     accepted = screened.where(reason.isNull()).drop(RAW_LINE, REASON)
     return accepted, screened.where(reason.isNotNull()).select(*as_given, reason.alias("reason"))

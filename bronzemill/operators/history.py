@@ -1,4 +1,4 @@
-"""The history that an upsert overwrites, as periods of unchanged values."""
+"""The history that an upsert overwrites, as periods of unchanged values or as of a moment."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bronzemill.functions.columns import column, quoted
+from bronzemill.functions.columns import all_present, column, quoted
 from bronzemill.operators.keys import latest_per_key
 from bronzemill.operators.ordered import slice_hot_groups
 from bronzemill.scratch import materialize
@@ -36,3 +36,31 @@ def validity_periods(
     )
     valid_from = column(changed_at).alias("valid_from")
     return periods.rows().select(*quoted(keys), valid_from, "valid_to", *quoted(tracked))
+
+
+def as_of_join(
+    events: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    time_column: str,
+    values: Sequence[str],
+    tie_break: Sequence[str] = (),
+) -> DataFrame:
+    """Each event with the ``values`` of its key's last version at or before the event's time.
+
+    Both sides have ``keys`` and ``time_column``. Of versions with the same time the greatest
+    ``tie_break`` counts, where null ranks lowest. The values are null if there is no such version.
+    Both sides are laid on one timeline, so no event is paired with each version of its key, and a hot
+    key is cut into slices. Events without key or time stay out of the shuffle.
+    """
+    place, is_placed = quoted([*keys, time_column]), all_present([*keys, time_column])
+    changes = versions.where(is_placed).select(
+        *place, F.lit(False).alias("_is_event"), *quoted(tie_break), F.struct(*quoted(values)).alias("_version")
+    )
+    happenings = events.where(is_placed).select(
+        *place, F.lit(True).alias("_is_event"), F.struct(*quoted(events.columns)).alias("_event")
+    )
+    timeline = changes.unionByName(happenings, allowMissingColumns=True)
+    filled = slice_hot_groups(timeline, keys, [time_column, "_is_event", *tie_break])
+    joined = filled.with_last_present("_current", F.col("_version")).rows().where("_is_event")
+    return joined.select("_event.*", "_current.*").unionByName(events.where(~is_placed), allowMissingColumns=True)

@@ -12,17 +12,19 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bronzemill.errors import ConfigurationError
 from bronzemill.functions.columns import column
-from bronzemill.functions.json_values import DOCUMENT, member, text_of
-from bronzemill.operators.census import count_values, documents, field_types
+from bronzemill.functions.json_fallback import MAX_DEPTH, parse_strictly
+from bronzemill.functions.json_values import DOCUMENT, member, text_of, with_document
+from bronzemill.operators.census import count_values, field_types
+from bronzemill.shipping import ship_package
 
-# A collection with more fields keeps data in its names. It needs a declared map or variant.
-MAX_INFERRED_FIELDS = 10_000
+VERBATIM = "_verbatim"
 
-# A double holds every whole number of up to this many digits.
-_DOUBLE_DIGITS = 15
 _SCALAR_TYPES = {"boolean": T.BooleanType(), "bigint": T.LongType(), "double": T.DoubleType()}
+# A double may round a whole number of 16 digits or more. Spark writes such a double with an exponent.
+_LONG_WHOLE_NUMBER = r"[^0-9.\w\"][0-9]{16}"
+_LARGE_DOUBLE = r"\dE(?:1[5-9]|[2-9]\d|\d{3})|Infinity"
+_STRING_LIKE_AN_OBJECT = r'"(?: |\\[tnr]|\\u00(?:20|0[9aAdD]))*+(?:\{|\\u007[bB])'
 
 
 @dataclass(frozen=True)
@@ -33,27 +35,36 @@ class InferredSchema:
     n_left_out: int
 
     def apply(self, lines: DataFrame, text_column: str) -> DataFrame:
-        """The documents as typed rows.
+        """The documents as typed rows, each with a last column ``VERBATIM``.
+
+        That is null, unless the typed columns would not tell the document: a double may have rounded
+        a whole number, or a string looks like the JSON text of an object. Then it holds the line.
 
         A table cannot hold names that differ only in case. The most common spelling keeps its
         name, and the others get a number: ``Date``, ``date_2``.
         """
-        row = F.col(DOCUMENT).try_cast(self.schema).cast(_with_storable_names(self.schema))
-        return documents(lines, text_column).select(F.inline(F.array(row)))
+        parsed = with_document(lines, text_column).where(F.col(DOCUMENT).isNotNull())
+        row = F.col(DOCUMENT).try_cast(self.schema).cast(_with_storable_names(self.schema, VERBATIM))
+        typed = parsed.select(column(text_column).alias("line"), row.alias("row"))
+        line = F.col("line")
+        rounded = line.rlike(_LONG_WHOLE_NUMBER) & F.to_json("row").rlike(_LARGE_DOUBLE)
+        return typed.select("row.*", F.when(rounded | line.rlike(_STRING_LIKE_AN_OBJECT), line).alias(VERBATIM))
 
 
-def infer_schema(lines: DataFrame, text_column: str) -> InferredSchema:
+def infer_schema(lines: DataFrame, text_column: str, keep_whole: Sequence[str] = ()) -> InferredSchema:
     """Infer the schema in one pass over all documents, so that the rarest field gets a column.
 
-    No value is lost to its type: a field is text if its kinds conflict, or if it mixes
-    fractions with whole numbers that are too long for a double.
+    A field is text if its kinds conflict. Numbers are ``bigint`` if all are whole and fit 64 bits, and
+    otherwise ``double``. Containers below ``MAX_DEPTH`` levels are JSON text. The dotted paths in
+    ``keep_whole`` become variants, which suits an object that keeps data in its names and would
+    otherwise give a column for each.
     """
-    counts = count_values(lines, text_column, _places_of_long_numbers(column(text_column)))
-    fields = field_types(counts).take(MAX_INFERRED_FIELDS + 1)
-    if len(fields) > MAX_INFERRED_FIELDS:
-        raise ConfigurationError(f"over {MAX_INFERRED_FIELDS} fields: declare a schema instead")
+    counts, dotted = count_values(lines, text_column), F.array_join("path", ".")
+    for path in keep_whole:
+        counts = counts.where(~dotted.startswith(f"{path}."))
+    kind = F.when(dotted.isin(list(keep_whole)), "variant").otherwise(F.col("inferred_type"))
     children, n_left_out = defaultdict(list), 0
-    for field in fields:
+    for field in field_types(counts.where(F.size("path") <= MAX_DEPTH)).withColumn("kind", kind).collect():
         if field.path:
             children[tuple(field.path[:-1])].append(field)
         else:
@@ -61,11 +72,24 @@ def infer_schema(lines: DataFrame, text_column: str) -> InferredSchema:
     return InferredSchema(_struct_at((), children), n_left_out)
 
 
-def field_as_text(stored: DataFrame, path: str) -> Column:
-    """A dotted field of a table with an inferred schema, as text, whatever type it was given.
+def fields_as_text(stored: DataFrame, paths: Mapping[str, str]) -> DataFrame:
+    """Dotted fields of a table with an inferred schema, as named text columns, whatever types they got.
 
-    This also finds a field whose parent became JSON text, and is null if no document has it.
+    This also finds a field whose parent became JSON text, and gives null if no document has it.
     """
+    ship_package(stored.sparkSession)
+    from_columns = F.array(*(_stored_text(stored, path) for path in paths.values()))
+    both = stored.select(from_columns.alias("texts"), parse_strictly(F.col(VERBATIM), keep_digits=True).alias(DOCUMENT))
+    document = F.col(DOCUMENT)
+
+    def text(position: int, path: str) -> Column:
+        as_written = text_of(member(document, *path.split(".")))
+        return F.when(document.isNull(), F.col("texts")[position]).otherwise(as_written)
+
+    return both.select(*(text(position, path).alias(name) for position, (name, path) in enumerate(paths.items())))
+
+
+def _stored_text(stored: DataFrame, path: str) -> Column:
     names = path.split(".")
     value, data_type = None, stored.schema
     while names and isinstance(data_type, T.StructType):
@@ -73,6 +97,8 @@ def field_as_text(stored: DataFrame, path: str) -> Column:
         if name is None:
             return F.lit(None).cast("string")
         value, data_type = column(name) if value is None else value[name], data_type[name].dataType
+    if isinstance(data_type, T.VariantType):
+        return text_of(member(value, *names))
     if names:
         return text_of(member(F.try_parse_json(value.cast("string")), *names))
     if isinstance(data_type, (T.StructType, T.ArrayType)):
@@ -83,13 +109,6 @@ def field_as_text(stored: DataFrame, path: str) -> Column:
     return value.cast("string")
 
 
-def _places_of_long_numbers(text: Column) -> Column:
-    """Tells apart lines of one shape that hold their long whole numbers in different fields."""
-    digits = rf"\d{{{_DOUBLE_DIGITS + 1},}}"
-    marked = F.regexp_replace(text, rf"(?<![\w.]){digits}(?![\w.])", "1e0")
-    return F.when(text.rlike(digits), F.schema_of_variant(F.try_parse_json(marked)))
-
-
 def _struct_at(path: tuple, children: Mapping[tuple, list[Row]]) -> T.StructType:
     ordered = sorted(children[path], key=lambda f: (f.path[-1].lower(), -f.n_present, f.path[-1]))
     return T.StructType([T.StructField(f.path[-1], _type_of(f, children)) for f in ordered])
@@ -97,13 +116,13 @@ def _struct_at(path: tuple, children: Mapping[tuple, list[Row]]) -> T.StructType
 
 def _type_of(field: Row, children: Mapping[tuple, list[Row]]) -> T.DataType:
     below = children[tuple(field.path)]
-    if field.inferred_type == "array":
+    if field.kind == "variant":
+        return T.VariantType()
+    if field.kind == "array" and len(field.path) < MAX_DEPTH:
         return T.ArrayType(_type_of(below[0], children) if below else T.StringType())
-    if field.inferred_type == "struct" and below:
+    if field.kind == "struct" and below:
         return _struct_at(tuple(field.path), children)
-    if field.inferred_type == "double" and field.largest >= 10**_DOUBLE_DIGITS:
-        return T.StringType()
-    return _SCALAR_TYPES.get(field.inferred_type, T.StringType())
+    return _SCALAR_TYPES.get(field.kind, T.StringType())
 
 
 def _stored_name(name: str, stored: Sequence[str]) -> str | None:
@@ -115,12 +134,12 @@ def _stored_name(name: str, stored: Sequence[str]) -> str | None:
     return next(numbered, None)
 
 
-def _with_storable_names(data_type: T.DataType) -> T.DataType:
+def _with_storable_names(data_type: T.DataType, *taken: str) -> T.DataType:
     if isinstance(data_type, T.ArrayType):
         return T.ArrayType(_with_storable_names(data_type.elementType))
     if not isinstance(data_type, T.StructType):
         return data_type
-    reserved, used, fields = {name.lower() for name in data_type.names}, {""}, []
+    reserved, used, fields = {name.lower() for name in data_type.names}, {"", *taken}, []
     for field in data_type:
         name = field.name
         if name.lower() in used:

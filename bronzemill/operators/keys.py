@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bronzemill.functions.columns import all_of, all_present, column, quoted, type_of
-from bronzemill.operators.upsert import matched
-from bronzemill.session import broadcast_limit
+from bronzemill.functions.columns import all_of, all_present, column, quoted, type_of, union_all
+from bronzemill.operators.upsert import matched, unmatched
+from bronzemill.session import broadcast_limit, shuffle_partitions
 
 # Types whose values come back unchanged from text, which is how key ranges are carried.
 _RANGED_TYPES = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampNTZType)
@@ -69,16 +69,16 @@ def latest_per_key(
     """Each key's whole row with the greatest ``order_by``, where null ranks lowest.
 
     Rows with a null in the key are left out. ``totals`` adds aggregates over all of a key's
-    rows. Spark picks each task's best row before the shuffle, so a hot key costs nothing extra.
+    rows, which read only their own columns. Spark picks each task's best row before the one shuffle of
+    whole rows, so a hot key costs nothing extra.
     """
     keyed = rows.where(all_present(keys))
-    if totals:
-        newest = F.max_by(F.struct(*quoted(rows.columns)), F.struct(*quoted(order_by)))
-        named = [total.alias(name) for name, total in totals.items()]
-        grouped = keyed.groupBy(*quoted(keys)).agg(newest.alias("_newest"), *named)
-        return grouped.select("_newest.*", *quoted(totals))
     newest_first = [F.desc_nulls_last(name) for name in quoted(order_by)]
-    return _in_first_place(keyed, F.row_number(), Window.partitionBy(*quoted(keys)).orderBy(*newest_first))
+    newest = _in_first_place(keyed, F.row_number(), Window.partitionBy(*quoted(keys)).orderBy(*newest_first))
+    if not totals:
+        return newest
+    summed = keyed.groupBy(*quoted(keys)).agg(*(total.alias(name) for name, total in totals.items()))
+    return newest.join(summed, list(keys)).select(*quoted([*rows.columns, *totals]))
 
 
 def drop_superseded(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -119,6 +119,23 @@ def repeated_keys(
     return repeated.join(stored, list(keys), "left").fillna({"blocks_merge": False})
 
 
+def split_ambiguous(source: DataFrame, repeated: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key blocks a merge according to ``repeated_keys``, and all others.
+
+    Null keys and hot keys never enter a shuffle. A key is hot with more than one task's share of the
+    repeated rows, so there are fewer hot keys than tasks, and they are broadcast.
+    """
+    fair_share = repeated.agg(F.sum("n_rows") / shuffle_partitions(source.sparkSession)).scalar()
+    hot, blocking = repeated.where(F.col("n_rows") > fair_share), repeated.where("blocks_merge")
+    cold_rows = unmatched(source.where(all_present(keys)), F.broadcast(hot), keys)
+
+    def hot_rows(condition: str) -> DataFrame:
+        return matched(source, F.broadcast(hot.where(condition)), keys)
+
+    usable = [unmatched(cold_rows, blocking, keys), hot_rows("NOT blocks_merge"), source.where(~all_present(keys))]
+    return union_all([matched(cold_rows, blocking, keys), hot_rows("blocks_merge")]), union_all(usable)
+
+
 def _in_first_place(rows: DataFrame, place: Column, window: WindowSpec) -> DataFrame:
     """A filter of this form lets Spark drop each task's other rows before the shuffle."""
     placed = rows.withColumn("_version_place", place.over(window))

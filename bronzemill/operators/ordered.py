@@ -54,6 +54,14 @@ class OrderedGroups:
         previous = F.coalesce(F.lag(boxed).over(self._within_slice()), _CARRY)["value"]
         return self._with_columns({name: previous}, carry=F.lag(last).over(self._across_slices()))
 
+    def with_last_present(self, name: str, value: Column) -> OrderedGroups:
+        """Add the last value up to and including the row that is not null."""
+        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
+        last_in_slice = F.max_by(value, F.when(value.isNotNull(), F.struct(*quoted(self.order_by))))
+        present = F.coalesce(F.last(value, ignorenulls=True).over(so_far), _CARRY)
+        return self._with_columns({name: present}, carry=F.last(last_in_slice, ignorenulls=True).over(earlier))
+
     def with_next(self, name: str, value: Column) -> OrderedGroups:
         """Add the value of the row after; null in a group's last row."""
         boxed = F.struct(value.alias("value"))

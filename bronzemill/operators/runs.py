@@ -2,33 +2,85 @@
 
 A run only ever replaces rows with ones at or beyond its watermark, so the mark that it leaves
 is the greatest time seen up to then. That makes every run's mark a running maximum, and lets
-any number of runs be worked out together instead of one merge after another.
+any number of runs be worked out together instead of one merge after another. Under a clock guard
+the mark can fall again, and the runs' marks are found in turn, from keys and times alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bronzemill.functions.columns import column, quoted
-from bronzemill.functions.timestamps import seconds_between, utc_time
-from bronzemill.operators.upsert import unmatched
+from bronzemill.functions.columns import all_present, column, quoted
+from bronzemill.functions.timestamps import as_utc, seconds_between, utc_time
+from bronzemill.operators.upsert import matched, unmatched
 from bronzemill.operators.watermark import Watermark, comparable
-from bronzemill.scratch import lookup_table, materialize
+from bronzemill.scratch import lookup_table, materialize, scratch_folder
 
 _MARK = "_watermark"
 # Lags are ranked within bands of 2**18 seconds (three days), and the bands among themselves.
 _BAND_BITS = 18
 
 
+@dataclass(frozen=True)
+class GuardedRun:
+    """A run's read time and watermark in UTC, and whether the read time before it lowered that mark."""
+
+    read_at: datetime
+    watermark: datetime | None
+    lowered: bool
+
+
 def rows_taken(feed: DataFrame, start: Watermark, run_column: str) -> DataFrame:
     """The rows that pass their own run's watermark, if the first run's is ``start``."""
     marked = _with_run_watermark(feed, start, run_column)
     return marked.where(_is_taken(feed, start)).select(*quoted(feed.columns))
 
 
+def guarded_runs(
+    feed: DataFrame, target: DataFrame, keys: Sequence[str], time_column: str, run_column: str, last_read: datetime
+) -> list[GuardedRun]:
+    """Each run's mark: the target's greatest time just before it, or the previous read time if earlier.
+
+    The target is scanned for this once. Each run then costs one pass, without a shuffle of rows, over
+    the times that the feed's own keys have had.
+    """
+    deliveries = feed.where(column(run_column).isNotNull()).select(
+        *quoted(keys), utc_time(feed, run_column).alias("_run"), utc_time(feed, time_column).alias("_time")
+    )
+    stored = target.select(*quoted(keys), utc_time(target, time_column).alias("_time"))
+    version = F.struct("_run", "_time")
+    # A row with a null key replaces nothing and is never replaced, so it has a history of its own.
+    histories = (
+        deliveries.unionByName(matched(stored, deliveries, keys), allowMissingColumns=True)
+        .groupBy(*quoted(keys), F.when(~all_present(keys), version))
+        .agg(F.sort_array(F.collect_set(version)).alias("versions"))
+        .select("versions")
+    )
+    untouched = _moments(unmatched(stored, deliveries, keys).agg(F.max("_time")))
+
+    runs: list[GuardedRun] = []
+    with scratch_folder(feed.sparkSession, "histories") as folder:
+        histories, ceiling = materialize(histories, folder), as_utc(last_read)
+        for read_at in sorted(_moments(deliveries.select("_run").distinct())):
+            held = F.filter("versions", lambda row: row["_run"].isNull() | _passes(runs, row["_run"], row["_time"]))
+            touched = _moments(histories.agg(F.max(F.try_element_at(held, F.lit(-1))["_time"])))
+            greatest = max([*untouched, *touched], default=None)
+            lowered = greatest is not None and ceiling < greatest
+            runs.append(GuardedRun(read_at, ceiling if lowered else greatest, lowered))
+            ceiling = read_at
+    return runs
+
+
+def rows_of_runs(feed: DataFrame, runs: Sequence[GuardedRun], time_column: str, run_column: str) -> DataFrame:
+    """The rows that ``runs`` take: those at or after their run's mark, or all if it has none."""
+    return feed.where(_passes(runs, utc_time(feed, run_column), utc_time(feed, time_column)))
+
+
 def run_log(
     feed: DataFrame, target: DataFrame, start: Watermark, keys: Sequence[str], run_column: str
 ) -> DataFrame:
@@ -109,3 +161,20 @@ def _with_run_watermark(feed: DataFrame, start: Watermark, run_column: str) -> D
 
 def _is_taken(feed: DataFrame, start: Watermark) -> Column:
     return F.col(_MARK).isNull() | (comparable(feed, start.column) >= F.col(_MARK))
+
+
+def _passes(runs: Sequence[GuardedRun], run: Column, time: Column) -> Column:
+    if not runs:
+        return F.lit(False)
+    pairs = ",".join(f"{one.read_at}={one.watermark or ''}" for one in runs)
+    written = F.str_to_map(F.lit(pairs), F.lit(","), F.lit("="))
+    times = (texts.try_cast("array<timestamp_ntz>") for texts in (F.map_keys(written), F.map_values(written)))
+    marks = F.map_from_arrays(*times)
+    mark = F.try_element_at(marks, run)
+    return F.array_contains(F.map_keys(marks), run) & (mark.isNull() | (time >= mark))
+
+
+def _moments(times: DataFrame) -> list[datetime]:
+    """The non-null values of a short column. They come as text, which no machine's time zone can shift."""
+    texts = times.toDF("time").select(F.col("time").cast("string")).collect()
+    return [datetime.fromisoformat(text) for (text,) in texts if text]

@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 from bronzemill.functions.columns import column, type_of
 from bronzemill.functions.timestamps import from_utc_time, time_literal, utc_time
 
+# No zone puts the day of an instant this far before its day in UTC or in the session's zone.
+_ZONE_MARGIN_DAYS = 2
+
 
 @dataclass(frozen=True)
 class Watermark:
@@ -70,7 +73,12 @@ def is_since(
     if lookback:
         start = (start - F.lit(lookback)).cast(watermark.data_type)
     value = comparable(source, watermark.column)
-    return value >= start if inclusive else value > start
+    exact = value >= start if inclusive else value > start
+    if not isinstance(type_of(source, watermark.column), T.StringType):
+        return exact
+    # A source cannot parse the text, but it can compare the day with which the text begins.
+    earliest_day = F.date_sub(start.cast("date"), _ZONE_MARGIN_DAYS).cast("string")
+    return (column(watermark.column) >= earliest_day) & exact
 
 
 def rows_since(source: DataFrame, watermark: Watermark, **boundary: Any) -> DataFrame:
@@ -83,14 +91,15 @@ def rows_not_yet_stored(
 ) -> DataFrame:
     """The increment of a log without a key.
 
-    Rows beyond the mark are new. From those that are read again, the stored ones are taken away
-    copy for copy. The source is asked for the two stretches separately.
+    Rows beyond the mark are new. Those on it, within the lookback or without a time are read again,
+    and the stored ones are taken away copy for copy. The source is asked for the two parts separately.
     """
     if watermark.text is None:
         return source.exceptAll(stored)
     beyond = is_since(source, watermark, inclusive=False)
-    read_again = rows_since(source, watermark, lookback=lookback).where(~beyond)
-    late = read_again.exceptAll(rows_since(stored, watermark, lookback=lookback))
+    undated = comparable(source, watermark.column).isNull()
+    read_again = undated | (is_since(source, watermark, lookback=lookback) & ~beyond)
+    late = source.where(read_again).exceptAll(stored.where(read_again))
     return source.where(beyond).unionByName(late)
 
 

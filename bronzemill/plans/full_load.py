@@ -69,6 +69,8 @@ def load_relational_table(
     name: str | None = None,
     partition_by: Sequence[str] = (),
     drop_columns: Sequence[str] = (),
+    table_format: str = "parquet",
+    mirror: bool = False,
     register: bool | str = False,
     overwrite_schema: bool = False,
     num_files: int | None = None,
@@ -87,7 +89,7 @@ def load_relational_table(
     return full_load(
         source.balanced_for(last_load.read()) if last_load else source,
         target,
-        Layout(partition_by=partition_by, drop=drop_columns),
+        Layout(partition_by=partition_by, drop=drop_columns, table_format=table_format, mirror=mirror),
         catalog_name=_catalog_name(name, register),
         overwrite_schema=overwrite_schema,
         num_files=num_files,
@@ -106,6 +108,8 @@ def load_collection(
     schema: DocumentSchema | StructType | str | None = None,
     month_of: str | None = None,
     drop_columns: Sequence[str] = (),
+    table_format: str = "parquet",
+    mirror: bool = False,
     register: bool | str = True,
     overwrite_schema: bool = False,
     num_files: int | None = None,
@@ -123,7 +127,7 @@ def load_collection(
     return full_load(
         Collection(format, address, database, collection, schema, **reading),
         BronzeTable.under(spark, root, name),
-        Layout(month_of=month_of, drop=drop_columns),
+        Layout(month_of=month_of, drop=drop_columns, table_format=table_format, mirror=mirror),
         catalog_name=_catalog_name(name, register),
         overwrite_schema=overwrite_schema,
         num_files=num_files,

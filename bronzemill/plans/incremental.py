@@ -14,8 +14,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from bronzemill.errors import ConfigurationError
+from bronzemill.functions.timestamps import time_literal, utc_time
 from bronzemill.operators.keys import drop_superseded
-from bronzemill.operators.runs import rows_taken
+from bronzemill.operators.runs import GuardedRun, guarded_runs, rows_of_runs, rows_taken
 from bronzemill.operators.schema import require_same_schema
 from bronzemill.operators.watermark import Watermark, rows_not_yet_stored, rows_since
 from bronzemill.plans.reporting import log, log_merge, log_rows
@@ -129,6 +131,38 @@ def apply_runs(
     return IncrementReport(watermark, last_taken.schema, merge)
 
 
+def apply_guarded_runs(
+    feed: DataFrame,
+    table: BronzeTable,
+    keys: Sequence[str],
+    watermark_column: str,
+    run_column: str,
+    *,
+    loaded_at: datetime | None = None,
+) -> list[GuardedRun]:
+    """``apply_runs`` with marks that never pass the previous run's read time, which is ``run_column``.
+
+    So a row stamped in the future hides no later change. The last read time is committed with the rows,
+    even if no run took any, and the next call goes on with the runs after it. ``loaded_at`` is the read
+    time to start from while the table has none on record.
+    """
+    base = table.version()
+    recorded = _last_read(base)
+    if recorded:
+        feed = feed.where(utc_time(feed, run_column) > time_literal(recorded))
+    elif not loaded_at:
+        raise ConfigurationError(f"{table.path} has no read time on record; pass loaded_at")
+    runs = guarded_runs(feed, base.read(), keys, watermark_column, run_column, recorded or loaded_at)
+    for run in runs:
+        origin = "lowered to the previous read time" if run.lowered else "the table's greatest time"
+        log.info("%s: the run of %s has the watermark %s, %s", table.path, run.read_at, run.watermark, origin)
+    if runs:
+        last_taken = drop_superseded(rows_of_runs(feed, runs, watermark_column, run_column), keys, [run_column])
+        base = base.with_progress(_LAST_READ, runs[-1].read_at.isoformat())
+        log_merge(table.path, merge_into(table, last_taken, keys, base=base))
+    return runs
+
+
 def _last_read(version: Version) -> datetime | None:
     recorded = version.progress.get(_LAST_READ)
     return datetime.fromisoformat(recorded) if recorded else None

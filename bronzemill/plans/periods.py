@@ -13,14 +13,18 @@ from bronzemill.errors import ConfigurationError
 from bronzemill.functions.timestamps import YEAR_MONTH, in_months, months_spanned, quarter_start, utc_time
 from bronzemill.operators.compare import control_totals
 from bronzemill.plans.reporting import log, log_merge
+from bronzemill.scratch import scratch_folder
 from bronzemill.sources.base import Source, extract
+from bronzemill.storage import FreshFolder, escape_glob, exists
 from bronzemill.tables.layout import Layout
 from bronzemill.tables.merge import MergeResult, merge_into
-from bronzemill.tables.reads import UNDATED, Month, files_by_month
+from bronzemill.tables.reads import UNDATED, Month, folders_by_month
 from bronzemill.tables.table import BronzeTable, Version
 
-# The chunked load's name in a table's progress, where it lists [quarter, rows so far] pairs.
-_CHUNKED_LOAD = "chunked-load"
+# A chunked load's entries in a table's progress: all its quarters, the folder of the staged source if
+# there is one, and a [quarter, rows so far] pair for each finished chunk.
+_CHUNKS, _STAGED_SOURCE, _CHUNKED_LOAD = "chunks", "staged-source", "chunked-load"
+_QUARTER = "bronze_quarter"
 
 
 def backfill_months(
@@ -66,8 +70,8 @@ def _partitioned_by_month(table: BronzeTable) -> Version:
 def _reload(
     rows: DataFrame, table: BronzeTable, base: Version, keys: Sequence[str], months: set[Month]
 ) -> MergeResult:
-    stored = files_by_month(base)
-    others = base.data.without(file for month in months for file in stored.get(month, ()))
+    stored = folders_by_month(base)
+    others = base.data.without(folder for month in months for folder in stored.get(month, ()))
     reload = rows.where(_in_any_of(rows, base.layout.month_of, months))
     merge = merge_into(table, reload, keys, base=base.with_data(others))
     log_merge(table.path, merge)
@@ -86,37 +90,69 @@ def _in_any_of(rows: DataFrame, name: str, months: set[Month]) -> Column:
 
 
 def load_in_quarters(
-    source: Source | DataFrame, table: BronzeTable, time_column: str, layout: Layout | None = None
+    source: Source | DataFrame,
+    table: BronzeTable,
+    time_column: str,
+    layout: Layout | None = None,
+    *,
+    stage: bool = False,
 ) -> Version:
     """Fill an empty table one calendar quarter at a time, oldest first and undated rows last.
 
-    Each chunk is committed together with the record that it is finished. Run again after a
-    stop, the job goes on with the first unfinished chunk.
+    The first commit records the list of chunks, and each chunk is committed together with the record
+    that it is finished. Run again after a stop, the job goes on with the first unfinished chunk.
+
+    The source is asked for one quarter at a time. If it cannot skip by time, as an unsorted dump
+    cannot, ``stage`` reads it once into a scratch folder for each quarter.
     """
-    current = table.latest()
-    rows = extract(table.spark, source, current.source_schema if current else None).rows
+    spark, current = table.spark, table.latest()
+    rows = extract(spark, source, current.source_schema if current else None).rows
     version = table.open(rows, layout)
-    finished = dict(version.progress.get(_CHUNKED_LOAD, []))
-    if current is None:
-        version = table.commit(version, "create")
-    elif not finished and not version.read().isEmpty():
-        raise ConfigurationError(f"{table.path} holds rows of another load")
-
-    found = rows.select(quarter_start(rows, time_column).cast("string")).distinct().collect()
-    quarters = sorted((row[0] for row in found), key=lambda quarter: (quarter is None, quarter))
-    for quarter in [quarter for quarter in quarters if quarter not in finished]:
-        if quarter is None:
-            chunk = rows.where(utc_time(rows, time_column).isNull())
+    if _CHUNKS not in version.progress:
+        if version.data.folders:
+            raise ConfigurationError(f"{table.path} holds rows of another load")
+        version = table.commit(_with_chunks(version, rows, time_column, stage), "plan")
+
+    finished, staged = dict(version.progress.get(_CHUNKED_LOAD, [])), version.progress[_STAGED_SOURCE]
+    by_quarter = _read_staged(staged, like=rows) if staged and exists(spark, staged) else None
+    for quarter in [quarter for quarter in version.progress[_CHUNKS] if quarter not in finished]:
+        if by_quarter is not None:
+            chunk = by_quarter.where(F.col(_QUARTER).eqNullSafe(quarter)).drop(_QUARTER)
+        elif quarter is None:
+            chunk = version.layout.gather(rows.where(utc_time(rows, time_column).isNull()))
         else:
-            chunk = rows.where(in_months(rows, time_column, date.fromisoformat(quarter), 3))
-        written = version.write(version.layout.gather(chunk))
+            chunk = version.layout.gather(rows.where(in_months(rows, time_column, date.fromisoformat(quarter), 3)))
+        written = version.write(chunk)
         finished[quarter] = max(finished.values(), default=0) + written.read().count()
         grown = version.with_data(version.data.plus(written))
         version = table.commit(grown.with_progress(_CHUNKED_LOAD, [*finished.items()]), "append")
         log.info("%s: %d rows after chunk %s", table.path, finished[quarter], quarter or "undated")
+    if staged and (own := FreshFolder.of_this_run(staged)):
+        own.remove()
     return version
 
 
+def chunk_progress(version: Version) -> tuple[int, int]:
+    """How many chunks of a load by quarter are finished, and how many it has."""
+    return len(version.progress.get(_CHUNKED_LOAD, [])), len(version.progress.get(_CHUNKS, []))
+
+
+def _with_chunks(version: Version, rows: DataFrame, time_column: str, stage: bool) -> Version:
+    labelled, staged = rows.withColumn(_QUARTER, quarter_start(rows, time_column).cast("string")), None
+    if stage:
+        staged = scratch_folder(rows.sparkSession, "quarters").path
+        labelled.hint("rebalance", F.col(_QUARTER)).write.partitionBy(_QUARTER).parquet(staged)
+        labelled = _read_staged(staged, like=rows)
+    found = [quarter for (quarter,) in labelled.select(_QUARTER).distinct().collect()]
+    quarters = sorted(found, key=lambda quarter: (quarter is None, quarter))
+    return version.with_progress(_CHUNKS, quarters).with_progress(_STAGED_SOURCE, staged)
+
+
+def _read_staged(path: str, like: DataFrame) -> DataFrame:
+    schema = like.withColumn(_QUARTER, F.lit(None).cast("string")).schema
+    return like.sparkSession.read.schema(schema).parquet(escape_glob(path))
+
+
 def chunk_report(table: BronzeTable, time_column: str) -> DataFrame:
     """One row per finished chunk: the rows it has now, and the table's rows at its commit."""
     version = table.version()

@@ -24,12 +24,12 @@ def log_merge(path: str, merge: MergeResult) -> None:
     """Show what a merge did."""
     log.info(
         "%s (version %d): of %d rows, %d updated and %d inserted, %d of them with a null key;"
-        " %d files rewritten",
+        " %d folders rewritten",
         path,
         merge.version.number,
         merge.n_source_rows,
         merge.n_updated,
         merge.n_inserted,
         merge.n_null_keys,
-        merge.n_files_rewritten,
+        merge.n_folders_rewritten,
     )

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from bronzemill.functions.columns import column, quoted
-from bronzemill.operators.keys import drop_superseded, repeated_keys
+from bronzemill.functions.columns import column
+from bronzemill.operators.keys import drop_superseded, repeated_keys, split_ambiguous
 from bronzemill.operators.schema import merged_schema
-from bronzemill.operators.upsert import matched, unmatched
 from bronzemill.plans.reporting import log, log_merge, log_rows
 from bronzemill.scratch import materialize, scratch_folder
 from bronzemill.sources.base import Source, extract
+from bronzemill.tables.layout import Layout
 from bronzemill.tables.merge import MergeResult, merge_into
 from bronzemill.tables.table import BronzeTable
 
@@ -34,17 +34,24 @@ def merge_snapshot(
     keys: Sequence[str],
     *,
     newest_by: Sequence[str] = (),
+    layout: Layout | None = None,
     evolve_schema: bool = False,
     num_files: int | None = None,
+    stable_source: bool = False,
 ) -> MergeResult:
     """Upsert every source row, which also brings in the changes that a watermark misses.
 
-    If the source may hold several versions of a key, ``newest_by`` orders them.
+    If the source may hold several versions of a key, ``newest_by`` orders them. With a ``layout``,
+    which includes the table format, a first run creates the table and later ones insist on it.
+    ``merge_into`` explains the other options.
     """
-    base = table.version()
-    read = extract(table.spark, source, None if evolve_schema else base.source_schema)
+    current = table.latest() if layout else table.version()
+    read = extract(table.spark, source, current.source_schema if current and not evolve_schema else None)
     rows = drop_superseded(read.rows, keys, newest_by) if newest_by else read.rows
-    merge = merge_into(table, rows, keys, base=base, evolve_schema=evolve_schema, num_files=num_files)
+    base = table.open(rows, layout) if layout else current
+    merge = merge_into(
+        table, rows, keys, base=base, evolve_schema=evolve_schema, num_files=num_files, stable_source=stable_source
+    )
     log_rows(f"the source of {table.path}", rows.schema, merge.sample, read.count_left_out())
     log_merge(table.path, merge)
     return merge
@@ -78,12 +85,12 @@ def merge_setting_aside(
     stays. The quarantine is committed first, so no row is lost if the job stops in between.
     """
     spark, base = table.spark, table.version()
-    with scratch_folder(spark, "source") as copy, scratch_folder(spark, "keys") as blocked:
+    with scratch_folder(spark, "source") as copy, scratch_folder(spark, "keys") as counts:
         rows = materialize(extract(spark, source, base.source_schema).rows, copy)
-        blocking = repeated_keys(rows, base.read(), keys).where("blocks_merge")
-        ambiguous = materialize(blocking.select(*quoted(keys)), blocked)
-        set_aside = quarantine.overwrite(matched(rows, ambiguous, keys).hint("rebalance"))
-        merge = merge_into(table, unmatched(rows, ambiguous, keys), keys, base=base)
+        repeated = materialize(repeated_keys(rows, base.read(), keys), counts)
+        ambiguous, usable = split_ambiguous(rows, repeated, keys)
+        set_aside = quarantine.overwrite(ambiguous.hint("rebalance"))
+        merge = merge_into(table, usable, keys, base=base)
     log_merge(table.path, merge)
     log.info("%s holds %d ambiguous rows", quarantine.path, set_aside.read().count())
     return merge

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from bronzemill.operators.documents import DocumentSchema, split_lines
+from bronzemill.operators.documents import DocumentSchema, lines_split_once
 from bronzemill.plans.reporting import log
 from bronzemill.tables.layout import Layout
 from bronzemill.tables.table import BronzeTable
@@ -22,9 +22,9 @@ def load_with_quarantine(
 
     Returns the number of rejected lines for each reason.
     """
-    accepted, rejected = split_lines(lines, text_column, schema)
-    set_aside = quarantine.overwrite(rejected.hint("rebalance"))
-    table.overwrite(accepted, layout)
+    with lines_split_once(lines, text_column, schema) as (accepted, rejected):
+        set_aside = quarantine.overwrite(rejected.hint("rebalance"))
+        table.overwrite(accepted, layout)
     counts = dict(set_aside.read().groupBy("reason").count().collect())
     for reason, n_lines in sorted(counts.items()):
         log.info("%s holds %d lines that are %s", quarantine.path, n_lines, reason)

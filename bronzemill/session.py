@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,9 +27,14 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "256m",
     # Unlike the legacy INT96 encoding, this one has the statistics that time filters skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Standard JSON lets an object repeat a name. Without this, such lines take the slow parser.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
+_settings_lock = threading.Lock()
+_changed_settings: dict[tuple[SparkSession, str], tuple[str | None, int]] = {}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` override spark-submit's, which override the SQL defaults."""
@@ -42,16 +48,25 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for the length of a ``with`` block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Tune the session for the length of a ``with`` block.
+
+    Jobs that run side by side may ask for the same value, and the last to finish restores the old one.
+    """
+    with _settings_lock:
+        before, n_users = _changed_settings.get((spark, key)) or (spark.conf.get(key, None), 0)
+        _changed_settings[spark, key] = before, n_users + 1
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        elif before != value:
-            spark.conf.set(key, before)
+        with _settings_lock:
+            before, n_users = _changed_settings.pop((spark, key))
+            if n_users > 1:
+                _changed_settings[spark, key] = before, n_users - 1
+            elif before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -47,7 +47,8 @@ class Collection:
     - ``parquet`` or any other of Spark's file formats: a folder with the typed dump
       ``<database>/<collection>.<format>``.
 
-    For files, ``database`` may be None. Lines that are not one JSON object are left out.
+    For files, ``database`` may be None. Lines that are not one JSON object are left out. When a
+    schema is inferred from lines, the dotted paths in ``keep_whole`` are stored as variants.
     """
 
     format: str
@@ -59,11 +60,12 @@ class Collection:
     line_columns: Sequence[str] = ()
     read_preference: str = "secondaryPreferred"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    keep_whole: Sequence[str] = ()
 
     def __post_init__(self):
-        picks_fields = self.schema and (self.schema.paths or self.schema.required)
+        picks_fields = self.schema and (self.schema.paths or self.schema.required or self.schema.extended)
         if picks_fields and self.format not in _LINE_FORMATS:
-            raise ConfigurationError("field paths and required fields apply to JSON lines only")
+            raise ConfigurationError("field paths, required fields and type wrappers apply to JSON lines only")
 
     def extract(self, spark: SparkSession, like: StructType | None = None) -> Extract:
         schema = self._declared(like)
@@ -115,7 +117,7 @@ class Collection:
 
     def _read_inferred(self, spark: SparkSession) -> Extract:
         lines = self.lines(spark)
-        inferred = infer_schema(lines, self.text_column)
+        inferred = infer_schema(lines, self.text_column, self.keep_whole)
         if not inferred.schema.fields:
             inferred = replace(inferred, schema=StructType.fromDDL(_FIELDLESS))
         return Extract(inferred.apply(lines, self.text_column), lambda: inferred.n_left_out)

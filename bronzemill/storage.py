@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from typing import ClassVar
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,21 @@ def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
+def matching_uris(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The URI of everything under ``folder`` that matches ``pattern``."""
+    file_system, location = _locate(spark, join_path(escape_glob(folder), pattern))
+    return [match.getPath().toUri().toString() for match in file_system.globStatus(location) or ()]
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or a folder; never replace an existing one."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, destination)
+    if file_system.exists(new):
+        raise FileExistsError(destination)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"{source} could not be moved to {destination}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -74,10 +90,18 @@ class FreshFolder:
     Used in a ``with`` block, it is removed at the end.
     """
 
+    _of_this_run: ClassVar[dict[str, FreshFolder]] = {}
+
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self._spark = spark
         self.name = f"{prefix}{uuid.uuid4().hex}"
         self.path = join_path(parent, self.name)
+        self._of_this_run[self.path] = self
+
+    @classmethod
+    def of_this_run(cls, path: str) -> FreshFolder | None:
+        """The folder at ``path``, if this process made it."""
+        return cls._of_this_run.get(path)
 
     def __enter__(self) -> FreshFolder:
         return self
@@ -85,9 +109,14 @@ class FreshFolder:
     def __exit__(self, *_: object) -> None:
         self.remove()
 
-    def remove(self) -> None:
-        file_system, location = _locate(self._spark, self.path)
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or the ``part`` at a relative path within it."""
+        if ".." in part.split("/"):
+            raise ValueError(f"{part} is not within {self.path}")
+        file_system, location = _locate(self._spark, join_path(self.path, part))
         file_system.delete(location, True)
+        if not part:
+            self._of_this_run.pop(self.path, None)
 
 
 def _locate(spark: SparkSession, path: str):

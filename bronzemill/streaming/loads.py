@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from bronzemill.operators.documents import DocumentSchema, split_lines
+from bronzemill.operators.documents import DocumentSchema, lines_split_once
 from bronzemill.operators.keys import drop_superseded, measure_keys
-from bronzemill.operators.upsert import newer_than_stored, unmatched
+from bronzemill.operators.upsert import unmatched
 from bronzemill.operators.volume import hourly_counts
 from bronzemill.streaming.batches import Batch, start
 from bronzemill.tables.layout import Layout
@@ -42,13 +42,15 @@ def upsert_stream(
     layout: Layout | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep each key's row with the greatest ``version_column``, in whatever order rows arrive."""
+    """Keep each key's row with the greatest ``version_column``, in whatever order rows arrive.
+
+    A batch is evaluated once, and one pass over the target's keys and versions finds what it replaces.
+    """
 
     def store(batch: Batch) -> None:
         if base := batch.claim(table, batch.rows, layout):
             newest = drop_superseded(batch.rows, keys, [version_column])
-            stored = measure_keys(batch.rows, keys).candidates(base.read())
-            merge_into(table, newer_than_stored(newest, stored, keys, version_column), keys, base=base)
+            merge_into(table, newest, keys, base=base, version_column=version_column)
 
     return start(stream, store, checkpoint, interval)
 
@@ -93,9 +95,9 @@ def load_document_stream(
     """
 
     def store(batch: Batch) -> None:
-        accepted, rejected = split_lines(batch.rows, text_column, schema)
-        batch.append_once(table, accepted, layout)
-        batch.append_once(quarantine, rejected.hint("rebalance"))
+        with lines_split_once(batch.rows, text_column, schema) as (accepted, rejected):
+            batch.append_once(table, accepted, layout)
+            batch.append_once(quarantine, rejected.hint("rebalance"))
 
     return start(lines, store, checkpoint, interval)
 

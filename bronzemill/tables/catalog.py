@@ -1,96 +1,99 @@
-"""Catalog entries for bronze tables, so that any SQL engine on the metastore reads them by name.
+"""Catalog names for bronze tables, which switch from one version to the next in one step.
 
-An entry is an ordinary external Parquet table whose partitions point at the folders of the
-current version. Changing it copies and deletes no data.
+The name is a view of one of two external tables, ``<name>__a`` and ``<name>__b``, which have a
+partition for each data folder. A commit brings the one that is not shown up to date, and then alters
+the view. Wherever a job stops, readers have exactly the old rows or the new ones. Nothing here copies
+or deletes data, and SQL cannot write through the view.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
 from bronzemill.errors import ConfigurationError
-from bronzemill.functions.columns import quote
-from bronzemill.storage import join_path
-from bronzemill.tables.files import Draft, FileSet, folder_of
+from bronzemill.functions.columns import quote, quoted, sql_literal
+from bronzemill.tables.files import WRITE_COLUMNS, FileSet, values_in
 
-# Table properties: which bronze table an entry belongs to, and which version it shows.
+# Table properties: which bronze table an entry belongs to, and which version it holds.
 _OWNER = "bronzemill.table"
 _VERSION = "bronzemill.version"
+_SIDES = ("__a", "__b")
+_PARTITIONS_PER_STATEMENT = 500
 
 
 def require_available(name: str, data: FileSet) -> None:
     """Refuse an invalid name, and that of another table: replacing a managed one would delete it."""
-    properties = _properties(data.spark, name)
-    if properties is not None and properties.get(_OWNER) != _owner(data):
-        raise ConfigurationError(f"the catalog name {name} belongs to another table")
+    for entry in (name, *(name + side for side in _SIDES)):
+        properties = _properties(data.spark, entry)
+        if properties is not None and properties.get(_OWNER) != _owner(data):
+            raise ConfigurationError(f"the catalog name {entry} belongs to another table")
 
 
-def one_folder_per_partition(data: FileSet) -> FileSet:
-    """The same rows, laid out as a catalog needs them. Only scattered partitions are rewritten."""
-    if len(data.paths) == 1 and "/" not in data.paths[0]:
-        return data
-    scattered = data.scattered()
-    if scattered or not data.files:
-        return data.without(scattered).plus(Draft(data).write(data.only(scattered).read()))
-    return data
+def shown_table(spark: SparkSession, name: str) -> str | None:
+    """The external table that the view ``name`` shows now, if there is such a view."""
+    if not spark.catalog.tableExists(_identifier(name)):
+        return None
+    definition = spark.sql(f"SHOW CREATE TABLE {_identifier(name)}").collect()[0][0]
+    return name + next(side for side in _SIDES if definition.rstrip("`\n ").endswith(side))
 
 
 def point_at(name: str, data: FileSet, version: int, data_of: Callable[[int], FileSet]) -> None:
-    """Create or update the entry ``database.table`` so that it shows ``data``.
+    """Make ``database.table`` show ``data``.
 
-    ``data_of`` gives an earlier version's files, so that only changed partitions are altered.
-    The entry names no version while it is being altered; one left like that is built anew.
+    ``data_of`` gives an earlier version's folders, so that only changed partitions are added and dropped.
     """
+    spark, shown = data.spark, shown_table(data.spark, name)
+    hidden = next(name + side for side in _SIDES if name + side != shown)
+    _fill(hidden, data, version, data_of)
+    query = f"SELECT {', '.join(quoted(data.schema.names))} FROM {_identifier(hidden)}"
+    if shown:
+        spark.sql(f"ALTER VIEW {_identifier(name)} AS {query}")
+    else:
+        spark.sql(f"CREATE VIEW {_identifier(name)} {_owned_by(data)} AS {query}")
+
+
+def _fill(name: str, data: FileSet, version: int, data_of: Callable[[int], FileSet]) -> None:
+    """A table names no version while it is being altered, and one that was left like that is made anew."""
     spark, table = data.spark, _identifier(name)
-    shown = int((_properties(spark, name) or {}).get(_VERSION, 0))
-    before = data_of(shown) if 0 < shown < version else None
-    if before and (before.schema, before.partition_columns) == (data.schema, data.partition_columns):
+    held = int((_properties(spark, name) or {}).get(_VERSION, 0))
+    before = data_of(held) if 0 < held < version else None
+    if before and before.has_shape_of(data):
         spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES ('{_VERSION}')")
-        _move(spark, table, _locations(before), _locations(data))
     else:
         _create(name, data)
-        _move(spark, table, {}, _locations(data))
+        before = data.only(())
+
+    def clause(folder: str) -> str:
+        pairs = zip(quoted([*WRITE_COLUMNS, *data.partition_columns]), map(sql_literal, values_in(folder)))
+        return f"PARTITION ({', '.join(map(' = '.join, pairs))})"
+
+    for folders in _in_batches(data.folders - before.folders):
+        added = (f"{clause(folder)} LOCATION {sql_literal(data.location(folder))}" for folder in folders)
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+    for folders in _in_batches(before.folders - data.folders):
+        spark.sql(f"ALTER TABLE {table} DROP {', '.join(map(clause, folders))}")
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_VERSION}' = '{version}')")
-    spark.catalog.refreshTable(table)
 
 
 def _create(name: str, data: FileSet) -> None:
     spark, table = data.spark, _identifier(name)
-    partitions = ", ".join(map(quote, data.partition_columns))
-    location = data.data_dir if partitions else _locations(data)[""]
+    columns = ", ".join([data.schema.toDDL(), *(f"{column} STRING" for column in WRITE_COLUMNS)])
+    partitions = ", ".join(quoted([*data.partition_columns, *WRITE_COLUMNS]))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name.partition('.')[0])}")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
-        f"CREATE TABLE {table} ({data.schema.toDDL()}) USING parquet"
-        + (f" PARTITIONED BY ({partitions})" if partitions else "")
-        + f" LOCATION {_literal(location)} TBLPROPERTIES ('{_OWNER}' = '{_owner(data)}')"
+        f"CREATE TABLE {table} ({columns}) USING {data.format} PARTITIONED BY ({partitions})"
+        f" LOCATION {sql_literal(data.data_dir)} {_owned_by(data)}"
     )
 
 
-def _move(spark: SparkSession, table: str, old: Mapping[str, str], new: Mapping[str, str]) -> None:
-    added = [f"{spec} LOCATION {_literal(new[spec])}" for spec in new if spec and spec not in old]
-    if added:
-        spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
-    for spec, location in new.items():
-        if old.get(spec, location) != location:
-            spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION {_literal(location)}")
-    emptied = [spec for spec in old if spec not in new]
-    if emptied:
-        spark.sql(f"ALTER TABLE {table} DROP {', '.join(emptied)}")
-
-
-def _locations(data: FileSet) -> dict[str, str]:
-    """Each folder under its PARTITION clause, which is empty for an unpartitioned table."""
-    locations = {}
-    for values, files in data.partitions.items():
-        pairs = [f"{quote(n)} = {_literal(v)}" for n, v in zip(data.partition_columns, values)]
-        spec = f"PARTITION ({', '.join(pairs)})" if pairs else ""
-        locations[spec] = join_path(data.data_dir, folder_of(min(files)))
-    return locations
+def _in_batches(folders: Iterable[str]) -> list[list[str]]:
+    ordered, size = sorted(folders), _PARTITIONS_PER_STATEMENT
+    return [ordered[start : start + size] for start in range(0, len(ordered), size)]
 
 
 def _properties(spark: SparkSession, name: str) -> dict[str, str] | None:
@@ -104,14 +107,11 @@ def _owner(data: FileSet) -> str:
     return hashlib.sha256(data.data_dir.encode()).hexdigest()
 
 
+def _owned_by(data: FileSet) -> str:
+    return f"TBLPROPERTIES ('{_OWNER}' = '{_owner(data)}')"
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
         raise ConfigurationError(f"{name!r} is not database.table in letters, digits and underscores")
     return ".".join(map(quote, name.split(".")))
-
-
-def _literal(value: str | None) -> str:
-    if value is None:
-        return "NULL"
-    # Spark would expand ${...} inside a statement, so the dollar sign is escaped too.
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

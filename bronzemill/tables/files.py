@@ -1,18 +1,19 @@
-"""The Parquet files of a table: reading a set of them and writing new ones.
+"""The data folders of a table: reading a set of them and writing new ones.
 
-Every write gets a folder of its own, ``bronze_write=<id>/<partition>/<file>``, and files never
-change afterwards. To Spark the write is one more partition column, so a single scan covers
-files of any number of writes.
+A write fills folders named ``bronze_write=<id>/bronze_piece=<n>/<partition>``, each with the output
+of a bounded number of tasks. They never change afterwards, and commits record and replace them whole,
+so no job handles single files. To Spark the write and the piece are two more partition columns, and
+a single scan covers any number of writes.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,39 +22,47 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType, T
 
 from bronzemill.errors import ConfigurationError
 from bronzemill.functions.columns import quoted
-from bronzemill.session import shuffle_partitions
-from bronzemill.storage import FreshFolder, escape_glob, join_path
+from bronzemill.session import shuffle_partitions, temporary_setting
+from bronzemill.storage import FreshFolder, escape_glob, join_path, matching_uris
+from bronzemill.tables.layout import NULL_PARTITION
 
+FOLDER = "_folder"
 FILE_URI = "_file_uri"
 ROW_IN_FILE = "_row_in_file"
+WRITE_COLUMNS = ("bronze_write", "bronze_piece")
 
-_WRITE_ID = "bronze_write"
-# Spark's folder name for a null or empty partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Spark would spell bytes as text, and an instant in the zone of whichever session writes it.
 _UNFIT_FOR_FOLDER_NAMES = (BinaryType, TimestampType)
 # With fewer hash buckets, large partitions often share one. Spark joins up those that stay small.
 _MIN_BUCKETS = 256
+# A write's first tasks get a piece each, which keeps the merges into a small table small.
+_SINGLE_TASK_PIECES = 16
+_TASKS_PER_PIECE = 64
+
+# Partition values as text.
+Partition = tuple[str | None, ...]
 
 
 @dataclass(frozen=True)
 class FileSet:
-    """Some of a table's data files.
+    """Some of a table's data folders.
 
-    ``paths`` are relative to ``data_dir``. A folder stands for all files in it, which keeps
-    the list short: a full load is one entry, however many files it wrote.
+    ``folders`` are relative to ``data_dir`` and spelled as in a URI. ``whole_writes`` names the writes
+    whose folders are all among them, each of which is read by one path.
     """
 
     spark: SparkSession
     data_dir: str
     schema: StructType
     partition_columns: tuple[str, ...]
-    paths: tuple[str, ...] = ()
+    format: str
+    folders: frozenset[str] = frozenset()
+    whole_writes: frozenset[str] = frozenset()
 
     def __post_init__(self):
         partitioned_by = {name.lower() for name in self.partition_columns}
         for field in self.schema:
-            if field.name.lower() in (_WRITE_ID, FILE_URI, ROW_IN_FILE):
+            if field.name.lower() in (*WRITE_COLUMNS, FOLDER, FILE_URI, ROW_IN_FILE):
                 raise ConfigurationError(f"the column name {field.name} is reserved; rename or drop it")
             if field.name.lower() in partitioned_by and isinstance(field.dataType, _UNFIT_FOR_FOLDER_NAMES):
                 raise ConfigurationError(f"the values of {field.name} would not survive as folder names")
@@ -62,104 +71,84 @@ class FileSet:
         return self._scan.select(*quoted(self.schema.names))
 
     def read_with_origin(self) -> DataFrame:
-        """The rows, each with its ``FILE_URI`` and ``ROW_IN_FILE``."""
+        """The rows, each with its ``FOLDER`` and ``FILE_URI``. Parquet also tells its ``ROW_IN_FILE``."""
         origin = self._scan.metadataColumn("_metadata")
+        below_data_dir = F.substring_index(origin["file_path"], "/", -self.depth - 1)
         return self._scan.select(
             *quoted(self.schema.names),
+            F.substring_index(below_data_dir, "/", self.depth).alias(FOLDER),
             origin["file_path"].alias(FILE_URI),
-            origin["row_index"].alias(ROW_IN_FILE),
+            *([origin["row_index"].alias(ROW_IN_FILE)] if self.format == "parquet" else []),
         )
 
-    @cached_property
-    def files(self) -> frozenset[str]:
-        return frozenset(self._by_tail.values())
+    @property
+    def depth(self) -> int:
+        """The number of names in a folder's path."""
+        return len(WRITE_COLUMNS) + len(self.partition_columns)
+
+    @property
+    def paths(self) -> list[str]:
+        """Paths for Spark's readers that cover exactly these folders."""
+        singly = [folder for folder in self.folders if write_of(folder) not in self.whole_writes]
+        return [escape_glob(self.location(name)) for name in sorted([*self.whole_writes, *singly])]
 
     @cached_property
-    def partitions(self) -> dict[tuple[str | None, ...], set[str]]:
-        """The files under each tuple of partition values, which are given as text."""
+    def partitions(self) -> dict[Partition, set[str]]:
+        """The folders of each partition."""
         grouped = defaultdict(set)
-        for file in self.files:
-            grouped[_partition_of(file)].add(file)
+        for folder in self.folders:
+            grouped[values_in(folder)[len(WRITE_COLUMNS) :]].add(folder)
         return dict(grouped)
 
-    def relative(self, uri: str) -> str:
-        """The name in ``files`` for a ``FILE_URI``."""
-        return self._by_tail[self._tail(uri)]
+    def location(self, folder: str) -> str:
+        return join_path(self.data_dir, unquote(folder))
 
-    def file_id(self) -> Column:
-        """A number for ``FILE_URI`` that is cheap to shuffle. Rarely, two files share one."""
-        return F.crc32(F.substring_index(FILE_URI, "/", -self._depth))
+    def has_shape_of(self, other: FileSet) -> bool:
+        """Whether both have the same columns, partitioning and format."""
+        return all(getattr(self, name) == getattr(other, name) for name in ("schema", "partition_columns", "format"))
 
     def with_ids(self, ids: Iterable[int]) -> frozenset[str]:
-        """The files whose ``file_id`` is among ``ids``. An id of no file is an error."""
+        """The folders whose ``folder_id`` is among ``ids``. An id of no folder is an error."""
         by_id: dict[int, list[str]] = {}
-        for tail, file in self._by_tail.items():
-            by_id.setdefault(zlib.crc32(tail.encode()), []).append(file)
-        return frozenset(file for file_id in ids for file in by_id[file_id])
-
-    def in_partitions_of(self, files: Iterable[str]) -> frozenset[str]:
-        """All files of the partitions that the given ones lie in."""
-        touched = set(map(_partition_of, files))
-        return frozenset(file for values in touched for file in self.partitions.get(values, ()))
-
-    def only(self, files: Iterable[str]) -> FileSet:
-        return self.without(self.files.difference(files))
-
-    def without(self, files: Iterable[str]) -> FileSet:
-        """The other files, each listed under its widest folder that is still complete."""
-        incomplete = {prefix for file in files for prefix in _prefixes(file)}
-        if not incomplete:
-            return self
-        incomplete.update(p for path in self.paths for p in _prefixes(path) if p != path)
-        widest = {next((p for p in _prefixes(f) if p not in incomplete), None) for f in self.files}
-        return replace(self, paths=tuple(sorted(widest - {None})))
-
-    def plus(self, other: FileSet) -> FileSet:
-        return replace(self, paths=self.paths + other.paths)
-
-    def scattered(self) -> set[str]:
-        """The files of every partition that is not exactly one whole folder."""
-        listed_singly = set(self.paths)
-        return {
-            file
-            for files in self.partitions.values()
-            if len({folder_of(file) for file in files}) > 1 or files & listed_singly
-            for file in files
-        }
+        for folder in self.folders:
+            by_id.setdefault(zlib.crc32(folder.encode()), []).append(folder)
+        return frozenset(folder for number in ids for folder in by_id[number])
 
-    @property
-    def _depth(self) -> int:
-        return len(self.partition_columns) + 2
+    def only(self, folders: Iterable[str]) -> FileSet:
+        return self.without(self.folders.difference(folders))
 
-    def _tail(self, uri: str) -> str:
-        return "/".join(uri.split("/")[-self._depth :])
+    def without(self, folders: Iterable[str]) -> FileSet:
+        gone = self.folders.intersection(folders)
+        if not gone:
+            return self
+        return replace(self, folders=self.folders - gone, whole_writes=self.whole_writes - set(map(write_of, gone)))
 
-    @cached_property
-    def _by_tail(self) -> dict[str, str]:
-        """Each file under the part of its URI that follows ``data_dir``."""
-        return {tail: unquote(tail) for tail in map(self._tail, self._scan.inputFiles())}
+    def plus(self, other: FileSet) -> FileSet:
+        return replace(self, folders=self.folders | other.folders, whole_writes=self.whole_writes | other.whole_writes)
 
     @cached_property
     def _scan(self) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_WRITE_ID, StringType())])
-        paths = [escape_glob(join_path(self.data_dir, path)) for path in self.paths]
-        options = {"basePath": self.data_dir} if paths else {}
-        return self.spark.read.schema(schema).options(**options).parquet(*paths)
+        schema = StructType([*self.schema, *(StructField(name, StringType()) for name in WRITE_COLUMNS)])
+        options = {"basePath": self.data_dir} if self.folders else {}
+        return self.spark.read.format(self.format).schema(schema).options(**options).load(self.paths)
 
 
 class Draft:
-    """A new write folder. Readers see nothing of it until a commit lists it."""
+    """A new write. Readers see nothing of it until a commit lists its folders."""
 
     def __init__(self, like: FileSet):
         self._like = like
-        self._folder = FreshFolder(like.spark, like.data_dir, f"{_WRITE_ID}=")
+        self._folder = FreshFolder(like.spark, like.data_dir, f"{WRITE_COLUMNS[0]}=")
 
     def written(self) -> FileSet:
-        """The files written so far."""
-        return replace(self._like, paths=(self._folder.name,))
+        """The folders written so far."""
+        depth = self._like.depth
+        found = matching_uris(self._like.spark, self._folder.path, "/".join(["*=*"] * (depth - 1)))
+        folders = frozenset("/".join(uri.split("/")[-depth:]) for uri in found)
+        return replace(self._like, folders=folders, whole_writes=frozenset(map(write_of, folders)))
 
     def write(self, rows: DataFrame, num_files: int | None = None) -> FileSet:
-        """Gather the rows of each partition, then add them to the folder.
+        """Gather the rows of each partition, then add them to the write.
 
         Rebalancing gives a small partition one file and spreads a hot one over many tasks.
         ``num_files`` asks for that many files of similar size instead; a partitioned table
@@ -177,26 +166,37 @@ class Draft:
         return self.write_as_is(rows)
 
     def write_as_is(self, rows: DataFrame, **options: str | int) -> FileSet:
-        """Add the rows to the folder without a shuffle."""
-        ordered = rows.select(*quoted(self._like.schema.names))
-        writer = ordered.write.mode("append").options(**options)
-        writer.partitionBy(*self._like.partition_columns).parquet(self._folder.path)
+        """Add the rows to the write without a shuffle."""
+        like, task = self._like, F.spark_partition_id()
+        shared_piece = _SINGLE_TASK_PIECES + F.floor(task / _TASKS_PER_PIECE)
+        piece = F.when(task < _SINGLE_TASK_PIECES, task).otherwise(shared_piece).alias(WRITE_COLUMNS[1])
+        writer = rows.select(*quoted(like.schema.names), piece).write.mode("append").options(**options)
+        # A task has one piece, so Spark is spared sorting the rows by it.
+        unsorted = temporary_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "2")
+        with nullcontext() if like.partition_columns else unsorted:
+            writer.save(self._folder.path, like.format, partitionBy=[WRITE_COLUMNS[1], *like.partition_columns])
         return self.written()
 
     def discard(self) -> None:
         self._folder.remove()
 
 
-def folder_of(file: str) -> str:
-    """A file's path without its name."""
-    return file.rpartition("/")[0]
+def folder_id() -> Column:
+    """A number for ``FOLDER`` that is cheap to shuffle. Rarely, two folders share one."""
+    return F.crc32(FOLDER)
+
+
+def folders_of(rows: DataFrame) -> frozenset[str]:
+    """The folders that rows of ``read_with_origin`` lie in."""
+    return frozenset(folder for (folder,) in rows.select(FOLDER).distinct().collect())
 
 
-def _partition_of(file: str) -> tuple[str | None, ...]:
-    """The partition values in a file's path, as text."""
-    values = (unquote(folder.partition("=")[2]) for folder in file.split("/")[1:-1])
-    return tuple(None if value == _NULL_PARTITION else value for value in values)
+def write_of(folder: str) -> str:
+    """The name of the write that a folder belongs to."""
+    return folder.partition("/")[0]
 
 
-def _prefixes(path: str) -> Iterator[str]:
-    return accumulate(path.split("/"), join_path)
+def values_in(folder: str) -> Partition:
+    """A folder's write, piece and partition values. Spark has escaped them once, and the URI again."""
+    values = (unquote(unquote(name.partition("=")[2])) for name in folder.split("/"))
+    return tuple(None if value == NULL_PARTITION else value for value in values)

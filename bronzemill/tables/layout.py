@@ -5,13 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzemill.errors import ConfigurationError
 from bronzemill.functions.columns import column
 from bronzemill.functions.timestamps import YEAR_MONTH, with_year_month
 
+TABLE_FORMATS = ("parquet", "orc")
+# Spark's folder name for a null or empty partition value, and the characters that it writes as three.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = r"""[\x00-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
+_MAX_FOLDER_NAME_BYTES = 255
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -19,15 +25,21 @@ class Layout:
 
     ``month_of`` names a time column whose ``year`` and ``month`` are added and partitioned by.
     ``partition_by`` names source columns to partition by as they are; an empty string in one
-    is stored as null. ``drop`` names top-level columns that are not stored, and may include
-    ``month_of`` and names that the source lacks.
+    is stored as null, and a value that no folder name can hold fails the write. ``drop`` names
+    top-level columns that are not stored, and may include ``month_of`` and names that the source
+    lacks. ``table_format`` is that of the data files. With ``mirror``, every commit also updates a
+    plain copy of the current rows at ``BronzeTable.mirror_path``.
     """
 
     month_of: str | None = None
     partition_by: Sequence[str] = ()
     drop: Sequence[str] = ()
+    table_format: str = "parquet"
+    mirror: bool = False
 
     def __post_init__(self):
+        if self.table_format not in TABLE_FORMATS:
+            raise ConfigurationError(f"the table format must be {' or '.join(TABLE_FORMATS)}")
         object.__setattr__(self, "partition_by", _names(self.partition_by))
         object.__setattr__(self, "drop", tuple(sorted(_names(self.drop))))
         self.require_stored(self.partition_columns)
@@ -43,7 +55,7 @@ class Layout:
         partitioned_by = {name.lower() for name in self.partition_by}
         for name, data_type in rows.dtypes:
             if name.lower() in partitioned_by and data_type == "string":
-                rows = rows.withColumn(name, F.nullif(column(name), F.lit("")))
+                rows = rows.withColumn(name, _as_folder_name(name))
         return rows.drop(*self.drop)
 
     def gather(self, sparse_rows: DataFrame) -> DataFrame:
@@ -61,5 +73,16 @@ class Layout:
             raise ConfigurationError(f"the job needs {', '.join(needed)}, which the layout drops")
 
 
+def _as_folder_name(name: str) -> Column:
+    """A text column as it will read back from folder names."""
+    value = column(name)
+    n_bytes = F.octet_length(F.regexp_replace(F.concat(F.lit(name), value), _ESCAPED, "%00")) + len("=")
+    return (
+        F.when(value == NULL_PARTITION, F.raise_error(f"{name} cannot be partitioned by: {NULL_PARTITION} means null"))
+        .when(n_bytes > _MAX_FOLDER_NAME_BYTES, F.raise_error(f"{name} cannot be partitioned by: a value is too long"))
+        .when(value != "", value)
+    )
+
+
 def _names(names: str | Iterable[str]) -> tuple[str, ...]:
     return (names,) if isinstance(names, str) else tuple(names)

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzemill.errors import ConfigurationError
 from bronzemill.functions.columns import quoted
+from bronzemill.functions.fingerprints import row_fingerprint
 from bronzemill.operators.upsert import unmatched
 from bronzemill.scratch import lookup_table, scratch_folder
-from bronzemill.storage import escape_glob, exists, join_path
-from bronzemill.tables.files import FILE_URI, ROW_IN_FILE, Draft, FileSet
+from bronzemill.storage import escape_glob, exists
+from bronzemill.tables.files import FILE_URI, FOLDER, ROW_IN_FILE, Draft, FileSet, folders_of
 from bronzemill.tables.table import BronzeTable, Version
 
 
 def rows_per_file(data: FileSet) -> DataFrame:
-    """One row per data file that holds rows: its partition values, ``FILE_URI`` and ``n_rows``."""
-    by_file = data.read_with_origin().groupBy(*quoted(data.partition_columns), FILE_URI)
+    """One row per data file: its partition values, ``FOLDER``, ``FILE_URI`` and ``n_rows``."""
+    by_file = data.read_with_origin().groupBy(*quoted(data.partition_columns), FOLDER, FILE_URI)
     return by_file.agg(F.count("*").alias("n_rows"))
 
 
@@ -26,8 +27,8 @@ def compact(table: BronzeTable, max_rows_per_file: int) -> Version:
     """Leave each partition with as few files as ``max_rows_per_file`` allows.
 
     A row's place in its partition is its file's offset plus its place in that file. That
-    assigns it to an output file without any sort, so a hot partition is written by many tasks.
-    Partitions that are compact already are not rewritten, and files without rows are let go.
+    assigns it to an output file without sorting the partition, so a hot partition is written by many tasks.
+    Partitions that are compact already are not rewritten.
     """
     if max_rows_per_file < 1:
         raise ConfigurationError("a file must be allowed at least one row")
@@ -35,19 +36,18 @@ def compact(table: BronzeTable, max_rows_per_file: int) -> Version:
     data, partitions = base.data, quoted(base.layout.partition_columns)
     with scratch_folder(table.spark, "file-offsets") as folder:
         offsets = lookup_table(_file_offsets(data, max_rows_per_file), folder)
-        in_order = offsets.where(~F.col("_is_loose")).select(FILE_URI).collect()
-        loose = data.files - {data.relative(file[FILE_URI]) for file in in_order}
+        loose = folders_of(offsets.where("_is_loose"))
         if not loose:
             return base
-        output_file = F.expr(f"(_offset + {ROW_IN_FILE}) div {int(max_rows_per_file)}")
-        placed = data.only(loose).read_with_origin().join(offsets, FILE_URI)
-        compacted = data.without(loose)
-        if not offsets.where("_is_loose").isEmpty():
-            # All but one of a partition's output files are full, so a task that gets several of
-            # them and cuts at the limit still writes the same number.
-            by_file = placed.repartition(*partitions, output_file)
-            compacted = compacted.plus(Draft(data).write_as_is(by_file, maxRecordsPerFile=max_rows_per_file))
-    return table.commit(base.with_data(compacted), "compact", n_files_rewritten=len(loose))
+        placed = data.only(loose).read_with_origin().join(offsets.select(FILE_URI, "_offset"), FILE_URI)
+        if ROW_IN_FILE not in placed.columns:
+            by_content = Window.partitionBy(FILE_URI).orderBy(*row_fingerprint(data.schema))
+            placed = placed.withColumn(ROW_IN_FILE, F.row_number().over(by_content) - 1)
+        # All but one of a partition's output files are full, so a task that gets several of
+        # them and cuts at the limit still writes the same number.
+        by_file = placed.repartition(*partitions, F.expr(f"(_offset + {ROW_IN_FILE}) div {int(max_rows_per_file)}"))
+        compacted = data.without(loose).plus(Draft(data).write_as_is(by_file, maxRecordsPerFile=max_rows_per_file))
+    return table.commit(base.with_data(compacted), "compact", n_folders_rewritten=len(loose))
 
 
 def compaction_report(before: Version, after: Version, totals: Mapping[str, Column]) -> DataFrame:
@@ -78,15 +78,15 @@ def unused_files(table: BronzeTable, keep_versions: int) -> DataFrame:
     if keep_versions < 1:
         raise ConfigurationError("at least the current version must be kept")
     current = table.version()
-    kept = map(table.version, range(current.number, max(current.number - keep_versions, 0), -1))
-    needed = sorted({path for version in kept for path in version.data.paths})
+    oldest = max(current.number - keep_versions + 1, current.first_kept)
+    needed = {path for number in range(oldest, current.number + 1) for path in table.version(number).data.paths}
 
-    def listing(paths: Sequence[str]) -> DataFrame:
-        reader = table.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load([escape_glob(join_path(current.data.data_dir, path)) for path in paths])
+    def listing(paths: Iterable[str]) -> DataFrame:
+        return table.spark.read.load(sorted(paths), "binaryFile", recursiveFileLookup=True)
 
+    data_dir = current.data.data_dir
     is_settled = F.col("modificationTime") <= F.lit(current.committed_at).cast("timestamp")
-    present = listing([""] if exists(table.spark, current.data.data_dir) else [])
+    present = listing([escape_glob(data_dir)] if exists(table.spark, data_dir) else [])
     unused = unmatched(present.where(is_settled), listing(needed), ["path"])
     return unused.select("path", F.col("length").alias("n_bytes"))
 
@@ -98,4 +98,4 @@ def _file_offsets(data: FileSet, max_rows: int) -> DataFrame:
     too_large = F.max(n_rows).over(partition) > max_rows
     offset = F.sum(n_rows).over(partition.orderBy(FILE_URI)) - n_rows
     is_loose = too_many | too_large
-    return rows_per_file(data).select(FILE_URI, offset.alias("_offset"), is_loose.alias("_is_loose"))
+    return rows_per_file(data).select(FOLDER, FILE_URI, offset.alias("_offset"), is_loose.alias("_is_loose"))

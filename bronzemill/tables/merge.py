@@ -1,16 +1,17 @@
-"""Upsert into a stored table, rewriting only the files that hold a matched key.
+"""Upsert into a stored table, rewriting only the folders that hold a matched key.
 
 1. The source is read once and written as data files. Every later step reads those, so a source
    that keeps changing cannot give two steps two different answers.
-2. The key columns of both sides tell which target files hold a matched key, and whether any
+2. The key columns of both sides tell which target folders hold a matched key, and whether any
    match is ambiguous.
-3. The other rows of those files are written beside the source's, and one commit swaps the files.
+3. The other rows of those folders are written beside the source's, and one commit swaps the folders.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
@@ -21,6 +22,7 @@ from bronzemill.operators.profile import sample_lines
 from bronzemill.operators.schema import common_columns, merged_schema
 from bronzemill.operators.upsert import incoming, unmatched
 from bronzemill.scratch import scratch_folder
+from bronzemill.session import run_together
 from bronzemill.tables.files import Draft, FileSet
 from bronzemill.tables.overlap import Overlap, find_overlap
 from bronzemill.tables.table import BronzeTable, Version
@@ -35,18 +37,19 @@ class MergeResult:
     n_updated: int
     n_inserted: int
     n_null_keys: int
-    n_files_rewritten: int
+    n_folders_rewritten: int
     sample: Sequence[str]
 
 
 @dataclass(frozen=True)
 class _Staged:
-    """The source, written to ``draft``. ``rows`` has the columns that it shares with the table."""
+    """The source as ``rows`` with the columns that it shares with the table, and as ``data`` if written."""
 
     draft: Draft
-    data: FileSet
+    data: FileSet | None
     rows: DataFrame
     keys: SourceKeys
+    sample: Sequence[str]
 
 
 def merge_into(
@@ -57,82 +60,80 @@ def merge_into(
     base: Version | None = None,
     evolve_schema: bool = False,
     collapse_matches: bool = False,
+    version_column: str | None = None,
     set_unmatched: Mapping[str, Column] | None = None,
     num_files: int | None = None,
+    stable_source: bool = False,
 ) -> MergeResult:
     """Upsert ``source``, shaped by the table's layout, and commit all of it or nothing.
 
     ``base`` is the version to merge into, by default the current one. Several source rows for
     a key that the target has raise ``AmbiguousMatch``; those for a new key are all inserted.
     Several target rows with a matched key are each updated, or become one with
-    ``collapse_matches``. ``set_unmatched`` assigns columns of the target rows that the source
+    ``collapse_matches``. With a ``version_column``, a source row is skipped if a stored row of its
+    key equals or beats it there. ``set_unmatched`` assigns columns of the target rows that the source
     lacks, and ``num_files`` sets the table's number of files; either rewrites the whole table.
+    ``stable_source`` promises the same rows at every read, which spares ``num_files`` the first write.
     """
     base = base or table.version()
     source = base.layout.apply(source)
     _require_keys(base, source, keys)
     schema = merged_schema(base.schema, source.schema, evolve=evolve_schema)
     target = base.data if schema == base.schema else replace(base.data, schema=schema)
-    staged = _stage(source, target, keys)
-    sample = sample_lines(staged.rows)
+    staged = _stage(source, target, keys, in_place=stable_source and bool(num_files))
 
     with scratch_folder(table.spark, "shared-keys") as folder:
-        overlap = find_overlap(target, staged.keys, folder)
+        overlap = find_overlap(target, staged.rows, staged.keys, version_column, folder)
         if overlap.n_ambiguous:
             staged.draft.discard()
             raise AmbiguousMatch(
                 f"{overlap.n_ambiguous} stored keys ({', '.join(keys)}) have several source rows"
             )
-        if set_unmatched or num_files:
-            replaced = target.files
-        elif base.catalog_name and staged.keys.n_rows:
-            # A catalog gives a partition one folder, so the partition is rewritten as a whole.
-            replaced = target.in_partitions_of(overlap.files | staged.data.files)
-        else:
-            replaced = overlap.files
         if collapse_matches:
             overlap = replace(overlap, repeated_in_target=False)
+        replaced = target.folders if set_unmatched or num_files else overlap.folders
         written = _rewrite(target.only(replaced), staged, overlap, set_unmatched or {}, num_files)
 
     counts = {
         "n_source_rows": staged.keys.n_rows,
         "n_updated": overlap.n_keys,
-        "n_inserted": staged.keys.n_rows - overlap.n_keys,
+        "n_inserted": staged.keys.n_rows - overlap.n_keys - overlap.n_stale,
         "n_null_keys": staged.keys.n_null,
-        "n_files_rewritten": len(replaced),
+        "n_folders_rewritten": len(replaced),
     }
     merged = base.with_data(target.without(replaced).plus(written))
-    return MergeResult(table.commit(merged, "merge", **counts), sample=sample, **counts)
+    return MergeResult(table.commit(merged, "merge", **counts), sample=staged.sample, **counts)
 
 
-def _stage(source: DataFrame, target: FileSet, keys: Sequence[str]) -> _Staged:
-    draft = Draft(target)
-    data = draft.write(source.to(target.schema))
-    rows = data.read().select(*quoted(common_columns(target.schema, source.schema)))
-    return _Staged(draft, data, rows, measure_keys(rows, keys))
+def _stage(source: DataFrame, target: FileSet, keys: Sequence[str], in_place: bool) -> _Staged:
+    draft, shaped = Draft(target), source.to(target.schema)
+    data = None if in_place else draft.write(shaped)
+    rows = (data.read() if data else shaped).select(*quoted(common_columns(target.schema, source.schema)))
+    measured, sample = run_together(target.spark, [partial(measure_keys, rows, keys), partial(sample_lines, rows)])
+    return _Staged(draft, data, rows, measured, sample)
 
 
 def _rewrite(
     old: FileSet, staged: _Staged, overlap: Overlap, assigned: Mapping[str, Column], num_files: int | None
 ) -> FileSet:
-    """The files that take the place of ``old``: its unmatched rows, and the source's."""
+    """The folders that take the place of ``old``: its unmatched rows, and the source's."""
     keys, old_rows = staged.keys.rows.columns, old.read()
     kept = unmatched(old_rows, overlap.keys, keys).withColumns(dict(assigned))
 
-    # The staged rows are final unless they need values or a number of copies from the target.
+    # The staged rows are final unless some are stale, or need values or a number of copies from the target.
     needs_target = len(staged.rows.columns) < len(old.schema) or overlap.repeated_in_target
-    if needs_target or num_files:
-        new_rows = incoming(old_rows, staged.rows, keys) if needs_target else staged.rows
+    if needs_target or overlap.n_stale or num_files:
+        fresh = unmatched(staged.rows, overlap.stale, keys) if overlap.n_stale else staged.rows
+        new_rows = incoming(old_rows, fresh, keys) if needs_target else fresh
         written = Draft(old).write(kept.unionByName(new_rows), num_files)
         staged.draft.discard()
         return written
-    if old.paths:
+    if old.folders:
         # A broadcast join leaves the rows of each partition together, as they were read.
         return staged.draft.write_as_is(kept) if staged.keys.is_broadcast else staged.draft.write(kept)
-    if staged.keys.n_rows:
-        return staged.data
-    staged.draft.discard()
-    return old
+    if not staged.keys.n_rows:
+        staged.draft.discard()
+    return staged.data
 
 
 def _require_keys(base: Version, source: DataFrame, keys: Sequence[str]) -> None:

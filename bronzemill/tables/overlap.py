@@ -1,4 +1,4 @@
-"""Where a source's keys lie in a stored table, found from the key columns alone.
+"""Where a source's keys lie in a stored table, found in one pass over the key columns.
 
 Source keys whose measured size is within the session's broadcast limit are sent to the target's
 scan, and no target row is shuffled. Beyond that limit both sides' keys are counted in one
@@ -13,42 +13,49 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bronzemill.functions.columns import all_present, quoted
+from bronzemill.functions.columns import all_present, column, quoted
 from bronzemill.operators.keys import SourceKeys
 from bronzemill.operators.upsert import matched
 from bronzemill.scratch import materialize
 from bronzemill.storage import FreshFolder
-from bronzemill.tables.files import FILE_URI, FileSet
+from bronzemill.tables.files import FileSet, folder_id, folders_of
 
 
 @dataclass(frozen=True)
 class Overlap:
-    """``n_keys`` keys are on both sides, in the target's ``files``.
+    """``n_keys`` keys of the source replace rows in the target's ``folders``.
 
-    A target row is matched if it joins ``keys``. ``n_ambiguous`` counts the shared keys with
+    A target row is replaced if it joins ``keys``. ``n_ambiguous`` counts the shared keys with
     several source rows, and ``repeated_in_target`` tells whether any has several target rows.
+    The target has the ``n_stale`` keys in ``stale`` in a version that is at least as new.
     """
 
     keys: DataFrame
-    files: frozenset[str] = frozenset()
+    folders: frozenset[str] = frozenset()
     n_keys: int = 0
     n_ambiguous: int = 0
     repeated_in_target: bool = False
+    stale: DataFrame | None = None
+    n_stale: int = 0
 
 
-def find_overlap(target: FileSet, source: SourceKeys, folder: FreshFolder) -> Overlap:
-    """Compare the keys. ``folder`` must outlive the result; one row per file is collected."""
-    if source.n_rows == source.n_null or not target.paths:
-        return Overlap(source.rows.where(F.lit(False)))
+def find_overlap(
+    target: FileSet, source: DataFrame, measured: SourceKeys, version_column: str | None, folder: FreshFolder
+) -> Overlap:
+    """Compare the keys. ``folder`` must outlive the result; a row or two per data folder is collected."""
+    if measured.n_rows == measured.n_null or not target.folders:
+        return Overlap(measured.rows.where(F.lit(False)))
 
-    keys, candidates = source.rows.columns, source.candidates(target.read_with_origin())
-    stored = candidates.select(*quoted(keys), FILE_URI, target.file_id().alias("_file_id"))
-    shared, join_keys = _shared_keys(stored, source.rows, keys), source.rows
-    if not source.is_broadcast:
-        shared = join_keys = materialize(shared, folder)
+    keys, stored = measured.rows.columns, measured.candidates(target.read_with_origin())
+    shared, winners, stale = _shared_keys(stored, source, keys, version_column), measured.rows, None
+    if version_column or not measured.is_broadcast:
+        shared = materialize(shared, folder)
+        winners, stale = shared.where("_wins"), shared.where("NOT _wins")
+        if measured.is_broadcast:
+            winners, stale = F.broadcast(winners), F.broadcast(stale)
 
     figures = (
-        shared.groupBy("_file_id")
+        shared.groupBy("_folder_id", "_wins")
         .agg(
             F.count("*").alias("n_keys"),
             F.count_if(F.col("_n_source") > 1).alias("n_ambiguous"),
@@ -56,33 +63,42 @@ def find_overlap(target: FileSet, source: SourceKeys, folder: FreshFolder) -> Ov
         )
         .collect()
     )
-    repeated = any(file.has_repeats for file in figures)
+    won = [line for line in figures if line["_wins"]]
+    repeated = any(line.has_repeats for line in won)
     if repeated:
-        # A key was traced to one file only, so those of its other rows are still to be found.
-        holders = matched(stored, join_keys, keys).select(FILE_URI).distinct().collect()
-        files = frozenset(target.relative(holder[FILE_URI]) for holder in holders)
+        # A key was traced to one folder only, so those of its other rows are still to be found.
+        folders = folders_of(matched(stored, winners, keys))
     else:
-        files = target.with_ids({file["_file_id"] for file in figures})
+        folders = target.with_ids(line["_folder_id"] for line in won)
     return Overlap(
-        join_keys,
-        files,
-        n_keys=sum(file.n_keys for file in figures),
-        n_ambiguous=sum(file.n_ambiguous for file in figures),
+        winners,
+        folders,
+        n_keys=sum(line.n_keys for line in won),
+        n_ambiguous=sum(line.n_ambiguous for line in figures),
         repeated_in_target=repeated,
+        stale=stale,
+        n_stale=sum(line.n_keys for line in figures if not line["_wins"]),
     )
 
 
-def _shared_keys(stored: DataFrame, source_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key of both sides once, with its rows on either side and a file that holds it."""
-    in_target = F.count("_file_id")
+def _shared_keys(stored: DataFrame, source: DataFrame, keys: Sequence[str], version_column: str | None) -> DataFrame:
+    """Each key of both sides once: its rows on either side, a folder that holds it, and if the source wins."""
+    old, new, wins = [folder_id().alias("_folder_id")], [], F.lit(True)
+    if version_column:
+        old.append(column(version_column).alias("_old"))
+        new.append(column(version_column).alias("_new"))
+        wins = F.max("_old").isNull() | (F.max("_new") > F.max("_old")).eqNullSafe(True)
+    in_target = F.count("_folder_id")
     return (
-        stored.unionByName(source_keys, allowMissingColumns=True)
+        stored.select(*quoted(keys), *old)
+        .unionByName(source.select(*quoted(keys), *new), allowMissingColumns=True)
         .where(all_present(keys))
         .groupBy(*quoted(keys))
         .agg(
             in_target.alias("_n_target"),
             (F.count("*") - in_target).alias("_n_source"),
-            F.min("_file_id").alias("_file_id"),
+            F.min("_folder_id").alias("_folder_id"),
+            wins.alias("_wins"),
         )
         .where("_n_target > 0 AND _n_source > 0")
     )

@@ -1,16 +1,15 @@
-"""Reads that skip the files they do not need, and SQL over tables."""
+"""Reads that skip the folders they do not need."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from bronzemill.errors import ConfigurationError
 from bronzemill.functions.timestamps import as_utc, in_period, month_number
-from bronzemill.operators.compare import snapshot_diff
+from bronzemill.operators.compare import row_changes
 from bronzemill.operators.watermark import Watermark, high_watermark
 from bronzemill.tables.table import BronzeTable, Version
 
@@ -19,13 +18,13 @@ Month = tuple[int | None, int | None]
 UNDATED: Month = (None, None)
 
 
-def files_by_month(version: Version) -> dict[Month, set[str]]:
-    """The files of each month of a table that is partitioned by month."""
+def folders_by_month(version: Version) -> dict[Month, set[str]]:
+    """The folders of each month of a table that is partitioned by month."""
     if not version.layout.month_of:
         raise ConfigurationError("the table is not partitioned by year and month")
     months: dict[Month, set[str]] = {}
-    for (year, month, *_), files in version.data.partitions.items():
-        months.setdefault(UNDATED if year is None else (int(year), int(month)), set()).update(files)
+    for (year, month, *_), folders in version.data.partitions.items():
+        months.setdefault(UNDATED if year is None else (int(year), int(month)), set()).update(folders)
     return months
 
 
@@ -33,20 +32,24 @@ def stored_watermark(version: Version, name: str, ceiling: datetime | None = Non
     """The table's ``high_watermark``. If it is partitioned by that column, one month is read."""
     data = version.data
     if version.layout.month_of == name:
-        dated = files_by_month(version)
+        dated = folders_by_month(version)
         dated.pop(UNDATED, None)
         data = data.only(dated[max(dated)] if dated else ())
     return high_watermark(data.read(), name, ceiling)
 
 
+def exchanged_rows(old: Version, new: Version) -> tuple[DataFrame, DataFrame]:
+    """The rows of the folders that only one or the other version has, in the newer one's columns."""
+    removed, added = old.data.without(new.data.folders), new.data.without(old.data.folders)
+    return removed.read().to(new.schema), added.read()
+
+
 def changes_between(old: Version, new: Version, keys: Sequence[str]) -> DataFrame:
-    """The ``snapshot_diff`` of two versions of one table, for the jobs that are fed by it.
+    """The ``row_changes`` from one version of a table to another, for the jobs that are fed by it.
 
-    Files never change, so those that both versions share are not read.
+    Folders never change, so those that both versions share are not read.
     """
-    shared = old.data.files & new.data.files
-    removed, added = (version.data.without(shared).read() for version in (old, new))
-    return snapshot_diff(removed.to(new.schema), added, keys)
+    return row_changes(*exchanged_rows(old, new), keys)
 
 
 def read_period(
@@ -66,18 +69,3 @@ def read_period(
         return rows
     first, last = as_utc(start), as_utc(end) - timedelta(microseconds=1)
     return rows.where(month_number().between(*(day.year * 12 + day.month for day in (first, last))))
-
-
-def run_sql(
-    spark: SparkSession,
-    statement: str,
-    paths: Mapping[str, str] | None = None,
-    parameters: Mapping[str, Any] | None = None,
-) -> DataFrame:
-    """Run an analyst's statement. Registered tables go by their catalog names.
-
-    The statement reads a table of ``paths`` as ``{name}``, and must then double other braces.
-    ``parameters`` fills its ``:name`` markers. Tables are changed through the jobs, not through SQL.
-    """
-    by_path = {name: BronzeTable(spark, path).read() for name, path in (paths or {}).items()}
-    return spark.sql(statement, dict(parameters or {}), **by_path)

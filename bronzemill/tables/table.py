@@ -1,8 +1,11 @@
-"""A bronze table: Parquet files, and one small record per commit that lists the current ones.
+"""A bronze table: folders of data files, and one small record per commit that lists the current ones.
 
-Spark cannot overwrite Parquet that it is reading, and a plain overwrite that dies halfway leaves
+Spark cannot overwrite files that it is reading, and a plain overwrite that dies halfway leaves
 a broken table. Here a job only ever adds files, and then publishes the next record, so a change
 is seen whole or not at all. Each table should have one writer at a time.
+
+The data of all versions lies under a name that file readers skip, so a plain read of the table's
+path cannot return outdated rows.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from bronzemill.operators.schema import require_same_schema, stored_type
 from bronzemill.tables import catalog
 from bronzemill.tables.files import Draft, FileSet
 from bronzemill.tables.layout import Layout
+from bronzemill.tables.mirror import update_mirror
 
 LAYER = "bronze"
 
@@ -33,12 +37,13 @@ class Version:
 
     ``progress`` holds each resumable writer's last finished step. It is committed together
     with that step's rows, which is what makes a retry store nothing twice. ``notes`` are the
-    figures of this commit alone.
+    figures of this commit alone. Versions before ``first_kept`` have been given up.
     """
 
     data: FileSet
     layout: Layout
     number: int = 0
+    first_kept: int = 1
     operation: str = ""
     committed_at: str = ""
     catalog_name: str | None = None
@@ -79,7 +84,8 @@ class BronzeTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = storage.qualified(spark, path)
-        self._data_dir = storage.join_path(self.path, "data")
+        self.mirror_path = storage.join_path(self.path, "current")
+        self._data_dir = storage.join_path(self.path, "_data")
         self._versions_dir = storage.join_path(self.path, "_versions")
 
     @classmethod
@@ -96,13 +102,17 @@ class BronzeTable:
 
     def version(self, number: int | None = None) -> Version:
         """The current version or an earlier one; they count from 1."""
-        found = self.latest() if number is None else self._load(number)
-        if found is None:
+        current = self.latest()
+        if current is None:
             raise TableNotFound(f"no table at {self.path}")
-        return found
+        if number is not None and 0 < number < current.first_kept:
+            raise TableNotFound(f"version {number} of {self.path} was given up in an erasure")
+        return current if number is None else self._load(number)
 
     def versions(self) -> list[Version]:
-        return [self._load(number) for number in range(1, self.version().number + 1)]
+        """All versions that can be read, oldest first."""
+        current = self.version()
+        return [self._load(number) for number in range(current.first_kept, current.number + 1)]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current or an earlier version. Later commits do not change them."""
@@ -111,7 +121,7 @@ class BronzeTable:
     def blank(self, like: DataFrame, layout: Layout = Layout()) -> Version:
         """The starting point of a new table: the shaped columns of ``like``, and no rows."""
         schema = stored_type(layout.apply(like).schema)
-        return Version(FileSet(self.spark, self._data_dir, schema, layout.partition_columns), layout)
+        return Version(self._no_data(schema, layout), layout)
 
     def open(self, like: DataFrame, layout: Layout | None = None) -> Version:
         """The current version, or a blank one if there is no table yet.
@@ -138,6 +148,8 @@ class BronzeTable:
         ``catalog_name`` makes the table readable as ``database.table`` from then on.
         """
         new, current = self.blank(rows, layout), self.latest()
+        if current and current.data.format != new.data.format:
+            raise ConfigurationError(f"{self.path} is stored as {current.data.format}; load a new table instead")
         if current and not overwrite_schema:
             _require_same_shape(current.data, new.data)
         if current:
@@ -160,9 +172,8 @@ class BronzeTable:
     def restore(self, number: int) -> Version:
         """Make an earlier version current again, as a new version that shares its files."""
         current = self.version()
-        earlier = replace(
-            self.version(number), number=current.number, catalog_name=current.catalog_name
-        )
+        standing = {name: getattr(current, name) for name in ("number", "first_kept", "catalog_name")}
+        earlier = replace(self.version(number), **standing)
         return self.commit(earlier, "restore", restored_version=number)
 
     def register(self, catalog_name: str) -> Version:
@@ -173,7 +184,6 @@ class BronzeTable:
         """Publish ``changed``, an edited copy of version n, as version n + 1."""
         if changed.catalog_name:
             catalog.require_available(changed.catalog_name, changed.data)
-            changed = changed.with_data(catalog.one_folder_per_partition(changed.data))
         version = replace(
             changed,
             number=changed.number + 1,
@@ -187,8 +197,13 @@ class BronzeTable:
             raise ConcurrentCommit(f"{self.path} already has a version {version.number}") from None
         if version.catalog_name:
             catalog.point_at(version.catalog_name, version.data, version.number, self._data_of)
+        if version.layout.mirror or storage.exists(self.spark, self.mirror_path):
+            update_mirror(self.mirror_path, version.data, version.number, self._data_of)
         return version
 
+    def _no_data(self, schema: StructType, layout: Layout) -> FileSet:
+        return FileSet(self.spark, self._data_dir, schema, layout.partition_columns, layout.table_format)
+
     def _data_of(self, number: int) -> FileSet:
         return self._load(number).data
 
@@ -201,8 +216,8 @@ class BronzeTable:
         except FileNotFoundError:
             raise TableNotFound(f"{self.path} has no version {number}") from None
         layout = Layout(**record.pop("layout"))
-        schema, paths = StructType.fromJson(record.pop("schema")), tuple(record.pop("paths"))
-        data = FileSet(self.spark, self._data_dir, schema, layout.partition_columns, paths)
+        listed = {name: frozenset(record.pop(name)) for name in ("folders", "whole_writes")}
+        data = replace(self._no_data(StructType.fromJson(record.pop("schema")), layout), **listed)
         return Version(data, layout, number, **record)
 
 
@@ -215,7 +230,8 @@ def _to_json(version: Version) -> str:
         "catalog_name": version.catalog_name,
         "layout": asdict(version.layout),
         "schema": version.schema.jsonValue(),
-        "paths": version.data.paths,
+        "folders": sorted(version.data.folders),
+        "whole_writes": sorted(version.data.whole_writes),
     }
     return json.dumps(record, indent=1)
 

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import logging
-import os
-from pathlib import Path
 
 import pytest
 
 from bronzemill import BronzeTable, build_session
 from tests.odd_tables import write_tables
-from tests.support import arrow_table
+from tests.support import arrow_table, sample_folder
 
 
 @pytest.fixture(scope="session")
@@ -39,7 +37,7 @@ def spark(tmp_path_factory):
 def folders(spark, tmp_path_factory) -> dict[str, str]:
     """The film shop's tables: an ordinary sample, a few very odd rows, and no rows at all."""
     return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"], "sf0.001")),
+        "sample": sample_folder("sf0.001"),
         "odd": write_tables(tmp_path_factory.mktemp("odd")),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), empty=True),
     }

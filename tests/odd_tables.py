@@ -32,6 +32,7 @@ MOVIE = (
     "movie_id bigint, title string, genre string, released_on date, runtime_min int,"
     " budget decimal(14,2), popularity double, overview string"
 )
+RATING = "account_id bigint, movie_id bigint, stars decimal(2,1), rated_at timestamp_ntz"
 
 LEAST, GREATEST = -(2**63), 2**63 - 1
 MARK = datetime(2024, 6, 23, 23, 59, 59, 999999)
@@ -161,6 +162,23 @@ RATINGS = [
     *[(None, 1, Decimal("1.0"), datetime(2023, 1, 1))] * 2,
     *[(None, 1, Decimal("1.0"), IN_DAYLIGHT_GAP)] * 2,
 ]
+RATINGS_LATER = [
+    *RATINGS[1:],
+    (LEAST, 2, None, None),
+    (7, 2, None, None),
+    (7, 2, None, datetime(2020, 1, 1)),
+    (None, 1, Decimal("1.0"), IN_DAYLIGHT_GAP),
+    *[(7, 1, Decimal("2.0"), MARK)] * 2,
+]
+TYPED_EXPORT = [
+    '{"_id":{"$oid":"ab"},"txn_id":{"$numberLong":"9007199254740993"},"amount":{"$numberDecimal":"-1.005"}}',
+    '{"Date":{"$date":"2024-12-31T23:30:00.500-01:00"},"amount":{"$numberDecimal":"1.249E+1"},"tags":[null,""]}',
+    '{"Date":{"$date":{"$numberLong":"-1"}},"amount":{"$numberDecimal":"NaN"},"payment":{}}',
+    '{"Date":{"$date":1710037800000},"extras":[null,{"qty":{"$numberInt":"3"},"price":1.5}]}',
+    '{"Date":{"$date":"2023-02-29T00:00:00Z"},"payment":{"installments":{"$numberLong":"2147483648"}}}',
+    '{"_id":{"$oid":"cut off',
+    "{}",
+]
 
 TABLES = {
     "txn_first": (TRANSACTION, FIRST),
@@ -172,7 +190,9 @@ TABLES = {
     "accounts_migrated": (MIGRATED_ACCOUNT, MIGRATED_ACCOUNTS),
     "movies": (MOVIE, MOVIES),
     "movie_links": ("movie_id bigint, catalog_ref string, archive_id bigint", MOVIE_LINKS),
-    "ratings": ("account_id bigint, movie_id bigint, stars decimal(2,1), rated_at timestamp_ntz", RATINGS),
+    "ratings": (RATING, RATINGS),
+    "ratings_later": (RATING, RATINGS_LATER),
+    "txn_typed_export": ("line_id bigint, doc string", list(enumerate(TYPED_EXPORT))),
 }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import redirect_stdout
@@ -11,12 +12,22 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bronzemill.session import run_together
 
+_SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+
+
+def sample_folder(scale: str) -> str:
+    """The sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
 
 def arrow_table(ddl: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows as tuples, or as dictionaries that leave out their nulls."""
@@ -48,14 +59,22 @@ def assert_rows(actual, expected, label: str = "") -> None:
     )
 
 
-def run_duckdb(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """A statement's columns and rows, with a view for each Parquet table in the folder."""
+def run_duckdb(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """A statement's typed columns and its rows, with a view for each Parquet table in the folder."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
         result = connection.sql(statement)
-        return result.columns, result.fetchall()
+        return list(zip(result.columns, map(_spark_type, result.types))), result.fetchall()
+
+
+def _spark_type(kind) -> str:
+    if kind.id == "list":
+        return f"array<{_spark_type(kind.child)}>"
+    if kind.id == "struct":
+        return f"struct<{','.join(f'{name}:{_spark_type(field)}' for name, field in kind.children)}>"
+    return _SPARK_TYPE_NAMES.get(kind.id, str(kind).lower())
 
 
 def assert_job_matches_sql(
@@ -64,11 +83,11 @@ def assert_job_matches_sql(
     job: Callable[[SparkSession, str], DataFrame],
     statement: str,
 ) -> None:
-    """Run a job on each folder of tables, side by side, and compare it with DuckDB's answer."""
+    """Run a job on each folder of tables, side by side, and compare columns, types and rows with DuckDB's."""
 
-    def run(data_dir: str) -> tuple[list[str], list[Row]]:
+    def run(data_dir: str) -> tuple[list[tuple[str, str]], list[Row]]:
         result = job(spark, data_dir)
-        return result.columns, result.collect()
+        return result.dtypes, result.collect()
 
     results = run_together(spark, [partial(run, data_dir) for data_dir in folders.values()])
     for (label, data_dir), (columns, rows) in zip(folders.items(), results):
@@ -86,3 +105,24 @@ def plan_of(rows: DataFrame) -> str:
 def data_files(table) -> set[Path]:
     """Every Parquet file under a table's path, whether or not a version lists it."""
     return set(Path(table.path.removeprefix("file:")).rglob("*.parquet"))
+
+
+def files_of(data) -> set[str]:
+    """The files that a version's data is read from."""
+    return set(data.read().inputFiles())
+
+
+def files_per_partition(data) -> dict[tuple, int]:
+    return {values: len(files_of(data.only(folders))) for values, folders in data.partitions.items()}
+
+
+def counting(rows: DataFrame):
+    """The same rows, and a counter whose ``value`` tells how many have been read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter

@@ -1,13 +1,18 @@
 """A registered table shows by name what it holds by path, after every kind of commit."""
 
 import uuid
+from contextlib import suppress
+from itertools import count
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from bronzemill import ConfigurationError, Layout, compact, merge_snapshot, run_sql
+from bronzemill.filmshop import reports
 from bronzemill.tables import catalog
 from tests.odd_tables import GENRES
-from tests.support import assert_rows, data_files
+from tests.support import assert_rows, data_files, files_of
 
 ROWS = "k int, g string"
 BY_GROUP = Layout(partition_by=["g"])
@@ -23,8 +28,10 @@ def test_the_entry_follows_every_commit(spark, table, frame, name, layout):
     def check(*expected):
         assert_rows(table.read(), expected)
         assert_rows(spark.table(name), expected)
+        partitions = spark.sql(f"SHOW PARTITIONS {catalog.shown_table(spark, name)}").collect()
+        assert len(partitions) == len(table.version().data.folders)
         if layout.partition_by:
-            assert spark.sql(f"SHOW PARTITIONS {name}").count() == len({g for _, g in expected})
+            assert len({path.split("/")[0] for (path,) in partitions}) == len({g for _, g in expected})
 
     table.overwrite(frame(ROWS, [(1, "a"), (2, "b"), (3, None)]), layout, catalog_name=name)
     check((1, "a"), (2, "b"), (3, None))
@@ -74,21 +81,72 @@ def test_an_invalid_name_is_refused_before_anything_is_written(spark, table, inv
     assert not data_files(table)
 
 
-def test_an_interrupted_update_is_made_good_by_the_next_commit(spark, table, frame, name, monkeypatch):
-    def lose_connection(*_):
-        raise ConnectionError
-
-    table.overwrite(frame(ROWS, [(1, "a")]), BY_GROUP, catalog_name=name)
-    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(catalog, "_move", lose_connection)
-        table.append(frame(ROWS, [(2, "b")]))
-    table.append(frame(ROWS, [(3, "c")]))
-    assert_rows(spark.table(name), [(1, "a"), (2, "b"), (3, "c")])
+def test_an_insert_into_a_registered_table_rewrites_nothing(spark, table, name):
+    before = table.overwrite(spark.range(160, numPartitions=16), catalog_name=name)
+    merge = merge_snapshot(spark.range(160, 161), table, ["id"])
+    assert merge.n_folders_rewritten == 0 and len(files_of(before.data) & files_of(merge.version.data)) == 16
+    assert_rows(spark.table(name), spark.range(161))
+
+
+@pytest.mark.parametrize("change", ["merge", "refresh", "new schema"])
+def test_a_stop_at_any_statement_leaves_the_old_rows_until_the_switch(spark, table, frame, name, change):
+    """Each attempt starts from a sound entry and gets one statement further than the one before."""
+    old, new, run = [(1, "a"), (2, "b")], [(1, "c"), (2, "b")], spark.sql
+    table.overwrite(frame(ROWS, old), BY_GROUP, catalog_name=name)
+    if change == "merge":
+        merge_snapshot(frame(ROWS, new[:1]), table, ["k"])
+    else:
+        columns = ROWS if change == "refresh" else "n bigint, g string"
+        table.overwrite(frame(columns, new), BY_GROUP, overwrite_schema=True)
+
+    def run_until_stopped(statement):
+        if not statement.startswith("SHOW") and next(statements) == stop_at:
+            raise ConnectionError
+        return run(statement)
+
+    for stop_at in count():
+        table.restore(1)
+        table.restore(1)
+        statements = count()
+        with patch.object(spark, "sql", run_until_stopped), suppress(ConnectionError):
+            table.restore(2)
+            break
+        assert_rows(spark.table(name), old)
+    assert stop_at >= 5
+    assert_rows(spark.table(name), new)
 
 
 def test_sql_joins_tables_by_name_and_by_path(spark, new_table, frame, name):
-    new_table("named").overwrite(frame(ROWS, [(1, "a"), (2, "b")]), catalog_name=name)
+    new_table("named").overwrite(frame(ROWS, [(1, "aa"), (2, "bb"), (3, "c")]), catalog_name=name)
     by_path = new_table("unnamed")
-    by_path.overwrite(frame("k int, n int", [(1, 10), (2, 20)]))
-    statement = f"SELECT g, n FROM {name} JOIN {{sizes}} USING (k) WHERE n > :least;"
-    assert_rows(run_sql(spark, statement, {"sizes": by_path.path}, {"least": 15}), [("b", 20)])
+    by_path.overwrite(frame("k int, n int", [(1, 10), (2, 20), (3, 30)]))
+    statement = f"""
+        WITH pairs AS (SELECT * FROM {name} WHERE g RLIKE '^[a-z]{{2}}$')
+        SELECT g, n, '{{;' FROM pairs JOIN sizes USING (k) WHERE n > :least; -- the end"""
+    assert_rows(run_sql(spark, statement, {"sizes": by_path.path}, {"least": 15}), [("bb", 20, "{;")])
+    assert [k for (k,) in run_sql(spark, f"SELECT k FROM {name} ORDER BY k DESC").collect()] == [3, 2, 1]
+    assert run_sql(spark, f"describe {name}").count() == 2
+    assert "Physical Plan" in run_sql(spark, "EXPLAIN TABLE sizes", {"sizes": by_path.path}).first()[0]
+
+
+def test_sql_cannot_change_a_committed_version(spark, table, name):
+    table.overwrite(spark.range(100), catalog_name=name)
+    files = catalog.shown_table(spark, name)
+    for statement in [
+        f"INSERT OVERWRITE {name} VALUES (7)",
+        f"WITH one AS (SELECT 7) INSERT OVERWRITE {files} TABLE one",
+        f"FROM range(1) INSERT OVERWRITE DIRECTORY '{table.path}' USING parquet SELECT id",
+        f"EXPLAIN EXECUTE IMMEDIATE 'DROP VIEW {name}'",
+        f"SELECT 1); DROP VIEW {name}; (SELECT 1",
+    ]:
+        with pytest.raises(ConfigurationError, match="only valid queries"):
+            run_sql(spark, statement)
+    with pytest.raises(AnalysisException):
+        spark.sql(f"INSERT OVERWRITE {name} VALUES (7)")
+    assert table.read(1).count() == spark.table(name).count() == 100
+
+
+def test_an_analyst_reads_the_film_shops_tables_by_their_plain_names(spark, folders):
+    statement = "SELECT count(*) FROM bronze.txn_later JOIN txn_later AS same USING (txn_id, currency)"
+    matching = reports.ad_hoc_sql(spark, folders["odd"], f"{statement} WHERE currency RLIKE '^[a-z]{{3}}$'")
+    assert_rows(matching, [(1,)])

@@ -57,7 +57,7 @@ def test_a_table_is_loaded_extended_compacted_and_queried(spark, run, stored, tm
     assert run(f"unused-files {table} --keep-versions 1 --output HERE/unused") == 0
     assert spark.read.csv(str(tmp_path / "unused"), header=True).count() > 0
     assert run(f"register {table} --catalog-name shop.from_cli") == 0
-    statement = "SELECT 1000 + count(*) FROM shop.from_cli JOIN {same} USING (k)"
+    statement = "SELECT 1000 + count(*) FROM shop.from_cli JOIN same USING (k)"
     assert run("sql --path-table same=HERE/bronze/first", statement) == 0
     assert "1003" in capsys.readouterr().out
     assert run("sql --output HERE/result", "SELECT * FROM shop.from_cli") == 0
@@ -72,6 +72,15 @@ def test_a_first_upsert_creates_the_table_with_its_layout_and_reader_options(spa
     assert_rows(BronzeTable(spark, str(tmp_path / "log")).read(), [("1", "2024-02-10", 2024, 2)])
 
 
+def test_an_orc_table_is_loaded_flattened_and_erased_from(spark, run, stored, tmp_path):
+    (tmp_path / "ids.txt").write_text("1\n404\n")
+    assert run("load-table --address HERE --table first --root HERE --table-format orc") == 0
+    assert run("erase --path HERE/bronze/first --id-column k --ids HERE/ids.txt") == 0
+    assert run("flatten --path HERE/bronze/first --keys k --root HERE --name flat") == 0
+    assert_rows(stored(), FIRST[1:])
+    assert_rows(BronzeTable.under(spark, str(tmp_path), "flat_main").read(), FIRST[1:])
+
+
 def test_the_daily_run_fails_if_a_load_does_but_loads_the_rest(run, stored, tmp_path, log_text):
     loads = [{"kind": "relational", "address": "env:DUMPS", "table": name} for name in ("absent", "first")]
     (tmp_path / "loads.json").write_text(json.dumps(loads))

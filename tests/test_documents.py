@@ -6,17 +6,21 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from bronzemill import ConfigurationError, DocumentSchema, load_with_quarantine
 from bronzemill.operators.documents import split_lines
-from tests.support import assert_rows
+from tests.support import assert_rows, counting
 
 WELL_FORMED = ["{}", ' \t{"a": 1}\r\n', '{"a": "}"}', '{"a": 1, "a": 1}', '{"a": [{"b": 1e400}]}']
+DEEP = '[{"x":' * 550 + "1" + "}]" * 550
+WELL_FORMED += [f'{{"b": {DEEP}}}', f'{{"b": {"9" * 5000}}}', f'{{"{"n" * 60_000}": 1}}']
 MALFORMED = [
     *["", "  ", "text", "1", "null", '"{}"', "[]", "[{}]", "{", '{"a":', '{"a": 1'],
     *['{"a": 1} x', '{"a": 1}}', "{}{}", "{},{}", "{},1", "{}]", "{},1]", '{"a": 1,}'],
     *["{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', '{"a": +1}', '{"a": 1.}', '{"a": 1/**/}'],
     *['{"a": "\t"}', '{"a": "\\x"}', "\x0c{}", "\ufeff{}"],
+    *[f'{{"b": {broken}}}' for broken in (DEEP[:-1], DEEP.replace("1", "1,"), DEEP.replace('"x":[', "[", 50))],
 ]
 CONVERSIONS = {
     "bigint": {
@@ -27,6 +31,7 @@ CONVERSIONS = {
     "decimal(4,2)": {
         **{"1": Decimal(1), "1.005": Decimal("1.01"), '"-1.005"': Decimal("-1.01"), "10.0": Decimal(10)},
         **{"0.00000001": Decimal(0), f'"1.004{"9" * 50}"': Decimal(1)},
+        "0.1000000000000000055511151231257827021181583404541015625": Decimal("0.10"),
         **dict.fromkeys(["99.995", "1e1", '".5"', '"5."', '"1,5"', '"NaN"']),
     },
     "double": {"1.5e3": 1500.0, '"2"': 2.0, '"Infinity"': None},
@@ -35,6 +40,7 @@ CONVERSIONS = {
         **{'"\\u00e9\\"\\n"': 'é"\n', '" x "': " x ", '"null"': "null", "null": None, "12": "12"},
         **{"12.5": "12.5", "12.0": "12.0", "true": "true", '{"b": [1, null]}': '{"b":[1,null]}'},
         **{"1e3": "1000.0", str(10**30): str(10**30), '"\\ud83c\\udfac"': "\U0001f3ac"},
+        str(10**40 + 1): str(10**40 + 1),
     },
     "date": {'"2024-01-01T00:30:00+01:00"': date(2023, 12, 31), "20240101": None},
     "timestamp_ntz": {'"2024-03-10T02:30:00Z"': datetime(2024, 3, 10, 2, 30), '"2023-02-29"': None},
@@ -83,9 +89,10 @@ def test_damaged_lines_are_judged_as_a_standard_parser_judges_them(lines):
 def test_an_unfit_value_becomes_null_and_spares_its_row(lines, setting, data_type, ansi):
     setting("spark.sql.ansi.enabled", ansi)
     cases = CONVERSIONS[data_type]
-    texts = [f'{{"value": {written}, "other": 1}}' for written in cases]
+    # A long number sends its line to the second parser, which must agree with the first.
+    texts = [f'{{"value": {written}, "other": 1, "n": {n}}}' for n in (1, 10**50) for written in cases]
     accepted, _ = split_lines(lines(texts), "doc", DocumentSchema(f"value {data_type}, other int"))
-    assert_rows(accepted, [(line, value, 1) for line, value in enumerate(cases.values())])
+    assert_rows(accepted, [(line, value, 1) for line, value in enumerate([*cases.values()] * 2)])
 
 
 def test_fields_are_found_by_path_and_by_exact_name(lines):
@@ -118,10 +125,44 @@ def test_every_line_is_loaded_or_quarantined_with_its_first_fault(lines, new_tab
     schema = DocumentSchema("id int, at date", required={"key": "id", "date": "at"})
     table, quarantine = new_table("accepted"), new_table("quarantine")
 
-    counts = load_with_quarantine(lines(texts), "doc", schema, table, quarantine)
+    source, lines_read = counting(lines(texts))
+    counts = load_with_quarantine(source, "doc", schema, table, quarantine)
 
     reasons = ["missing_key", "bad_key", "missing_date", "bad_date", "bad_date", "malformed"]
     assert_rows(table.read(), [(0, 1, date(2024, 1, 1))])
     assert_rows(quarantine.read(), [(n, texts[n], reason) for n, reason in enumerate(reasons, 1)])
     assert counts == {reason: reasons.count(reason) for reason in reasons}
     assert "2 lines that are bad_date" in log_text()
+    assert lines_read.value == len(texts)
+
+
+def test_a_string_of_any_length_is_read(spark):
+    line = F.concat(F.lit('{"note": "'), F.repeat(F.lit("x"), 20_000_001), F.lit('"}'))
+    export = spark.range(1, numPartitions=1).select(line.alias("doc"))
+    accepted, _ = split_lines(export, "doc", DocumentSchema("note string"))
+    assert_rows(accepted.select(F.length("note")), [(20_000_001,)])
+
+
+def test_a_repeated_name_needs_no_change_to_the_session(spark, lines, setting):
+    setting("spark.sql.variant.allowDuplicateKeys", "false")
+    assert_rows(split_lines(lines(['{"a": 1, "a": 1}']), "doc", DocumentSchema("a int"))[0], [(0, 1)])
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_type_wrappers_are_taken_off_at_any_depth(lines):
+    texts = [
+        '{"id": {"$oid": "ab"}, "at": {"$date": {"$numberLong": "-1"}}, "n": [{"$numberLong": "9007199254740993"}]}',
+        '{"at": {"$date": "2024-01-01T00:30:00.250+01:00"}, "n": [{"$numberDecimal": "1.2E+3"}, 1e2, null, 0.5]}',
+        '{"at": {"$date": 1710037800000}, "d": [{"$numberDecimal": "-1005E-3"}, {"$numberDecimal": "0E+99"}, 125e-3]}',
+        '{"at": {"$date": 9223372036854775807}, "d": [{"$numberDecimal": "NaN"}, {"$numberDecimal": "1E+6000"}]}',
+    ]
+    columns = "id struct<oid:string>, at timestamp_ntz, n array<bigint>, d array<decimal(4,2)>"
+    assert_rows(
+        split_lines(lines(texts), "doc", DocumentSchema(columns, extended=True))[0],
+        [
+            (0, ("ab",), datetime(1969, 12, 31, 23, 59, 59, 999000), [2**53 + 1], None),
+            (1, None, datetime(2023, 12, 31, 23, 30, 0, 250000), [1200, 100, None, None], None),
+            (2, None, datetime(2024, 3, 10, 2, 30), None, [Decimal("-1.01"), Decimal(0), Decimal("0.13")]),
+            (3, None, None, None, [None, None]),
+        ],
+    )

@@ -2,14 +2,12 @@
 
 import json
 import math
-import os
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import pytest
 
 from bronzemill.filmshop import audits, exports, merges
-from tests.support import run_duckdb
+from tests.support import run_duckdb, sample_folder
 
 JSON_KINDS = {
     type(None): "null",
@@ -25,7 +23,7 @@ JSON_KINDS = {
 @pytest.fixture(params=["large", "odd", "empty"])
 def data_dir(request, folders):
     """Sketches and samples are exact on few rows, so the ordinary tables are the large ones here."""
-    return folders.get(request.param) or str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return folders.get(request.param) or sample_folder("sf0.1")
 
 
 def values_of(data_dir, name, table="txn_later"):

@@ -2,7 +2,7 @@ from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
-from bronzemill import ConfigurationError, Layout, apply_runs, incremental_append, incremental_load
+from bronzemill import ConfigurationError, Layout, apply_guarded_runs, apply_runs, incremental_append, incremental_load
 from bronzemill.operators.runs import run_log
 from bronzemill.operators.watermark import high_watermark, rows_since
 from tests.odd_tables import FEED, LATER, RUNS, TRANSACTION
@@ -70,6 +70,30 @@ def test_the_mark_reaches_the_scan_of_the_source(table, frame):
     assert "GreaterThanOrEqual(at,2024-03-09T02:30:00.000001)" in plan_of(increment)
 
 
+def test_a_mark_on_text_reaches_the_scan_as_a_day_and_spares_far_zones(table, frame):
+    texts = ["2024-03-09T02:31:00-23:59", "2024-03-11T02:28:59+23:59", "2024-03-10T02:30:00", "2024-03-01", "soon"]
+    source = table.overwrite(frame("k int, at string", enumerate(texts))).read()
+    increment = rows_since(source, high_watermark(source.where("k = 2"), "at"))
+    assert "GreaterThanOrEqual(at,2024-03-08)" in plan_of(increment)
+    assert_rows(increment.select("k"), [(0,), (2,)])
+
+
+def test_a_guarded_mark_falls_when_the_future_row_is_replaced_and_the_last_read_lasts(table, frame):
+    def day(number):
+        return datetime(2024, 7, number)
+
+    table.overwrite(frame(ROWS, [(1, day(30), "future"), (2, day(1), "old")]))
+    feed = [(1, day(10), "mended", day(12)), (3, day(9), "late", day(12)), (4, day(11), "taken", day(14))]
+    feed += [(5, None, "undated", day(16))]
+    deliveries = frame(f"{ROWS}, run timestamp_ntz", feed * 2)
+
+    runs = apply_guarded_runs(deliveries, table, ["k"], "at", "run", loaded_at=day(10))
+
+    assert [(run.watermark, run.lowered) for run in runs] == [(day(10), True), (day(10), False), (day(11), False)]
+    assert_rows(table.read().select("k", "v"), [(1, "mended"), (2, "old"), (4, "taken")])
+    assert apply_guarded_runs(deliveries, table, ["k"], "at", "run") == []
+
+
 def test_a_row_from_the_future_hides_nothing_once_read_times_are_recorded(table, frame):
     future, honest = (1, datetime(2030, 1, 1), "wrong clock"), (2, MARK + TICK, "x")
     incremental_load(frame(ROWS, [future]), table, ["k"], "at", read_at=MARK)
@@ -99,7 +123,7 @@ def test_runs_worked_out_together_equal_one_load_after_another(new_table, frame,
 @pytest.mark.parametrize("stored", [[ON, UNDATED], [UNDATED]], ids=["with a mark", "without"])
 def test_a_log_without_a_key_gains_each_copy_of_a_row_once(table, frame, stored):
     table.overwrite(frame(ROWS, stored), Layout(month_of="at"))
-    log = [BEFORE, ON, ON, ON, AFTER, AFTER, UNDATED]
+    log = [BEFORE, ON, ON, ON, AFTER, AFTER, UNDATED, UNDATED, (7, None, "new")]
     for n_new in (len(log) - len(stored), 0):
         assert incremental_append(frame(ROWS, log), table, "at", lookback=TICK).notes == {"n_inserted": n_new}
         assert_rows(table.read().drop("year", "month"), log)

@@ -5,10 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from bronzemill import ConfigurationError
-from bronzemill.operators import inference
 from bronzemill.operators.census import field_report, sampled_fields
-from bronzemill.operators.inference import field_as_text, infer_schema
+from bronzemill.operators.inference import VERBATIM, fields_as_text, infer_schema
 from tests.support import assert_rows
 
 TYPE_NAMES = {bool: "boolean", int: "bigint", float: "double", str: "string", list: "array", dict: "struct"}
@@ -23,6 +21,10 @@ def load(lines):
     return infer_schema(lines, "doc").apply(lines, "doc")
 
 
+def as_text(stored, *paths):
+    return fields_as_text(stored, {f"field{n}": path for n, path in enumerate(paths)})
+
+
 def random_document(chance, depth=0):
     def value():
         if depth < 5 and chance.random() < 0.4:
@@ -67,7 +69,7 @@ def test_rare_nested_and_conflicting_fields_all_get_a_column(lines):
     )
     assert_rows(
         inferred.apply(texts, "doc"),
-        [*[(None, None, "1", [(None, "a")], 2.0)] * 50, ((True,), None, "x", [None, (3, None)], 2.5)],
+        [*[(None, None, "1", [(None, "a")], 2.0, None)] * 50, ((True,), None, "x", [None, (3, None)], 2.5, None)],
     )
 
 
@@ -90,44 +92,76 @@ def test_no_value_of_random_documents_is_lost(lines, seed):
             return written.keys() <= stored.keys() and all(holds(stored[n], written.get(n)) for n in stored)
         if isinstance(written, list):
             return len(stored) == len(written) and all(map(holds, stored, written))
-        return stored == written
+        return stored == written or (row[VERBATIM] is not None and stored == float(written))
 
     documents = [{"id": n, **{f"field{field}": value(0) for field in range(40)}} for n in range(2)]
     for row in load(lines(*documents)).collect():
-        for name, stored in row.asDict(recursive=True).items():
-            assert holds(stored, documents[row.id][name])
+        assert row[VERBATIM] is None or json.loads(row[VERBATIM]) == documents[row.id]
+        for name, written in documents[row.id].items():
+            assert holds(row.asDict(recursive=True)[name], written)
 
 
 def test_any_depth_is_reached(lines):
     document = 7
     for _ in range(12):
         document = {"in": [document]}
-    assert load(lines(document)).first().asDict(recursive=True) == document
+    assert load(lines(document)).first().asDict(recursive=True) == {**document, VERBATIM: None}
 
 
 def test_a_long_number_among_fractions_keeps_its_digits(lines):
     short, long = {"a": 1, "b": 2**60}, {"a": 2**60 + 1, "b": 1}
     stored = load(lines(*[short] * 30, long, *[short] * 30, {"a": 0.5, "b": 1}))
-    assert_rows(stored.distinct(), [("1", 2**60), (str(2**60 + 1), 1), ("0.5", 1)])
+    assert_rows(as_text(stored, "a", "b").distinct(), [("1", str(2**60)), (str(2**60 + 1), "1"), ("0.5", "1")])
+    assert stored.where(F.col(VERBATIM).isNotNull()).count() == 1
+
+
+@pytest.mark.parametrize("number", [10**15, 10**40 + 1, 10**1100], ids=["16 digits", "41", "1101"])
+def test_no_type_depends_on_a_numbers_size_and_no_digit_is_lost(lines, number):
+    texts = lines({"a": 0.5, "b": "x"}, {"a": number, "b": number})
+    stored = load(texts)
+    assert_rows(field_report(texts, "doc").select("field_path", "inferred_type"), stored.dtypes[:2])
+    assert stored.dtypes[:2] == [("a", "double"), ("b", "string")]
+    assert_rows(as_text(stored, "a", "b"), [("0.5", "x"), (str(number), str(number))])
+
+
+def test_a_document_of_any_depth_is_loaded(frame):
+    deep = f'{{"id": 1, "deep": {"[" * 1100}7{"]" * 1100}}}'
+    (row,) = load(frame("doc string", [(deep,)])).select("id", F.to_json("deep").alias("deep")).collect()
+    assert (row.id, row.deep.replace('"', "")) == (1, f"{'[' * 1100}7{']' * 1100}")
 
 
 def test_names_that_differ_only_in_case_get_their_own_columns(lines):
     stored = load(lines({"Date": 1, "date": 2, "": 4}, {"Date": 3}))
-    assert stored.columns == ["_2", "Date", "date_2"]
-    assert_rows(stored, [(4, 1, 2), (None, 3, None)])
-    assert_rows(stored.select(field_as_text(stored, "date")), [("2",), (None,)])
+    assert stored.columns == ["_2", "Date", "date_2", VERBATIM]
+    assert_rows(stored, [(4, 1, 2, None), (None, 3, None, None)])
+    assert_rows(as_text(stored, "date"), [("2",), (None,)])
 
 
 def test_fields_are_read_as_text_whatever_type_they_got(lines):
     stored = load(lines({"pay": {"by": "card"}, "n": 5}, {"pay": "cash", "n": 0.5}))
-    texts = stored.select(*[field_as_text(stored, path) for path in ("pay.by", "n", "N", "n.deeper")])
+    texts = as_text(stored, "pay.by", "n", "N", "n.deeper")
     assert_rows(texts, [("card", "5", None, None), (None, "0.5", None, None)])
 
 
-def test_data_kept_in_field_names_is_refused(lines, monkeypatch):
-    monkeypatch.setattr(inference, "MAX_INFERRED_FIELDS", 20)
-    with pytest.raises(ConfigurationError, match="declare a schema"):
-        infer_schema(lines(*[{f"user{number}": 1} for number in range(30)]), "doc")
+def test_a_string_that_looks_like_an_object_has_no_fields(lines):
+    stored = load(lines({"pay": {"by": "card"}}, {"pay": '{"by":"cash"}'}))
+    assert_rows(as_text(stored, "pay.by"), [("card",), (None,)])
+
+
+def test_a_dotted_name_and_a_nested_one_count_once_per_document(lines):
+    report = field_report(lines({"a.b": 1, "a": {"b": 2}}, {"a.b": None, "a": {"b": "x"}}), "doc")
+    assert_rows(report, [("a", "struct", False, 2, 2), ("a.b", "string", True, 2, 2)])
+
+
+def test_any_number_of_fields_is_loaded_or_kept_whole_on_request(lines, table):
+    texts = lines(*[{"votes": {f"user{n}": n for n in range(start, 10_050, 2)}} for start in (0, 1)]).coalesce(1)
+    stored = table.overwrite(load(texts)).read()
+    assert len(stored.schema["votes"].dataType) == 10_050
+    assert_rows(stored.select("votes.user10049"), [(10_049,), (None,)])
+
+    compact = infer_schema(texts, "doc", keep_whole=["votes"]).apply(texts, "doc")
+    assert compact.dtypes[0] == ("votes", "variant")
+    assert_rows(as_text(compact, "votes.user10049"), [("10049",), (None,)])
 
 
 def test_a_small_sample_grows_and_sees_the_end_of_the_export(spark):

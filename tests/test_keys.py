@@ -1,8 +1,13 @@
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from bronzemill.operators.keys import drop_superseded, latest_per_key, measure_keys, repeated_keys
-from bronzemill.operators.upsert import newer_than_stored, upsert
+from bronzemill.operators.compare import merge_actions
+from bronzemill.operators.keys import drop_superseded, latest_per_key, measure_keys, repeated_keys, split_ambiguous
+from bronzemill.operators.upsert import upsert
+from bronzemill.tables.merge import merge_into
 from tests.support import assert_rows, plan_of
 
 VERSIONS = "k int, at int, v string"
@@ -57,7 +62,39 @@ def test_upsert_matches_by_plain_equality_and_by_column_name(frame):
     assert_rows(upsert(target, source, ["k"]), expected)
 
 
-def test_only_a_strictly_newer_version_passes_a_stored_one(frame):
+def test_only_a_strictly_newer_version_passes_a_stored_one(table, frame):
     target = frame("k int, at int", [(1, 5), (2, 5), (3, 5), (4, None), (5, 5)])
+    table.overwrite(target.withColumn("new", F.lit(False)))
     source = frame("k int, at int", [(1, 4), (2, 5), (3, 6), (4, 1), (5, None), (6, None)])
-    assert_rows(newer_than_stored(source, target, ["k"], "at"), [(3, 6), (4, 1), (6, None)])
+    merge_into(table, source.withColumn("new", F.lit(True)), ["k"], version_column="at")
+    assert_rows(table.read().where("new").drop("new"), [(3, 6), (4, 1), (6, None)])
+    assert_rows(table.read().where("NOT new").drop("new"), [(1, 5), (2, 5), (5, 5)])
+
+
+def test_whole_rows_are_shuffled_once_even_beside_a_distinct_count(frame):
+    plan = plan_of(latest_per_key(frame(VERSIONS, KEYED), ["k"], ["at"], {"n": F.count_distinct("at")}))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert sum("v#" in columns for columns in shuffled) == 1 and "max_by" not in plan
+
+
+def test_a_dry_run_hashes_only_target_rows_that_may_match(spark, table):
+    target = table.overwrite(spark.range(1000).withColumn("v", F.lit(0))).read()
+    source = spark.range(998, 1001).withColumn("v", (F.col("id") == 999).cast("int"))
+    actions = merge_actions(target, source, ["id"], "v")
+    assert "GreaterThanOrEqual(id,998)" in plan_of(actions) and "LeftSemi" in plan_of(actions)
+    assert_rows(actions.select("id", "merge_action"), [(998, "unchanged"), (999, "update"), (1000, "insert")])
+
+
+def test_hot_and_null_keys_are_set_aside_without_being_shuffled(spark, frame, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    third = F.col("id") % 3
+    key = F.when(F.col("id") < 12, 10 + F.col("id") % 6).when(third > 0, third)
+    source = spark.range(3012, numPartitions=4).select(key.alias("k"))
+
+    parts = split_ambiguous(source, repeated_keys(source, frame("k long", [(1,), (10,)]), ["k"]), ["k"])
+
+    ambiguous, usable = (part.withColumn("task", F.spark_partition_id()).collect() for part in parts)
+    assert Counter(row.k for row in ambiguous) == {1: 1000, 10: 2}
+    assert Counter(row.k for row in usable) == {2: 1000, None: 1000, **dict.fromkeys(range(11, 16), 2)}
+    assert max(Counter([*ambiguous, *usable]).values()) < 300

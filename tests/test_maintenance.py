@@ -1,10 +1,11 @@
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from bronzemill import Layout, compact, unused_files
 from bronzemill.tables.maintenance import compaction_report, rows_per_file
-from tests.support import assert_rows, data_files
+from tests.support import assert_rows, data_files, files_of
 
 
 def test_compaction_leaves_the_fewest_files_within_the_limit(spark, table):
@@ -23,17 +24,18 @@ def test_compaction_leaves_the_fewest_files_within_the_limit(spark, table):
     assert compact(table, max_rows_per_file=30).number == after.number
 
 
-def test_compaction_splits_a_file_that_is_too_large(spark, table):
-    table.overwrite(spark.range(101, numPartitions=1))
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_compaction_splits_a_file_that_is_too_large(spark, table, table_format):
+    table.overwrite(spark.range(101, numPartitions=1), Layout(table_format=table_format))
     sizes = rows_per_file(compact(table, max_rows_per_file=10).data).select("n_rows")
     assert_rows(sizes, [*[(10,)] * 10, (1,)])
     assert_rows(table.read(), spark.range(101))
 
 
 def test_compaction_lets_go_of_files_without_rows(spark, table):
-    filled = table.overwrite(spark.range(5, numPartitions=1)).data.files
+    filled = files_of(table.overwrite(spark.range(5, numPartitions=1)).data)
     table.append(spark.range(0))
-    assert compact(table, max_rows_per_file=10).data.files == filled
+    assert files_of(compact(table, max_rows_per_file=10).data) == filled
 
 
 def test_unused_files_are_those_of_old_versions_and_stopped_jobs(spark, table):

@@ -2,6 +2,7 @@
 
 import random
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from bronzemill import (
     merge_setting_aside,
     merge_snapshot,
 )
+from bronzemill.tables.files import Draft
 from bronzemill.tables.maintenance import rows_per_file
-from tests.support import assert_rows, data_files
+from tests.support import assert_rows, data_files, files_of
 
 ROWS = "k int, v string"
 
@@ -50,10 +52,17 @@ def test_random_merges_equal_a_row_by_row_merge(table, frame, layout):
 def test_only_files_with_a_matched_key_are_rewritten(spark, table, frame):
     before = table.overwrite(spark.range(40, numPartitions=4).withColumn("v", F.lit("old")))
     merge = merge_snapshot(frame("id bigint, v string", [(1, "new"), (99, "new")]), table, ["id"])
-    assert merge.n_files_rewritten == 1 and len(before.data.files & merge.version.data.files) == 3
+    assert merge.n_folders_rewritten == 1 and len(files_of(before.data) & files_of(merge.version.data)) == 3
     assert_rows(table.read().groupBy("v").count(), [("old", 39), ("new", 2)])
 
 
+def test_a_table_of_many_files_is_recorded_and_replaced_by_the_folder(spark, table):
+    before = table.overwrite(spark.range(130, numPartitions=130))
+    after = merge_snapshot(spark.range(129, 130, numPartitions=1), table, ["id"]).version
+    assert len(files_of(before.data) & files_of(after.data)) == 128 and len(after.data.paths) < 20
+    assert_rows(after.read(), spark.range(130))
+
+
 def test_a_row_leaves_its_partition_and_other_partitions_keep_their_files(table, frame):
     before = table.overwrite(frame(ROWS, [(1, "a"), (2, "b")]), Layout(partition_by=["v"])).data.partitions
     after = merge_snapshot(frame(ROWS, [(1, "c")]), table, ["k"]).version.data.partitions
@@ -125,9 +134,12 @@ def test_deleted_rows_are_marked_and_unmarked_when_they_return(table, frame):
     assert_rows(table.read(), [(1, "back", False), (2, "new", True)])
 
 
-def test_the_requested_number_of_files_are_of_similar_size(spark, table):
+@pytest.mark.parametrize("stable_source, n_writes", [(False, 2), (True, 1)])
+def test_the_requested_number_of_files_are_of_similar_size(spark, table, stable_source, n_writes):
     table.overwrite(spark.range(600))
-    merged = merge_snapshot(spark.range(400, 1000), table, ["id"], num_files=5).version
+    with patch.object(Draft, "write", autospec=True, side_effect=Draft.write) as write:
+        merged = merge_snapshot(spark.range(400, 1000), table, ["id"], num_files=5, stable_source=stable_source).version
+    assert write.call_count == n_writes
     assert [file.n_rows for file in rows_per_file(merged.data).collect()] == pytest.approx([200] * 5, abs=30)
     assert_rows(table.read(), spark.range(1000))
 

@@ -16,7 +16,7 @@ from bronzemill import (
 )
 from bronzemill.plans.periods import chunk_report
 from bronzemill.tables.reads import stored_watermark
-from tests.support import assert_rows, data_files
+from tests.support import assert_rows, counting, data_files, files_of
 
 ROWS = "k int, at timestamp_ntz, v string"
 BY_MONTH = Layout(month_of="at")
@@ -52,13 +52,17 @@ def test_a_repair_rewrites_only_the_months_that_differ(table, frame):
     source = [(0, NOVEMBER, "new"), *STORED[1:3], (4, None, "new")]
     assert repair_months(frame(ROWS, source), table, ["k"]) == {(2023, 11), (2024, 2), (None, None)}
     assert_rows(table.read().drop("year", "month"), source)
-    assert len(before.data.files & table.version().data.files) == 2
+    assert len(files_of(before.data) & files_of(table.version().data)) == 2
     assert not repair_months(frame(ROWS, source), table, ["k"]) and table.version().number == 2
 
 
 @pytest.mark.parametrize("n_finished", [0, 2])
-def test_a_load_by_quarter_resumes_at_the_first_unfinished_chunk(table, frame, monkeypatch, n_finished):
-    source, commit = frame(ROWS, STORED), table.commit
+@pytest.mark.parametrize("stage, n_passes", [(False, 5), (True, 1)])
+def test_a_load_by_quarter_resumes_at_the_first_unfinished_chunk(
+    table, frame, monkeypatch, n_finished, stage, n_passes
+):
+    """Unstaged, the source is read to find the quarters, for each of three chunks, and for the stopped one."""
+    (source, rows_read), commit = counting(frame(ROWS, STORED).coalesce(1)), table.commit
 
     def commit_until_stopped(changed, operation):
         if changed.number > n_finished:
@@ -67,14 +71,15 @@ def test_a_load_by_quarter_resumes_at_the_first_unfinished_chunk(table, frame, m
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(table, "commit", commit_until_stopped)
-        load_in_quarters(source, table, "at")
+        load_in_quarters(source, table, "at", stage=stage)
     finished = table.version().data
     assert finished.read().count() == 2 * n_finished
 
-    assert finished.files <= load_in_quarters(source, table, "at").data.files
+    assert files_of(finished) <= files_of(load_in_quarters(source, table, "at", stage=stage).data)
     assert_rows(table.read(), STORED)
     chunks = [(1, date(2023, 10, 1), 2, 2), (2, date(2024, 1, 1), 2, 4), (3, None, 1, 5)]
     assert_rows(chunk_report(table, "at"), chunks)
+    assert rows_read.value == n_passes * len(STORED)
 
 
 def test_a_load_by_quarter_does_not_add_to_another_load(table, frame):
@@ -109,3 +114,15 @@ def test_changes_are_read_from_the_files_that_versions_do_not_share(table, frame
     after = merge_snapshot(source, table, ["k"], evolve_schema=True).version
     spoil(file for file in data_files(table) if file.parent.name != "month=12")
     assert_rows(changes_between(before, after, ["k"]), [(1, "update", ["v", "n"]), (9, "insert", [])])
+
+
+def test_unchanged_rows_with_null_or_repeated_keys_are_no_changes(table, frame):
+    columns = "k int, v string"
+    first = table.overwrite(frame(columns, [(1, "old"), (None, "x"), (2, "a"), (2, "b"), (2, "c")]).coalesce(1))
+    second = merge_snapshot(frame(columns, [(1, "new")]), table, ["k"]).version
+    third = merge_snapshot(frame(columns, [(2, "a"), (None, "x"), (3, "y"), (3, "y")]), table, ["k"]).version
+
+    assert_rows(changes_between(first, second, ["k"]), [(1, "update", ["v"])])
+    updates, new_keys = [(2, "update", ["v"])] * 2, [None, 3, 3]
+    assert_rows(changes_between(second, third, ["k"]), updates + [(k, "insert", []) for k in new_keys])
+    assert_rows(changes_between(third, second, ["k"]), updates + [(k, "delete", []) for k in new_keys])

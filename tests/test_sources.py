@@ -169,7 +169,7 @@ def test_lines_that_are_no_document_are_counted(spark, tmp_path, schema, n_docum
     export = write_export(tmp_path, [*[{"id": 1}] * n_documents, "text", []], "jsonl.gz")
     report = load_collection(spark, **export, root=str(tmp_path), schema=schema, register=False)
     assert report.n_left_out == 2
-    assert_rows(report.table.read(), [(1,)] * n_documents)
+    assert_rows(report.table.read(), [(1,) if schema else (1, None)] * n_documents)
 
 
 def test_left_out_lines_are_counted_even_if_nothing_reaches_the_shuffle(spark, tmp_path):
@@ -186,7 +186,7 @@ def test_a_collection_becomes_a_catalog_table_and_increments_take_its_types(spar
     incremental_load(Collection(**write_export(tmp_path, later)), table, ["_id"], "Date")
 
     assert table.path == f"file:{tmp_path}/bronze/orders"
-    assert_rows(spark.table("bronze.orders"), [(("a",), "2024-02-01", 2.0, 2024, 2)])
+    assert_rows(spark.table("bronze.orders"), [(("a",), "2024-02-01", 2.0, None, 2024, 2)])
 
 
 def test_a_dump_may_be_in_any_file_format(spark, table, tmp_path):

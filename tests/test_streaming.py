@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from bronzemill import DocumentSchema, Layout
 from bronzemill.streaming import loads
 from bronzemill.streaming.batches import arriving_files
-from tests.support import arrow_table, assert_rows
+from tests.support import arrow_table, assert_rows, counting
 
 ROWS = "k int, run int, v string"
 
@@ -65,6 +65,22 @@ def test_an_older_delivery_never_replaces_a_newer_one(table, frame, deliver, die
     assert_rows(table.read(), [(1, 3, "newest"), (2, 2, None), (9, None, "loaded"), (None, 1, "keyless")])
 
 
+def test_an_upsert_reads_its_batch_once_and_spares_untouched_partitions(table, frame, deliver):
+    def job(stream, checkpoint):
+        counted, counter = counting(stream)
+        counters.append(counter)
+        return loads.upsert_stream(counted, table, checkpoint, ["k"], "run")
+
+    stored, counters = [(1, 1, "changed"), (2, 5, "newer"), (3, 1, "untouched")], []
+    before = table.overwrite(frame(ROWS, stored), Layout(partition_by=["v"])).data.partitions
+    deliver(job, [(1, 2, "changed"), (2, 4, "changed"), (4, 1, "new")])
+
+    after = table.version()
+    assert_rows(after.read(), [(1, 2, "changed"), *stored[1:], (4, 1, "new")])
+    assert {v for (v,) in before if before[v,] == after.data.partitions[v,]} == {"newer", "untouched"}
+    assert (counters[0].value, after.notes["n_updated"], after.notes["n_inserted"]) == (3, 1, 1)
+
+
 def test_a_redelivery_is_dropped_however_late_it_comes(table, deliver):
     job = partial(loads.append_first_deliveries, table=table, keys=["k", "run"])
     deliver(job, [(1, 5, "a"), (1, 5, "a")])

@@ -1,6 +1,7 @@
 """Commits, versions and layouts."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -14,9 +15,11 @@ from bronzemill import (
     Layout,
     SchemaMismatch,
     TableNotFound,
+    merge_snapshot,
+    storage,
 )
 from tests.odd_tables import GENRES
-from tests.support import assert_rows, data_files
+from tests.support import assert_rows, data_files, files_per_partition
 
 
 def test_a_table_exists_from_its_first_commit(table, frame):
@@ -141,12 +144,67 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_cold_one_by_one(spark
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     group = F.when(F.col("id") % 1000 == 0, "cold").otherwise("hot")
     rows = spark.range(100_000, numPartitions=8).withColumn("g", group)
-    files = table.overwrite(rows, Layout(partition_by=["g"])).data.partitions
-    assert len(files[("cold",)]) == 1 < len(files[("hot",)])
+    files = files_per_partition(table.overwrite(rows, Layout(partition_by=["g"])).data)
+    assert files["cold",] == 1 < files["hot",]
 
 
 def test_a_file_count_holds_across_partitions_of_any_size(spark, table):
     rows = spark.range(3000).withColumn("g", F.when(F.col("id") < 10, "cold").otherwise("hot"))
-    files = table.overwrite(rows, Layout(partition_by=["g"]), num_files=4).data.partitions
-    assert {group: len(names) for (group,), names in files.items()} == {"cold": 1, "hot": 4}
+    files = files_per_partition(table.overwrite(rows, Layout(partition_by=["g"]), num_files=4).data)
+    assert files == {("cold",): 1, ("hot",): 4}
     assert_rows(table.read(), rows)
+
+
+@pytest.mark.parametrize("value", ["__HIVE_DEFAULT_PARTITION__", "/" * 90])
+def test_a_value_that_no_folder_name_can_hold_is_refused(table, frame, value):
+    with pytest.raises(PySparkException, match="g cannot be partitioned by"):
+        table.overwrite(frame("g string, n int", [(value, 1)]), Layout(partition_by=["g"]))
+    assert table.latest() is None
+
+
+def test_a_plain_read_of_the_path_never_returns_old_versions(spark, table):
+    table.overwrite(spark.range(100))
+    table.overwrite(spark.range(100))
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
+
+
+def test_a_table_keeps_its_format(spark, table):
+    table.overwrite(spark.range(1), Layout(table_format="orc"))
+    with pytest.raises(ConfigurationError, match="stored as orc"):
+        table.overwrite(spark.range(1))
+    with pytest.raises(ConfigurationError, match="parquet or orc"):
+        Layout(table_format="csv")
+
+
+@pytest.mark.parametrize("table_format, partition_by", [("parquet", ["g"]), ("orc", ["g"]), ("orc", [])])
+def test_the_mirror_holds_exactly_the_current_rows(spark, table, frame, table_format, partition_by):
+    def mirrored():
+        plain = spark.read.format(table_format).load(table.mirror_path)
+        assert_rows(plain, table.read())
+        return set(plain.inputFiles())
+
+    columns, layout = "k int, g string", Layout(partition_by=partition_by, table_format=table_format, mirror=True)
+    table.overwrite(frame(columns, [(1, "a b/%"), (2, "stays"), (3, None)]), layout)
+    before = mirrored()
+    merge_snapshot(frame(columns, [(1, "c"), (4, None)]), table, ["k"], layout=layout)
+    assert len(before & mirrored()) == len(partition_by)
+    table.overwrite(frame(columns), layout)
+    mirrored()
+    table.restore(1)
+    mirrored()
+
+
+def test_a_mirror_is_absent_rather_than_mixed_after_a_stop(spark, table, frame, monkeypatch):
+    def move_once(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    columns, move = "k int, g string", storage.move
+    table.overwrite(frame(columns, [(1, "a"), (2, "b")]), Layout(partition_by=["g"], mirror=True))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(storage, "move", move_once)
+        merge_snapshot(frame(columns, [(1, "c")]), table, ["k"])
+    assert not Path(table.mirror_path.removeprefix("file:")).exists()
+    table.append(frame(columns, [(3, "d")]))
+    assert_rows(spark.read.parquet(table.mirror_path), [(1, "c"), (2, "b"), (3, "d")])
