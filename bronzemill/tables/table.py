@@ -223,6 +223,7 @@ class BronzeTable:
 
 def _to_json(version: Version) -> str:
     record = {
+        "first_kept": version.first_kept,
         "operation": version.operation,
         "committed_at": version.committed_at,
         "notes": version.notes,

@@ -23,25 +23,24 @@ from bronzemill.storage import FreshFolder
 from tests.support import assert_rows, data_files
 
 SALES = "k int, at timestamp_ntz, buyer int"
-BUYERS_PER_DAY = DailySummary("at", "day", [], {"n_buyers": F.count_distinct("buyer")})
 
 
 def test_a_summary_redoes_only_the_days_that_rows_leave_or_enter(table, new_table, frame):
     first, second, third = (datetime(2024, 1, day) for day in (1, 2, 3))
     table.overwrite(frame(SALES, [(1, first, 7), (2, second, 7), (3, third, 7), (4, None, 7)]), Layout(month_of="at"))
-    summary = new_table("summary")
-    refresh_summary(table, summary, BUYERS_PER_DAY)
+    summary, buyers = new_table("summary"), DailySummary("at", "day", [], {"n_buyers": F.count_distinct("buyer")})
+    refresh_summary(table, summary, buyers)
 
     merge_snapshot(frame(SALES, [(1, second, 8), (3, third, 7)]), table, ["k"])
     table.append(frame(SALES, [(5, None, 9)]))
-    refreshed = refresh_summary(table, summary, BUYERS_PER_DAY)
+    refreshed = refresh_summary(table, summary, buyers)
 
     assert_rows(refreshed.read(), [(date(2024, 1, 2), 2), (date(2024, 1, 3), 1), (None, 2)])
     assert refreshed.notes == {"n_days": 3}
-    assert refresh_summary(table, summary, BUYERS_PER_DAY).number == refreshed.number
+    assert refresh_summary(table, summary, buyers).number == refreshed.number
 
     erase(table, "buyer", frame("id int", [(7,)]))
-    assert_rows(refresh_summary(table, summary, BUYERS_PER_DAY).read(), [(date(2024, 1, 2), 1), (None, 1)])
+    assert_rows(refresh_summary(table, summary, buyers).read(), [(date(2024, 1, 2), 1), (None, 1)])
 
 
 def test_lists_within_lists_and_maps_get_tables_of_their_own(frame):
