@@ -2,8 +2,8 @@
 
 1. Documents with the same shingle set become one *node*, however many they are.
 2. Nodes that agree on a band of registers share a *bucket*.
-3. Every member of a bucket is compared with the bucket's smallest node, its *hub*. That is linear
-   work, and it connects almost all of a large group of near copies.
+3. Every member of a bucket is compared with the bucket's most central node, its *hub*. That is
+   linear work, and it connects a large group of near copies through the text that they vary.
 4. Where a bucket still spans several components, the members outside its largest component are
    compared with all members of other components. No candidate is skipped unless it is connected already.
 
@@ -21,7 +21,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzemill.llm import hyperminhash
@@ -99,7 +99,7 @@ def _find_groups(docs: DataFrame, matcher: _Matcher, block_shingles: int) -> Dat
         schema = texts.drop("text").schema.toDDL() + ", n_shingles long, digest binary, registers binary"
         sketched = stored(texts.mapInArrow(matcher.sketch, schema))
         nodes = stored(_distinct_sets(sketched, matcher))
-        members = stored(_shared_buckets(nodes, block_shingles))
+        members = stored(_around_hubs(stored(_shared_buckets(nodes, block_shingles))))
         candidates = stored(
             nodes.join(members.select(F.explode(F.array("hub", "node")).alias("node")).distinct(), "node")
             .select("node", "n_shingles", "registers", "leader.key")
@@ -132,14 +132,19 @@ def _distinct_sets(sketched: DataFrame, matcher: _Matcher) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame, block_shingles: int) -> DataFrame:
-    """The members of each bucket other than its hub. ``load`` is a member's share of a block."""
-    load = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _MAX_BLOCK_NODES))
-    banded = nodes.select("node", F.least(load, F.lit(1)).cast("float").alias("load"), F.explode("bands").alias("bucket"))
-    buckets = per_key(
-        banded, "bucket", F.count("*").alias("size"), F.min("node").alias("hub"), _total_load().alias("bucket_load")
-    )
-    shared = buckets.where(F.col("size") > 1).drop("size")
-    return banded.join(shared, "bucket").where(F.col("node") != F.col("hub"))
+    """The members of each bucket that has several. ``load`` is a member's share of a block."""
+    share = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _MAX_BLOCK_NODES))
+    load = F.least(share, F.lit(1)).cast("float").alias("load")
+    banded = nodes.select("node", load, F.explode("bands").alias("bucket"))
+    buckets = per_key(banded, "bucket", F.count("*").alias("size"), _total_load().alias("bucket_load"))
+    return banded.join(buckets.where(F.col("size") > 1).drop("size"), "bucket")
+
+
+def _around_hubs(members: DataFrame) -> DataFrame:
+    """Each member with its bucket's ``hub``, the node whose buckets are fullest. The hub has no row."""
+    central = members.withColumn("centrality", F.sum("bucket_load").over(Window.partitionBy("node")))
+    hubs = per_key(central, "bucket", F.max(F.struct("centrality", "node"))["node"].alias("hub"))
+    return members.join(hubs, "bucket").where(F.col("node") != F.col("hub"))
 
 
 def _total_load() -> Column:
