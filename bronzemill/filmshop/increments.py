@@ -58,8 +58,7 @@ GROUP BY table_name
 def increment_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions from the mark on, flagging those that a strict comparison would lose."""
     watermark = high_watermark(read_source(spark, data_dir, "txn_first"), TXN_TIME)
-    increment = rows_since(read_source(spark, data_dir, "txn_later"), watermark)
-    log.info("%d rows lie at or after the watermark %s", increment.count(), watermark.text)
+    increment = read_increment(read_source(spark, data_dir, "txn_later"), watermark)
     on_boundary = F.coalesce(F.col(TXN_TIME) == watermark.literal, F.lit(False))
     return increment.withColumn("on_boundary", on_boundary)
 

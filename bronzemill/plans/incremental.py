@@ -42,6 +42,13 @@ class IncrementReport:
     n_left_out: int = 0
 
 
+def read_increment(source: DataFrame, watermark: Watermark) -> DataFrame:
+    """The rows that a load from this mark on would take, without loading them. Their number is logged."""
+    increment = rows_since(source, watermark)
+    log.info("%d rows lie at or after the watermark %s", increment.count(), watermark.text)
+    return increment
+
+
 def incremental_load(
     source: Source | DataFrame,
     table: BronzeTable,

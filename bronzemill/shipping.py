@@ -30,7 +30,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in sorted(_PACKAGE.rglob("*.py")):
                 archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-        path = qualified(spark, join_path(scratch_folder(spark, "code").path, f"{_PACKAGE.name}.zip"))
+        folder = scratch_folder(spark, _PACKAGE.name)
+        path = qualified(spark, join_path(folder.path, f"{folder.name}.zip"))
         publish_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _served_applications.add(context.applicationId)

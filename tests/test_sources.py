@@ -186,7 +186,7 @@ def test_a_collection_becomes_a_catalog_table_and_increments_take_its_types(spar
     incremental_load(Collection(**write_export(tmp_path, later)), table, ["_id"], "Date")
 
     assert table.path == f"file:{tmp_path}/bronze/orders"
-    assert_rows(spark.table("bronze.orders"), [(("a",), "2024-02-01", 2.0, None, 2024, 2)])
+    assert_rows(spark.table("bronze.orders"), [(("a",), "2024-02-01", 2.0, 2024, None, 2)])
 
 
 def test_a_dump_may_be_in_any_file_format(spark, table, tmp_path):
