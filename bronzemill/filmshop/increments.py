@@ -25,7 +25,13 @@ from bronzemill.filmshop.lake import (
 from bronzemill.operators.compare import merge_actions, partition_movements
 from bronzemill.operators.runs import run_log
 from bronzemill.operators.watermark import high_watermark, rows_since, watermark_summary
-from bronzemill.plans.incremental import apply_guarded_runs, apply_runs, incremental_append, incremental_load
+from bronzemill.plans.incremental import (
+    apply_guarded_runs,
+    apply_runs,
+    incremental_append,
+    incremental_load,
+    read_increment,
+)
 from bronzemill.plans.reporting import log
 from bronzemill.sources.relational import RelationalTable
 from bronzemill.tables.layout import Layout
