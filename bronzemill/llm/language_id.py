@@ -92,7 +92,7 @@ def fit_language_classifier(
 
     with scratch_folder(spark, "sample") as folder:
         sample = checkpointed(_balanced_sample(usable, sizes, texts_per_language), folder)
-        landmarks = _landmark_features(sample.orderBy("rank", "lang").limit(n_landmarks), spectrum)
+        landmarks = _landmark_features(sample.where(F.col("rank") <= n_landmarks // len(languages)), spectrum)
         gram, moments = _normal_equations(sample, languages, landmarks, spectrum)
 
     features, lengths = _columns_and_lengths(landmarks)
