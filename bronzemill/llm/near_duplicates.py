@@ -35,7 +35,7 @@ from bronzemill.shipping import ship_package
 _BATCH_BYTES = 1 << 20
 _PAIRS_AT_ONCE = 4096
 _STANDARD_ERRORS = 5
-_MAX_BLOCK_NODES = 1000
+_MAX_BLOCK_NODES = 400
 # A hub's tile gathers members from all of its buckets, so each bucket gives it a smaller block.
 _HUB_BLOCKS_PER_BLOCK = 32
 _SEAT = ("tile", "bucket", "node", "component", "on_left", "on_right")
