@@ -34,23 +34,23 @@ def build_filter(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> n
     words = np.zeros(int(levels.sum()) * bits_per_entry // 64 + 1, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(words, *_word_and_bits(keys, level, np.uint64(len(words))))
+        np.bitwise_or.at(words, *_word_and_bits(keys, level, len(words)))
     return words
 
 
-def probe_levels(words: np.ndarray, keys: np.ndarray, first_word: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """Each key's level in its own filter, which is ``n_words`` long from ``first_word`` on."""
-    levels, present, n_words = np.zeros(len(keys), np.uint8), np.arange(len(keys)), n_words.astype(np.uint64)
+def probe_levels(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Each key's level in the filter."""
+    levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
     for level in range(1, _MAX_LEVEL + 1):
-        word, bits = _word_and_bits(keys[present], level, n_words[present])
-        present = present[words[first_word[present] + word] & bits == bits]
+        word, bits = _word_and_bits(keys[present], level, len(words))
+        present = present[words[word] & bits == bits]
         if not len(present):
             break
         levels[present] = level
     return levels
 
 
-def _word_and_bits(keys: np.ndarray, level: int, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_and_bits(keys: np.ndarray, level: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = mix(keys + _LEVEL_SALTS[level])
     bits = np.zeros(len(keys), np.uint64)
     for probe in range(_BITS_PER_PROBE):

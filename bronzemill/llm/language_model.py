@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -117,11 +118,18 @@ def score_documents(
     if model.n_bytes > max_broadcast_bytes:
         return with_findings(docs, row_key(), _score_at_shards(docs, model, scorer), columns)
 
-    shared = docs.sparkSession.sparkContext.broadcast(_Shards.of(model.shards.toArrow(), model.n_shards))
+    # Fetched a partition at a time and never joined up, the model is held only once in any process.
+    rows = model.shards.select("shard", *_Shard._fields).toLocalIterator()
+    shared = docs.sparkSession.sparkContext.broadcast({shard: _Shard(*parts) for shard, *parts in rows})
+
+    def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        homes = _shard_of(keys, len(shared.value))
+        levels, counts = zip(*(shared.value[homes[some.start]].look_up(keys[some]) for some in runs(homes)))
+        return np.concatenate(levels), np.concatenate(counts)
 
     @F.arrow_udf(_SCORES_DDL)
     def score(texts: pa.Array) -> pa.Array:
-        parts = [scorer.score(texts[rows], shared.value.look_up) for rows in bounded_slices(texts, _SCORING_BYTES)]
+        parts = [scorer.score(texts[some], look_up) for some in bounded_slices(texts, _SCORING_BYTES)]
         return pa.concat_batches(parts).to_struct_array()
 
     name = unused_name(docs, "_scores")
@@ -143,7 +151,8 @@ def _score_at_shards(docs: DataFrame, model: LanguageModel, scorer: _Scorer) ->
         return questions.append_column("batch", pa.repeat(texts["batch"][0], len(questions)))
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        levels, counts = _Shards.of(shard, n_shards).look_up(unpacked(questions["keys"], np.uint64))
+        stored = _Shard(*(shard[name][0].as_py() for name in _Shard._fields))
+        levels, counts = stored.look_up(unpacked(questions["keys"], np.uint64))
         bounds = flat_bytes(questions["keys"])[1] // 8
         asked = list(map(slice, bounds, bounds[1:]))
         found = {"levels": _blobs(levels, asked), "counts": _blobs(counts, asked)}
@@ -215,33 +224,20 @@ def _build_shard(partial_counts: pa.Table, bits_per_entry: int) -> pa.Table:
     return pa.Table.from_pylist([{"shard": partial_counts["shard"][0].as_py(), **row, **sizes}])
 
 
-@dataclass(frozen=True)
-class _Shards:
-    """Consecutive shards in memory, from ``first`` on: their filters, and their tokens' exact counts."""
+class _Shard(NamedTuple):
+    """A shard's packed arrays: its filter, its sorted tokens, and their exact counts."""
 
-    n_shards: int
-    first: int
-    words: np.ndarray
-    word_offsets: np.ndarray
-    tokens: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.Table, n_shards: int) -> _Shards:
-        rows = rows.sort_by("shard")
-        content, offsets = flat_bytes(rows["filter"])
-        tokens, counts = unpacked(rows["tokens"], np.uint64), unpacked(rows["counts"], np.int64)
-        return cls(n_shards, rows["shard"][0].as_py(), content.view(np.uint64), offsets // 8, tokens, counts)
+    filter: bytes
+    tokens: bytes
+    counts: bytes
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shard = _shard_of(keys, self.n_shards) - self.first
-        levels = bloom.probe_levels(self.words, keys, self.word_offsets[shard], np.diff(self.word_offsets)[shard])
-        counts = np.zeros(len(keys), np.int64)
-        if len(self.tokens):
+        tokens, exact = np.frombuffer(self.tokens, np.uint64), np.zeros(len(keys), np.int64)
+        if len(tokens):
             single = np.flatnonzero(keys & 1)
-            places = np.searchsorted(self.tokens, keys[single]).clip(max=len(self.tokens) - 1)
-            counts[single] = self.counts[places] * (self.tokens[places] == keys[single])
-        return levels, counts
+            places = np.searchsorted(tokens, keys[single]).clip(max=len(tokens) - 1)
+            exact[single] = np.frombuffer(self.counts, np.int64)[places] * (tokens[places] == keys[single])
+        return bloom.probe_levels(np.frombuffer(self.filter, np.uint64), keys), exact
 
 
 @dataclass(frozen=True)

@@ -49,7 +49,7 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high():
     keys, counts = chance.integers(2**64, size=40_000, dtype=np.uint64), chance.zipf(1.7, 40_000)
     counts[20_000:] = 0
     words = bloom.build_filter(keys, counts, bits_per_entry=12)
-    read = bloom.probe_levels(words, keys, np.zeros(len(keys), int), np.full(len(keys), len(words)))
+    read = bloom.probe_levels(words, keys)
     excess = read - np.array([int(count).bit_length() for count in counts])
     assert excess.min() == 0 and (excess > 0).mean() < 0.015
 
