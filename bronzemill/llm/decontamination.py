@@ -159,8 +159,8 @@ def _signature() -> Column:
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
-    """The windows of each item, as written and in lower case, where names cannot be told from words."""
-    spellings = F.explode(F.array(whole_text(), F.lower(whole_text())))
+    """The windows of each item, as written and in lower and title case, where names look like words."""
+    spellings = F.explode(F.array(whole_text(), F.lower(whole_text()), F.initcap(whole_text())))
     items = benchmark.select("item_id", spellings.alias("text")).distinct().withColumn("spelling", F.xxhash64("text"))
     sized = _with_template(items).withColumn("item_tokens", F.size("tokens"))
     usable = sized.where(F.col("item_tokens") >= min_item_tokens)

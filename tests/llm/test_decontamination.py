@@ -20,6 +20,7 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(documents, fr
         f"{prose(2, 5000)} {ORIGINAL} {prose(3, 20)}": ([1], False),
         ORIGINAL.upper().replace(" ", " |\n"): ([1], False),
         ORIGINAL.lower(): ([1], False),
+        LONG.title(): ([2], False),
         variant: ([1], True),
         f"{variant} {ORIGINAL} {LONG}": ([1, 2], True),
         QUESTION.format("Zoé", 3, "km", "Raj", 2, "kg", "hours", "Tim", "Eve"): ([], False),
