@@ -1,10 +1,11 @@
-"""Making this package importable in the Python workers of a cluster that has not installed it."""
+"""Sending files to all executors, such as this package to a cluster that has not installed it."""
 
 from __future__ import annotations
 
 import io
 import threading
 import zipfile
+from collections.abc import Iterable
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -30,8 +31,22 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in sorted(_PACKAGE.rglob("*.py")):
                 archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-        folder = scratch_folder(spark, _PACKAGE.name)
-        path = qualified(spark, join_path(folder.path, f"{folder.name}.zip"))
-        publish_bytes(spark, path, content.getvalue())
-        context.addPyFile(path)
+        context.addPyFile(_stored(spark, ".zip", [content.getvalue()]))
         _served_applications.add(context.applicationId)
+
+
+def broadcast_file(spark: SparkSession, pieces: Iterable[bytes]) -> str:
+    """Give each executor one copy of a file for the rest of the application; returns its ``SparkFiles`` name.
+
+    A broadcast variable would be unpickled in every Python worker. A file can be mapped by all of them.
+    """
+    path = _stored(spark, ".bin", pieces)
+    spark.sparkContext.addFile(path)
+    return path.rpartition("/")[2]
+
+
+def _stored(spark: SparkSession, suffix: str, pieces: Iterable[bytes]) -> str:
+    folder = scratch_folder(spark, _PACKAGE.name)
+    path = qualified(spark, join_path(folder.path, folder.name + suffix))
+    publish_bytes(spark, path, pieces)
+    return path

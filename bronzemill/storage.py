@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 from typing import ClassVar
 
 from pyspark.sql import SparkSession
@@ -67,16 +68,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """``publish_bytes`` for UTF-8 text."""
-    publish_bytes(spark, path, text.encode())
+    publish_bytes(spark, path, [text.encode()])
 
 
-def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file that appears whole or not at all; never replace an existing one."""
+def publish_bytes(spark: SparkSession, path: str, pieces: Iterable[bytes]) -> None:
+    """Create a file that appears whole or not at all; never replace an existing one."""
     file_system, location = _locate(spark, path)
     pending = location.suffix(f".{uuid.uuid4().hex}.pending")
     stream = file_system.create(pending, False)
     try:
-        stream.write(content)
+        for piece in pieces:
+            stream.write(piece)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(pending, location):
