@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from bronzemill.llm.arrays import (
 )
 from bronzemill.llm.expressions import row_key, whole_text
 from bronzemill.llm.frames import checkpointed, unused_name, with_findings
-from bronzemill.shipping import ship_package
+from bronzemill.shipping import broadcast_file, ship_package
 
 _COUNTING_BYTES = 8 << 20
 _SCORING_BYTES = 2 << 20
@@ -59,6 +60,21 @@ class LanguageModel:
     n_types: int
     n_bytes: int
 
+    @cached_property
+    def on_executors(self) -> _BroadcastShards:
+        """Broadcast the shards, a partition at a time, as a file that an executor's workers share."""
+        extents = np.zeros((self.n_shards, len(_Shard._fields), 2), np.int64)
+
+        def pieces() -> Iterator[bytes]:
+            size = 0
+            for shard, *parts in self.shards.select("shard", *_Shard._fields).toLocalIterator():
+                for place, part in enumerate(parts):
+                    extents[shard, place] = size, size + len(part)
+                    size += len(part)
+                    yield part
+
+        return _BroadcastShards(broadcast_file(self.shards.sparkSession, pieces()), extents)
+
 
 def fit_language_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12) -> LanguageModel:
     """Count every n-gram of up to ``order`` tokens in every whole ``text``.
@@ -118,14 +134,7 @@ def score_documents(
     if model.n_bytes > max_broadcast_bytes:
         return with_findings(docs, row_key(), _score_at_shards(docs, model, scorer), columns)
 
-    # Fetched a partition at a time and never joined up, the model is held only once in any process.
-    rows = model.shards.select("shard", *_Shard._fields).toLocalIterator()
-    shared = docs.sparkSession.sparkContext.broadcast({shard: _Shard(*parts) for shard, *parts in rows})
-
-    def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        homes = _shard_of(keys, len(shared.value))
-        levels, counts = zip(*(shared.value[homes[some.start]].look_up(keys[some]) for some in runs(homes)))
-        return np.concatenate(levels), np.concatenate(counts)
+    look_up = model.on_executors.look_up
 
     @F.arrow_udf(_SCORES_DDL)
     def score(texts: pa.Array) -> pa.Array:
@@ -240,6 +249,21 @@ class _Shard(NamedTuple):
         return bloom.probe_levels(np.frombuffer(self.filter, np.uint64), keys), exact
 
 
+@dataclass(frozen=True)
+class _BroadcastShards:
+    """All shards in one file on each executor. ``extents`` says where each part of each begins and ends."""
+
+    file_name: str
+    extents: np.ndarray
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        content = memoryview(np.memmap(SparkFiles.get(self.file_name), mode="r"))
+        shards = [_Shard(*(content[begin:end] for begin, end in parts)) for parts in self.extents]
+        homes = _shard_of(keys, len(shards))
+        levels, counts = zip(*(shards[homes[some.start]].look_up(keys[some]) for some in runs(homes)))
+        return np.concatenate(levels), np.concatenate(counts)
+
+
 @dataclass(frozen=True)
 class _Scorer:
     order: int
