@@ -7,8 +7,8 @@ A *window* is the string of ``min_bytes`` bytes that starts at some position of
 2. Stretches are dealt into shards of bounded size, likely copies side by side. A shard's suffix array
    and common prefixes group its equal windows, which settles all repeats within the shard.
 3. Where an anchor also occurs in other shards, one window of each group goes into a sorted run. The
-   runs are cut at common bounds and merged, both by binary search, and equal neighbours are repeats
-   across shards. A run holds 128-bit fingerprints in place of the windows' bytes.
+   runs are cut into key ranges, each range's runs are merged by binary search, and equal neighbours
+   are repeats across shards. A run holds 128-bit fingerprints in place of the windows' bytes.
 
 No step compares shards in pairs, so the work grows in proportion to the corpus.
 """
@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzemill.llm.arrays import GOLDEN, bounded_batches, eight_bytes, flat_bytes, mix, ranges, run_heads
+from bronzemill.llm.arrays import GOLDEN, bounded_batches, eight_bytes, flat_bytes, mix, ranges, run_heads, runs
 from bronzemill.llm.expressions import let, row_key, whole_text
 from bronzemill.llm.frames import checkpointed, per_key, with_findings
 from bronzemill.llm.suffix_arrays import MAX_SHARD_BYTES, common_prefixes, merge_runs, suffix_array
@@ -208,12 +208,12 @@ def _index_shards(
     batches: Iterator[pa.RecordBatch], width: int, shard_bytes: int, n_ranges: int
 ) -> Iterator[pa.RecordBatch]:
     """For each shard: a row per stretch with its settled spans, and a row per key range of its run."""
-    range_starts = (np.arange(n_ranges, dtype=np.uint64) * ((2**64 - 1) // n_ranges)).astype(">u8").view("S8")
     for number, shard in enumerate(bounded_batches(batches, "data", shard_bytes)):
         spans, run = _index_shard(shard, width)
-        cuts = np.append(np.searchsorted(run["fingerprint"], range_starts), len(run))
-        filled = np.flatnonzero(np.diff(cuts)).astype(np.int32)
-        pieces = pa.array([run[cuts[index] : cuts[index + 1]].tobytes() for index in filled], pa.binary())
+        leading_bits = np.ascontiguousarray(run["fingerprint"]).view(">u4")[::4].astype(np.int64)
+        key_ranges = (leading_bits * n_ranges >> 32).astype(np.int32)
+        filled = key_ranges[run_heads(key_ranges)]
+        pieces = pa.array([run[piece].tobytes() for piece in runs(key_ranges)], pa.binary())
         stretches = pa.table({"stretch": np.arange(len(shard), dtype=np.int32), "key": shard["key"], "spans": spans})
         rows = pa.concat_tables([stretches, pa.table({"key_range": filled, "run": pieces})], promote_options="default")
         shard_id = TaskContext.get().partitionId() << 32 | number
@@ -241,7 +241,7 @@ def _index_shard(shard: pa.RecordBatch, width: int) -> tuple[pa.ListArray, np.nd
     prints = _fingerprints(data, positions[sent], width)
     run = np.rec.fromarrays([prints, np.where(repeated[sent], _SETTLED, stretch[sent]), start[sent]], _RECORD)
     spans = _covered(stretch[repeated], start[repeated], start[repeated] + width)
-    return _span_lists(len(shard), *spans), run[np.argsort(prints)]
+    return _span_lists(len(shard), *spans), np.asarray(run)[np.argsort(prints)]
 
 
 def _fingerprints(data: np.ndarray, positions: np.ndarray, width: int) -> np.ndarray:
