@@ -61,6 +61,17 @@ def test_the_estimate_is_unbiased_and_chance_agreement_is_as_predicted():
     assert (first == disjoint).sum() == pytest.approx(hyperminhash.expected_collisions(sizes, sizes).sum(), abs=10)
 
 
+@pytest.mark.parametrize("union", [10, 50, 300, 1000])
+def test_pairs_exactly_at_the_threshold_share_a_band_and_unrelated_ones_do_not(union):
+    n_pairs, size, width = 2000, union * 9 // 10, hyperminhash.band_width(0.8, 1e-5)
+    elements = np.random.default_rng(union).integers(2**64, size=(n_pairs, union), dtype=np.uint64)
+    first, second = (
+        hyperminhash.band_keys(hyperminhash.sketches(np.sort(sets).ravel(), np.arange(n_pairs + 1) * size), width)
+        for sets in (elements[:, :size], elements[:, -size:])
+    )
+    assert (first == second).any(axis=1).all() and not (first[1:] == second[:-1]).any()
+
+
 def test_the_threshold_is_exact_and_odd_rows_have_a_result(documents):
     words = prose(1, 104).split()
     at, below = " ".join(words[:84]), " ".join(words[21:])
