@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzemill.functions.columns import column
-from bronzemill.functions.json_fallback import MAX_DEPTH, parse_strictly
+from bronzemill.functions.json_fallback import MAX_DEPTH
 from bronzemill.functions.json_values import DOCUMENT, member, text_of, with_document
 from bronzemill.operators.census import count_values, field_types
-from bronzemill.shipping import ship_package
 
 VERBATIM = "_verbatim"
 
 _SCALAR_TYPES = {"boolean": T.BooleanType(), "bigint": T.LongType(), "double": T.DoubleType()}
 # A double may round a whole number of 16 digits or more. Spark writes such a double with an exponent.
-_LONG_WHOLE_NUMBER = r"[^0-9.\w\"][0-9]{16}"
+_LONG_WHOLE_NUMBER = r"[0-9](?<![.\w][0-9])[0-9]{15}"
 _LARGE_DOUBLE = r"\dE(?:1[5-9]|[2-9]\d|\d{3})|Infinity"
 _STRING_LIKE_AN_OBJECT = r'"(?: |\\[tnr]|\\u00(?:20|0[9aAdD]))*+(?:\{|\\u007[bB])'
 
@@ -38,17 +37,20 @@ class InferredSchema:
         """The documents as typed rows, each with a last column ``VERBATIM``.
 
         That is null, unless the typed columns would not tell the document: a double may have rounded
-        a whole number, or a string looks like the JSON text of an object. Then it holds the line.
+        a whole number, or a string looks like the JSON text of an object. Then it holds the top-level
+        fields in doubt, as a JSON object.
 
         A table cannot hold names that differ only in case. The most common spelling keeps its
         name, and the others get a number: ``Date``, ``date_2``.
         """
         parsed = with_document(lines, text_column).where(F.col(DOCUMENT).isNotNull())
         row = F.col(DOCUMENT).try_cast(self.schema).cast(_with_storable_names(self.schema, VERBATIM))
-        typed = parsed.select(column(text_column).alias("line"), row.alias("row"))
+        typed = parsed.select(column(text_column).alias("line"), DOCUMENT, row.alias("row"))
         line = F.col("line")
         rounded = line.rlike(_LONG_WHOLE_NUMBER) & F.to_json("row").rlike(_LARGE_DOUBLE)
-        return typed.select("row.*", F.when(rounded | line.rlike(_STRING_LIKE_AN_OBJECT), line).alias(VERBATIM))
+        doubtful = f"{_LONG_WHOLE_NUMBER}|{_STRING_LIKE_AN_OBJECT}"
+        in_doubt = _some_members(F.col(DOCUMENT), lambda _, value: F.to_json(value).rlike(doubtful))
+        return typed.select("row.*", F.when(rounded | line.rlike(_STRING_LIKE_AN_OBJECT), in_doubt).alias(VERBATIM))
 
 
 def infer_schema(lines: DataFrame, text_column: str, keep_whole: Sequence[str] = ()) -> InferredSchema:
@@ -72,21 +74,27 @@ def infer_schema(lines: DataFrame, text_column: str, keep_whole: Sequence[str] =
     return InferredSchema(_struct_at((), children), n_left_out)
 
 
-def fields_as_text(stored: DataFrame, paths: Mapping[str, str]) -> DataFrame:
-    """Dotted fields of a table with an inferred schema, as named text columns, whatever types they got.
+def field_as_text(stored: DataFrame, path: str) -> Column:
+    """A dotted field of a table with an inferred schema, as text, whatever type it was given.
 
-    This also finds a field whose parent became JSON text, and gives null if no document has it.
+    This also finds a field whose parent became JSON text, and is null if no document has it.
     """
-    ship_package(stored.sparkSession)
-    from_columns = F.array(*(_stored_text(stored, path) for path in paths.values()))
-    both = stored.select(from_columns.alias("texts"), parse_strictly(F.col(VERBATIM), keep_digits=True).alias(DOCUMENT))
-    document = F.col(DOCUMENT)
+    top, *below = path.split(".")
+    as_written = member(F.try_parse_json(VERBATIM), top)
+    return F.when(as_written.isNull(), _stored_text(stored, path)).otherwise(text_of(member(as_written, *below)))
 
-    def text(position: int, path: str) -> Column:
-        as_written = text_of(member(document, *path.split(".")))
-        return F.when(document.isNull(), F.col("texts")[position]).otherwise(as_written)
 
-    return both.select(*(text(position, path).alias(name) for position, (name, path) in enumerate(paths.items())))
+def drop_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Drop top-level columns, and what ``VERBATIM`` holds of them if the rows have it."""
+    if names and VERBATIM in rows.columns:
+        dropped = [name.lower() for name in names]
+        remaining = _some_members(F.try_parse_json(VERBATIM), lambda name, _: ~F.lower(name).isin(dropped))
+        rows = rows.withColumn(VERBATIM, remaining)
+    return rows.drop(*names)
+
+
+def _some_members(document: Column, is_wanted: Callable[[Column, Column], Column]) -> Column:
+    return F.nullif(F.to_json(F.map_filter(document.try_cast("map<string,variant>"), is_wanted)), F.lit("{}"))
 
 
 def _stored_text(stored: DataFrame, path: str) -> Column:

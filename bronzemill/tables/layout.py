@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bronzemill.errors import ConfigurationError
 from bronzemill.functions.columns import column
 from bronzemill.functions.timestamps import YEAR_MONTH, with_year_month
+from bronzemill.operators.inference import drop_fields
 
 TABLE_FORMATS = ("parquet", "orc")
 # Spark's folder name for a null or empty partition value, and the characters that it writes as three.
@@ -56,7 +57,7 @@ class Layout:
         for name, data_type in rows.dtypes:
             if name.lower() in partitioned_by and data_type == "string":
                 rows = rows.withColumn(name, _as_folder_name(name))
-        return rows.drop(*self.drop)
+        return drop_fields(rows, self.drop)
 
     def gather(self, sparse_rows: DataFrame) -> DataFrame:
         """Bring together the few rows that a filter leaves in each of a source's many splits.

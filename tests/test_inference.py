@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from bronzemill import Layout
 from bronzemill.operators.census import field_report, sampled_fields
-from bronzemill.operators.inference import VERBATIM, fields_as_text, infer_schema
+from bronzemill.operators.inference import VERBATIM, field_as_text, infer_schema
 from tests.support import assert_rows
 
 TYPE_NAMES = {bool: "boolean", int: "bigint", float: "double", str: "string", list: "array", dict: "struct"}
@@ -22,7 +23,7 @@ def load(lines):
 
 
 def as_text(stored, *paths):
-    return fields_as_text(stored, {f"field{n}": path for n, path in enumerate(paths)})
+    return stored.select(*[field_as_text(stored, path) for path in paths])
 
 
 def random_document(chance, depth=0):
@@ -92,13 +93,14 @@ def test_no_value_of_random_documents_is_lost(lines, seed):
             return written.keys() <= stored.keys() and all(holds(stored[n], written.get(n)) for n in stored)
         if isinstance(written, list):
             return len(stored) == len(written) and all(map(holds, stored, written))
-        return stored == written or (row[VERBATIM] is not None and stored == float(written))
+        return stored == written
 
     documents = [{"id": n, **{f"field{field}": value(0) for field in range(40)}} for n in range(2)]
     for row in load(lines(*documents)).collect():
-        assert row[VERBATIM] is None or json.loads(row[VERBATIM]) == documents[row.id]
-        for name, written in documents[row.id].items():
-            assert holds(row.asDict(recursive=True)[name], written)
+        columns = row.asDict(recursive=True)
+        as_written = json.loads(columns.pop(VERBATIM) or "{}")
+        for name, stored in (columns | as_written).items():
+            assert holds(stored, documents[row.id][name])
 
 
 def test_any_depth_is_reached(lines):
@@ -148,6 +150,11 @@ def test_a_string_that_looks_like_an_object_has_no_fields(lines):
     assert_rows(as_text(stored, "pay.by"), [("card",), (None,)])
 
 
+def test_a_dropped_field_is_not_kept_verbatim_either(lines, table):
+    texts = lines({"card": "{1234}", "pay": "{}"}, {"card": "{5678}"})
+    assert_rows(table.overwrite(load(texts), Layout(drop=["Card"])).read(), [("{}", '{"pay":"{}"}'), (None, None)])
+
+
 def test_a_dotted_name_and_a_nested_one_count_once_per_document(lines):
     report = field_report(lines({"a.b": 1, "a": {"b": 2}}, {"a.b": None, "a": {"b": "x"}}), "doc")
     assert_rows(report, [("a", "struct", False, 2, 2), ("a.b", "string", True, 2, 2)])
