@@ -22,7 +22,7 @@ from bronzemill.llm.tokenizing import encoder_for
 from bronzemill.shipping import ship_package
 from bronzemill.storage import escape_glob, join_path, read_text
 
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 4 << 20
 _TOKENS, _MANIFEST = "tokens", "manifest"
 
 

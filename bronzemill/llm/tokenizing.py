@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from bronzemill.llm.arrays import flat_bytes
@@ -20,6 +21,11 @@ from bronzemill.llm.arrays import flat_bytes
 _MAX_REMEMBERED_BYTES = 16 << 20
 _TEXTS_PER_CALL = 4096
 _IDS = pa.list_(pa.int32())
+# A word of common Latin, Greek or Cyrillic letters, which the split pattern is sure to leave whole.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρα-ωА-я]+$"
+# A byte-level model spells a printable byte as its Latin-1 character, and the others from U+0100 on.
+_UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = [0x100 + _UNPRINTABLE_BYTES.index(b) if b in _UNPRINTABLE_BYTES else b for b in range(0x100)]
 
 
 @lru_cache(maxsize=1)
@@ -39,7 +45,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _splits_like_byte_level(json.loads(definition))
-        self._forget()
+        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid, non-null texts, and each text's offsets among them."""
@@ -54,17 +60,30 @@ class Encoder:
         ids = self._encode_remembering(pieces)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
-    def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
-
     def _encode_remembering(self, pieces: pa.Array) -> pa.ListArray:
+        """When the memory is full its older half stays, since frequent pieces are met first."""
         if self._pieces.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
-        n_known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(numbered.dictionary[n_known:])])
-        self._pieces = numbered.dictionary
-        return self._ids.take(numbered.indices[n_known:])
+            half = len(self._pieces) // 2
+            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
+        numbered = pieces.dictionary_encode()
+        wanted_as = pc.index_in(self._pieces, numbered.dictionary)
+        known = wanted_as.drop_null().to_numpy()
+        new = np.delete(np.arange(len(numbered.dictionary)), known)
+        is_plain = pc.match_substring_regex(numbered.dictionary.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words, others = numbered.dictionary.take(new[is_plain]), numbered.dictionary.take(new[~is_plain])
+        learnt = [self._encode_words(words), self._encode_each(others)]
+
+        ids = pa.concat_arrays([self._ids.filter(wanted_as.is_valid()), *learnt])
+        places = np.argsort(np.concatenate([known, new[is_plain], new[~is_plain]]))
+        self._pieces = pa.concat_arrays([self._pieces, words, others])
+        self._ids = pa.concat_arrays([self._ids, *learnt])
+        return ids.take(places[numbered.indices.to_numpy()])
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Plain words need no splitting, and go straight to the tokenizer's model."""
+        tokenize, contents = self._tokenizer.model.tokenize, words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        spelled = (content.decode("latin-1").translate(_BYTE_SPELLINGS) for content in contents)
+        return pa.array(([token.id for token in tokenize(word)] for word in spelled), _IDS, size=len(words))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _IDS)]

@@ -28,7 +28,8 @@ def library_ids(texts, name=queries.TOKENIZER_NAME):
 def test_encoding_by_pieces_gives_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_BYTES", 50_000)
     chance, encoder = random.Random(1), tokenizing.Encoder(Path(tokenizer_file(name)).read_text())
-    pieces = [*"  \n\n\t\r\x0b\x1c\x00\x85\xa0\u2003\u2029\u3000.,'!1é×中\u0301", "the", "'s", "'ll", "<|endoftext|>"]
+    pieces = [*"  \n\n\t\r\x0b\x1c\x00\x85\xa0\u2003\u2029\u3000.,'!1éíà×яω中\u0301"]
+    pieces += ["the", "'s", "'ll", "<|endoftext|>"]
     for size in (2000, 1, 2000, 2000):
         texts = ["".join(chance.choices(pieces, k=n % 14)) for n in range(size)]
         ids, offsets = encoder.encode(pa.array(texts))
