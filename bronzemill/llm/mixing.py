@@ -194,7 +194,9 @@ def _assign_blocks(draws: DataFrame, block_words: int, seed: int) -> DataFrame:
     """A row for each slot, with the index of its ``block`` and the ``length`` that it takes of it."""
     size, draw = F.col("source_size"), F.col("draw")
     per_pass, n_full = F.ceil(size / block_words), whole_quotient(size, block_words)
-    each = draws.repartition("shard").withColumn("draw", F.explode(F.sequence("first_draw", "last_draw")))
+    # A few rows become many here, so Spark must not size the tasks by its input.
+    by_shard = draws.repartition(shuffle_partitions(draws.sparkSession), "shard")
+    each = by_shard.withColumn("draw", F.explode(F.sequence("first_draw", "last_draw")))
     passes = each.withColumns({"epoch": whole_quotient(draw, per_pass), "index": draw % per_pass, "n_full": n_full})
 
     index, pass_key = F.col("index"), F.xxhash64(F.lit(seed), "stream", "epoch")
@@ -217,5 +219,6 @@ def _fill_slots(slots: DataFrame, placed: DataFrame, block_words: int) -> DataFr
     pieces = placed.where(F.col("size") > 0).withColumn("block", F.explode(touched))
     low, high = F.greatest(start, block_start), F.least(end, block_start + F.col("length"))
     extent = {"position": low - block_start, "first_word": low - start, "n_words": high - low}
-    filled = slots.join(pieces, ["stream", "block"]).where(low < high)
+    # Both sides grow with the corpus, but Spark cannot see that through a generator and might broadcast one.
+    filled = slots.hint("merge").join(pieces, ["stream", "block"]).where(low < high)
     return filled.withColumns({name: value.cast("int") for name, value in extent.items()}).drop("length")
