@@ -4,6 +4,10 @@ Texts become *templates*: lower-cased tokens without punctuation, with a typed p
 *slot* that held a number, a name or a unit. Windows of the documents' templates are hash-joined with
 the benchmark's. The windows that align one item at one place of a document are then checked together:
 a value that the item repeats must have been replaced by one value throughout.
+
+Two screens, neither of which loses a passage, keep the join small. A Bloom filter of the benchmark's
+windows discards nearly all others where they are read. And a document meets single items only if it
+has enough matching windows for a passage, so a stock phrase does not pair its documents with its items.
 Everything is written in built-in functions.
 """
 
@@ -13,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzemill.llm.expressions import let, matches_of, positions_covered, row_key, whole_text
-from bronzemill.llm.frames import checkpointed, with_findings
+from bronzemill.llm.frames import checkpointed, per_key, with_findings
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -41,7 +45,8 @@ _SENTENCE_OPENERS = """
 """.split()
 
 _MIN_FIXED_SHARE = 0.25
-_BYTES_PER_WINDOW, _BYTES_PER_SLOT = 100, 50
+_BYTES_PER_WINDOW, _BYTES_PER_SLOT, _BYTES_PER_FILTER_WORD = 100, 50, 48
+_FILTER_BITS_PER_WINDOW = 4
 
 
 def mark_contaminated(
@@ -59,8 +64,8 @@ def mark_contaminated(
     a shorter item, and its slots are consistent: the item's distinct values are at least
     ``min_consistency`` of the distinct substitutions. Two names must not have become one either.
     A window that is almost all slots must match with its values. Case, spacing and punctuation do
-    not hide a copy. The benchmark's windows are broadcast if they take at most
-    ``max_broadcast_bytes``; otherwise the join shuffles.
+    not hide a copy. The Bloom filter is sized to fit ``max_broadcast_bytes``. The benchmark's windows
+    are broadcast too if they fit; otherwise the windows that pass the filter are shuffled to them.
 
     Adds ``contaminated``, ``item_ids`` (sorted), ``overlap_tokens`` (of the longest passage) and
     ``reparameterised`` (some passage has other values than its item).
@@ -75,22 +80,20 @@ def mark_contaminated(
     index = checkpointed(_item_windows(benchmark, window, min_item_tokens))
     text_bytes = F.octet_length(F.concat_ws("", F.col("item_id").cast("string"), "slots.value"))
     row_bytes = _BYTES_PER_WINDOW + _BYTES_PER_SLOT * F.size("slots") + text_bytes
-    widths, index_bytes = index.agg(F.collect_set("width"), F.zeroifnull(F.sum(row_bytes))).first()
-    shapes = index.select("shape")
-    if index_bytes <= max_broadcast_bytes:
-        index, shapes = F.broadcast(index), F.broadcast(shapes)
+    widths, n_windows, n_bytes = index.agg(F.collect_set("width"), F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    n_filter_words = max(1, min(n_windows, max_broadcast_bytes // _BYTES_PER_FILTER_WORD))
 
     templates = _with_template(docs.select(row_key().alias("key"), whole_text().alias("text")))
     windows = _windows(templates.withColumn("width", F.explode(F.lit(sorted(widths) or [window]))))
-    hits = (
-        windows.select("key", "start", "shape", "values", "parts")
-        .join(shapes, "shape", "left_semi")
-        .select("key", "start", "values", _signature().alias("signature"))
-        .join(index, "signature")
-    )
-    passages = _passages(hits).where(
-        (F.col("overlap") >= F.least("item_tokens", F.lit(min_overlap))) & _is_consistent(min_consistency)
-    )
+    likely = _with_likely_shape(windows.drop("tokens", "template"), index, n_filter_words)
+
+    needed = F.least("item_tokens", F.lit(min_overlap))
+    signatures = per_key(index, "signature", F.min(needed).alias("needed"))
+    if n_bytes <= max_broadcast_bytes:
+        index, signatures = F.broadcast(index), F.broadcast(signatures)
+    matches = likely.withColumn("signature", _signature()).join(signatures, "signature")
+    hits = _enough_for_a_passage(matches).join(index, "signature")
+    passages = _passages(hits).where((F.col("overlap") >= needed) & _is_consistent(min_consistency))
     changed = F.exists("substitutions", lambda swap: swap["value"] != swap["found"])
     findings = passages.groupBy("key").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -180,6 +183,30 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
     )
 
 
+def _with_likely_shape(windows: DataFrame, index: DataFrame, n_words: int) -> DataFrame:
+    """The windows whose shape the index has, and a few others, without a shuffle.
+
+    The Bloom filter is a table of at most ``n_words`` 64-bit words. A shape sets all its bits in one of them.
+    """
+    word = F.pmod("shape", F.lit(n_words))
+    mask = F.lit(0).cast("long")
+    for probe in range(1, _FILTER_BITS_PER_WINDOW + 1):
+        place = F.shiftrightunsigned("shape", 64 - 6 * probe).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = index.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    is_set = (word == F.col("word")) & (mask.bitwiseAND(F.bitwise_not("bits")) == 0)
+    return windows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def _enough_for_a_passage(matches: DataFrame) -> DataFrame:
+    """A document's matching windows of one width, if they cover as many tokens as any of their items needs."""
+    by_document = matches.groupBy("key", "width").agg(
+        F.min("needed").alias("needed"), F.collect_set(F.struct("start", "values", "signature")).alias("windows")
+    )
+    covered = positions_covered(F.col("windows.start"), F.col("width"))
+    return by_document.where(covered >= F.col("needed")).select("key", F.inline("windows"))
+
+
 def _passages(hits: DataFrame) -> DataFrame:
     """Gather the windows of one alignment. There are at most as many as the item has tokens."""
 

@@ -4,6 +4,7 @@ import pytest
 
 from bronzemill.llm import mark_contaminated, queries
 from tests.llm.corpus import ODD_DOCS, numbered, prose
+from tests.llm.plans import shuffled_rows
 from tests.support import assert_rows, plan_of, run_duckdb
 
 ITEMS = "item_id long, text string"
@@ -13,7 +14,7 @@ LONG, SHORT, SERIES = prose(1, 40), "what colour has the lonely moon", " ".join(
 BENCHMARK = [(1, ORIGINAL), (1, ORIGINAL), (2, LONG), (3, SHORT), (4, SERIES), (5, "yes"), (6, None), (7, "")]
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0], ids=["broadcast", "shuffle"])
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 1 << 10, 0], ids=["broadcast", "filter", "shuffle"])
 def test_copies_and_consistent_variants_are_found_and_nothing_else(documents, frame, max_broadcast_bytes):
     variant = QUESTION.format("Zoé", "3.5", "km", "Raj", "two", "km", "km", "Zoé", "Raj")
     cases = {
@@ -40,6 +41,24 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(documents, fr
     assert_rows(marked.select("doc_id", "contaminated", "item_ids", "reparameterised", "start"), expected)
 
 
+def test_windows_are_screened_before_the_shuffle_when_the_benchmark_is_too_large(documents, frame, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = documents(numbered([LONG, *(prose(seed, 1000) for seed in range(10, 30))]))
+    marked = mark_contaminated(docs, frame(ITEMS, BENCHMARK), max_broadcast_bytes=1 << 11)
+    found = marked.where("contaminated").select("doc_id")
+    assert_rows(found, [(0,)])
+    assert shuffled_rows(found) < 1000
+
+
+def test_a_stock_phrase_does_not_pair_its_documents_with_its_items(documents, frame):
+    phrase = "which of the following is the best account of"
+    items = [(n, f"{phrase} item{'x' * n} {prose(n, 20)}") for n in range(100)]
+    docs = documents(numbered([items[7][1], *(f"{prose(seed, 20)} {phrase}" for seed in range(100, 700))]))
+    found = mark_contaminated(docs, frame(ITEMS, items)).where("contaminated").select("doc_id", "item_ids")
+    assert_rows(found, [(0, [7])])
+    assert shuffled_rows(found) < 100 * 600 / 4
+
+
 def test_an_item_without_an_id_counts(documents, frame):
     marked = mark_contaminated(documents([(None, LONG, None, None)]), frame(ITEMS, [(None, LONG)]))
     assert_rows(marked.select("contaminated", "item_ids", "overlap_tokens"), [(True, [], 40)])
