@@ -20,6 +20,17 @@ def checkpointed(rows: DataFrame, folder: FreshFolder | None = None) -> DataFram
         return materialize(rows, folder)
 
 
+def spread(stored: DataFrame) -> DataFrame:
+    """A stored table, copied into a file per core if half the cores or more would get none of its rows.
+
+    Spark gives a row group to one task, however large it is, and work on text costs far more than a copy.
+    Counting the splits that have rows reads no column.
+    """
+    n_cores = stored.sparkSession.sparkContext.defaultParallelism
+    n_splits = stored.select(F.spark_partition_id()).distinct().count()
+    return checkpointed(stored.repartition(n_cores)) if 0 < 2 * n_splits <= n_cores else stored
+
+
 def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Aggregates by ``key``, ready to be joined back to rows among which a key may be hot.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bronzemill.llm.chat import format_conversations
 from bronzemill.llm.decontamination import mark_contaminated
 from bronzemill.llm.expressions import array_sum, whole_text
+from bronzemill.llm.frames import spread
 from bronzemill.llm.language_id import fit_language_classifier, identify_languages
 from bronzemill.llm.language_model import fit_language_model, score_documents
 from bronzemill.llm.mixing import Mixture, mix_sources
@@ -36,9 +37,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, in enough splits to keep the cores busy."""
+    return spread(read_table(spark, data_dir, "documents"))
+
+
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that the corpus has twice."""
-    docs = remove_repeated_spans(read_table(spark, data_dir, "documents"), min_bytes=200)
+    docs = remove_repeated_spans(read_documents(spark, data_dir), min_bytes=200)
     return docs.select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
@@ -50,20 +56,20 @@ def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a classifier that never saw a quarter of them."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, of=4)
     classifier = fit_language_classifier(docs.where(~held_out))
     return identify_languages(docs, classifier).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where 80 % of shared four-word shingles make a link."""
-    docs = mark_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.8)
+    docs = mark_near_duplicates(read_documents(spark, data_dir), shingle_words=4, threshold=0.8)
     return docs.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def source_mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
-    return training_mix(read_table(spark, data_dir, "documents")).usage()
+    return training_mix(read_documents(spark, data_dir)).usage()
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +80,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it is kept once its source's boilerplate is gone."""
-    docs = judge_quality(read_table(spark, data_dir, "documents"), host="source")
+    docs = judge_quality(read_documents(spark, data_dir), host="source")
     return docs.select("doc_id", *MEASURES, "base_failed", "kept", "n_removed_lines", "depleted")
 
 
@@ -85,13 +91,13 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other values."""
-    docs = mark_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    docs = mark_contaminated(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return docs.select("doc_id", "contaminated", "item_ids", "overlap_tokens", "reparameterised")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability, under a model that never saw a tenth of them."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=10)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=10)
     model = fit_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     return score_documents(docs, model).select(
@@ -101,7 +107,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in the token files of the corpus, and a checksum of its ids."""
-    return export_tokens(read_table(spark, data_dir, "documents")).drop("ids")
+    return export_tokens(read_documents(spark, data_dir)).drop("ids")
 
 
 def training_mix(docs: DataFrame) -> Mixture:
