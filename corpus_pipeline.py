@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bronzemill.llm import drop_near_duplicates, judge_quality, mark_contaminated
 from bronzemill.llm.frames import checkpointed
-from bronzemill.llm.queries import export_tokens, read_table, training_mix
+from bronzemill.llm.queries import export_tokens, read_documents, read_table, training_mix
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = checkpointed(stage(spark, docs, sf_dir))
     return docs
