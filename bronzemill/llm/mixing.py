@@ -50,7 +50,8 @@ class Mixture:
         """The ``words`` of each ``shard`` and ``slot``, with their ``source`` and ``doc_ids``."""
         wanted = F.collect_list(F.struct("shard", "slot", "position", "first_word", "n_words")).alias("spans")
         texts = self.docs.select(row_key("source").alias("key"), "doc_id", "source", "text")
-        joined = texts.join(self.spans.groupBy("key").agg(wanted), "key").dropDuplicates(["key"])
+        # Each of a row's repeats has a start of its own, so no list outgrows one document.
+        joined = texts.dropDuplicates(["key"]).join(self.spans.groupBy("key", "start").agg(wanted), "key")
 
         def cut(words: Column) -> Column:
             return F.transform("spans", lambda span: span.withField("words", _words_in(words, span)))

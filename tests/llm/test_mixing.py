@@ -75,6 +75,13 @@ def test_blocks_and_documents_hold_the_same_words_whatever_the_partitioning(docu
     assert_rows(mix_sources(docs.repartition(2), **options).blocks(), blocks)
 
 
+def test_each_repeat_of_a_row_fills_its_own_place_in_the_blocks(documents):
+    mixture = mix_sources(documents([(1, "a b c", "en", "web")] * 200), F.lit(1), block_words=4)
+    blocks = mixture.blocks().collect()
+    assert Counter(word for block in blocks for word in block.words) == dict.fromkeys("abc", 200)
+    assert {len(block.words) for block in blocks} == {4}
+
+
 def test_a_source_without_weight_gives_nothing_and_the_other_stops_at_its_ceiling(documents):
     docs = documents([(1, "a  b\nc", "en", "used"), (2, "d e f g h i j", "en", "unused")])
     mixture = mix_sources(docs, F.when(F.col("source") == "used", 1))
