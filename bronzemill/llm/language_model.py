@@ -20,6 +20,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bronzemill.functions.columns import union_all
 from bronzemill.llm import bloom
 from bronzemill.llm.arrays import (
     GOLDEN,
@@ -34,12 +35,14 @@ from bronzemill.llm.arrays import (
 )
 from bronzemill.llm.expressions import row_key, whole_text
 from bronzemill.llm.frames import checkpointed, unused_name, with_findings
+from bronzemill.scratch import scratch_folder
 from bronzemill.shipping import broadcast_file, ship_package
 
 _COUNTING_BYTES = 8 << 20
 _SCORING_BYTES = 2 << 20
 _TEXT_BYTES_PER_SHARD = 16 << 20
 _MIN_SHARDS = 64
+_SCORING_WAVES = 3
 # The keys of single tokens are odd, and all others even.
 _END, _START = np.uint64(1), np.uint64(2)
 _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
@@ -150,7 +153,11 @@ def _size_of(texts: DataFrame) -> int:
 
 
 def _score_at_shards(docs: DataFrame, model: LanguageModel, scorer: _Scorer) -> DataFrame:
-    """Scores by row ``key``. A batch of texts asks once for each distinct key, however hot it is."""
+    """Scores by row ``key``. A batch of texts asks once for each distinct key, however hot it is.
+
+    Texts and probes together take over four times the corpus's space. So the batches go in waves, and
+    each wave gives its space back before the next begins.
+    """
     n_shards, n_batches = model.n_shards, _size_of(docs) // _COUNTING_BYTES + 1
 
     def ask(texts: pa.Table) -> pa.Table:
@@ -172,13 +179,19 @@ def _score_at_shards(docs: DataFrame, model: LanguageModel, scorer: _Scorer) ->
         found = unpacked(answers["levels"], np.uint8), unpacked(answers["counts"], np.int64)
         return pa.table(scorer.score(texts["text"], lambda _: found)).add_column(0, "key", texts["key"])
 
-    keyed = docs.select(row_key().alias("key"), "text").dropDuplicates(["key"])
-    batches = keyed.withColumn("batch", F.pmod(F.xxhash64("key"), F.lit(n_batches))).groupBy("batch")
-    questions = batches.applyInArrow(ask, "shard long, keys binary, batch long").groupBy("shard")
-    answers = questions.cogroup(model.shards.groupBy("shard")).applyInArrow(
-        answer, "batch long, shard long, levels binary, counts binary"
-    )
-    return batches.cogroup(checkpointed(answers).groupBy("batch")).applyInArrow(score, f"key binary, {_SCORES_DDL}")
+    def scores_of(texts: DataFrame) -> DataFrame:
+        batches = texts.dropDuplicates(["key"]).groupBy("batch")
+        questions = batches.applyInArrow(ask, "shard long, keys binary, batch long").groupBy("shard")
+        answers = questions.cogroup(model.shards.groupBy("shard")).applyInArrow(
+            answer, "batch long, shard long, levels binary, counts binary"
+        )
+        with scratch_folder(docs.sparkSession, "answers") as folder:
+            answered = batches.cogroup(checkpointed(answers, folder).groupBy("batch"))
+            return checkpointed(answered.applyInArrow(score, f"key binary, {_SCORES_DDL}"))
+
+    batch, n_waves = F.pmod(F.xxhash64("key"), F.lit(n_batches)), min(n_batches, _SCORING_WAVES)
+    keyed = docs.select(row_key().alias("key"), "text").withColumn("batch", batch)
+    return union_all(scores_of(keyed.where(F.col("batch") % n_waves == wave)) for wave in range(n_waves))
 
 
 def _ngram_keys(texts: pa.Array | pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from bronzemill.llm import bloom, fit_language_model, queries, score_documents
-from tests.llm.corpus import ODD_DOCS, lower_words, numbered
+from tests.llm.corpus import ODD_DOCS, lower_words, numbered, prose
 from tests.support import assert_rows, run_duckdb
 
 
@@ -90,3 +90,10 @@ def test_the_sample_has_its_exact_baseline_and_context_helps_on_held_out_texts(s
         [(n, held_out[n], total, *baseline(texts[n], counts, total)) for n in texts],
     )
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0
+
+
+def test_scoring_in_several_waves_gives_each_row_its_broadcast_score(documents, monkeypatch):
+    docs = documents(numbered(prose(seed, 50) for seed in range(40)) + ODD_DOCS)
+    model = fit_language_model(docs)
+    monkeypatch.setattr("bronzemill.llm.language_model._COUNTING_BYTES", 1 << 15)
+    assert_rows(score_documents(docs, model, max_broadcast_bytes=0), score_documents(docs, model))
