@@ -4,9 +4,12 @@
 2. Nodes that agree on a band of registers share a *bucket*.
 3. Every member of a bucket is compared with the bucket's most central node, its *hub*. That is
    linear work, and it connects a large group of near copies through the text that they vary.
-4. Where a bucket still spans several components, the members outside its largest component are
-   compared with all members of other components. No candidate is skipped unless it is connected already.
+4. A bucket with many members outside its largest component is *crowded*, as by pages of one template.
+   Shingles are counted there, which is linear work too, and members with too many of their own leave.
+5. Where a bucket still spans several components, the members outside its largest component are
+   compared with all members of other components.
 
+No candidate is skipped unless it is connected already, or is proven to have no link in the bucket.
 Comparisons run in *tiles*: a left and a right block of bounded size. A tile is screened on sketches,
 fetches texts only for the survivors, and returns only the links that join two components.
 """
@@ -14,7 +17,7 @@ fetches texts only for the survivors, and returns only the links that join two c
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from fractions import Fraction
@@ -30,6 +33,7 @@ from bronzemill.llm.components import connected_components
 from bronzemill.llm.expressions import row_key
 from bronzemill.llm.frames import checkpointed, per_key, unused_name, with_findings
 from bronzemill.scratch import scratch_folder
+from bronzemill.session import shuffle_partitions
 from bronzemill.shipping import ship_package
 
 _BATCH_BYTES = 1 << 20
@@ -38,6 +42,8 @@ _STANDARD_ERRORS = 5
 _MAX_BLOCK_NODES = 400
 # A hub's tile gathers members from all of its buckets, so each bucket gives it a smaller block.
 _HUB_BLOCKS_PER_BLOCK = 32
+# Up to this many blocks, comparing a bucket's sketches costs less than counting its shingles.
+_UNCROWDED_BLOCKS = 4
 _SEAT = ("tile", "bucket", "node", "component", "on_left", "on_right")
 
 
@@ -108,7 +114,14 @@ def _find_groups(docs: DataFrame, matcher: _Matcher, block_shingles: int) -> Dat
         )
 
         components = connected_components(_links_in(_hub_tiles(members), candidates, matcher))
-        seats = stored(_remaining_tiles(members, components))
+        placed = _with_component(members.select("bucket", "node", "load"), components)
+        divided = stored(_divided_buckets(placed))
+        crowded = divided.where(F.col("outer_blocks") > _UNCROWDED_BLOCKS).select("bucket")
+        if not crowded.isEmpty():
+            crowd, others = (placed.join(crowded, "bucket", how) for how in ("left_semi", "left_anti"))
+            placed = stored(others.unionByName(_able_to_link(stored(crowd), candidates, matcher, stored)))
+            divided = _divided_buckets(placed)
+        seats = stored(_remaining_tiles(placed, divided))
         if not seats.isEmpty():
             components = connected_components(components.union(_links_in(seats, candidates, matcher)))
         return checkpointed(_name_components(sketched, _with_component(nodes, components)))
@@ -163,14 +176,10 @@ def _hub_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles that cover each pair of a bucket with at least one node outside its main component.
-
-    The outsiders' blocks are numbered first. They meet every block, and the others meet only them.
-    """
-    placed = _with_component(members.select("bucket", "node", "load"), components)
+def _divided_buckets(placed: DataFrame) -> DataFrame:
+    """Each bucket of several components, with its ``main`` one and the blocks inside and outside of that."""
     shares = placed.groupBy("bucket", "component").agg(_total_load().alias("load"))
-    divided = per_key(
+    return per_key(
         shares,
         "bucket",
         F.max(F.struct("load", "component"))["component"].alias("main"),
@@ -179,6 +188,37 @@ def _remaining_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
         (F.sum("load") <= 1).alias("fits_one_block"),
     ).where(F.col("outer_blocks") > 0)
 
+
+def _able_to_link(
+    crowd: DataFrame, candidates: DataFrame, matcher: _Matcher, stored: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The members whose shingle counts leave room for a link to another component of their bucket.
+
+    A shingle is *common* if several components of the crowd have it, and otherwise *private*. A pair's
+    intersection is at most the common shingles of one node. Its union is at least all of that node's
+    and the private ones of the other, who has no fewer than the bucket's fewest.
+    """
+    texts = candidates.select("node", "n_shingles", "text").join(crowd.select("node", "component").distinct(), "node")
+    # Each text becomes many rows, so Spark must not size the tasks by their input.
+    sets = texts.repartition(shuffle_partitions(crowd.sparkSession), "node").mapInArrow(
+        matcher.shingle, texts.drop("text").schema.toDDL() + ", shingles array<long>"
+    )
+    shingles = sets.select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
+    is_common = (F.min("component") < F.max("component")).alias("is_common")
+    common = stored(shingles.groupBy("shingle").agg(is_common).where("is_common").select("shingle"))
+    by_node = shingles.join(common, "shingle", "left_semi").groupBy("node", "n_shingles")
+    counted = crowd.join(stored(by_node.agg(F.count("*").alias("n_common"))), "node")
+
+    fewest = per_key(counted, "bucket", F.min(F.col("n_shingles") - F.col("n_common")).alias("fewest_private"))
+    has_room = matcher.reaches(F.col("n_common"), F.col("n_shingles") + F.col("fewest_private"))
+    return counted.join(fewest, "bucket").where(has_room).select(crowd.columns)
+
+
+def _remaining_tiles(placed: DataFrame, divided: DataFrame) -> DataFrame:
+    """Tiles that cover each pair of a bucket with at least one node outside its main component.
+
+    The outsiders' blocks are numbered first. They meet every block, and the others meet only them.
+    """
     outer = F.col("outer_blocks")
     inner = F.when(F.col("fits_one_block"), 0).otherwise(F.col("inner_blocks"))
     inside = (F.col("component") == F.col("main")) & (inner > 0)
@@ -250,6 +290,12 @@ class _Matcher:
             found = {"n_shingles": np.diff(offsets), "digest": digests, "registers": registers}
             yield pa.record_batch({"key": batch["key"], "doc_id": batch["doc_id"], **found})
 
+    def shingle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, "text", _BATCH_BYTES):
+            hashes, offsets = hyperminhash.shingle_sets(batch["text"], self.shingle_words)
+            sets = pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
+            yield batch.drop_columns("text").append_column("shingles", sets)
+
     def screen(self, tile: pa.Table) -> pa.Table:
         """The seats that take part in a promising pair."""
         return tile.select(_SEAT).take(np.union1d(*self._promising_pairs(tile)))
@@ -266,13 +312,14 @@ class _Matcher:
             own, theirs = hashes[offsets[left] : offsets[left + 1]], hashes[ranges(offsets[partners], sizes[partners])]
             found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
             shared = np.diff(offsets_of(found)[offsets_of(sizes[partners])])
-            linked = partners[self._reaches(shared, sizes[left] + sizes[partners] - shared)]
+            linked = partners[self.reaches(shared, sizes[left] + sizes[partners] - shared)]
             for component in set(components[linked].tolist()):
                 links.append((components[left], component))
                 components[components == component] = components[left]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
 
-    def _reaches(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    def reaches(self, part: np.ndarray | Column, whole: np.ndarray | Column) -> np.ndarray | Column:
+        """Whether ``part`` is at least the threshold's share of ``whole``, in exact arithmetic."""
         return part * self.threshold.denominator >= whole * self.threshold.numerator
 
     def _promising_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -280,7 +327,7 @@ class _Matcher:
         sizes, components = tile["n_shingles"].to_numpy(), tile["component"].to_numpy()
         on_left, registers = tile["on_left"].to_numpy(), _register_rows(tile["registers"])
         a, b = np.flatnonzero(on_left)[:, None], np.flatnonzero(tile["on_right"].to_numpy())
-        alike_in_size = self._reaches(np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b]))
+        alike_in_size = self.reaches(np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b]))
         rows, columns = np.nonzero(alike_in_size & (components[a] != components[b]) & (~on_left[b] | (a < b)))
         lefts, rights = a[rows, 0], b[columns]
 

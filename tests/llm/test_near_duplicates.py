@@ -1,10 +1,11 @@
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from bronzemill.llm import drop_near_duplicates, hyperminhash, mark_near_duplicates, queries
+from bronzemill.llm import drop_near_duplicates, hyperminhash, mark_near_duplicates, near_duplicates, queries
 from bronzemill.llm.components import connected_components
 from tests.llm.corpus import ODD_DOCS, lower_words, numbered, prose
 from tests.support import assert_rows, run_duckdb
@@ -90,6 +91,30 @@ def test_no_link_is_lost_in_large_groups_near_the_threshold(documents):
     assert_rows(result.select("doc_id", "n_shingles", "component_id", "kept"), brute_force(numbered(texts), 5))
 
 
+def test_pages_of_one_template_are_not_compared_in_pairs(documents):
+    template = prose(6, 150)
+    pages = [f"{template} {prose(seed, 30)}" for seed in range(1000, 1300)]
+    rows = numbered([*pages, *(f"{page} more" for page in pages[:30])])
+
+    def links_in(seats, *others, original=near_duplicates._links_in):
+        n_seats.append(seats.count())
+        return original(seats, *others)
+
+    n_seats = []
+    with patch.object(near_duplicates, "_links_in", links_in):
+        result = mark_near_duplicates(documents(rows), block_shingles=1000)
+    assert_rows(result.select("doc_id", "n_shingles", "component_id", "kept"), brute_force(rows, 5))
+    assert sum(n_seats[1:]) < len(rows)
+
+
+def test_a_crowd_keeps_the_members_that_just_reach_the_threshold(documents):
+    template = prose(6, 84)
+    lengths = [10, 10, 11, *[25] * 200]
+    rows = numbered([f"{template} {prose(seed, n_words)}" for seed, n_words in enumerate(lengths, 1000)])
+    result = mark_near_duplicates(documents(rows), block_shingles=200)
+    assert_rows(result.where("NOT kept").select("doc_id", "component_id"), [(1, 0)])
+
+
 def test_dropping_keeps_one_of_repeated_rows_and_all_columns(documents):
     text = prose(5, 50)
     rows = [(None, text, "en", "a"), *[(3, text, "en", "b")] * 2, (4, f"{text} more", "en", "c"), (5, "", None, None)]
