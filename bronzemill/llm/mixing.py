@@ -133,6 +133,21 @@ def _sum_before(name: str, order: list[str], *partition: str) -> Column:
     return F.zeroifnull(F.sum(name).over(earlier))
 
 
+def _n_slices(rows: DataFrame) -> int:
+    return _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+
+
+def _with_offset(sliced: DataFrame, offset: str, amount: str, order: list[str]) -> DataFrame:
+    """Add ``offset``, the ``amount`` of the rows that come earlier in a stream, by ``slice`` and ``order``.
+
+    The running sum is taken within slices, so a hot source is spread over all tasks.
+    """
+    totals = sliced.groupBy("stream", "slice").agg(F.sum(amount).alias(amount))
+    bases = totals.select("stream", "slice", _sum_before(amount, ["slice"], "stream").alias("base"))
+    before = F.col("base") + _sum_before(amount, order, "stream", "slice")
+    return sliced.join(bases, ["stream", "slice"]).withColumn(offset, before).drop("slice", "base")
+
+
 def _targets(sized: DataFrame, weight: Column, volume: float, max_repeats: float) -> DataFrame:
     """Share the words by weight, up to each source's ceiling.
 
@@ -153,17 +168,10 @@ def _targets(sized: DataFrame, weight: Column, volume: float, max_repeats: float
 
 
 def _lay_end_to_end(sized: DataFrame, seed: int) -> DataFrame:
-    """Add ``start``, a document's first word in its source's stream.
-
-    The running sum is taken within slices of the random order, so a hot source is spread over all tasks.
-    """
-    n_slices = _SLICES_PER_TASK * shuffle_partitions(sized.sparkSession)
+    """Add ``start``, a document's first word in its source's stream, which is in a random order."""
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 2)
-    sliced = sized.withColumns({"lot": lot, "slice": whole_quotient(lot, 2**62 // n_slices)})
-    totals = sliced.groupBy("stream", "slice").agg(F.sum("size").alias("size"))
-    bases = totals.select("stream", "slice", _sum_before("size", ["slice"], "stream").alias("base"))
-    start = F.col("base") + _sum_before("size", ["lot", "key"], "stream", "slice")
-    return sliced.join(bases, ["stream", "slice"]).select("key", "doc_id", "stream", "size", start.alias("start"))
+    sliced = sized.withColumns({"lot": lot, "slice": whole_quotient(lot, 2**62 // _n_slices(sized))})
+    return _with_offset(sliced, "start", "size", ["lot", "key"]).select("key", "doc_id", "stream", "size", "start")
 
 
 def _draw_sources(targets: DataFrame, block_words: int, blocks_per_shard: int, seed: int) -> DataFrame:
@@ -184,9 +192,11 @@ def _draw_sources(targets: DataFrame, block_words: int, blocks_per_shard: int, s
     shard = whole_quotient(F.col("id"), blocks_per_shard).alias("shard")
     counts = slots.join(owners, "cell").where(ticket.between(low, high)).groupBy(shard, "stream").count()
 
-    closing = quotas.select(F.lit(n_slots // blocks_per_shard), "stream", "n_draws")
+    last_shard = n_slots // blocks_per_shard
+    closing = quotas.select(F.lit(last_shard), "stream", "n_draws")
     by_shard = counts.union(closing).groupBy("shard", "stream").agg(F.sum("count").alias("count"))
-    numbered = by_shard.withColumn("first_draw", _sum_before("count", ["shard"], "stream")).join(quotas, "stream")
+    sliced = by_shard.withColumn("slice", whole_quotient(F.col("shard"), last_shard // _n_slices(targets) + 1))
+    numbered = _with_offset(sliced, "first_draw", "count", ["shard"]).join(quotas, "stream")
     last_draw = F.least(F.col("first_draw") + F.col("count"), "n_draws") - 1
     return numbered.withColumn("last_draw", last_draw).where(F.col("first_draw") <= F.col("last_draw"))
 
