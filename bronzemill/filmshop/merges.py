@@ -23,7 +23,7 @@ def full_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table after every row of a later snapshot was upserted, whatever its date."""
     lake = Lake(spark, data_dir)
     table = lake.load("txn_first")
-    merge_snapshot(lake.source("txn_later"), table, TXN_KEY)
+    merge_snapshot(lake.source("txn_later"), table, TXN_KEY, stable_source=True)
     return table.read()
 
 
@@ -189,7 +189,7 @@ def upsert_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts after merging the migrated ones: a column is added, one widened, one kept."""
     lake = Lake(spark, data_dir)
     table = lake.load("accounts")
-    merge_snapshot(lake.source("accounts_migrated"), table, ACCOUNT_KEY, evolve_schema=True)
+    merge_snapshot(lake.source("accounts_migrated"), table, ACCOUNT_KEY, evolve_schema=True, stable_source=True)
     return table.read()
 
 

@@ -1,7 +1,7 @@
 """Upsert into a stored table, rewriting only the folders that hold a matched key.
 
 1. The source is read once and written as data files. Every later step reads those, so a source
-   that keeps changing cannot give two steps two different answers.
+   that keeps changing cannot give two steps two different answers. A stable source skips this step.
 2. The key columns of both sides tell which target folders hold a matched key, and whether any
    match is ambiguous.
 3. The other rows of those folders are written beside the source's, and one commit swaps the folders.
@@ -73,14 +73,15 @@ def merge_into(
     ``collapse_matches``. With a ``version_column``, a source row is skipped if a stored row of its
     key equals or beats it there. ``set_unmatched`` assigns columns of the target rows that the source
     lacks, and ``num_files`` sets the table's number of files; either rewrites the whole table.
-    ``stable_source`` promises the same rows at every read, which spares ``num_files`` the first write.
+    ``stable_source`` promises the same rows at every read, as stored files give. Its keys are then checked
+    where they lie, and its rows are written once, at the same time as the target's.
     """
     base = base or table.version()
     source = base.layout.apply(source)
     _require_keys(base, source, keys)
     schema = merged_schema(base.schema, source.schema, evolve=evolve_schema)
     target = base.data if schema == base.schema else replace(base.data, schema=schema)
-    staged = _stage(source, target, keys, in_place=stable_source and bool(num_files))
+    staged = _stage(source, target, keys, in_place=stable_source)
 
     with scratch_folder(table.spark, "shared-keys") as folder:
         overlap = find_overlap(target, staged.rows, staged.keys, version_column, folder)
@@ -128,12 +129,19 @@ def _rewrite(
         written = Draft(old).write(kept.unionByName(new_rows), num_files)
         staged.draft.discard()
         return written
-    if old.folders:
-        # A broadcast join leaves the rows of each partition together, as they were read.
-        return staged.draft.write_as_is(kept) if staged.keys.is_broadcast else staged.draft.write(kept)
-    if not staged.keys.n_rows:
+    if not staged.keys.n_rows and not old.folders:
         staged.draft.discard()
-    return staged.data
+        return old
+    write_source = partial(staged.draft.write, staged.rows)
+    if not old.folders:
+        return staged.data or write_source()
+
+    # A broadcast join leaves the rows of each partition together, as they were read.
+    write_kept = Draft.write_as_is if staged.keys.is_broadcast else Draft.write
+    if staged.data:
+        return write_kept(staged.draft, kept)
+    new, remaining = run_together(old.spark, [write_source, partial(write_kept, Draft(old), kept)])
+    return new.plus(remaining)
 
 
 def _require_keys(base: Version, source: DataFrame, keys: Sequence[str]) -> None:

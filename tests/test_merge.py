@@ -49,6 +49,17 @@ def test_random_merges_equal_a_row_by_row_merge(table, frame, layout):
         assert (merge.n_updated, merge.n_inserted, merge.n_null_keys) == (len(updates), 9 - len(updates), 2)
 
 
+def test_a_stable_source_is_checked_before_anything_is_written(table, frame):
+    table.overwrite(frame(ROWS, [(1, "a"), (2, "a"), (3, "b")]), Layout(partition_by=["v"]))
+    with patch.object(Draft, "write_as_is", side_effect=AssertionError):
+        merge_snapshot(frame(ROWS), table, ["k"], stable_source=True)
+        with pytest.raises(AmbiguousMatch):
+            merge_snapshot(frame(ROWS, [(1, "x"), (1, "y")]), table, ["k"], stable_source=True)
+    for source in ([(1, "c"), (None, "a")], [(4, None)]):
+        merge_snapshot(frame(ROWS, source), table, ["k"], stable_source=True)
+    assert_rows(table.read(), [(1, "c"), (2, "a"), (3, "b"), (None, "a"), (4, None)])
+
+
 def test_only_files_with_a_matched_key_are_rewritten(spark, table, frame):
     before = table.overwrite(spark.range(40, numPartitions=4).withColumn("v", F.lit("old")))
     merge = merge_snapshot(frame("id bigint, v string", [(1, "new"), (99, "new")]), table, ["id"])
