sql_monthly_revenue: stop shuffling buyers once per grain

Symptom: The job wrote and read 104 MB of shuffle for 21 MB of transactions.
Evidence: count(DISTINCT) in the rollup turned 494,449 per-account rows into 1,377,106, each carrying its totals; the report shuffled 37 MB and the partitioned load 68 MB.
Fix: Shuffle only the keys of distinct buyer months, mark each buyer's first month of a year and first month ever, sum amounts from a second narrow scan, and roll up one row per currency and month.
Effect: at 1 GB of input CPU 304 -> 286 s, shuffle 1.03 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.26 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 319 -> 185 MB; at 6 GB of input CPU 1259 -> 814 s, shuffle 5.73 -> 4.54 GB, spill 1.09 -> 0.00 GB, read 1.51 -> 1.53 GB, longest task 42 -> 12 s, peak JVM execution memory of a task 1040 -> 537 MB; with hot keys, at 1 GB of input CPU 296 -> 236 s, shuffle 0.97 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 252 -> 185 MB.

@@ -29,15 +29,36 @@ from bronzemill.plans.incremental import incremental_load
 from bronzemill.session import run_together
 from bronzemill.tables.sql import run_sql
 
+# Marking a buyer's first month of each year, and first month ever, lets distinct counts add up over months.
+# A count(DISTINCT) in the rollup would shuffle every buyer once per grain, each time with the totals.
 _MONTHLY_REVENUE_QUERY = """
-WITH per_account AS (
-    SELECT currency, year, month, account_id, count(*) AS n_txns, sum(amount) AS amount
-    FROM IDENTIFIER(:txn_later) GROUP BY ALL
+WITH txns AS (SELECT currency, year, month, account_id, amount FROM IDENTIFIER(:txn_later)),
+buyer_months AS (
+    SELECT currency, year, month,
+           row_number() OVER history = 1 AS first_ever, lag(year) OVER history AS previous_year
+    FROM (SELECT DISTINCT currency, year, month, account_id FROM txns WHERE account_id IS NOT NULL)
+    WINDOW history AS (PARTITION BY currency, account_id ORDER BY year, month)
+),
+txns_and_buyers AS (
+    SELECT currency, year, month, 1 AS n_txns, amount,
+           false AS is_buyer, false AS first_of_year, false AS first_ever
+    FROM txns
+    UNION ALL
+    SELECT currency, year, month, 0 AS n_txns, NULL AS amount,
+           true AS is_buyer, first_ever OR year IS DISTINCT FROM previous_year AS first_of_year, first_ever
+    FROM buyer_months
+),
+per_month AS (
+    SELECT currency, year, month, sum(n_txns) AS n_txns, sum(amount) AS amount, count_if(is_buyer) AS n_buyers,
+           count_if(first_of_year) AS n_first_of_year, count_if(first_ever) AS n_first_ever
+    FROM txns_and_buyers GROUP BY ALL
 )
 SELECT currency, CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'year' ELSE 'all' END AS grain,
-       year, month, sum(n_txns) AS n_txns, count(DISTINCT account_id) AS n_accounts,
+       year, month, sum(n_txns) AS n_txns,
+       CASE grouping_id() WHEN 0 THEN sum(n_buyers) WHEN 1 THEN sum(n_first_of_year)
+                          ELSE sum(n_first_ever) END AS n_accounts,
        CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount
-FROM per_account GROUP BY currency, ROLLUP (year, month)
+FROM per_month GROUP BY currency, ROLLUP (year, month)
 """
 
 _MOVIE_REVENUE_QUERY = """
